@@ -1,38 +1,32 @@
-"""The logistic baseline, the random forest and the boosted challenger, all fitted with Spark ML."""
+"""What all fitted models have in common."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.errors import require
-from paysieve.models.predictors import LABEL, PREDICTORS
-from paysieve.models.splits import SEED, Split
+from paysieve.models.predictors import LABEL
 
-FOREST_TREES = 500
-FOREST_DEPTH = 6
-MIN_ROWS_PER_LEAF = 5
-LOGISTIC_MAX_ITERATIONS = 5_000
-# A model holds one coefficient per category value, so their number needs a limit; beyond it fitting fails.
-MAX_CATEGORY_VALUES = 2_000_000
+VECTOR = "_predictors"
+TARGET = {"labelCol": LABEL, "weightCol": "class_weight"}
 
-_MIN_TRAINING_PARTITIONS = 8
-_ROWS_PER_TRAINING_PARTITION = 250_000
-_WEIGHT_RESOLUTION = 2**12
-_TARGET = {"labelCol": LABEL, "weightCol": "class_weight", "featuresCol": "_features"}
+
+def with_vector(inputs: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    """Add the predictors as a dense vector. Unlike `VectorAssembler`, this does not box every value."""
+    vector = array_to_vector(F.array(*predictors))
+    return inputs.select("*", vector.alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(predictors)}}))
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted pipeline and the predictors it takes. Without a pipeline there was nothing to learn from."""
+    """A fitted pipeline and the predictors it takes. Without a pipeline there was nothing to learn from.
+
+    The pipeline ends in a Spark ML classifier, or in a formula that gives `fraud_probability` itself.
+    """
 
     pipeline: PipelineModel | None
     predictors: tuple[str, ...]
@@ -44,101 +38,7 @@ class Classifier:
         require(not unusable, f"the model's predictors {unusable} are missing or not doubles")
         if self.pipeline is None:
             return inputs.withColumn("fraud_probability", F.lit(None).cast("double"))
-        probability = vector_to_array(F.col("probability"))[1].alias("fraud_probability")
-        return self.pipeline.transform(inputs).select(*inputs.columns, probability)
-
-    def importances(self) -> dict[str, float]:
-        """Each predictor's share of a tree model's impurity decrease, largest first."""
-        shares = self.pipeline.stages[-1].featureImportances.toArray() if self.pipeline else np.zeros(len(self.predictors))
-        return dict(sorted(zip(self.predictors, shares.tolist(), strict=True), key=lambda item: (-item[1], item[0])))
-
-
-def _assembler(columns: Sequence[str], output: str = "_features") -> VectorAssembler:
-    return VectorAssembler(inputCols=list(columns), outputCol=output)
-
-
-def training_deviations(split: Split, predictors: Sequence[str] = PREDICTORS) -> dict[str, float]:
-    """Each predictor's population standard deviation over the training rows, or 1 if it is constant there."""
-    rows = sum(split.train_sizes)
-    if rows == 0:
-        return dict.fromkeys(predictors, 1.0)
-    summary = Summarizer.metrics("variance", "min", "max").summary(F.col("_features"))
-    statistics = _assembler(predictors).transform(split.train).select(summary).first()[0]
-    sample_variance, lowest, highest = (vector.toArray() for vector in statistics)
-    deviations = np.where(lowest < highest, np.sqrt(sample_variance * (rows - 1) / rows), 1.0)
-    return dict(zip(predictors, deviations.tolist(), strict=True))
-
-
-def _indicator_stages(train: DataFrame, categories: Sequence[str]) -> list:
-    """Stages that give each training value of each `source` category a 0/1 indicator; null and unseen get none."""
-    named_values = ", ".join(f"concat('{name}=', source.{name})" for name in categories)
-    listing = SQLTransformer(statement=f"SELECT *, array_compact(array({named_values})) AS _values FROM __THIS__")
-    encoder = CountVectorizer(inputCol="_values", outputCol="_indicators", vocabSize=MAX_CATEGORY_VALUES + 1)
-    encoding = encoder.fit(listing.transform(train))
-    require(len(encoding.vocabulary) <= MAX_CATEGORY_VALUES, f"{categories} have too many values for a linear model")
-    return [listing, encoding]
-
-
-def fit_logistic(split: Split, predictors: Sequence[str] = PREDICTORS, categories: Sequence[str] = ()) -> Classifier:
-    """Minimise the class-weighted log loss plus half the squared coefficients of the scaled predictors.
-
-    `categories` names carried text columns to add as unscaled indicators.
-    """
-    if not all(split.train_sizes):
-        return Classifier(None, tuple(predictors))
-    factors = [1 / deviation for deviation in training_deviations(split, predictors).values()]
-    scaled = "_scaled" if categories else "_features"
-    stages = [_assembler(predictors, "_raw"), ElementwiseProduct(scalingVec=factors, inputCol="_raw", outputCol=scaled)]
-    if categories:
-        stages += [*_indicator_stages(split.train, categories), _assembler([scaled, "_indicators"])]
-    # Spark divides the loss by the total weight, which balanced weights make equal to the number of rows.
-    regression = LogisticRegression(
-        regParam=1 / sum(split.train_sizes), standardization=False, maxIter=LOGISTIC_MAX_ITERATIONS, tol=0.0, **_TARGET
-    )
-    return Classifier(Pipeline(stages=[*stages, regression]).fit(split.train), tuple(predictors))
-
-
-def _fit_trees(estimator: RandomForestClassifier | GBTClassifier, split: Split, predictors: Sequence[str]) -> Classifier:
-    """Fit so that the same rows give the same trees, however they were partitioned.
-
-    Spark draws its bootstrap samples by position, so the rows are laid out by id. The weights are cut
-    to a binary fraction, which makes their sums exact in whatever order tasks report them.
-    """
-    partitions = max(_MIN_TRAINING_PARTITIONS, math.ceil(sum(split.train_sizes) / _ROWS_PER_TRAINING_PARTITION))
-    train = (
-        split.train.select("transaction_id", LABEL, "class_weight", *predictors)
-        .repartition(partitions, "transaction_id")
-        .sortWithinPartitions("transaction_id")
-        .withColumn("class_weight", F.rint(F.col("class_weight") * _WEIGHT_RESOLUTION) / _WEIGHT_RESOLUTION)
-        .withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": 2}})
-    )
-    return Classifier(Pipeline(stages=[_assembler(predictors), estimator]).fit(train), tuple(predictors))
-
-
-def fit_forest(
-    split: Split, predictors: Sequence[str] = PREDICTORS, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH
-) -> Classifier:
-    """A class-balanced random forest."""
-    if not any(split.train_sizes):
-        return Classifier(None, tuple(predictors))
-    forest = RandomForestClassifier(
-        numTrees=trees,
-        maxDepth=depth,
-        minInstancesPerNode=MIN_ROWS_PER_LEAF,
-        featureSubsetStrategy="sqrt",
-        seed=SEED,
-        **_TARGET,
-    )
-    return _fit_trees(forest, split, predictors)
-
-
-def fit_boosted_trees(
-    split: Split, predictors: Sequence[str] = PREDICTORS, trees: int = 20, depth: int = 3, step: float = 0.3
-) -> Classifier:
-    """Class-balanced gradient-boosted trees. Each level of each tree is a pass over the data, so they are few."""
-    if not all(split.train_sizes):
-        return Classifier(None, tuple(predictors))
-    boosting = GBTClassifier(
-        maxIter=trees, maxDepth=depth, stepSize=step, minInstancesPerNode=MIN_ROWS_PER_LEAF, seed=SEED, **_TARGET
-    )
-    return _fit_trees(boosting, split, predictors)
+        scored = self.pipeline.transform(with_vector(inputs, self.predictors))
+        if "probability" in scored.columns:
+            scored = scored.withColumn("fraud_probability", vector_to_array(F.col("probability"))[1])
+        return scored.select(*types, "fraud_probability")

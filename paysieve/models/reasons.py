@@ -33,13 +33,18 @@ def with_strongest(rows: DataFrame, contributions: Mapping[str, Column], count:
 
     Ties go by name.
     """
-    entries = [F.struct((-value).alias("less"), F.lit(name).alias("name")) for name, value in contributions.items()]
-    values = {f"contribution_{place + 1}": 0.0 - F.get("_strongest.less", place) for place in range(count)}
-    return (
-        rows.withColumn("_strongest", F.slice(F.sort_array(F.array(*entries)), 1, count))
-        .withColumns({"reason_codes": F.array_join("_strongest.name", ", "), **values})
-        .drop("_strongest")
-    )
+    # Sorting bare numbers and finding their names afterwards is many times faster than sorting pairs.
+    names = sorted(contributions)
+    ranked = rows.withColumn("_values", F.array(*[contributions[name] + 0.0 for name in names]))
+    ranked = ranked.withColumn("_sorted", F.sort_array("_values"))
+    places = range(1, min(count, len(names)) + 1)
+    ranked = ranked.withColumns({f"contribution_{place}": F.element_at("_sorted", -place) for place in places})
+    for place in places:
+        taken = f"IF(contribution_{place} = contribution_{place - 1}, _at_{place - 1}, 0)" if place > 1 else "0"
+        at = f"{taken} + array_position(slice(_values, {taken} + 1, {len(names)}), contribution_{place})"
+        ranked = ranked.withColumn(f"_at_{place}", F.expr(at).cast("int"))
+    codes = F.concat_ws(", ", *[F.element_at(F.lit(names), F.col(f"_at_{place}")) for place in places])
+    return ranked.select(*rows.columns, codes.alias("reason_codes"), *[f"contribution_{place}" for place in places])
 
 
 def with_reason_codes(inputs: DataFrame, weights: Mapping[str, float] = DEFAULT_WEIGHTS) -> DataFrame:

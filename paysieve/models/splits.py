@@ -9,16 +9,19 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from paysieve.errors import require
 from paysieve.functions.measures import is_fraud, is_labelled
 from paysieve.functions.times import epoch_seconds
 from paysieve.operators.features import category_fraud_rates, with_category_rate
-from paysieve.operators.ordered import row_numbers, running_totals
+from paysieve.operators.ordered import running_totals
 
 SEED = 42
 TEST_SHARE = Fraction(3, 10)
+# In units of sqrt(n). A uniform lot's rank strays further than this with a probability below 1e-21.
+_BAND_WIDTH = 5
 
 
 class ClassSizes(NamedTuple):
@@ -71,10 +74,36 @@ def all_for_training(rows: DataFrame) -> Split:
     return _split(rows, F.lit(False), ClassSizes.of(rows), ClassSizes(0, 0))
 
 
+def _last_drawn(lots: DataFrame, sizes: ClassSizes, quotas: ClassSizes) -> list[Row]:
+    """Per class, the row with the highest lot that is still within the quota.
+
+    Lots are uniform, so that row lies very close to where the quota says. Only a band of about sqrt(n)
+    rows around there is ranked; all rows below it are merely counted.
+    """
+    offset = F.lit(None)
+    for label, (size, quota) in enumerate(zip(sizes, quotas, strict=True)):
+        if quota:
+            expected_rank = (F.col("lot") / 2.0**64 + 0.5) * size
+            offset = F.when(F.col("fraud_label") == label, (expected_rank - quota) / math.sqrt(size)).otherwise(offset)
+    candidate = F.when(offset >= -_BAND_WIDTH, F.struct("lot", "transaction_id")).alias("candidate")
+    quota = F.when(is_fraud(), quotas.fraud).otherwise(quotas.genuine)
+    last = (
+        lots.where(offset <= _BAND_WIDTH)
+        .groupBy("fraud_label", candidate)
+        .agg(F.count("*").alias("rows"))
+        .withColumn("place", F.sum("rows").over(Window.partitionBy("fraud_label").orderBy("candidate")))
+        .where((F.col("place") == quota) & F.isnotnull("candidate"))
+        .select("fraud_label", "candidate.*")
+        .collect()
+    )
+    require(len(last) == sum(map(bool, quotas)), "cannot split exactly; are the transaction ids unique?")
+    return last
+
+
 def stratified_split(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED) -> Split:
     """Hold out exactly `test_share` of the labelled rows, rounded up, in the classes' own proportions.
 
-    Within a class, the rows whose `transaction_id` has the lowest seeded hashes are held out.
+    Each row draws a seeded hash of its `transaction_id` as its lot, and each class's lowest lots are held out.
     """
     sizes = ClassSizes.of(rows)
     held_out = math.ceil(test_share * sum(sizes))
@@ -82,10 +111,8 @@ def stratified_split(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: i
     quotas = ClassSizes(held_out - fraud_held_out, fraud_held_out)
 
     lot = F.xxhash64(F.lit(seed), "transaction_id")
-    lots = rows.where(is_labelled()).select("fraud_label", lot.alias("lot"), "transaction_id")
-    ranked = row_numbers(lots, ["fraud_label"], ["lot", "transaction_id"], "place")
     is_test = F.lit(False)
-    for last in ranked.where(f"place = IF(fraud_label = 1, {quotas.fraud}, {quotas.genuine})").collect():
+    for last in _last_drawn(rows.withColumn("lot", lot), sizes, quotas):
         cut = F.struct(F.lit(last.lot).cast("bigint"), F.lit(last.transaction_id).cast("string"))
         is_test |= (F.col("fraud_label") == last.fraud_label) & (F.struct(lot, "transaction_id") <= cut)
     return _split(rows, is_test, sizes.without(quotas), quotas)

@@ -16,7 +16,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -38,63 +38,62 @@ class _Slicing:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
+        self._group_hash = f"xxhash64({', '.join(keys) or 0})"
         points = rows.select(*keys, *order)
-        self.cut_count, cuts = self._sample_cuts(points)
-        self._cuts = F.from_json(F.lit(cuts), ArrayType(points.schema), _EXACT_JSON)
-
-    def _sample_cuts(self, points: DataFrame) -> tuple[int, str]:
+        self._point_type = points.schema
+        cuts = self._sample_cuts(points)
+        # Where each slice starts, as JSON. The first starts at the lowest point there is: all nulls.
+        self._starts = ["{}", *(cut.point for cut in cuts)]
+        cut_groups = ", ".join(f"{group}L" for group in {cut.group for cut in cuts})
+        self.in_cut_group = F.expr(f"{self._group_hash} IN ({cut_groups})") if cuts else F.lit(False)
+
+    def _sample_cuts(self, points: DataFrame) -> list[Row]:
         wanted = int(points.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         total = points.count()
         slice_rows = max(wanted, MAX_LOOK_BACK, math.ceil(total / MAX_SLICES))
         if total <= slice_rows:
-            return 0, "[]"
+            return []
         stride = min(SAMPLES_PER_SLICE, slice_rows)
-        return tuple(
+        return (
             points.sample(fraction=stride / slice_rows, seed=0)
             .withColumn("_rank", F.dense_rank().over(Window.partitionBy(*self.keys).orderBy(*self.order)))
             .where(f"_rank > 1 AND _rank % {stride} = 1")
             .agg(F.sort_array(F.collect_set(F.struct(*points.columns))).alias("cuts"))
-            .select(F.size("cuts"), F.to_json("cuts", _EXACT_JSON))
-            .first()
+            .select(F.inline("cuts"))
+            .select(F.to_json(F.struct("*"), _EXACT_JSON).alias("point"), F.expr(self._group_hash).alias("group"))
+            .collect()
         )
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`, the number of cut points up to the row, by binary search."""
-        steps = [1 << bit for bit in reversed(range(self.cut_count.bit_length()))]
-        point = F.struct(*self.keys, *self.order)
-        found = F.aggregate(
-            F.lit(steps).cast("array<int>"),
-            F.lit(0),
-            lambda passed, step: F.when(F.get(self._cuts, passed + step - 1) <= point, passed + step).otherwise(passed),
-        )
-        return rows.withColumns({"_slice": found, "_own": F.lit(True)})
+        """Add `_slice`, the number of slices that start at or before the row.
 
-    def continued(self, sliced: DataFrame) -> DataFrame:
-        """The rows whose group goes on in the next slice."""
-        ends_group = F.col("_slice") >= self.cut_count
-        for name in self.keys:
-            ends_group |= ~F.get(self._cuts, "_slice")[name].eqNullSafe(F.col(name))
-        return sliced.where(~ends_group if self.cut_count else F.lit(False))
-
-    def resumed(self, sliced: DataFrame) -> DataFrame:
-        """The rows whose group began in an earlier slice."""
-        return _shift(self.continued(_shift(sliced.where("_slice > 0"), -1)), 1)
+        This is a binary search with one projection per bit, which keeps it in generated code. Do not filter
+        on `_slice` directly after it: Spark would inline the steps into one huge expression.
+        """
+        point = F.struct(*self.keys, *self.order)
+        rows = rows.withColumns({"_point": F.when(self.in_cut_group, point) if self.keys else point, "_slice": F.lit(0)})
+        for bit in reversed(range(len(self._starts).bit_length())):
+            midpoints = ",".join(self._starts[(1 << bit) - 1 :: 2 << bit])
+            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), ArrayType(self._point_type), _EXACT_JSON), "_slice")
+            rows = rows.withColumn("_slice", 2 * F.col("_slice") + F.when(F.col("_point") >= midpoint, 1).otherwise(0))
+        return rows.drop("_point")
+
+    def extend(self, sliced: DataFrame, carried: DataFrame) -> DataFrame:
+        """Put `carried` rows with the slices' own. The hash `_slot` lets Spark's sort skip comparing long keys."""
+        own, carried = sliced.withColumn("_own", F.lit(True)), carried.withColumn("_own", F.lit(False))
+        return own.unionByName(carried, allowMissingColumns=True).withColumn("_slot", F.hash(*self.keys, "_slice"))
 
     def window(self, *finer_keys: str) -> WindowSpec:
-        """The window over one slice, carried rows first."""
-        return Window.partitionBy(*self.keys, "_slice", *finer_keys).orderBy("_own", *self.order)
+        """The window over one extended slice, carried rows first."""
+        return Window.partitionBy("_slot", *self.keys, "_slice", *finer_keys).orderBy("_own", *self.order)
 
 
-def _shift(sliced: DataFrame, by: int) -> DataFrame:
-    return sliced.withColumn("_slice", F.col("_slice") + by)
+def _to_next_slice(sliced: DataFrame) -> DataFrame:
+    return sliced.withColumn("_slice", F.col("_slice") + 1)
 
 
-def _with_carried(sliced: DataFrame, carried: DataFrame) -> DataFrame:
-    return sliced.unionByName(carried.withColumn("_own", F.lit(False)), allowMissingColumns=True)
-
-
-def _own_rows(sliced: DataFrame) -> DataFrame:
-    return sliced.where("_own").drop("_slice", "_own")
+def _own_rows(extended: DataFrame) -> DataFrame:
+    return extended.where("_own").drop("_slot", "_slice", "_own")
 
 
 def _accumulate(slicing: _Slicing, rows: DataFrame, totals: Mapping[str, str]) -> DataFrame:
@@ -102,13 +101,13 @@ def _accumulate(slicing: _Slicing, rows: DataFrame, totals: Mapping[str, str]) -
     sliced = slicing.assign(rows)
     up_to_slice = Window.partitionBy(*slicing.keys).orderBy("_slice")
     brought_forward = (
-        slicing.continued(sliced)
+        sliced.where(slicing.in_cut_group)
         .groupBy(*slicing.keys, "_slice")
         .agg(*[F.sum(F.sum(amount)).over(up_to_slice).alias(amount) for amount in totals.values()])
     )
     up_to_row = slicing.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {name: F.sum(amount).over(up_to_row) for name, amount in totals.items()}
-    return _own_rows(_with_carried(sliced, _shift(brought_forward, 1)).withColumns(sums))
+    return _own_rows(slicing.extend(sliced, _to_next_slice(brought_forward)).withColumns(sums))
 
 
 def row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -144,30 +143,28 @@ def look_back(
         raise ValueError(f"can look back {MAX_LOOK_BACK} rows at most")
     slicing = _Slicing(rows, keys, order)
     sliced = slicing.assign(rows)
-    last_first = Window.partitionBy(*keys, "_slice").orderBy(*[F.desc(name) for name in order])
-    tails = slicing.continued(sliced).withColumn("_place", F.row_number().over(last_first)).where(f"_place <= {depth}")
-    extended = _with_carried(sliced, _shift(tails.drop("_place"), 1))
-    if first_of:
-        extended = _flag_first(slicing, sliced, extended, first_of)
+    cut_groups = sliced.where(slicing.in_cut_group)
+    last_first = Window.partitionBy("_slice", *keys).orderBy(*map(F.desc, order))
+    tails = cut_groups.withColumn("_place", F.row_number().over(last_first)).where(f"_place <= {depth}")
+    carried = _to_next_slice(tails.drop("_place"))
+    if first_of is None:
+        extended = slicing.extend(sliced, carried)
+    else:
+        extended = (
+            slicing.extend(sliced, carried.unionByName(_stand_ins(cut_groups, keys, first_of), allowMissingColumns=True))
+            .repartition("_slot")
+            .withColumn("is_first", F.row_number().over(slicing.window(first_of)) == 1)
+            .where("_stand_in IS NULL")
+            .drop("_stand_in")
+        )
     return _own_rows(extended.withColumns(dict(derive(slicing.window()))))
 
 
-def _flag_first(slicing: _Slicing, sliced: DataFrame, extended: DataFrame, column: str) -> DataFrame:
-    """Add `is_first`. A stand-in row takes first place in every slice where a value occurs again."""
-    keys = slicing.keys
-    occurrences = slicing.continued(sliced).unionByName(slicing.resumed(sliced)).select(*keys, column, "_slice")
-    stand_ins = (
-        occurrences.distinct()
-        .withColumn("_stand_in", F.col("_slice") > F.min("_slice").over(Window.partitionBy(*keys, column)))
-        .where("_stand_in")
-    )
-    return (
-        _with_carried(extended, stand_ins)
-        .repartition(*keys, "_slice")
-        .withColumn("is_first", F.row_number().over(slicing.window(column)) == 1)
-        .where("_stand_in IS NULL")
-        .drop("_stand_in")
-    )
+def _stand_ins(sliced: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """A row to take first place in each slice where a value occurs that an earlier slice already had."""
+    occurrences = sliced.select(*keys, column, "_slice").distinct()
+    first_slice = F.min("_slice").over(Window.partitionBy(*keys, column))
+    return occurrences.withColumn("_stand_in", F.col("_slice") > first_slice).where("_stand_in")
 
 
 def dense_keys(rows: DataFrame, name: str) -> DataFrame:

@@ -60,10 +60,14 @@ def revised_features(history: DataFrame, revised: DataFrame, replaced: DataFrame
 
 
 def feature_changes(after: DataFrame, before: DataFrame) -> DataFrame:
-    """The rows of `after` with `status` new, or changed if a history feature differs from `before`."""
-    compared = [name for name in HISTORY_FEATURES if name != "avg_amount_7d"]
-    old = before.select(*ID, F.struct(*compared).alias("_values"), F.struct("trailing_total", "trailing_rows").alias("_mean"))
-    mean_differs = F.expr("trailing_total * _mean.trailing_rows <> _mean.trailing_total * trailing_rows")
-    status = F.when(F.isnull("_values"), "new").when((F.struct(*compared) != F.col("_values")) | mean_differs, "changed")
-    changes = join_null_safe(after, old, ID, "left").select(*STORED_FEATURE_COLUMNS, status.alias("status"))
-    return changes.where("status IS NOT NULL")
+    """The rows of `after` that differ from `before`.
+
+    Their `status` is new, changed if a feature differs, or null if the transaction merely went to
+    another customer or has the same mean over other rows.
+    """
+    stored = F.struct(*STORED_FEATURE_COLUMNS)
+    differences = [f"{name} <> _old.{name}" for name in HISTORY_FEATURES if name != "avg_amount_7d"]
+    differences.append("trailing_total * _old.trailing_rows <> _old.trailing_total * trailing_rows")
+    status = F.when(F.isnull("_old"), "new").when(F.expr(" OR ".join(differences)), "changed")
+    compared = join_null_safe(after, before.select(*ID, stored.alias("_old")), ID, "left")
+    return compared.where(~stored.eqNullSafe(F.col("_old"))).select(*STORED_FEATURE_COLUMNS, status.alias("status"))

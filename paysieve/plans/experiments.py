@@ -1,12 +1,12 @@
 """Jobs that prepare model inputs, and fit, compare and explain candidate models."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.models import classifiers, predictors, reasons, shapley, splits
+from paysieve.models import logistic, predictors, reasons, shapley, splits, trees
 from paysieve.models.classifiers import Classifier
 from paysieve.models.predictors import CATEGORIES, PREDICTORS
 from paysieve.models.splits import Split
@@ -15,7 +15,7 @@ from paysieve.plans.shared import modelling_rows
 from paysieve.runtime import concurrently, materialize, summary_table
 from paysieve.sources.warehouse import DEFAULT_VERSION, Warehouse
 
-CONTENDERS = {"logistic_regression": classifiers.fit_logistic, "random_forest": classifiers.fit_forest}
+CONTENDERS = {"logistic_regression": logistic.fit_logistic, "random_forest": trees.fit_forest}
 EXPORTED_IMPORTANCES = 50
 METRIC_DECIMALS = 4
 # Keeps the log loss of a confident mistake finite.
@@ -45,7 +45,7 @@ def assess(classifier: Classifier, split: Split) -> dict[str, float | None]:
 
 def export_importances(warehouse: Warehouse, forest: Classifier, version: str) -> DataFrame:
     """Rank a forest's predictors, and write the leading ones as a CSV version."""
-    rows = [(*entry, position) for position, entry in enumerate(forest.importances().items(), 1)]
+    rows = [(*entry, position) for position, entry in enumerate(trees.importances(forest).items(), 1)]
     ranking = summary_table(warehouse.spark, rows, "feature string, importance double, position int")
     warehouse.export("feature_importances").put(version, ranking.orderBy("position").limit(EXPORTED_IMPORTANCES))
     return ranking
@@ -62,7 +62,7 @@ def model_inputs(spark: SparkSession, data_dir: str, output: str | None = None)
 def standardized_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled rows' predictors divided by their training deviation, as the logistic model sees them."""
     split = splits.stratified_split(_inputs(spark, data_dir))
-    deviations = classifiers.training_deviations(split)
+    deviations = logistic.training_deviations(split)
     return split.labelled.withColumns({name: F.col(name) / deviation for name, deviation in deviations.items()})
 
 
@@ -96,7 +96,7 @@ def top_reason_codes(
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the scaled, class-balanced logistic regression and score its training and test rows."""
     split = splits.stratified_split(_inputs(spark, data_dir))
-    return classifiers.fit_logistic(split).score(split.labelled).select(*_SPLIT_SCORES)
+    return logistic.fit_logistic(split).score(split.labelled).select(*_SPLIT_SCORES)
 
 
 def categorical_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def categorical_model(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix = _features(spark, data_dir)
     text = predictors.non_numeric_columns(matrix)
     split = splits.stratified_split(materialize(predictors.model_inputs(matrix, carry=CATEGORIES).drop(*text)))
-    model = classifiers.fit_logistic(split, [name for name in PREDICTORS if name not in text], CATEGORIES)
+    model = logistic.fit_logistic_with_categories(split, [name for name in PREDICTORS if name not in text], CATEGORIES)
     return model.score(split.labelled).select(*_SPLIT_SCORES)
 
 
@@ -115,7 +115,8 @@ def out_of_time_validation(spark: SparkSession, data_dir: str, output: str | Non
     matrix = features.feature_matrix(clean, cut.training_rates(clean))
     inputs = materialize(predictors.model_inputs(matrix, carry=["transaction_datetime"]).select("*", "source.*"))
     split = cut.apply(inputs)
-    scored = materialize(classifiers.fit_logistic(split).score(split.test).select(*_SPLIT_SCORES, "transaction_datetime"))
+    model = logistic.fit_logistic(split, exact=True)
+    scored = materialize(model.score(split.test).select(*_SPLIT_SCORES, "transaction_datetime"))
     Warehouse(spark, output).report("out_of_time_validation", **held_out_metrics(scored))
 
     probability = F.col("fraud_probability")
@@ -126,7 +127,7 @@ def out_of_time_validation(spark: SparkSession, data_dir: str, output: str | Non
 def boosted_trees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit a gradient-boosted challenger to the forest and score its training and test rows."""
     split = splits.stratified_split(_inputs(spark, data_dir))
-    scored = materialize(classifiers.fit_boosted_trees(split).score(split.labelled).select(*_SPLIT_SCORES))
+    scored = materialize(trees.fit_boosted_trees(split).score(split.labelled).select(*_SPLIT_SCORES))
     Warehouse(spark, output).report("boosted_trees", **held_out_metrics(scored))
     return scored
 
@@ -153,7 +154,7 @@ def forest_importances(
     spark: SparkSession, data_dir: str, output: str | None = None, version: str = DEFAULT_VERSION
 ) -> DataFrame:
     """Rank the predictors by how much the random forest relies on them, and export the ranking as CSV."""
-    forest = classifiers.fit_forest(splits.stratified_split(_inputs(spark, data_dir)))
+    forest = trees.fit_forest(splits.stratified_split(_inputs(spark, data_dir)))
     return export_importances(Warehouse(spark, output), forest, version)
 
 
@@ -164,7 +165,7 @@ def shapley_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     predictors that raise it most.
     """
     inputs = _inputs(spark, data_dir)
-    forest = classifiers.fit_forest(splits.stratified_split(inputs))
+    forest = trees.fit_forest(splits.stratified_split(inputs))
     values = {name: F.col(f"shap_{name}") for name in forest.predictors}
     explained = reasons.with_strongest(shapley.with_shapley_values(forest, inputs), values)
     probability = sum(values.values(), F.col("base_value")).alias("fraud_probability")

@@ -115,5 +115,5 @@ def feature_backfill(spark: SparkSession, data_dir: str, output: str | None = No
         # The history goes last: until it is in, a rerun works out the same revisions again.
         stored.upsert(latest, revisions.feature_changes(after, stored.matching(after)))
         history.upsert(latest, revised)
-    updates = stored.changes([latest]).where("status <> 'staged'")
+    updates = stored.changes([latest]).where("status IN ('new', 'changed')")
     return updates.select("transaction_id", "status", "customer_id", *revisions.HISTORY_FEATURES)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.risk import flag, risk_band
-from paysieve.models import classifiers, predictors, reasons, splits
+from paysieve.models import logistic, predictors, reasons, splits, trees
+from paysieve.models.classifiers import Classifier
 from paysieve.models.registry import ScoringModel, tuned_threshold
 from paysieve.operators import cleaning, dashboards, evaluation, features
 from paysieve.plans.experiments import assess, export_importances, held_out_metrics
@@ -44,13 +45,13 @@ def publish_scores(warehouse: Warehouse, matrix: DataFrame, version: str) -> Dat
     spark = warehouse.spark
     split = splits.stratified_split(predictors.model_inputs(matrix, carry=matrix.columns))
     fits = {
-        "forest": lambda: classifiers.fit_forest(split),
-        "baseline": lambda: assess(classifiers.fit_logistic(split), split),
+        "forest": lambda: trees.fit_forest(split),
+        "baseline": lambda: assess(logistic.fit_logistic(split), split),
         "rates": lambda: features.category_fraud_rates(matrix),
     }
     forest, baseline, rates = concurrently(spark, fits).values()
 
-    scored = forest.score(reasons.with_reason_codes(split.rows, forest.importances()))
+    scored = forest.score(reasons.with_reason_codes(split.rows, trees.importances(forest)))
     scores = warehouse.publish(
         SCORES_TABLE, scored.withColumn("risk_band", risk_band()).select("source.*", "split", *SCORE_COLUMNS)
     )
@@ -70,7 +71,7 @@ def publish_scores(warehouse: Warehouse, matrix: DataFrame, version: str) -> Dat
 
 
 def train_scoring_model(
-    clean: DataFrame, fit: Callable[[splits.Split], classifiers.Classifier] = classifiers.fit_logistic
+    clean: DataFrame, fit: Callable[[splits.Split], Classifier] = logistic.fit_logistic
 ) -> ScoringModel:
     """Fit a classifier on all 25 predictors of stored clean rows and tune its threshold on the held-out part."""
     rates = features.category_fraud_rates(clean)

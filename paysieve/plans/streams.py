@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.functions.risk import DEFAULT_THRESHOLD
-from paysieve.models.classifiers import fit_logistic
+from paysieve.models.logistic import fit_logistic
 from paysieve.models.predictors import model_inputs
 from paysieve.models.registry import ScoringModel
 from paysieve.models.splits import all_for_training

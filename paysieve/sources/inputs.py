@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from paysieve import schema
 from paysieve.sources.files import Files
@@ -12,9 +13,10 @@ FILES_PER_TRIGGER_SETTING = "spark.paysieve.filesPerTrigger"
 DEFAULT_FILES_PER_TRIGGER = 10_000
 
 
-def files_per_trigger(spark: SparkSession) -> int:
-    """How many new files one micro-batch of a stream takes at most."""
-    return int(spark.conf.get(FILES_PER_TRIGGER_SETTING, str(DEFAULT_FILES_PER_TRIGGER)))
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A file stream that takes every new file. By default Spark ignores one stamped a week before the newest."""
+    files_per_trigger = spark.conf.get(FILES_PER_TRIGGER_SETTING, str(DEFAULT_FILES_PER_TRIGGER))
+    return spark.readStream.options(maxFilesPerTrigger=files_per_trigger, maxFileAge="36500d")
 
 
 @dataclass(frozen=True)
@@ -40,8 +42,7 @@ class InputTable:
         if not Files(spark, path).is_folder(path):
             # A file stream takes a folder or a pattern, but not the name of a single file.
             path = f"{data_dir}/{{{self.name}.parquet}}"
-        reader = spark.readStream.schema(self.ddl)
-        return reader.option("maxFilesPerTrigger", files_per_trigger(spark)).parquet(path)
+        return arriving_files(spark).schema(self.ddl).parquet(path)
 
 
 STAGED = InputTable("stg_transactions", schema.RAW_FIELDS)

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.sources.files import Files
-from paysieve.sources.inputs import files_per_trigger
+from paysieve.sources.inputs import arriving_files
+
+_PARTS_PREFIX = "file_name="
 
 
 def _unescape(text: Column) -> Column:
@@ -16,9 +18,10 @@ def _unescape(text: Column) -> Column:
 
 
 def _delivery_name() -> Column:
-    path = _unescape(F.col("_metadata.file_path"))
-    folder = F.regexp_substr(path, F.lit(r"(?<=/file_name=)[^/]+(?=/[^/]+\z)"))
-    return F.coalesce(_unescape(folder), F.substring_index(path, "/", -1)).alias("file_name")
+    """The name of the delivery that a file belongs to. Paths are escaped once, and folder names once more."""
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    in_parts = F.when(folder.startswith(_PARTS_PREFIX), _unescape(F.substr(folder, F.lit(len(_PARTS_PREFIX) + 1))))
+    return _unescape(in_parts.otherwise(F.col("_metadata.file_name"))).alias("file_name")
 
 
 def land_lines(lines: DataFrame, folder: str) -> None:
@@ -32,5 +35,5 @@ def land_lines(lines: DataFrame, folder: str) -> None:
 
 def stream_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`file_name` and `line_text` of every line in the landing folder, as files arrive."""
-    files = spark.readStream.option("maxFilesPerTrigger", files_per_trigger(spark)).text(folder, recursiveFileLookup=True)
+    files = arriving_files(spark).text(folder, recursiveFileLookup=True)
     return files.select(_delivery_name(), F.col("value").alias("line_text"))

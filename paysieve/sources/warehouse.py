@@ -54,7 +54,7 @@ class Warehouse:
         jobs = {name: lambda name=name: self.publish(f"{layer}.{name}", builders[name]()) for name in builders}
         return concurrently(self.spark, jobs)
 
-    def report(self, name: str, **figures: object) -> None:
+    def report(self, name: str, /, **figures: object) -> None:
         """Log a job's few headline figures and keep them as JSON in the `reports` folder."""
         log.info("%s: %s", name, figures)
         folder = CommitFolder(self.spark, self.path(f"reports.{name}"))

@@ -25,7 +25,7 @@ def stage_lines(warehouse: Warehouse, name: str, stream: DataFrame) -> None:
                 REJECTED: lines.rejected_lines(judged),
                 FILE_COUNTS: lines.file_counts(judged),
             }
-            part = f"{name}-{batch_id}"
+            part = f"{name}.{batch_id}"
             writes = {table: partial(warehouse.table(table).put, part, rows) for table, rows in outputs.items()}
             concurrently(warehouse.spark, writes)
 

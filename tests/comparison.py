@@ -8,7 +8,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from paysieve.plans import definitions
-from tests.samples import TABLES
+from tests.samples import TABLES, arrow_table
 
 SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -20,6 +20,8 @@ def query(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
             path = Path(table.path(data_dir))
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            else:
+                connection.register(name, arrow_table(name, []))
         result = connection.sql(sql)
         types = [SQL_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types, strict=True)), result.fetchall()
