@@ -6,10 +6,11 @@ import logging
 from collections.abc import Sequence
 
 from paysieve.plans.catalog import JOBS
+from paysieve.plans.scoring import MODEL_KINDS
 from paysieve.runtime import build_session
 
 # The command line's options that are passed on to a job, if it takes them.
-JOB_OPTIONS = ("output", "run_id", "version")
+JOB_OPTIONS = ("output", "run_id", "model", "version")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -21,6 +22,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="the folder of input tables")
     run.add_argument("--output", help="the warehouse folder, for jobs that write tables")
     run.add_argument("--run-id", type=int, help="the run under which quality results and progress are recorded")
+    run.add_argument("--model", choices=MODEL_KINDS, help="the kind of saved model to score with")
     run.add_argument("--version", help="the version name of exports and saved models")
     run.add_argument("--save", metavar="NEW_FOLDER", help="write the result there as Parquet instead of showing it")
     run.add_argument("--rows", type=int, default=50, help="how many rows of the result to show")

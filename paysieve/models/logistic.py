@@ -67,7 +67,8 @@ def _newton_step(train: DataFrame, predictors: Sequence[str], weights: np.ndarra
             label, class_weight, *columns = (column.to_numpy() for column in batch.columns)
             values = np.vstack([*columns, np.ones(len(label))])
             probability = (1 + np.tanh(weights @ values / 2)) / 2
-            sums += (values * class_weight) @ np.vstack([values * probability * (1 - probability), probability - label]).T
+            curvature_and_error = np.vstack([values * probability * (1 - probability), probability - label])
+            sums += (values * class_weight) @ curvature_and_error.T
         yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
 
     parts = train.select(LABEL, "class_weight", *predictors).mapInArrow(derivatives, "cell bigint, part double")

@@ -33,8 +33,8 @@ class ScoringModel:
         if pipeline is not None:
             pipeline.save(f"{folder}/pipeline")
         self.category_rates.write.parquet(f"{folder}/category_rates")
-        details = {"threshold": self.threshold, "predictors": self.classifier.predictors, "fitted": pipeline is not None}
-        versions.finish(folder, details)
+        details = {"threshold": self.threshold, "predictors": self.classifier.predictors}
+        versions.finish(folder, details | {"fitted": pipeline is not None})
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str, version: str) -> "ScoringModel":

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.measures import combined_fraud_measures, fraud_measures, is_fraud
 from paysieve.functions.times import event_date, week_number
+from paysieve.operators.lookups import lookup
 from paysieve.operators.ordered import look_back, row_numbers
 from paysieve.operators.star import RECENCY
 from paysieve.runtime import materialize
@@ -76,7 +77,7 @@ def amount_deviation(transactions: DataFrame) -> DataFrame:
     known = materialize(transactions.where("customer_id IS NOT NULL").select(*columns, "fraud_label"))
     means = materialize(known.groupBy("customer_id").agg(F.avg("transaction_amount").alias("avg_amt")))
     deviation = F.expr("CAST(transaction_amount - avg_amt AS decimal(22,6)) AS deviation")
-    return known.join(means, "customer_id", "left").select(*columns, "avg_amt", deviation, "fraud_label")
+    return lookup(known, means, ["customer_id"]).select(*columns, "avg_amt", deviation, "fraud_label")
 
 
 def multi_device_or_region(view: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import parse_timestamp
-from paysieve.operators.keyed import greatest_per_key, join_null_safe
+from paysieve.operators.keyed import greatest_per_key
+from paysieve.operators.lookups import lookup
 from paysieve.runtime import materialize
 from paysieve.schema import CLEAN_COLUMNS, FIRST_BATCH, RAW_COLUMNS, SOURCE_SYSTEM
 
@@ -87,7 +88,7 @@ def rejected_records(raw: DataFrame) -> DataFrame:
     """
     repeated = materialize(raw.groupBy("transaction_id").agg(F.count("*").alias("_copies")).where("_copies > 1"))
     suspects = materialize(
-        join_null_safe(with_event_time(raw), repeated, ["transaction_id"], "left")
+        lookup(with_event_time(raw), repeated, ["transaction_id"], null_safe=True)
         .where(F.isnotnull("_copies") | ~is_sound())
         .select(*RAW_COLUMNS, "transaction_datetime", F.monotonically_increasing_id().alias("_row"))
     )

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from paysieve.functions.measures import MONEY_TOTAL
 from paysieve.functions.text import record_hash
 from paysieve.operators import cleaning
-from paysieve.operators.keyed import greatest_per_key, with_keys_of
+from paysieve.operators.keyed import greatest_per_key
+from paysieve.operators.lookups import lookup
 from paysieve.operators.ordered import row_numbers
 from paysieve.operators.star import CUSTOMER
 from paysieve.runtime import materialize
@@ -35,24 +36,20 @@ def batch_ids(deliveries: DataFrame) -> list[int]:
 def change_status(staged: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Whether each delivered record is `new`, `changed` or merely `resent`, going by its audit hash."""
     delivered = deliveries.where("transaction_id IS NOT NULL").select(*RAW_COLUMNS, "load_batch_id")
-    known = with_keys_of(as_first_batch(staged), delivered, ["transaction_id"])
-    versions = (
-        delivered.unionByName(known)
+    delivered_ids = materialize(delivered.select("transaction_id").distinct())
+    versions = materialize(
+        delivered.unionByName(lookup(as_first_batch(staged), delivered_ids, ["transaction_id"], "left_semi"))
         .groupBy("load_batch_id", "transaction_id", record_hash("transaction_timestamp").alias("record_hash"))
         .agg(F.count("*").alias("copies"))
     )
-    # An id can have any number of versions, so its first batch is aggregated and joined, not windowed.
-    versions = materialize(versions)
-    first_seen = materialize(versions.groupBy("transaction_id").agg(F.min("load_batch_id").alias("id_since")))
-    version_since = F.min("load_batch_id").over(Window.partitionBy("transaction_id", "record_hash"))
+    # An id can have any number of versions, so its first batch is aggregated and looked up, not windowed.
+    id_since = materialize(versions.groupBy("transaction_id").agg(F.min("load_batch_id").alias("id_since")))
+    hash_since = F.min("load_batch_id").over(Window.partitionBy("transaction_id", "record_hash"))
     batch = F.col("load_batch_id")
-    status = F.when(version_since < batch, "resent").when(F.col("id_since") < batch, "changed").otherwise("new")
-    return (
-        versions.join(first_seen, "transaction_id", "left")
-        .repartition("transaction_id", "record_hash")
-        .select(*versions.columns, status.alias("status"))
-        .where(batch > FIRST_BATCH)
-    )
+    later = versions.withColumn("hash_since", hash_since).where(batch > FIRST_BATCH)
+    status = F.when(F.col("hash_since") < batch, "resent").when(F.col("id_since") < batch, "changed").otherwise("new")
+    compared = lookup(later, id_since, ["transaction_id"], stored=versions)
+    return compared.select(*versions.columns, status.alias("status"))
 
 
 def batch_winners(records: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.risk import is_scored
 from paysieve.functions.times import event_date, week_start
+from paysieve.operators.lookups import lookup
 from paysieve.operators.ordered import running_totals
 from paysieve.runtime import materialize
 
@@ -83,9 +84,9 @@ def ks_distance(scored: DataFrame) -> DataFrame:
         F.expr("abs(running_txns / scored_txns - running_up_to / baseline_txns)"),
         F.expr("abs((running_txns - txns) / scored_txns - running_below / baseline_txns)"),
     )
+    steps = running_totals(weekly, ["week_start"], located, txns=F.sum("txns"))
     return (
-        running_totals(weekly, ["week_start"], located, txns=F.sum("txns"))
-        .join(sizes, "week_start")
+        lookup(steps, sizes, ["week_start"], stored=weekly)
         .withColumn("baseline_txns", sizes.where("week_start IS NULL").select("scored_txns").scalar())
         .groupBy("week_start", "scored_txns", "baseline_txns")
         .agg(F.max(gap).alias("ks_distance"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.measures import MONEY_TOTAL, amount_total, is_fraud, is_labelled, ratio_or_zero
 from paysieve.functions.risk import DEFAULT_THRESHOLD, THRESHOLD_PERCENTS, is_scored, risk_band
-from paysieve.operators.keyed import with_keys_of
+from paysieve.operators.lookups import lookup
 from paysieve.operators.ordered import running_totals
 from paysieve.runtime import materialize
 
@@ -66,7 +66,8 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str], tolerance: float = 0.00
     close, unsure = estimates.where("close").drop("close"), estimates.where("NOT close")
     if unsure.isEmpty():
         return close
-    return close.unionByName(ranking_metrics(with_keys_of(scored, unsure, by), by).drop("average_precision"))
+    bunched = lookup(scored.select(*by, "fraud_probability", "fraud_label"), unsure, by, "left_semi", null_safe=True)
+    return close.unionByName(ranking_metrics(materialize(bunched), by).drop("average_precision"))
 
 
 def threshold_impact(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -109,7 +110,7 @@ def best_threshold(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def with_operating_threshold(rows: DataFrame, settings: DataFrame, name: str = "threshold") -> DataFrame:
     """Add the alert threshold of each row's `model_version`, or the default for a model without settings."""
     thresholds = settings.select("model_version", F.col("alert_threshold").alias(name))
-    return rows.join(thresholds, "model_version", "left").withColumn(name, F.coalesce(name, F.lit(DEFAULT_THRESHOLD)))
+    return lookup(rows, thresholds, ["model_version"]).withColumn(name, F.coalesce(name, F.lit(DEFAULT_THRESHOLD)))
 
 
 def confusion_matrix(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -131,12 +132,14 @@ def classification_report(matrix: DataFrame, by: Sequence[str] = ()) -> DataFram
 
     genuine, fraud = measures(tn, tn + fn, genuine_rows), measures(tp, tp + fp, fraud_rows)
     pairs = list(zip(genuine, fraud, strict=True))
+    plain_means = [(first + second) / 2 for first, second in pairs]
+    weighted_means = [(first * genuine_rows + second * fraud_rows) / all_rows for first, second in pairs]
     entries = {
         "genuine": [*genuine, genuine_rows],
         "fraud": [*fraud, fraud_rows],
         "accuracy": [F.lit(None), F.lit(None), (tn + tp) / all_rows, all_rows],
-        "macro_avg": [*((first + second) / 2 for first, second in pairs), all_rows],
-        "weighted_avg": [*((first * genuine_rows + second * fraud_rows) / all_rows for first, second in pairs), all_rows],
+        "macro_avg": [*plain_means, all_rows],
+        "weighted_avg": [*weighted_means, all_rows],
     }
     cells = [cell for name, values in entries.items() for cell in (F.lit(name), *values)]
     rows = F.stack(F.lit(len(entries)), *cells).alias("entry", "precision", "recall", "f1", "support")

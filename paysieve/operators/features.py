@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.risk import flag
 from paysieve.functions.times import DAY, HOUR, MINUTE, epoch_seconds
+from paysieve.operators.lookups import lookup
 from paysieve.operators.ordered import look_back
 from paysieve.runtime import materialize
 
@@ -98,9 +99,9 @@ def category_fraud_rates(transactions: DataFrame) -> DataFrame:
     return materialize(categories.agg(F.avg("fraud_label").alias("merchant_fraud_rate")))
 
 
-def with_category_rate(transactions: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add or replace `merchant_fraud_rate`; null for a category that `rates` lacks."""
-    return transactions.drop("merchant_fraud_rate").join(rates, "merchant_category", "left")
+def with_category_rate(transactions: DataFrame, rates: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Add or replace `merchant_fraud_rate`; null for a category that `rates` lacks. `stored` is as in `lookup`."""
+    return lookup(transactions.drop("merchant_fraud_rate"), rates, ["merchant_category"], stored=stored)
 
 
 def feature_matrix(clean: DataFrame, rates: DataFrame | None = None) -> DataFrame:
@@ -110,5 +111,5 @@ def feature_matrix(clean: DataFrame, rates: DataFrame | None = None) -> DataFram
     labels out, or those of a saved model to score new data.
     """
     rates = category_fraud_rates(clean) if rates is None else rates
-    enriched = with_category_rate(with_history_features(clean).withColumns(calendar_features()), rates)
+    enriched = with_category_rate(with_history_features(clean).withColumns(calendar_features()), rates, clean)
     return enriched.select(*clean.columns, *FEATURES)

@@ -1,10 +1,10 @@
-"""Judging delivered CSV lines against the declared schema.
+"""Parsing delivered CSV lines against the declared schema.
 
 Spark's CSV parser repairs stray quotes and reads numbers such as "+1" or "1e3". A payment record should
 not be guessed at, so each line is matched against the exact grammar instead.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.operators.cleaning import has_bad_amount, has_bad_time, with_event_time
@@ -24,51 +24,54 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _NUMERALS = {"int": r"\A-?\d++\z", "decimal(18,2)": r"\A-?\d++(?:\.\d\d?)?\z"}
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add to each `line_text` its `status`, the `reject_reason` if it has one, and the record's typed columns."""
-    line, fields = F.col("line_text"), F.col("_fields")
-    quoted_fields = F.transform(
+def _fields(line: Column) -> Column:
+    """A line's fields without their quoting, or null if it has a stray quote."""
+    unquoted = F.transform(
         F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")),
         lambda field: F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"')),
     )
-    split = F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A(?:(?:{_FIELD}),)*+(?:{_FIELD})\z"), quoted_fields
-    )
-    texts = {name: F.expr(f"nullif(get(_fields, {index}), '')") for index, name in enumerate(RAW_COLUMNS)}
-    values = {
-        name: F.when(texts[name].rlike(_NUMERALS[kind]), texts[name].try_cast(kind)) if kind in _NUMERALS else texts[name]
-        for name, kind in RAW_FIELDS.items()
-    }
+    well_quoted = line.rlike(rf"\A(?:(?:{_FIELD}),)*+(?:{_FIELD})\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, unquoted)
+
 
+def _typed(text: Column, kind: str) -> Column:
+    return F.when(text.rlike(_NUMERALS[kind]), text.try_cast(kind)) if kind in _NUMERALS else text
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add to each `line_text` its `status`, the `reject_reason` if it has one, and the record's typed columns."""
+    line = F.col("line_text")
+    texts = {name: F.expr(f"nullif(get(_fields, {index}), '')") for index, name in enumerate(RAW_COLUMNS)}
     skipped = line.isin("", HEADER)
-    reason = F.when(skipped, None).when(fields.isNull(), "stray_quote")
-    reason = reason.when(F.size(fields) != len(RAW_COLUMNS), "field_count")
+    reason = F.when(skipped, None).when(F.isnull("_fields"), "stray_quote")
+    reason = reason.when(F.size("_fields") != len(RAW_COLUMNS), "field_count")
     for name, kind in RAW_FIELDS.items():
         if kind in _NUMERALS:
             reason = reason.when(texts[name].isNotNull() & F.isnull(name), f"bad_{name}")
     status = F.when(skipped, "skipped").when(F.isnull("reject_reason"), "accepted").otherwise("rejected")
     return (
-        lines.withColumn("_fields", split)
-        .withColumns(values)
+        lines.withColumn("_fields", _fields(line))
+        .withColumns({name: _typed(texts[name], kind) for name, kind in RAW_FIELDS.items()})
         .withColumn("reject_reason", reason)
         .withColumn("status", status)
         .drop("_fields")
     )
 
 
-def accepted_records(judged: DataFrame) -> DataFrame:
-    return judged.where("status = 'accepted'").select(*RAW_COLUMNS)
+def accepted_records(parsed: DataFrame) -> DataFrame:
+    return parsed.where("status = 'accepted'").select(*RAW_COLUMNS)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The malformed lines as they came, with the reason."""
-    return judged.where("status = 'rejected'").drop("status", *RAW_COLUMNS)
+    return parsed.where("status = 'rejected'").drop("status", *RAW_COLUMNS)
 
 
-def file_counts(judged: DataFrame) -> DataFrame:
+def file_counts(parsed: DataFrame) -> DataFrame:
     """Per file, its lines by status and how many accepted records have a bad time or amount."""
     status = F.col("status")
     accepted = status == "accepted"
-    conditions = [F.lit(True), *(status == name for name in STATUSES), accepted & has_bad_time(), accepted & has_bad_amount()]
+    faults = [accepted & has_bad_time(), accepted & has_bad_amount()]
+    conditions = [F.lit(True), *(status == name for name in STATUSES), *faults]
     counts = [F.count_if(condition).alias(name) for name, condition in zip(FILE_COUNTS, conditions, strict=True)]
-    return with_event_time(judged).groupBy("file_name").agg(*counts)
+    return with_event_time(parsed).groupBy("file_name").agg(*counts)

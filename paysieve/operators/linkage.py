@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.measures import is_fraud
+from paysieve.operators.lookups import lookup
 from paysieve.runtime import materialize
 
 
@@ -12,10 +13,13 @@ def _by_lot(node: str, draw: int) -> Column:
     return F.struct(F.xxhash64(F.lit(draw), node).alias("lot"), F.col(node).alias("node"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their leaders, where they have one."""
-    step = leaders.selectExpr(f"node AS {column}", "leader AS _next")
-    return rows.join(step, column, "left").withColumn(column, F.coalesce("_next", column)).drop("_next")
+def _follow(stored: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in `columns` by their leaders, where they have one."""
+    rows = stored
+    for column in columns:
+        rows = lookup(rows, leaders.selectExpr(f"node AS {column}", "leader AS _next"), [column], stored=stored)
+        rows = rows.withColumn(column, F.coalesce("_next", column)).drop("_next")
+    return rows
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -32,15 +36,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = F.least(_by_lot("a", len(passes)), _by_lot("b", len(passes)))
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
         nearest = materialize(ends.groupBy("node").agg(F.min("lowest")["node"].alias("leader")))
-        leaders = materialize(_follow(nearest, "leader", nearest))
+        leaders = materialize(_follow(nearest, nearest, "leader"))
         passes.append(leaders)
-        merged = _follow(_follow(links, "a", leaders), "b", leaders).where("a <> b")
+        merged = _follow(links, leaders, "a", "b").where("a <> b")
         links = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     # Resolving from the last pass back keeps every join as small as its own pass.
     components = passes.pop()
     for leaders in reversed(passes):
-        components = _follow(leaders, "leader", components)
+        components = _follow(leaders, components, "leader")
     return components
 
 
@@ -60,7 +64,7 @@ def shared_device_groups(transactions: DataFrame) -> DataFrame:
         .agg(F.min(_by_lot("customer_id", 0))["node"].alias("b"), F.count("*").alias("users"))
         .where("users > 1")
     )
-    links = uses.join(shared, "device_id").selectExpr("customer_id AS a", "b").where("a <> b")
+    links = lookup(uses, shared, ["device_id"], "inner").selectExpr("customer_id AS a", "b").where("a <> b")
     customers = uses.groupBy("customer_id").agg(F.sum("txns").alias("txns"), F.sum("fraud_txns").alias("fraud_txns"))
     components = connected_components(links).withColumnRenamed("node", "customer_id")
     members = materialize(components.join(customers, "customer_id"))
@@ -72,4 +76,4 @@ def shared_device_groups(transactions: DataFrame) -> DataFrame:
             F.sum("fraud_txns").alias("group_fraud_txns"),
         )
     )
-    return members.select("customer_id", "leader").join(groups, "leader", "left").drop("leader")
+    return lookup(members.select("customer_id", "leader"), groups, ["leader"]).drop("leader")

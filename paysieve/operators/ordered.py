@@ -12,7 +12,6 @@ several times, so it should be a stored table or come from `materialize`.
 """
 
 import json
-import math
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
@@ -20,15 +19,11 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from paysieve.operators.skew import MIN_SLICE_ROWS, sample_slices
 from paysieve.runtime import materialize
 
-SLICE_ROWS_SETTING = "spark.paysieve.sliceRows"
-DEFAULT_SLICE_ROWS = 20_000
-# Slices grow beyond the set size when there would be more than this, which bounds the cut points.
-MAX_SLICES = 50_000
-SAMPLES_PER_SLICE = 32
 # Every slice but a group's last has this many rows at least, so looking back needs only the slice before.
-MAX_LOOK_BACK = 8
+MAX_LOOK_BACK = MIN_SLICE_ROWS
 
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 
@@ -48,16 +43,12 @@ class _Slicing:
         self.in_cut_group = F.expr(f"{self._group_hash} IN ({cut_groups})") if cuts else F.lit(False)
 
     def _sample_cuts(self, points: DataFrame) -> list[Row]:
-        wanted = int(points.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        total = points.count()
-        slice_rows = max(wanted, MAX_LOOK_BACK, math.ceil(total / MAX_SLICES))
-        if total <= slice_rows:
+        sample = sample_slices(points)
+        if sample is None:
             return []
-        stride = min(SAMPLES_PER_SLICE, slice_rows)
         return (
-            points.sample(fraction=stride / slice_rows, seed=0)
-            .withColumn("_rank", F.dense_rank().over(Window.partitionBy(*self.keys).orderBy(*self.order)))
-            .where(f"_rank > 1 AND _rank % {stride} = 1")
+            sample.rows.withColumn("_rank", F.dense_rank().over(Window.partitionBy(*self.keys).orderBy(*self.order)))
+            .where(f"_rank > 1 AND _rank % {sample.per_slice} = 1")
             .agg(F.sort_array(F.collect_set(F.struct(*points.columns))).alias("cuts"))
             .select(F.inline("cuts"))
             .select(F.to_json(F.struct("*"), _EXACT_JSON).alias("point"), F.expr(self._group_hash).alias("group"))
@@ -65,13 +56,14 @@ class _Slicing:
         )
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`, the number of slices that start at or before the row.
+        """Add `_slice`, the number of slices that start at or before the row; 0 in a group without cuts.
 
         This is a binary search with one projection per bit, which keeps it in generated code. Do not filter
         on `_slice` directly after it: Spark would inline the steps into one huge expression.
         """
         point = F.struct(*self.keys, *self.order)
-        rows = rows.withColumns({"_point": F.when(self.in_cut_group, point) if self.keys else point, "_slice": F.lit(0)})
+        rows = rows.withColumn("_point", F.when(self.in_cut_group, point) if self.keys else point)
+        rows = rows.withColumn("_slice", F.lit(0))
         for bit in reversed(range(len(self._starts).bit_length())):
             midpoints = ",".join(self._starts[(1 << bit) - 1 :: 2 << bit])
             midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), ArrayType(self._point_type), _EXACT_JSON), "_slice")
@@ -150,8 +142,9 @@ def look_back(
     if first_of is None:
         extended = slicing.extend(sliced, carried)
     else:
+        carried = carried.unionByName(_stand_ins(cut_groups, keys, first_of), allowMissingColumns=True)
         extended = (
-            slicing.extend(sliced, carried.unionByName(_stand_ins(cut_groups, keys, first_of), allowMissingColumns=True))
+            slicing.extend(sliced, carried)
             .repartition("_slot")
             .withColumn("is_first", F.row_number().over(slicing.window(first_of)) == 1)
             .where("_stand_in IS NULL")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from paysieve.operators import cleaning
 from paysieve.operators.features import HISTORY_ORDER, MEAN_ROWS, with_history_features
 from paysieve.operators.keyed import join_null_safe, without_keys_of
+from paysieve.operators.lookups import lookup
 from paysieve.runtime import materialize
 from paysieve.schema import CLEAN_COLUMNS
 
@@ -46,7 +47,7 @@ def revised_features(history: DataFrame, revised: DataFrame, replaced: DataFrame
     touched = revised.select("customer_id", "transaction_datetime")
     touched = touched.unionByName(replaced.select(*touched.columns))
     since = materialize(touched.groupBy("customer_id").agg(F.min("transaction_datetime").alias("_since")))
-    others = without_keys_of(history, revised, ID).join(since, "customer_id")
+    others = lookup(without_keys_of(history, revised, ID), since, ["customer_id"], "inner", stored=history)
     others = others.withColumn("_affected", F.expr("transaction_datetime >= _since")).drop("_since")
 
     latest_first = Window.partitionBy("customer_id", "device_id").orderBy(*map(F.desc, HISTORY_ORDER))

@@ -1,8 +1,4 @@
-"""The star schema: six dimensions, a fact of transactions and the wide view that rejoins them.
-
-No lookup is hinted. Dimensions are stored tables of known size, so Spark broadcasts the small ones, and
-adaptive execution splits the partitions of a busy customer or merchant in joins to the large ones.
-"""
+"""The star schema: six dimensions, a fact of transactions and the wide view that rejoins them."""
 
 import operator
 from collections.abc import Mapping, Sequence
@@ -14,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from paysieve.operators.keyed import greatest_per_key
+from paysieve.operators.lookups import lookup
 from paysieve.operators.ordered import dense_keys
 from paysieve.runtime import materialize
 
@@ -104,7 +101,8 @@ def fact_table(transactions: DataFrame, dimensions: Mapping[Dimension, DataFrame
     """Swap the business keys of numbered, hashed transactions for surrogate keys; null where any part is null."""
     fact = transactions
     for dimension, table in dimensions.items():
-        fact = fact.join(table.select(dimension.key, *dimension.business_key), list(dimension.business_key), "left")
+        keys = table.select(dimension.key, *dimension.business_key)
+        fact = lookup(fact, keys, dimension.business_key, stored=transactions)
     return fact.select("transaction_key", "transaction_id", *FACT_KEYS, *FACT_MEASURES)
 
 
@@ -121,7 +119,7 @@ class Star:
         for dimension, table in self.dimensions.items():
             wanted = [name for name in table.columns if name in columns and name not in self.fact.columns]
             if wanted:
-                wide = wide.join(table.select(dimension.key, *wanted), dimension.key, "left")
+                wide = lookup(wide, table.select(dimension.key, *wanted), [dimension.key], stored=self.fact)
         return wide.select(*columns)
 
     def with_business_keys(self) -> DataFrame:
@@ -180,7 +178,7 @@ def conform(transactions: DataFrame, dimensions: Sequence[Dimension]) -> DataFra
     for dimension in dimensions:
         if dimension.attributes:
             newest = materialize(members(transactions, dimension))
-            rows = rows.drop(*dimension.attributes).join(newest, list(dimension.business_key), "left")
+            rows = lookup(rows.drop(*dimension.attributes), newest, dimension.business_key, stored=transactions)
         else:
             matched = ~_any_null(dimension.business_key)
             rows = rows.withColumns({name: F.when(matched, F.col(name)) for name in dimension.business_key})

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import DAY, HOUR, MINUTE, WEEK, epoch_seconds, floor_to
+from paysieve.operators.lookups import lookup
 from paysieve.runtime import materialize
 
 COUNT_SPANS = {"txns_10min": 10 * MINUTE, "txns_60min": HOUR, "txns_24h": DAY}
@@ -70,7 +71,7 @@ def time_window_features(clean: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("txns"), F.sum(amount).alias("total"), F.max(amount).alias("largest"))
     )
     measured = _with_sliding_maximum(_with_sliding_sums(_events(instants))).where("span = 0")
-    return payments.join(measured, ["customer_id", "second"], "left").select(
+    return lookup(payments, measured, ["customer_id", "second"]).select(
         *identity,
         *[F.coalesce(name, F.lit(1)).alias(name) for name in COUNT_SPANS],
         F.coalesce("max_amount_last_24h", amount).alias("max_amount_last_24h"),

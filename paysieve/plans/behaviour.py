@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.operators import analytics, features, rules, time_windows
 from paysieve.plans.curation import CLEAN_EXPORT
 from paysieve.plans.shared import modelling_rows
-from paysieve.runtime import materialize
+from paysieve.runtime import materialize, scratch_scope
 from paysieve.schema import IDENTIFIERS
 from paysieve.sources.warehouse import DEFAULT_VERSION, Warehouse
 
 FEATURE_TABLE = "marts.feature_matrix"
 
 
+@scratch_scope()
 def publish_features(warehouse: Warehouse, version: str) -> DataFrame:
     """Derive the features from a version of the clean export. The table keeps the ids; the CSV copy has none."""
     clean = materialize(warehouse.export(CLEAN_EXPORT).read(version))

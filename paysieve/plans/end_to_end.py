@@ -82,7 +82,8 @@ def _build_scores(run: _Run, staging: DataFrame) -> dict[str, Totals]:
         return scoring.publish_scores(warehouse, warehouse.table(behaviour.FEATURE_TABLE).read(), version)
 
     totals = run.stage("clean_export", partial(curation.export_clean_rows, warehouse, staging, version))
-    totals |= run.stage("feature_matrix", partial(behaviour.publish_features, warehouse, version), totals["clean_export"])
+    derive = partial(behaviour.publish_features, warehouse, version)
+    totals |= run.stage("feature_matrix", derive, expected=totals["clean_export"])
     return totals | run.stage("scores", score, expected=totals["feature_matrix"])
 
 

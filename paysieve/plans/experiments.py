@@ -169,4 +169,6 @@ def shapley_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     values = {name: F.col(f"shap_{name}") for name in forest.predictors}
     explained = reasons.with_strongest(shapley.with_shapley_values(forest, inputs), values)
     probability = sum(values.values(), F.col("base_value")).alias("fraud_probability")
-    return explained.select("transaction_id", "fraud_label", probability, "reason_codes", "base_value", *values.values())
+    return explained.select(
+        "transaction_id", "fraud_label", probability, "reason_codes", "base_value", *values.values()
+    )

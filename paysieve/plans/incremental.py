@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paysieve.errors import require
 from paysieve.operators import cleaning, deliveries, features, revisions
-from paysieve.runtime import materialize
+from paysieve.runtime import materialize, scratch_scope
 from paysieve.schema import CLEAN_COLUMNS, FIRST_BATCH
 from paysieve.sources.inputs import DELIVERIES, STAGED
 from paysieve.sources.tables import KeyedTable
@@ -30,6 +30,7 @@ def _upsert_each(table: KeyedTable, rows: DataFrame, batch_ids: Sequence[int]) -
         table.upsert(batch_id, _in_batches(rows, [batch_id]))
 
 
+@scratch_scope()
 def merge_deliveries(warehouse: Warehouse, staged: DataFrame, delivered: DataFrame) -> KeyedTable:
     """Bring the table of every transaction's current version, voided ones included, up to date."""
     versions = warehouse.keyed_table("curated.transaction_versions", ["transaction_id"])

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.risk import flag, risk_band
 from paysieve.models import logistic, predictors, reasons, splits, trees
-from paysieve.models.classifiers import Classifier
 from paysieve.models.registry import ScoringModel, tuned_threshold
 from paysieve.operators import cleaning, dashboards, evaluation, features
+from paysieve.operators.deliveries import as_first_batch
 from paysieve.plans.experiments import assess, export_importances, held_out_metrics
 from paysieve.plans.shared import modelling_rows
-from paysieve.runtime import concurrently, materialize
-from paysieve.schema import IDENTIFIERS, RAW_COLUMNS
+from paysieve.runtime import concurrently, materialize, scratch_scope
+from paysieve.schema import FIRST_BATCH, IDENTIFIERS
 from paysieve.sources.inputs import DELIVERIES, SCORE_LOG, STAGED
 from paysieve.sources.reporting import publish_text_table
 from paysieve.sources.warehouse import DEFAULT_VERSION, Warehouse
@@ -21,6 +21,11 @@ from paysieve.sources.warehouse import DEFAULT_VERSION, Warehouse
 SCORES_TABLE = "marts.scores"
 FOREST_MODEL = "forest"
 LOGISTIC_MODEL = "logistic"
+MODEL_KINDS = {
+    FOREST_MODEL: trees.fit_forest,
+    LOGISTIC_MODEL: logistic.fit_logistic,
+    "boosted": trees.fit_boosted_trees,
+}
 SCORE_COLUMNS = ("fraud_probability", "risk_band", "reason_codes")
 
 
@@ -37,6 +42,7 @@ def _report_quality(warehouse: Warehouse, scores: DataFrame, threshold: float, b
     )
 
 
+@scratch_scope()
 def publish_scores(warehouse: Warehouse, matrix: DataFrame, version: str) -> DataFrame:
     """Train on a stored feature matrix, then publish its scores, the model and an account of their quality.
 
@@ -52,13 +58,12 @@ def publish_scores(warehouse: Warehouse, matrix: DataFrame, version: str) -> Dat
     forest, baseline, rates = concurrently(spark, fits).values()
 
     scored = forest.score(reasons.with_reason_codes(split.rows, trees.importances(forest)))
-    scores = warehouse.publish(
-        SCORES_TABLE, scored.withColumn("risk_band", risk_band()).select("source.*", "split", *SCORE_COLUMNS)
-    )
+    scored = scored.withColumns({"risk_band": risk_band(), "model_version": F.lit(version)})
+    scores = warehouse.publish(SCORES_TABLE, scored.select("source.*", "split", "model_version", *SCORE_COLUMNS))
     model = ScoringModel(forest, tuned_threshold(scores.where("split = 'test'")), rates)
 
     # Unlike the other identifiers the transaction id stays, so that a score can be traced to its payment.
-    exported = scores.drop("split", *set(IDENTIFIERS) - {"transaction_id"})
+    exported = scores.drop("split", "model_version", *set(IDENTIFIERS) - {"transaction_id"})
     deliveries = {
         "model": lambda: model.save(warehouse, FOREST_MODEL, version),
         "quality": lambda: _report_quality(warehouse, scores, model.threshold, baseline),
@@ -70,20 +75,24 @@ def publish_scores(warehouse: Warehouse, matrix: DataFrame, version: str) -> Dat
     return scores.withColumn("threshold", F.lit(model.threshold))
 
 
-def train_scoring_model(
-    clean: DataFrame, fit: Callable[[splits.Split], Classifier] = logistic.fit_logistic
-) -> ScoringModel:
-    """Fit a classifier on all 25 predictors of stored clean rows and tune its threshold on the held-out part."""
-    rates = features.category_fraud_rates(clean)
-    split = splits.stratified_split(materialize(predictors.model_inputs(features.feature_matrix(clean, rates))))
-    classifier = fit(split)
-    return ScoringModel(classifier, tuned_threshold(classifier.score(split.test)), rates)
+def saved_model(warehouse: Warehouse, kind: str, version: str, clean: Callable[[], DataFrame]) -> ScoringModel:
+    """Load a model of all 25 predictors. A missing version is first trained on the stored rows that `clean` gives."""
+    if not ScoringModel.exists(warehouse, kind, version):
+        with scratch_scope():
+            rows = clean()
+            rates = features.category_fraud_rates(rows)
+            split = splits.stratified_split(materialize(predictors.model_inputs(features.feature_matrix(rows, rates))))
+            classifier = MODEL_KINDS[kind](split)
+            threshold = tuned_threshold(classifier.score(split.test))
+            ScoringModel(classifier, threshold, rates).save(warehouse, kind, version)
+    return ScoringModel.load(warehouse, kind, version)
 
 
 def score_new_transactions(model: ScoringModel, staged: DataFrame, delivered: DataFrame) -> DataFrame:
     """Score the delivered transactions that staging never had, with histories that span both."""
-    pooled = staged.unionByName(delivered.select(*RAW_COLUMNS))
-    new_ids = delivered.select("transaction_id").dropna().join(staged, "transaction_id", "left_anti")
+    pooled = as_first_batch(staged).unionByName(delivered, allowMissingColumns=True)
+    first_seen = pooled.groupBy("transaction_id").agg(F.min("load_batch_id").alias("since")).dropna()
+    new_ids = materialize(first_seen.where(F.col("since") > FIRST_BATCH))
     clean = materialize(cleaning.clean_for_modelling(pooled).drop("merchant_id", "ip_address"))
     matrix = features.feature_matrix(clean, model.category_rates).join(new_ids, "transaction_id", "left_semi")
     return model.classifier.score(predictors.model_inputs(matrix)).select(
@@ -110,17 +119,18 @@ def train_and_score(
 
 
 def saved_model_scoring(
-    spark: SparkSession, data_dir: str, output: str | None = None, version: str = DEFAULT_VERSION
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: str = LOGISTIC_MODEL,
+    version: str = DEFAULT_VERSION,
 ) -> DataFrame:
     """Score newly delivered transactions with a saved model, without refitting.
 
     If the version does not exist yet, it is first trained on staging and saved.
     """
-    warehouse = Warehouse(spark, output)
-    if not ScoringModel.exists(warehouse, LOGISTIC_MODEL, version):
-        train_scoring_model(materialize(modelling_rows(spark, data_dir))).save(warehouse, LOGISTIC_MODEL, version)
-    model = ScoringModel.load(warehouse, LOGISTIC_MODEL, version)
-    return score_new_transactions(model, STAGED.read(spark, data_dir), DELIVERIES.read(spark, data_dir))
+    loaded = saved_model(Warehouse(spark, output), model, version, lambda: materialize(modelling_rows(spark, data_dir)))
+    return score_new_transactions(loaded, STAGED.read(spark, data_dir), DELIVERIES.read(spark, data_dir))
 
 
 def export_scores_as_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

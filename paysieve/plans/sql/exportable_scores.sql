@@ -6,7 +6,7 @@ SELECT transaction_id, customer_id,
        CAST(is_international AS VARCHAR) AS is_international,
        CAST(previous_fraud_flag AS VARCHAR) AS previous_fraud_flag,
        CAST(fraud_label AS VARCHAR) AS fraud_label,
-       model_version, nullif(fraud_probability, CAST('NaN' AS DOUBLE)) AS fraud_probability, risk_band
+       model_version, if(isnan(fraud_probability), NULL, fraud_probability) AS fraud_probability, risk_band
 FROM $banded_scores
 WHERE greatest(length(transaction_id), length(customer_id), length(merchant_category), length(channel),
                length(customer_region), length(model_version)) <= 255

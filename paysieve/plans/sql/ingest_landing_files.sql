@@ -1,2 +1,2 @@
 -- The records of all accepted lines.
-SELECT * EXCLUDE (file_name, status) FROM $judged_lines WHERE status = 'accepted'
+SELECT * EXCLUDE (file_name, status) FROM $parsed_lines WHERE status = 'accepted'

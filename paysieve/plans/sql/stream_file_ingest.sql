@@ -9,5 +9,5 @@ SELECT file_name,
            AND regexp_full_match(transaction_timestamp, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
            AND TRY_CAST(transaction_timestamp AS TIMESTAMP) >= '0001-01-01') AS invalid_timestamp_rows,
        accepted_lines - count(*) FILTER (status = 'accepted' AND transaction_amount > 0) AS invalid_amount_rows
-FROM $judged_lines
+FROM $parsed_lines
 GROUP BY file_name

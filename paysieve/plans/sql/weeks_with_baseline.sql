@@ -1,6 +1,7 @@
 -- For each week after the first month, its own scores and all of that month's.
 WITH scores AS (
-    SELECT week_start, fraud_probability, last_day(transaction_date) = min(last_day(transaction_date)) OVER () AS in_baseline
+    SELECT week_start, fraud_probability,
+           last_day(transaction_date) = min(last_day(transaction_date)) OVER () AS in_baseline
     FROM $banded_scores
     WHERE is_scored
 )

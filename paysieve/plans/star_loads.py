@@ -12,7 +12,7 @@ from paysieve.operators.cleaning import with_event_time, with_lineage
 from paysieve.operators.ordered import dense_keys
 from paysieve.operators.star import DIMENSIONS, Dimension, Star
 from paysieve.plans.shared import warehouse_rows
-from paysieve.runtime import concurrently, summary_table
+from paysieve.runtime import concurrently, scratch_scope, summary_table
 from paysieve.sources.inputs import STAGED
 from paysieve.sources.tables import Table
 from paysieve.sources.warehouse import Warehouse
@@ -39,6 +39,7 @@ def open_star(warehouse: Warehouse) -> Star:
     return Star(fact, {each: _dimension_table(warehouse, each).read(commits[0].tag) for each in DIMENSIONS})
 
 
+@scratch_scope()
 def load_star(warehouse: Warehouse, transactions: DataFrame, hashed_time: str = "transaction_datetime") -> Star:
     """Replace the six dimensions and the fact, and report their sizes and the failed lookups.
 

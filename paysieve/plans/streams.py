@@ -15,7 +15,7 @@ from paysieve.models.predictors import model_inputs
 from paysieve.models.registry import ScoringModel
 from paysieve.models.splits import all_for_training
 from paysieve.operators import features, revisions
-from paysieve.plans.scoring import LOGISTIC_MODEL, train_scoring_model
+from paysieve.plans.scoring import LOGISTIC_MODEL, saved_model
 from paysieve.plans.shared import modelling_rows
 from paysieve.runtime import materialize
 from paysieve.schema import CLEAN_COLUMNS
@@ -52,8 +52,7 @@ def stream_rule_alerts(spark: SparkSession, data_dir: str, output: str | None =
     """Raise rule alerts as records arrive. A resent record alerts once, a revised one again."""
     warehouse = Warehouse(spark, output)
     raised = warehouse.table("marts.rule_alerts")
-    stream = alerts.rule_alerts(STAGED.stream(spark, data_dir))
-    run_stream(warehouse, "rule_alerts", stream, lambda rows, batch_id: raised.put(batch_id, rows))
+    run_stream(warehouse, "rule_alerts", STAGED.stream(spark, data_dir), partial(alerts.raise_rule_alerts, raised))
     return raised.read()
 
 
@@ -112,7 +111,11 @@ def stream_model_scoring(
 
 
 def stream_history_scoring(
-    spark: SparkSession, data_dir: str, output: str | None = None, version: str = DEFAULT_VERSION
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: str = LOGISTIC_MODEL,
+    version: str = DEFAULT_VERSION,
 ) -> DataFrame:
     """Score each arriving transaction at once on all 25 predictors, with the customer history known by then.
 
@@ -122,11 +125,9 @@ def stream_history_scoring(
     warehouse = Warehouse(spark, output)
     history = warehouse.keyed_table("curated.scoring_history", revisions.ID)
     history.upsert(BEFORE_STREAM, revisions.newest_sound(STAGED.read(spark, data_dir)))
-    if not ScoringModel.exists(warehouse, LOGISTIC_MODEL, version):
-        staged = revisions.with_timestamp_text(history.changes([BEFORE_STREAM]))
-        train_scoring_model(staged).save(warehouse, LOGISTIC_MODEL, version)
-
+    staged = revisions.with_timestamp_text(history.changes([BEFORE_STREAM]))
+    loaded = saved_model(warehouse, model, version, lambda: staged)
     scores = warehouse.table("marts.history_scores")
-    score = partial(scoring.score_with_history, ScoringModel.load(warehouse, LOGISTIC_MODEL, version), history, scores)
+    score = partial(scoring.score_with_history, loaded, history, scores)
     run_stream(warehouse, "history_scoring", DELIVERIES.stream(spark, data_dir), score)
     return scores.read()

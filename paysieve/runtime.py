@@ -3,7 +3,8 @@
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 import pyarrow as pa
@@ -17,13 +18,17 @@ from paysieve.sources.files import Files
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording Python call sites costs a dozen JVM calls for every column expression.
+    # Without this, adaptive execution cannot see a skewed partition in a shuffle of more than 2,000.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A job is many short queries. These spare them recompiling code and recording Python call sites.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Every job also runs on a session built elsewhere."""
@@ -46,20 +51,28 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back, on leaving, the scratch space taken inside. Only warehouse tables may be used afterwards."""
+    with ExitStack() as removals:
+        removals.callback(_scratch_scope.reset, _scratch_scope.set(removals))
+        yield
+
+
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in a new folder inside the shared folder. That folder is removed when the application ends."""
+    """An unused path in the shared folder. It lasts as long as the enclosing `scratch_scope` or the application."""
     folder = f"{shared_folder(spark)}/paysieve-scratch-{uuid4().hex}"
-    Files(spark, folder).make_temporary_folder(folder)
+    remove = Files(spark, folder).make_temporary_folder(folder)
+    if removals := _scratch_scope.get():
+        removals.callback(remove)
     return f"{folder}/data"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` once to the shared folder and continue from the files.
+    """Write `rows` once to scratch space and continue from the files.
 
     The result survives the loss of any executor, later passes read only the columns they need, and
-    Spark knows its true size. As the lookup side of a join it is therefore broadcast only if it is
-    under the broadcast threshold; otherwise the join is a plain shuffle whose hot partitions adaptive
-    execution splits, which it cannot do when an aggregate feeds the join directly.
+    Spark knows its true size when it plans a join.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
@@ -67,6 +80,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that Spark derives from the files is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few computed figures. Going through Arrow spares starting Python workers."""
     struct = StructType.fromDDL(schema)
@@ -86,5 +105,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def concurrently[K, V](spark: SparkSession, jobs: Mapping[K, Callable[[], V]]) -> dict[K, V]:
     """Run independent Spark actions at the same time, so that one's stragglers do not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+        }
         return {name: future.result() for name, future in running.items()}

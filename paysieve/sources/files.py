@@ -1,5 +1,7 @@
 """Small metadata files on whatever file system Spark is configured for (HDFS, object store or local)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -40,9 +42,19 @@ class Files:
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"could not create {path}")
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a folder that is removed when the application ends. An existing one is never taken over."""
+    def make_temporary_folder(self, path: str) -> Callable[[], None]:
+        """Create a folder that is removed when the application ends, and return a function that removes it sooner.
+
+        This is the only way in which the library removes files, and an existing folder is never taken over.
+        """
         if self.exists(path):
             raise FileExistsError(path)
         self.make_folder(path)
-        self._system.deleteOnExit(self._path(path))
+        made = self._path(path)
+        self._system.deleteOnExit(made)
+
+        def remove() -> None:
+            self._system.cancelDeleteOnExit(made)
+            self._system.delete(made, True)
+
+        return remove

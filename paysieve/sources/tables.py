@@ -188,7 +188,7 @@ class KeyedTable:
         return self._current(columns).drop("_batch")
 
     def matching(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current rows for the keys that occur in `rows`."""
+        """The current rows for the keys of `rows`, which should be stored and hold each key only a few times."""
         commits = self._table.live()
         versions = with_keys_of(self._versions(commits, columns), rows, self.key)
         return (greatest_per_key(versions, self.key, ["_batch"]) if len(commits) > 1 else versions).drop("_batch")

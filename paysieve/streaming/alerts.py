@@ -7,19 +7,25 @@ from paysieve.functions.risk import is_high_risk, is_scored
 from paysieve.functions.times import HOUR, MINUTE, epoch_seconds, event_date, floor_to, from_epoch_seconds
 from paysieve.operators.cleaning import sound_records
 from paysieve.operators.evaluation import with_operating_threshold
+from paysieve.operators.lookups import lookup
 from paysieve.operators.rules import FLAG_COLUMNS, with_rule_flags
 from paysieve.runtime import materialize
 from paysieve.sources.tables import KeyedTable, Table
+from paysieve.streaming.state import append_unseen
 
 VELOCITY_WINDOW, VELOCITY_SLIDE = HOUR, 10 * MINUTE
 VELOCITY_ALERT_COUNT = 2
 
 
-def rule_alerts(records: DataFrame) -> DataFrame:
-    """One alert per distinct sound record that breaks a rule. The state store remembers those already raised."""
+def raise_rule_alerts(alerts: Table, records: DataFrame, batch_id: int) -> None:
+    """Append one alert per distinct sound record that breaks a rule.
+
+    The table itself remembers what was raised. Spark's streaming deduplication would keep a second copy of
+    it for ever, and would send all copies of an endlessly resent record to one task.
+    """
     alerting = with_rule_flags(sound_records(records)).where("total_rule_score >= 1")
     columns = ["transaction_id", "customer_id", "transaction_datetime", "transaction_amount", *FLAG_COLUMNS]
-    return alerting.select(*columns).dropDuplicates()
+    append_unseen(alerts, alerting.select(*columns), batch_id, time="transaction_datetime")
 
 
 def score_monitor(scores: DataFrame, settings: DataFrame) -> DataFrame:
@@ -69,7 +75,7 @@ def _sharing_a_window(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     near = F.explode(F.array(hour - VELOCITY_WINDOW, hour, hour + VELOCITY_WINDOW))
     hours = materialize(arrivals.select("customer_id", near.alias("hour")).distinct())
     in_range = stored.where(second.between(F.lit(first), F.lit(last)))
-    return in_range.withColumn("hour", hour).join(hours, ["customer_id", "hour"], "left_semi").drop("hour")
+    return lookup(in_range.withColumn("hour", hour), hours, ["customer_id", "hour"], "left_semi").drop("hour")
 
 
 def update_velocity_alerts(payments: Table, alerts: KeyedTable, records: DataFrame, batch_id: int) -> None:

@@ -19,11 +19,11 @@ def stage_lines(warehouse: Warehouse, name: str, stream: DataFrame) -> None:
     """Append a stream's well-formed lines to staging, its malformed ones to quarantine, and counts per file."""
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        with cached(lines.judge_lines(batch)) as judged:
+        with cached(lines.parse_lines(batch)) as parsed:
             outputs = {
-                ACCEPTED: lines.accepted_records(judged),
-                REJECTED: lines.rejected_lines(judged),
-                FILE_COUNTS: lines.file_counts(judged),
+                ACCEPTED: lines.accepted_records(parsed),
+                REJECTED: lines.rejected_lines(parsed),
+                FILE_COUNTS: lines.file_counts(parsed),
             }
             part = f"{name}.{batch_id}"
             writes = {table: partial(warehouse.table(table).put, part, rows) for table, rows in outputs.items()}

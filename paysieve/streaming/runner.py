@@ -5,32 +5,16 @@ micro-batch under the same number. Handlers write under that number, so a replay
 first attempt left. No stream has a watermark: payments arrive weeks late, and none may be dropped.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from paysieve.runtime import scratch_scope
 from paysieve.sources.warehouse import Warehouse
 
 # Unset, a stream processes what has arrived and stops. Set to, say, "1 minute", it keeps running.
 INTERVAL_SETTING = "spark.paysieve.triggerInterval"
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that never expires outgrows the heap, so use RocksDB unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
-
 
 def run_stream(
     warehouse: Warehouse,
@@ -41,14 +25,13 @@ def run_stream(
 ) -> None:
     """Pass each micro-batch and its number to `handle`, resuming where the stream of this name last stopped."""
     interval = warehouse.spark.conf.get(INTERVAL_SETTING, None)
-    writer = (
-        stream.writeStream.foreachBatch(handle)
+    query = (
+        stream.writeStream.foreachBatch(scratch_scope()(handle))
         .outputMode(output_mode)
         .option("checkpointLocation", warehouse.path(f"checkpoints.{name}"))
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .start()
     )
-    with _state_on_disk(warehouse.spark):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:

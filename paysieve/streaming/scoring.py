@@ -31,7 +31,8 @@ def score_records(model: ScoringModel, records: DataFrame) -> DataFrame:
     rows = features.with_category_rate(blank_implausible_age(sound_records(records)), model.category_rates)
     carried = ["load_batch_id", "transaction_datetime", "transaction_amount"]
     scored = model.classifier.score(model_inputs(rows.drop("ingestion_dt"), carried))
-    return scored.select("transaction_id", "source.*", "fraud_label", "fraud_probability", risk_band().alias("risk_band"))
+    band = risk_band().alias("risk_band")
+    return scored.select("transaction_id", "source.*", "fraud_label", "fraud_probability", band)
 
 
 def score_with_history(
@@ -51,7 +52,7 @@ def score_with_history(
         history.matching(revised, features.HISTORY_INPUTS),
     )
     arrived = revisions.with_timestamp_text(with_history.where("_arrived")).withColumns(features.calendar_features())
-    rows = features.with_category_rate(arrived, model.category_rates)
+    rows = features.with_category_rate(arrived, model.category_rates, stored=revised)
     carried = ["customer_id", "transaction_datetime", "transaction_amount", *revisions.HISTORY_FEATURES]
     scored = model.classifier.score(model_inputs(rows, carried)).select(
         F.lit(batch_id).cast("bigint").alias("micro_batch"),

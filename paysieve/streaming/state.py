@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paysieve.operators import revisions
 from paysieve.operators.cleaning import sound_records
 from paysieve.operators.features import MAX_ROWS, MEAN_ROWS
+from paysieve.operators.keyed import with_keys_of, without_keys_of
 from paysieve.runtime import materialize
 from paysieve.sources.tables import KeyedTable, Table
 
@@ -25,15 +26,20 @@ def clean_upserts(clean: KeyedTable, records: DataFrame) -> DataFrame:
     return revisions.superseding(arrivals, clean.matching(arrivals))
 
 
-def _add_devices(devices: Table, events: DataFrame, batch_id: int) -> DataFrame:
-    """Store and return the pairs of customer and device that no earlier micro-batch had."""
-    pairs = events.where("device_id IS NOT NULL").select("customer_id", "device_id").distinct()
-    earlier = [commit for commit in devices.live() if commit.tag != str(batch_id)]
+def append_unseen(table: Table, rows: DataFrame, batch_id: int, time: str | None = None) -> DataFrame:
+    """Append and return the distinct `rows` that no earlier micro-batch put in the table.
+
+    Naming a never-null `time` column lets the scan skip the files that end before the rows begin.
+    """
+    unseen = rows.distinct()
+    earlier = [commit for commit in table.live() if commit.tag != str(batch_id)]
     if earlier:
-        pairs = materialize(pairs)
-        known = devices.read_commits(earlier).join(pairs, pairs.columns, "left_semi")
-        pairs = pairs.join(known, pairs.columns, "left_anti")
-    return devices.put(batch_id, pairs)
+        unseen, stored = materialize(unseen), table.read_commits(earlier)
+        if time:
+            stored = stored.where(F.col(time) >= unseen.agg(F.min(time)).scalar())
+        # Narrowing the table to the batch first means that only the batch is ever held in memory.
+        unseen = without_keys_of(unseen, with_keys_of(stored, unseen, rows.columns), rows.columns)
+    return table.put(batch_id, unseen)
 
 
 def update_customer_state(customers: KeyedTable, devices: Table, records: DataFrame, batch_id: int) -> None:
@@ -44,12 +50,14 @@ def update_customer_state(customers: KeyedTable, devices: Table, records: DataFr
     events = materialize(sound_records(records).where("customer_id IS NOT NULL").select("customer_id", *EVENT))
     latest_first = Window.partitionBy("customer_id").orderBy(*map(F.desc, EVENT))
     recent = events.distinct().withColumn("place", F.row_number().over(latest_first)).where(f"place <= {MEAN_ROWS}")
+    uses = events.where("device_id IS NOT NULL").select("customer_id", "device_id")
     pieces = recent.select("customer_id", F.array(F.struct(*EVENT)).alias("recent_events")).unionByName(
-        _add_devices(devices, events, batch_id).select("customer_id", F.lit(1).alias("device_count")),
+        append_unseen(devices, uses, batch_id).select("customer_id", F.lit(1).alias("device_count")),
         allowMissingColumns=True,
     )
     if customers.batches():
-        pieces = pieces.unionByName(customers.matching(events, pieces.columns))
+        active = materialize(events.select("customer_id").distinct())
+        pieces = pieces.unionByName(customers.matching(active, pieces.columns))
 
     all_events = F.sort_array(F.array_distinct(F.flatten(F.collect_list("recent_events"))), asc=False)
     merged = pieces.groupBy("customer_id").agg(

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from paysieve.operators.ordered import SLICE_ROWS_SETTING
+from paysieve.operators.skew import SLICE_ROWS_SETTING
 from paysieve.runtime import build_session
 from paysieve.sources.warehouse import Warehouse
 from tests import samples

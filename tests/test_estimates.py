@@ -62,6 +62,8 @@ def test_auc_per_channel_is_close_to_counting_pairs(spark, data_dir):
 
 def test_auc_of_scores_bunched_in_one_bin_is_still_right(spark):
     scored = spark.range(200).selectExpr(
-        "nullif(id % 2, 0) AS model", "IF(id % 2 = 0, id * 1e-9D, id / 200) AS fraud_probability", "id DIV 100 AS fraud_label"
+        "nullif(id % 2, 0) AS model",
+        "IF(id % 2 = 0, id * 1e-9D, id / 200) AS fraud_probability",
+        "id DIV 100 AS fraud_label",
     )
     assert_same_rows(evaluation.approx_roc_auc(scored, ["model"]).collect(), [(None, 100, 50, 1.0), (1, 100, 50, 1.0)])

@@ -36,7 +36,8 @@ def test_plain_files_are_picked_up_as_they_land(warehouse, tmp_path):
     assert values(ingestion.load_landing_folder(warehouse, str(landing)), "transaction_id") == ["first"]
 
     (landing / "week 2.csv").write_text(csv_line(record(transaction_id="second")))
-    assert sorted(values(ingestion.load_landing_folder(warehouse, str(landing)), "transaction_id")) == ["first", "second"]
+    staged = ingestion.load_landing_folder(warehouse, str(landing))
+    assert sorted(values(staged, "transaction_id")) == ["first", "second"]
     quarantined = [("week 1+.csv", line, reason) for line, reason in malformed.items()]
     assert_same_rows(warehouse.table(ingest.REJECTED).read().collect(), quarantined)
 

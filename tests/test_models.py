@@ -15,7 +15,9 @@ from paysieve.models.predictors import CATEGORIES, PREDICTORS
 from paysieve.operators.evaluation import ranking_metrics
 from paysieve.plans import experiments
 from paysieve.runtime import materialize
-from tests.comparison import assert_same_rows, defined_rows, values
+from tests.comparison import defined_rows, values
+
+TOY_PREDICTORS = ("x", "y", "z", "constant")
 
 
 def defined_frame(name, data_dir):
@@ -52,16 +54,14 @@ def toy_inputs(spark):
     return materialize(draws.selectExpr("string(id) AS transaction_id", label, "x", "y", "z", "7D AS constant"))
 
 
-TOY_PREDICTORS = ("x", "y", "z", "constant")
-
-
 @pytest.mark.parametrize(
     ("fraud", "genuine", "held_out"),
     [(1171, 3829, (351, 1149)), (5, 5, (2, 1)), (1, 40, (0, 13)), (1, 0, (1, 0)), (0, 0, (0, 0))],
 )
 def test_stratified_split_is_exact(spark, fraud, genuine, held_out):
     label = f"CASE WHEN id < {fraud} THEN 1 WHEN id < {fraud + genuine} THEN 0 WHEN id % 2 = 0 THEN 2 END"
-    rows = spark.range(fraud + genuine + 4).selectExpr("nullif(string(id), '0') AS transaction_id", f"{label} AS fraud_label")
+    ids = spark.range(fraud + genuine + 4)
+    rows = ids.selectExpr("nullif(string(id), '0') AS transaction_id", f"{label} AS fraud_label")
     result = splits.stratified_split(rows).rows.collect()
     sides = Counter((row.split, row.fraud_label) for row in result)
     assert (sides["test", 1], sides["test", 0]) == held_out
@@ -94,7 +94,8 @@ def test_logistic_baseline_reaches_the_optimum(spark, request, folder):
 def test_categorical_model_reaches_the_optimum(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     scored = by_id(experiments.categorical_model(spark, data_dir).toPandas())
-    inputs, clean = (defined_frame(name, data_dir).query("fraud_label in (0, 1)") for name in ("model_inputs", "clean_export"))
+    inputs = defined_frame("model_inputs", data_dir).query("fraud_label in (0, 1)")
+    clean = defined_frame("clean_export", data_dir).loc[inputs.index]
     trains = scored.split == "train"
     indicators = [clean[name] == value for name in CATEGORIES for value in clean[name][trains].dropna().unique()]
     numbers = inputs.drop(columns=["fraud_label", "transaction_timestamp", *CATEGORIES])
@@ -192,4 +193,5 @@ def test_shapley_values_match_enumerating_all_coalitions(spark, toy_inputs, tmp_
                 for coalition in combinations(others, size)
             ]
             assert row[f"shap_{name}"] == pytest.approx(sum(gains), abs=1e-12)
-        assert row.base_value + sum(row[f"shap_{name}"] for name in TOY_PREDICTORS) == pytest.approx(row.fraud_probability)
+        explained = sum(row[f"shap_{name}"] for name in TOY_PREDICTORS)
+        assert row.base_value + explained == pytest.approx(row.fraud_probability)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.operators import ordered
+from paysieve.operators.skew import SLICE_ROWS_SETTING
 from tests.comparison import assert_same_rows, values
 
 SCHEMA = "key string, at timestamp_ntz, id int, amount bigint, device string"
@@ -37,7 +38,7 @@ def histories(events):
 
 @pytest.fixture(params=[8, 50, 100_000])
 def slice_rows(request, configure):
-    configure(ordered.SLICE_ROWS_SETTING, request.param)
+    configure(SLICE_ROWS_SETTING, request.param)
 
 
 def test_look_back_sees_across_slices(spark, events, histories, slice_rows):
@@ -82,7 +83,7 @@ def test_running_totals_take_ties_together(spark, events, histories, slice_rows)
 
 
 def test_one_group_at_one_instant_is_spread_over_the_tasks(spark, configure):
-    configure(ordered.SLICE_ROWS_SETTING, 500)
+    configure(SLICE_ROWS_SETTING, 500)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(60_000).selectExpr("IF(id < 0, 'other', 'guest') AS key", "id DIV 60000 AS at", "id")
     result = ordered.look_back(rows, ["key"], ["at", "id"], 1, lambda window: {"before": F.lag("id").over(window)})

@@ -85,7 +85,8 @@ def test_the_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, monkey
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
     result = str(tmp_path / "result")
-    cli.main(["run", "quality_check_run", "--input", small_dir, "--output", str(tmp_path), "--run-id", "9", "--save", result])
+    folders = ["--input", small_dir, "--output", str(tmp_path), "--save", result]
+    cli.main(["run", "quality_check_run", "--run-id", "9", *folders])
     assert {row.qc_run_id for row in spark.read.parquet(result).collect()} == {9}
 
     with pytest.raises(SystemExit):

@@ -8,7 +8,7 @@ from paysieve.models.predictors import PREDICTORS, model_inputs
 from paysieve.models.registry import ScoringModel
 from paysieve.operators import rules
 from paysieve.operators.evaluation import ranking_metrics
-from paysieve.plans import curation, end_to_end, scoring
+from paysieve.plans import curation, end_to_end, operations, scoring
 from paysieve.sources.warehouse import Warehouse
 from tests import samples
 from tests.comparison import assert_same_rows, defined_rows, values
@@ -46,7 +46,8 @@ def test_reasons_follow_the_exported_importances(trained, medium_dir):
     ranking = warehouse.export("feature_importances").read("v1").orderBy("position")
     weights = dict(ranking.select("feature", "importance").collect())
     assert "transaction_amount" in list(weights)[:5]
-    assert min(weights["previous_fraud_flag"], weights["merchant_fraud_rate"]) > weights["txn_day"] + weights["is_weekend"]
+    calendar = weights["txn_day"] + weights["is_weekend"]
+    assert min(weights["previous_fraud_flag"], weights["merchant_fraud_rate"]) > calendar
 
     expected = {
         row["transaction_id"]: ", ".join(sorted(PREDICTORS, key=lambda name: (-row[name] * weights[name], name))[:3])
@@ -55,6 +56,12 @@ def test_reasons_follow_the_exported_importances(trained, medium_dir):
     assert dict(scores.select("transaction_id", "reason_codes").collect()) == expected
 
 
+def test_fresh_scores_can_feed_the_dashboards(trained):
+    warehouse, scores = trained
+    tables = operations.publish_dashboards(warehouse, warehouse.table(scoring.SCORES_TABLE).read())
+    assert tables["investigation_queue"].count() == scores.where("risk_band = 'High'").count() > 0
+
+
 def test_the_saved_forest_reproduces_the_exported_scores(spark, trained):
     warehouse, scores = trained
     model = ScoringModel.load(warehouse, scoring.FOREST_MODEL, "v1")
@@ -73,7 +80,8 @@ def test_a_saved_model_scores_new_transactions_with_frozen_rates(spark, awkward_
     scored = scoring.saved_model_scoring(spark, awkward_dir, warehouse.root)
     staged_ids = {None, *(row["transaction_id"] for row in defined_rows("staged_records", awkward_dir))}
     categories = {row["transaction_id"]: row["merchant_category"] for row in defined_rows("clean_export", awkward_dir)}
-    rates = {categories[row["transaction_id"]]: row["merchant_fraud_rate"] for row in defined_rows("model_inputs", awkward_dir)}
+    inputs = defined_rows("model_inputs", awkward_dir)
+    rates = {categories[row["transaction_id"]]: row["merchant_fraud_rate"] for row in inputs}
     expected = [
         (row["transaction_id"], row["fraud_label"], row["avg_amount_7d"], rates.get(row["merchant_category"], 0.0))
         for row in defined_rows("history_features", awkward_dir)

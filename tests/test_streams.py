@@ -57,7 +57,8 @@ def test_streamed_scores_equal_batch_scores_and_ignore_the_label(spark, tmp_path
 
     model = ScoringModel.load(warehouse, streams.RECORD_MODEL, "v1")
     relabelled = DELIVERIES.read(spark, str(folder)).replace({0: 1, 1: 0}, subset="fraud_label")
-    assert_same_rows(streamed.drop("fraud_label").collect(), score_records(model, relabelled).drop("fraud_label").collect())
+    batch = score_records(model, relabelled)
+    assert_same_rows(streamed.drop("fraud_label").collect(), batch.drop("fraud_label").collect())
     records = defined_rows("all_records", str(folder))
     assert streamed.count() == sum(row["is_sound"] and row["load_batch_id"] > 1 for row in records)
 
@@ -78,11 +79,13 @@ def test_history_scoring_uses_exactly_what_has_arrived(spark, tmp_path, warehous
 
     known = None
     for micro_batch, batch_id in enumerate((3, 10, 2)):
-        samples.add_file(folder, DELIVERIES.name, [row for row in tables["txn_batches"] if row["load_batch_id"] == batch_id])
+        delivery = [row for row in tables[DELIVERIES.name] if row["load_batch_id"] == batch_id]
+        samples.add_file(folder, DELIVERIES.name, delivery)
         if micro_batch == 1:
             with stopped_at("curated.scoring_history", 1):
                 streams.stream_history_scoring(spark, str(folder), warehouse.root)
-        scores = streams.stream_history_scoring(spark, str(folder), warehouse.root).where(f"micro_batch = {micro_batch}")
+        scores = streams.stream_history_scoring(spark, str(folder), warehouse.root)
+        scores = scores.where(f"micro_batch = {micro_batch}")
 
         features = defined_rows("history_features", str(folder))
         known = known or {version(row) for row in features if row["scope"] == "staged"}
