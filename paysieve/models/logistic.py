@@ -21,8 +21,10 @@ from paysieve.models.predictors import LABEL, PREDICTORS
 from paysieve.models.splits import Split
 
 MAX_ITERATIONS = 5_000
-# Indicators are nearly collinear with the intercept, so with them the gradient must get much closer to zero.
-TOLERANCE, TOLERANCE_WITH_INDICATORS = 1e-6, 1e-10
+TOLERANCE = 1e-6
+# The solver watches the mean loss, in which a category seen once hardly shows. So with indicators the
+# tolerance applies to the summed loss.
+SUMMED_LOSS_TOLERANCE = 1e-4
 # A model holds one coefficient per category value, so their number needs a limit; beyond it fitting fails.
 MAX_CATEGORY_VALUES = 2_000_000
 
@@ -109,4 +111,5 @@ def fit_logistic_with_categories(split: Split, predictors: Sequence[str], catego
     require(len(encoding.vocabulary) <= MAX_CATEGORY_VALUES, f"{categories} have too many values for a linear model")
     joining = VectorAssembler(inputCols=["_scaled", "_indicators"], outputCol="_features")
     stages = [_scaling(split, predictors), listing, encoding, joining]
-    return Classifier(_fit(split, predictors, stages, TOLERANCE_WITH_INDICATORS), tuple(predictors))
+    tolerance = min(TOLERANCE, SUMMED_LOSS_TOLERANCE / sum(split.train_sizes))
+    return Classifier(_fit(split, predictors, stages, tolerance), tuple(predictors))

@@ -35,7 +35,9 @@ def with_strongest(rows: DataFrame, contributions: Mapping[str, Column], count:
     """
     # Sorting bare numbers and finding their names afterwards is many times faster than sorting pairs.
     names = sorted(contributions)
-    ranked = rows.withColumn("_values", F.array(*[contributions[name] + 0.0 for name in names]))
+    values = F.array(*[contributions[name] for name in names])
+    # Adding zero turns -0.0 into 0.0, so that the two tie.
+    ranked = rows.withColumn("_values", F.transform(values, lambda value: value + 0.0))
     ranked = ranked.withColumn("_sorted", F.sort_array("_values"))
     places = range(1, min(count, len(names)) + 1)
     ranked = ranked.withColumns({f"contribution_{place}": F.element_at("_sorted", -place) for place in places})

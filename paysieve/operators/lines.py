@@ -25,13 +25,14 @@ _NUMERALS = {"int": r"\A-?\d++\z", "decimal(18,2)": r"\A-?\d++(?:\.\d\d?)?\z"}
 
 
 def _fields(line: Column) -> Column:
-    """A line's fields without their quoting, or null if it has a stray quote."""
+    """A line's fields without their quoting, empty ones as null; null as a whole if it has a stray quote."""
     unquoted = F.transform(
         F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")),
         lambda field: F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"')),
     )
     well_quoted = line.rlike(rf"\A(?:(?:{_FIELD}),)*+(?:{_FIELD})\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, unquoted)
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, unquoted)
+    return F.transform(fields, lambda field: F.when(field != "", field))
 
 
 def _typed(text: Column, kind: str) -> Column:
@@ -41,7 +42,7 @@ def _typed(text: Column, kind: str) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add to each `line_text` its `status`, the `reject_reason` if it has one, and the record's typed columns."""
     line = F.col("line_text")
-    texts = {name: F.expr(f"nullif(get(_fields, {index}), '')") for index, name in enumerate(RAW_COLUMNS)}
+    texts = {name: F.get("_fields", index) for index, name in enumerate(RAW_COLUMNS)}
     skipped = line.isin("", HEADER)
     reason = F.when(skipped, None).when(F.isnull("_fields"), "stray_quote")
     reason = reason.when(F.size("_fields") != len(RAW_COLUMNS), "field_count")

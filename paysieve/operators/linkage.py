@@ -8,9 +8,9 @@ from paysieve.operators.lookups import lookup
 from paysieve.runtime import materialize
 
 
-def _by_lot(node: str, draw: int) -> Column:
-    """A node with its place in a pseudo-random order that differs from draw to draw."""
-    return F.struct(F.xxhash64(F.lit(draw), node).alias("lot"), F.col(node).alias("node"))
+def _by_lot(node: str) -> Column:
+    """A node with its place in a pseudo-random order."""
+    return F.struct(F.xxhash64(node).alias("lot"), F.col(node).alias("node"))
 
 
 def _follow(stored: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
@@ -25,15 +25,16 @@ def _follow(stored: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every `node` of the links (`a`, `b`) a `leader` that it shares with exactly its component.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
-    2020). Each node merges into whichever of itself and its neighbours draws the lowest lot, so the graph
-    shrinks by a constant factor per pass, and even a long chain needs only logarithmically many passes.
-    Neighbours are only ever aggregated, never listed, so a hub costs no more than its links.
+    In each pass a node merges into the lowest lot among itself and its neighbours, and on into that one's
+    choice; the links are then rewritten between the merged nodes. Lots are unrelated to the order of the
+    ids, so even a long chain shrinks to less than half per pass, and a hub collapses in one or two.
+    Neighbours are only ever aggregated, never listed. After the randomised contraction of Bögeholz, Brand
+    and Todor, "In-database connected component analysis" (2020).
     """
     links = materialize(links)
+    lowest = F.least(_by_lot("a"), _by_lot("b"))
     passes: list[DataFrame] = []
     while not (passes and links.isEmpty()):
-        lowest = F.least(_by_lot("a", len(passes)), _by_lot("b", len(passes)))
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
         nearest = materialize(ends.groupBy("node").agg(F.min("lowest")["node"].alias("leader")))
         leaders = materialize(_follow(nearest, nearest, "leader"))
@@ -61,7 +62,7 @@ def shared_device_groups(transactions: DataFrame) -> DataFrame:
     shared = materialize(
         uses.where("device_id IS NOT NULL")
         .groupBy("device_id")
-        .agg(F.min(_by_lot("customer_id", 0))["node"].alias("b"), F.count("*").alias("users"))
+        .agg(F.min(_by_lot("customer_id"))["node"].alias("b"), F.count("*").alias("users"))
         .where("users > 1")
     )
     links = lookup(uses, shared, ["device_id"], "inner").selectExpr("customer_id AS a", "b").where("a <> b")
