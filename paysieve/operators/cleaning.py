@@ -13,7 +13,7 @@ from paysieve.functions.times import parse_timestamp
 from paysieve.operators.keyed import greatest_per_key
 from paysieve.operators.lookups import lookup
 from paysieve.runtime import materialize
-from paysieve.schema import CLEAN_COLUMNS, FIRST_BATCH, RAW_COLUMNS, SOURCE_SYSTEM
+from paysieve.schema import CLEAN_COLUMNS, EXPORT_COLUMNS, FIRST_BATCH, RAW_COLUMNS, SOURCE_SYSTEM
 
 MIN_AGE, MAX_AGE = 18, 100
 
@@ -45,6 +45,11 @@ def with_event_time(raw: DataFrame) -> DataFrame:
     return raw.withColumn("transaction_datetime", parse_timestamp("transaction_timestamp"))
 
 
+def with_timestamp_text(clean: DataFrame) -> DataFrame:
+    """Restore `transaction_timestamp`. A valid time has only one spelling, so it need not be carried along."""
+    return clean.withColumn("transaction_timestamp", F.col("transaction_datetime").cast("string"))
+
+
 def sound_records(raw: DataFrame) -> DataFrame:
     return with_event_time(raw).where(is_sound())
 
@@ -58,15 +63,27 @@ def newest_versions(records: DataFrame, within: Sequence[str] = ()) -> DataFrame
     return greatest_per_key(records, ["transaction_id", *within], ["transaction_datetime"])
 
 
-def clean_for_warehouse(raw: DataFrame) -> DataFrame:
+def _deciding_columns(wanted: Sequence[str]) -> Sequence[str]:
+    """The wanted columns and all that break ties ahead of them. Later ones cannot affect them and are not read."""
+    last = max(map(CLEAN_COLUMNS.index, [*wanted, "transaction_amount"]))
+    return CLEAN_COLUMNS[: last + 1]
+
+
+def _finish(newest: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return (blank_implausible_age(newest) if "customer_age" in columns else newest).select(*columns)
+
+
+def clean_for_warehouse(raw: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """Each transaction's newest record, provided that it is sound. The parsed time replaces the text."""
-    newest = newest_versions(with_event_time(raw).select(*CLEAN_COLUMNS))
-    return blank_implausible_age(newest.where(is_sound()))
+    newest = newest_versions(with_event_time(raw).select(*_deciding_columns(columns)))
+    return _finish(newest.where(is_sound()), columns)
 
 
-def clean_for_modelling(raw: DataFrame) -> DataFrame:
-    """Each transaction's newest sound record, with the time both as text and parsed."""
-    return blank_implausible_age(newest_versions(sound_records(raw.select(*RAW_COLUMNS))))
+def clean_for_modelling(raw: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
+    """Each transaction's newest sound record, by default with the time both as text and parsed."""
+    parsed = [name for name in columns if name != "transaction_timestamp"]
+    newest = newest_versions(sound_records(raw).select(*_deciding_columns(parsed)))
+    return _finish(with_timestamp_text(newest), columns)
 
 
 def with_lineage(rows: DataFrame, batch_id: int = FIRST_BATCH, source: str = SOURCE_SYSTEM) -> DataFrame:

@@ -25,9 +25,9 @@ def newest_sound(raw: DataFrame) -> DataFrame:
     return _blank_age(cleaning.newest_versions(cleaning.sound_records(raw).select(*CLEAN_COLUMNS)))
 
 
-def with_timestamp_text(clean: DataFrame) -> DataFrame:
-    """Give rows of `newest_sound` the columns of the clean export. A valid time has only one spelling."""
-    return clean.withColumn("transaction_timestamp", F.col("transaction_datetime").cast("string")).drop("reported_age")
+def as_exported(clean: DataFrame) -> DataFrame:
+    """Give rows of `newest_sound` the columns of the clean export."""
+    return cleaning.with_timestamp_text(clean).drop("reported_age")
 
 
 def superseding(arrivals: DataFrame, stored: DataFrame) -> DataFrame:

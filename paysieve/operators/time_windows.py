@@ -13,6 +13,8 @@ from paysieve.functions.times import DAY, HOUR, MINUTE, WEEK, epoch_seconds, flo
 from paysieve.operators.lookups import lookup
 from paysieve.runtime import materialize
 
+IDENTITY = ("transaction_id", "customer_id", "transaction_datetime")
+INPUTS = (*IDENTITY, "transaction_amount")
 COUNT_SPANS = {"txns_10min": 10 * MINUTE, "txns_60min": HOUR, "txns_24h": DAY}
 
 
@@ -62,9 +64,8 @@ def time_window_features(clean: DataFrame) -> DataFrame:
     Both ends of a span are included. A transaction without a customer stands alone. Clean times are
     whole seconds.
     """
-    identity = ["transaction_id", "customer_id", "transaction_datetime"]
     amount = F.col("transaction_amount")
-    payments = materialize(clean.select(*identity, amount)).withColumn("second", epoch_seconds("transaction_datetime"))
+    payments = materialize(clean.select(*INPUTS)).withColumn("second", epoch_seconds("transaction_datetime"))
     instants = (
         payments.where("customer_id IS NOT NULL")
         .groupBy("customer_id", "second")
@@ -72,7 +73,7 @@ def time_window_features(clean: DataFrame) -> DataFrame:
     )
     measured = _with_sliding_maximum(_with_sliding_sums(_events(instants))).where("span = 0")
     return lookup(payments, measured, ["customer_id", "second"]).select(
-        *identity,
+        *IDENTITY,
         *[F.coalesce(name, F.lit(1)).alias(name) for name in COUNT_SPANS],
         F.coalesce("max_amount_last_24h", amount).alias("max_amount_last_24h"),
         F.coalesce(F.expr("CAST(total_7d AS double) / txns_7d"), amount.cast("double")).alias("avg_amount_last_7d"),

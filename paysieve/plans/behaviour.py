@@ -42,7 +42,7 @@ def switching_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's velocity and spending over true time spans of ten minutes to seven days."""
-    return time_windows.time_window_features(modelling_rows(spark, data_dir))
+    return time_windows.time_window_features(modelling_rows(spark, data_dir, time_windows.INPUTS))
 
 
 def abnormal_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,16 +39,20 @@ class _Run:
         warehouse.report("run", run_id=run_id, token=self._token)
 
     def stage(
-        self, name: str, write: Callable[[], DataFrame | Mapping[str, DataFrame]], expected: Totals | None = None
+        self, name: str, write: Callable[[], DataFrame | Mapping[str, DataFrame]], expected: Callable[[], Totals]
     ) -> dict[str, Totals]:
-        """Run a stage unless it has finished. It finishes only if its table `name` has the `expected` totals."""
+        """Run a stage unless it has finished, and return the totals of the tables it wrote.
+
+        It finishes only if its table `name` reads back with the `expected` row count and, if given, amount.
+        """
         finished = self.warehouse.reported(f"stage_{name}")
         if finished and finished["token"] == self._token:
             return finished["totals"]
         written = write()
         tables = written if isinstance(written, Mapping) else {name: written}
         totals = concurrently(self.warehouse.spark, {key: partial(_totals, table) for key, table in tables.items()})
-        require(expected in (None, totals[name]), f"{name} has totals {totals[name]} where {expected} went in")
+        due = expected()
+        require(totals[name][: len(due)] == due, f"{name} has totals {totals[name]} where {due} were due")
         self.warehouse.report(f"stage_{name}", token=self._token, totals=totals)
         return totals
 
@@ -56,12 +60,9 @@ class _Run:
 def _build_marts(run: _Run, staging: DataFrame) -> dict[str, Totals]:
     warehouse = run.warehouse
 
-    def clean() -> DataFrame:
+    def check_quality() -> Totals:
         logged = curation.record_quality(warehouse, staging, run.run_id)
-        foreseen = logged.where("rule_name = 'clean_rows'").first().failed_count
-        table = curation.publish_clean_table(warehouse, staging, run.run_id)
-        require(table.count() == foreseen, f"the quality check foresaw {foreseen} clean rows")
-        return table
+        return [logged.where("rule_name = 'clean_rows'").first().failed_count]
 
     def load_star() -> dict[str, DataFrame]:
         star = star_loads.load_star(warehouse, warehouse.table(curation.CLEAN_TABLE).read())
@@ -70,9 +71,10 @@ def _build_marts(run: _Run, staging: DataFrame) -> dict[str, Totals]:
     def flag() -> DataFrame:
         return marts.publish_rule_flags(warehouse, star_loads.open_star(warehouse))
 
-    totals = run.stage("curated_clean", clean)
-    totals |= run.stage("fact", load_star, expected=totals["curated_clean"])
-    return totals | run.stage("rule_flags", flag, expected=totals["fact"])
+    clean = partial(curation.publish_clean_table, warehouse, staging, run.run_id)
+    totals = run.stage("curated_clean", clean, expected=check_quality)
+    totals |= run.stage("fact", load_star, expected=lambda: totals["curated_clean"])
+    return totals | run.stage("rule_flags", flag, expected=lambda: totals["fact"])
 
 
 def _build_scores(run: _Run, staging: DataFrame) -> dict[str, Totals]:
@@ -81,10 +83,11 @@ def _build_scores(run: _Run, staging: DataFrame) -> dict[str, Totals]:
     def score() -> DataFrame:
         return scoring.publish_scores(warehouse, warehouse.table(behaviour.FEATURE_TABLE).read(), version)
 
-    totals = run.stage("clean_export", partial(curation.export_clean_rows, warehouse, staging, version))
+    export = partial(curation.export_clean_rows, warehouse, staging, version)
     derive = partial(behaviour.publish_features, warehouse, version)
-    totals |= run.stage("feature_matrix", derive, expected=totals["clean_export"])
-    return totals | run.stage("scores", score, expected=totals["feature_matrix"])
+    totals = run.stage("clean_export", export, expected=lambda: [warehouse.reported("clean_export")["clean_rows"]])
+    totals |= run.stage("feature_matrix", derive, expected=lambda: totals["clean_export"])
+    return totals | run.stage("scores", score, expected=lambda: totals["feature_matrix"])
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str, output: str | None = None, run_id: int = 1) -> DataFrame:
@@ -94,13 +97,16 @@ def end_to_end_run(spark: SparkSession, data_dir: str, output: str | None = None
     stage. Started again with the same output and run id, it skips the stages that had finished.
     """
     warehouse = Warehouse(spark, output)
-    run = _Run(warehouse, run_id)
+    run, staged = _Run(warehouse, run_id), STAGED.read(spark, data_dir)
 
     def stage_records() -> DataFrame:
         delivered = ingestion.load_delivered_lines(warehouse, LANDING_LINES.read(spark, data_dir))
-        return warehouse.publish(STAGING_TABLE, STAGED.read(spark, data_dir).unionByName(delivered))
+        return warehouse.publish(STAGING_TABLE, staged.unionByName(delivered))
+
+    def records_received() -> Totals:
+        return [staged.count() + warehouse.reported("ingestion")["accepted_lines"]]
 
-    totals = run.stage("staging", stage_records)
+    totals = run.stage("staging", stage_records, expected=records_received)
     staging = warehouse.table(STAGING_TABLE).read()
     branches = {"marts": partial(_build_marts, run, staging), "scores": partial(_build_scores, run, staging)}
     for branch in concurrently(spark, branches).values():

@@ -151,24 +151,29 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_importances(
-    spark: SparkSession, data_dir: str, output: str | None = None, version: str = DEFAULT_VERSION
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    version: str = DEFAULT_VERSION,
+    tree_count: int = trees.FOREST_TREES,
 ) -> DataFrame:
     """Rank the predictors by how much the random forest relies on them, and export the ranking as CSV."""
-    forest = trees.fit_forest(splits.stratified_split(_inputs(spark, data_dir)))
+    forest = trees.fit_forest(splits.stratified_split(_inputs(spark, data_dir)), trees=tree_count)
     return export_importances(Warehouse(spark, output), forest, version)
 
 
-def shapley_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_explanations(spark: SparkSession, data_dir: str, tree_count: int = trees.FOREST_TREES) -> DataFrame:
     """Divide each transaction's forest score among its predictors by their exact Shapley values.
 
     `base_value` and the `shap_` columns add up to `fraud_probability`; `reason_codes` names the three
     predictors that raise it most.
     """
     inputs = _inputs(spark, data_dir)
-    forest = trees.fit_forest(splits.stratified_split(inputs))
+    forest = trees.fit_forest(splits.stratified_split(inputs), trees=tree_count)
     values = {name: F.col(f"shap_{name}") for name in forest.predictors}
     explained = reasons.with_strongest(shapley.with_shapley_values(forest, inputs), values)
-    probability = sum(values.values(), F.col("base_value")).alias("fraud_probability")
+    total = sum(values.values(), F.col("base_value"))
+    probability = F.least(F.greatest(total, F.lit(0.0)), F.lit(1.0)).alias("fraud_probability")
     return explained.select(
         "transaction_id", "fraud_label", probability, "reason_codes", "base_value", *values.values()
     )

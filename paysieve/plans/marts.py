@@ -33,7 +33,7 @@ def publish_rule_flags(warehouse: Warehouse, loaded: star.Star) -> DataFrame:
 
 def _flags_without_star(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = dict.fromkeys([*RULE_INPUTS, *star.RECENCY, *star.CUSTOMER.attributes, *star.GEO.business_key])
-    clean = materialize(warehouse_rows(spark, data_dir).select(*needed))
+    clean = materialize(warehouse_rows(spark, data_dir, list(needed)))
     return rules.rule_flags(star.conform(clean, [star.CUSTOMER, star.GEO]))
 
 

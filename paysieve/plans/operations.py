@@ -23,7 +23,7 @@ def require_matching_totals(overview: DataFrame, concentration: DataFrame, drill
 
 
 def publish_dashboards(warehouse: Warehouse, scored: DataFrame) -> dict[str, DataFrame]:
-    """Replace every table in the `dashboards` layer and check them against each other."""
+    """Replace every table in the `dashboards` layer. The catalog shows the new ones only if their totals agree."""
     builders = {
         "executive_overview": lambda: dashboards.executive_overview(scored),
         "fraud_concentration": lambda: dashboards.fraud_concentration(scored),
@@ -40,6 +40,8 @@ def publish_dashboards(warehouse: Warehouse, scored: DataFrame) -> dict[str, Dat
     }
     tables = warehouse.publish_all("dashboards", builders)
     require_matching_totals(tables["executive_overview"], tables["fraud_concentration"], tables["risk_drilldown"])
+    for name in tables:
+        warehouse.register(f"dashboards.{name}")
     return tables
 
 

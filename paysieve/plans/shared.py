@@ -1,16 +1,19 @@
 """The cleaned forms of staging from which most jobs start."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.operators import cleaning
+from paysieve.schema import CLEAN_COLUMNS, EXPORT_COLUMNS
 from paysieve.sources.inputs import STAGED
 
 
-def warehouse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """Staging as the warehouse cleans it."""
-    return cleaning.clean_for_warehouse(STAGED.read(spark, data_dir))
+    return cleaning.clean_for_warehouse(STAGED.read(spark, data_dir), columns)
 
 
-def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def modelling_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
     """Staging as it is cleaned for features and models."""
-    return cleaning.clean_for_modelling(STAGED.read(spark, data_dir))
+    return cleaning.clean_for_modelling(STAGED.read(spark, data_dir), columns)

@@ -138,31 +138,36 @@ def dimension_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.key_violations(warehouse_rows(spark, data_dir))
 
 
+def _dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    columns = dict.fromkeys([*star.RECENCY, *dimension.business_key, *dimension.attributes])
+    return star.dimension_table(warehouse_rows(spark, data_dir, list(columns)), dimension)
+
+
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, with each customer's newest attributes."""
-    return star.dimension_table(warehouse_rows(spark, data_dir), star.CUSTOMER)
+    return _dimension(spark, data_dir, star.CUSTOMER)
 
 
 def dim_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant dimension, with each merchant's newest category."""
-    return star.dimension_table(warehouse_rows(spark, data_dir), star.MERCHANT)
+    return _dimension(spark, data_dir, star.MERCHANT)
 
 
 def dim_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device dimension, with each device's newest type and network address."""
-    return star.dimension_table(warehouse_rows(spark, data_dir), star.DEVICE)
+    return _dimension(spark, data_dir, star.DEVICE)
 
 
 def dim_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension of regions and the international indicator."""
-    return star.dimension_table(warehouse_rows(spark, data_dir), star.GEO)
+    return _dimension(spark, data_dir, star.GEO)
 
 
 def dim_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension of channels and payment methods."""
-    return star.dimension_table(warehouse_rows(spark, data_dir), star.CHANNEL)
+    return _dimension(spark, data_dir, star.CHANNEL)
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time dimension: one row per transaction instant, nearly as large as the fact."""
-    return star.dimension_table(warehouse_rows(spark, data_dir), star.TIME)
+    return _dimension(spark, data_dir, star.TIME)

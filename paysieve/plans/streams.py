@@ -125,7 +125,7 @@ def stream_history_scoring(
     warehouse = Warehouse(spark, output)
     history = warehouse.keyed_table("curated.scoring_history", revisions.ID)
     history.upsert(BEFORE_STREAM, revisions.newest_sound(STAGED.read(spark, data_dir)))
-    staged = revisions.with_timestamp_text(history.changes([BEFORE_STREAM]))
+    staged = revisions.as_exported(history.changes([BEFORE_STREAM]))
     loaded = saved_model(warehouse, model, version, lambda: staged)
     scores = warehouse.table("marts.history_scores")
     score = partial(scoring.score_with_history, loaded, history, scores)

@@ -42,6 +42,7 @@ MODEL_SETTING_FIELDS = {"model_version": "string", "alert_threshold": "double"}
 
 RAW_COLUMNS = tuple(RAW_FIELDS)
 CLEAN_COLUMNS = tuple("transaction_datetime" if name == "transaction_timestamp" else name for name in RAW_COLUMNS)
+EXPORT_COLUMNS = (*RAW_COLUMNS, "transaction_datetime")
 
 # Columns that identify a payment or a party. They never reach a model or a feature export.
 IDENTIFIERS = ("transaction_id", "customer_id", "merchant_id", "device_id", "ip_address")

@@ -11,6 +11,8 @@ from paysieve.sources.files import Files
 from paysieve.sources.inputs import arriving_files
 
 _PARTS_PREFIX = "file_name="
+# How Spark spells the empty string in the name of a partition folder.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _unescape(text: Column) -> Column:
@@ -21,7 +23,8 @@ def _delivery_name() -> Column:
     """The name of the delivery that a file belongs to. Paths are escaped once, and folder names once more."""
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     in_parts = F.when(folder.startswith(_PARTS_PREFIX), _unescape(F.substr(folder, F.lit(len(_PARTS_PREFIX) + 1))))
-    return _unescape(in_parts.otherwise(F.col("_metadata.file_name"))).alias("file_name")
+    name = _unescape(in_parts.otherwise(F.col("_metadata.file_name")))
+    return F.replace(name, F.lit(_EMPTY_NAME)).alias("file_name")
 
 
 def land_lines(lines: DataFrame, folder: str) -> None:

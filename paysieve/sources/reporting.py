@@ -1,6 +1,5 @@
 """All-text copies of a table for reporting tools, in Spark's catalog or an external database."""
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -15,31 +14,22 @@ MAX_TEXT_LENGTH = 255
 def split_text_rows(rows: DataFrame, max_length: int = MAX_TEXT_LENGTH) -> tuple[DataFrame, DataFrame]:
     """Turn every column into text, and part the rows whose values all fit from those that would be cut."""
     text = rows.select(*[as_text(field).alias(field.name) for field in rows.schema])
-    free_text = [name for name, kind in rows.dtypes if kind == "string"]
-    too_long = F.lit(False)
-    for name in free_text:
-        too_long |= F.length(name) > max_length
-    return text.where(~too_long.eqNullSafe(True)), text.where(too_long)
+    lengths = [F.length(name) for name, kind in rows.dtypes if kind == "string"]
+    too_long = F.array_max(F.array(F.lit(0), *lengths)) > max_length
+    return text.where(~too_long), text.where(too_long)
 
 
 def publish_text_table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Replace `marts.<name>` with an all-text copy of `rows` and return it as the catalog gives it.
 
-    The catalog's database is named after the warehouse folder, as in `fraud_marts`. Rows with an
-    over-long value go to `quarantine.<name>`.
+    Rows with an over-long value go to `quarantine.<name>`.
     """
     fitting, too_long = split_text_rows(rows)
-    table = warehouse.table(f"marts.{name}")
     warehouse.publish(f"quarantine.{name}", too_long)
-    written = table.replace(fitting)
-
-    spark = warehouse.spark
-    database = re.sub(r"\W", "_", warehouse.root.rsplit("/", 1)[-1], flags=re.ASCII) + "_marts"
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, warehouse.path("marts")])
-    # The catalog entry is external: dropping it leaves the files of the earlier version in place.
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [f"{database}.{name}"])
-    exported = spark.catalog.createTable(f"{database}.{name}", table.newest().path, "parquet", written.schema)
-    warehouse.report(f"export_{name}", table=f"{database}.{name}", exported_rows=exported.count())
+    warehouse.publish(f"marts.{name}", fitting)
+    entry = warehouse.register(f"marts.{name}")
+    exported = warehouse.spark.table(entry)
+    warehouse.report(f"export_{name}", table=entry, exported_rows=exported.count())
     return exported
 
 

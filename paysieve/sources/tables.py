@@ -17,10 +17,13 @@ from pyspark.sql.types import StructType
 
 from paysieve.errors import require
 from paysieve.operators.keyed import greatest_per_key, with_keys_of, without_keys_of
+from paysieve.runtime import estimated_bytes
 from paysieve.sources.files import Files
 
 MARKER = "_committed.json"
-MAX_UPSERTS_BEFORE_REWRITE = 16
+# Upserts are folded into the table once they are both numerous and a fair share of its size, or very numerous.
+MANY_UPSERTS, MAX_UPSERTS = 16, 512
+REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -130,8 +133,10 @@ class Table(CommitFolder):
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"nothing is committed in {self.path}")
-        schema = StructType.fromJson(self.details(commits[-1])["schema"])
-        return self._load([commit.path for commit in commits], schema)
+        return self._load([commit.path for commit in commits], self.schema(commits[-1]))
+
+    def schema(self, commit: Commit) -> StructType:
+        return StructType.fromJson(self.details(commit)["schema"])
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.load(folders, self.file_format.name, schema, **self.file_format.read_options)
@@ -174,14 +179,13 @@ class KeyedTable:
         if not self.pending([batch_id]):
             return
         self._table.put(batch_id, rows.withColumn("_batch", F.lit(batch_id).cast("bigint")))
-        if len(self._table.live()) > MAX_UPSERTS_BEFORE_REWRITE:
+        if self._is_worth_rewriting():
             self._table.replace(self._current(None))
 
     def changes(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows that these batches upserted."""
-        tags = set(map(str, batch_ids))
-        commits = [commit for commit in self._table.commits() if commit.tag in tags]
-        return self._table.read_commits(commits).drop("_batch")
+        by_tag = {commit.tag: commit for commit in self._table.commits()}
+        return self._table.read_commits([by_tag[str(batch_id)] for batch_id in batch_ids]).drop("_batch")
 
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows. Naming the `columns` needed, key included, saves reading the others."""
@@ -193,6 +197,13 @@ class KeyedTable:
         versions = with_keys_of(self._versions(commits, columns), rows, self.key)
         return (greatest_per_key(versions, self.key, ["_batch"]) if len(commits) > 1 else versions).drop("_batch")
 
+    def _is_worth_rewriting(self) -> bool:
+        first, *later = self._table.live()
+        if len(later) < MANY_UPSERTS:
+            return False
+        base, changes = (estimated_bytes(self._table.read_commits(commits)) for commits in ([first], later))
+        return changes >= REWRITE_SHARE * base or len(later) >= MAX_UPSERTS
+
     def _versions(self, commits: Sequence[Commit], columns: Sequence[str] | None) -> DataFrame:
         versions = self._table.read_commits(commits)
         return versions.select(*columns, "_batch") if columns else versions

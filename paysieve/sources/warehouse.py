@@ -1,6 +1,7 @@
 """The output location of the jobs: layered tables, CSV exports, models and reports under one root."""
 
 import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 from uuid import uuid4
 
@@ -54,6 +55,21 @@ class Warehouse:
         jobs = {name: lambda name=name: self.publish(f"{layer}.{name}", builders[name]()) for name in builders}
         return concurrently(self.spark, jobs)
 
+    def register(self, name: str) -> str:
+        """Point Spark's catalog at a replaced table's current files, and return its name there.
+
+        The database is named after the warehouse folder and the layer, as in `fraud_marts`. The entry
+        is external, so dropping the earlier one removes no files.
+        """
+        layer, short_name = name.split(".")
+        database = re.sub(r"\W", "_", f"{self.root.rsplit('/', 1)[-1]}_{layer}", flags=re.ASCII)
+        entry, table = f"{database}.{short_name}", self.table(name)
+        [commit] = table.live()
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, self.path(layer)])
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [entry])
+        self.spark.catalog.createTable(entry, commit.path, "parquet", table.schema(commit))
+        return entry
+
     def report(self, name: str, /, **figures: object) -> None:
         """Log a job's few headline figures and keep them as JSON in the `reports` folder."""
         log.info("%s: %s", name, figures)

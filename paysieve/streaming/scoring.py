@@ -51,7 +51,7 @@ def score_with_history(
         revised.withColumn("_arrived", F.lit(True)),
         history.matching(revised, features.HISTORY_INPUTS),
     )
-    arrived = revisions.with_timestamp_text(with_history.where("_arrived")).withColumns(features.calendar_features())
+    arrived = revisions.as_exported(with_history.where("_arrived")).withColumns(features.calendar_features())
     rows = features.with_category_rate(arrived, model.category_rates, stored=revised)
     carried = ["customer_id", "transaction_datetime", "transaction_amount", *revisions.HISTORY_FEATURES]
     scored = model.classifier.score(model_inputs(rows, carried)).select(

@@ -170,7 +170,7 @@ def _awkward_lines(rng: random.Random) -> list[dict]:
     texts += [sound.replace("grocery", field) for field in ('""', '""""', '"a"b', 'a"b', '"a', ' "a"', '"a,""b"","')]
     texts += [sound, sound, sound + ",", sound[:-2], sound.replace("100", '"100"'), "," * 17, "", " ", "TOTAL 3"]
     texts += [",".join(RAW_COLUMNS), ",".join(RAW_COLUMNS).upper()]
-    files = ["a.csv", "a.csv", "week 1+2 50%/b=c.csv", "0012", "_late.csv"]
+    files = ["a.csv", "a.csv", "week 1+2 50%/b=c.csv", "0012", "_late.csv", ""]
     return [{"file_name": rng.choice(files), "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
 
 

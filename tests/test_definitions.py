@@ -1,25 +1,56 @@
-"""Every job that has a plain SQL definition returns exactly what it says."""
+"""Every job that has a plain SQL definition returns exactly what it says, and every job copes with no data."""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from paysieve.operators.skew import SLICE_ROWS_SETTING
 from paysieve.plans import definitions
 from paysieve.plans.catalog import JOBS
 from tests.comparison import assert_matches_definition
 
-defined_jobs = pytest.mark.parametrize("name", [name for name in JOBS if definitions.exists(name)])
+DEFINED_JOBS = [name for name in JOBS if definitions.exists(name)]
+
+
+def check_side_by_side(spark, data_dir, names) -> dict[str, Future]:
+    """On tiny tables a job mostly waits, so running several at once shortens the suite severalfold."""
+
+    def check(name):
+        result = JOBS[name](spark, data_dir)
+        assert_matches_definition(result, name, data_dir) if name in DEFINED_JOBS else result.collect()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_outcomes(spark, small_dir):
+    return check_side_by_side(spark, small_dir, DEFINED_JOBS)
+
+
+@pytest.fixture(scope="module")
+def awkward_outcomes(spark, awkward_dir):
+    as_at_scale = spark.newSession()
+    as_at_scale.conf.set(SLICE_ROWS_SETTING, 16)
+    as_at_scale.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return check_side_by_side(as_at_scale, awkward_dir, DEFINED_JOBS)
+
+
+@pytest.fixture(scope="module")
+def empty_outcomes(spark, empty_dir):
+    return check_side_by_side(spark, empty_dir, JOBS)
 
 
-@defined_jobs
-def test_on_sample_data(spark, small_dir, name):
-    assert_matches_definition(JOBS[name](spark, small_dir), name, small_dir)
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+def test_on_sample_data(sample_outcomes, name):
+    sample_outcomes[name].result()
 
 
-@defined_jobs
-def test_on_awkward_data_with_sliced_groups_and_shuffled_joins(spark, awkward_dir, tiny_slices, configure, name):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert_matches_definition(JOBS[name](spark, awkward_dir), name, awkward_dir)
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+def test_on_awkward_data_with_sliced_groups_and_salted_joins(awkward_outcomes, name):
+    awkward_outcomes[name].result()
 
 
-@defined_jobs
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_definition(JOBS[name](spark, empty_dir), name, empty_dir)
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(empty_outcomes, name):
+    empty_outcomes[name].result()

@@ -150,6 +150,7 @@ def test_training_without_fraud_gives_no_probability(toy_inputs):
     forest = trees.fit_forest(split, TOY_PREDICTORS, trees=3)
     assert set(values(forest.score(split.rows), "fraud_probability")) == {0}
     assert set(trees.importances(forest).values()) == {0}
+    assert set(values(shapley.with_shapley_values(forest, split.rows), "shap_x")) == {0}
 
 
 def test_unfit_predictors_are_refused(toy_inputs):
@@ -195,3 +196,18 @@ def test_shapley_values_match_enumerating_all_coalitions(spark, toy_inputs, tmp_
             assert row[f"shap_{name}"] == pytest.approx(sum(gains), abs=1e-12)
         explained = sum(row[f"shap_{name}"] for name in TOY_PREDICTORS)
         assert row.base_value + explained == pytest.approx(row.fraud_probability)
+
+
+def test_explanations_name_the_predictors_that_raise_each_score_most(spark, awkward_dir):
+    rows = experiments.shapley_explanations(spark, awkward_dir, tree_count=10).collect()
+    assert len(rows) == len(defined_rows("clean_export", awkward_dir))
+    for row in rows:
+        strongest = sorted(PREDICTORS, key=lambda name: (-row[f"shap_{name}"], name))[:3]
+        assert row.reason_codes == ", ".join(strongest)
+        assert 0 <= row.fraud_probability <= 1
+
+
+def test_importances_are_ranked_and_exported(spark, awkward_dir, warehouse):
+    rows = experiments.forest_importances(spark, awkward_dir, warehouse.root, tree_count=10).collect()
+    assert [row.position for row in sorted(rows, key=lambda row: (-row.importance, row.feature))] == list(range(1, 26))
+    assert warehouse.export("feature_importances").read("v1").collect() == rows

@@ -44,7 +44,7 @@ def test_a_dashboard_refresh_replaces_all_tables_and_checks_their_totals(spark,
     overview = operations.dashboard_refresh(spark, awkward_dir, warehouse.root)
     names = ["fraud_concentration", "risk_drilldown", "investigation_queue", "band_distribution", "sla_volumes"]
     names += ["category_channel_heatmap", "anomaly_points", "ranking_metrics", "threshold_impact", "band_calibration"]
-    tables = {name: warehouse.table(f"dashboards.{name}").read() for name in [*names, "score_drift"]}
+    tables = {name: spark.table(f"warehouse_dashboards.{name}") for name in [*names, "score_drift"]}
     for name, table in tables.items():
         assert_matches_definition(table, name, awkward_dir)
 

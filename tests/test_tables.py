@@ -55,7 +55,7 @@ def test_missing_tables_and_unsafe_tags_are_reported(spark, warehouse):
 
 
 def test_upserts_survive_replays_and_rewrites(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UPSERTS_BEFORE_REWRITE", 3)
+    monkeypatch.setattr(tables, "MANY_UPSERTS", 3)
     table, expected = warehouse.keyed_table("curated.state", ["key"]), {}
     for batch_id, keys in enumerate([["a", "b", None], ["a"], [], [None, ""], ["b", "c"], ["b"]]):
         table.upsert(batch_id, pairs(spark, *[(key, -batch_id) for key in keys]))
