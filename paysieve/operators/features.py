@@ -7,7 +7,7 @@ seven and five transactions. `time_windows` has the features over true time span
 Inputs are read several times and should be stored tables; see `ordered`.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -45,10 +45,15 @@ def over_histories(
     depth: int,
     derive: Callable[[WindowSpec], Mapping[str, Column]],
     first_of: str | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """`look_back` along each customer's transactions. One without a customer is a history of its own."""
+    """`look_back` along each customer's transactions. One without a customer is a history of its own.
+
+    Rows that differ in a `within` column belong to separate histories.
+    """
     separated = transactions.withColumn("_alone", F.when(F.isnull("customer_id"), F.col("transaction_id")))
-    return look_back(separated, ["customer_id", "_alone"], HISTORY_ORDER, depth, derive, first_of).drop("_alone")
+    keys = [*within, "customer_id", "_alone"]
+    return look_back(separated, keys, HISTORY_ORDER, depth, derive, first_of).drop("_alone")
 
 
 def _trailing_amounts(history: WindowSpec) -> dict[str, Column]:
@@ -67,7 +72,7 @@ def trailing_mean() -> Column:
     return F.expr("CAST(trailing_total AS double) / trailing_rows")
 
 
-def with_history_features(transactions: DataFrame) -> DataFrame:
+def with_history_features(transactions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the features that depend on the customer's earlier transactions, in one shuffle of the rows."""
 
     def derive(history: WindowSpec) -> dict[str, Column]:
@@ -81,7 +86,7 @@ def with_history_features(transactions: DataFrame) -> DataFrame:
 
     gap = F.col("time_since_last_txn")
     return (
-        over_histories(transactions, MEAN_ROWS - 1, derive, first_of="device_id")
+        over_histories(transactions, MEAN_ROWS - 1, derive, first_of="device_id", within=within)
         .withColumns({name: flag(gap <= seconds) for name, seconds in GAP_FLAGS.items()})
         .withColumns({"avg_amount_7d": trailing_mean(), "new_device_flag": flag(F.col("is_first"))})
         .drop("is_first")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.operators.keyed import join_null_safe
@@ -10,13 +10,24 @@ from paysieve.operators.skew import sample_slices
 from paysieve.runtime import fits_broadcast
 
 
-def _oversized_keys(stored: DataFrame, key_hash: str) -> dict[int, int]:
-    """For the hash of each key with more than a slice of rows, its number of slices; largest first."""
-    sample = sample_slices(stored.selectExpr(f"{key_hash} AS key"))
+def _salt_counts(stored: DataFrame, key_hash: Column) -> Column | None:
+    """An expression for how many salts the key with a given `_key_hash` needs, or None if no key needs any.
+
+    A key gets a salt per slice of its rows, taken up to a power of four so that a few set lookups decide.
+    """
+    sample = sample_slices(stored.select(key_hash.alias("key")))
     if sample is None:
-        return {}
-    counts = sample.rows.groupBy("key").agg(F.ceil(F.count("*") / sample.per_slice).alias("slices"))
-    return dict(sorted(counts.where("slices > 1").collect(), key=lambda row: -row.slices))
+        return None
+    classes = (
+        sample.rows.groupBy("key")
+        .agg(F.pow(4.0, F.ceil(F.log(4.0, F.count("*") / sample.per_slice))).cast("int").alias("salts"))
+        .where("salts > 1")
+        .groupBy("salts")
+        .agg(F.concat_ws(", ", F.collect_list("key")))
+        .collect()
+    )
+    cases = " ".join(f"WHEN _key_hash IN ({hashes}) THEN {salts}" for salts, hashes in classes)
+    return F.expr(f"CASE {cases} ELSE 1 END") if classes else None
 
 
 def lookup(
@@ -42,15 +53,15 @@ def lookup(
         return join(rows, table, list(keys), how)
 
     types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'CAST({name} AS {types[name]})' for name in keys)})"
-    oversized = _oversized_keys(stored, key_hash)
-    if not oversized:
+    key_hash = F.xxhash64(*[F.col(name).cast(types[name]) for name in keys])
+    salts = _salt_counts(stored, key_hash)
+    if salts is None:
         return join(rows, table, list(keys), how)
 
-    listed = ", ".join(f"{key}L" for key in oversized)
-    slices = f"map_from_arrays(array({listed}), array({', '.join(map(str, oversized.values()))}))"
-    salts = F.expr(f"IF({key_hash} IN ({listed}), {slices}[{key_hash}], 1)")
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.withColumn("_key_hash", key_hash).withColumn("_salt", salt).drop("_key_hash")
+
     # Unlike a random number, the partition that a row comes from is the same when a task is retried.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = with_salt(rows, F.spark_partition_id() % salts)
+    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join(salted, repeated, [*keys, "_salt"], how).drop("_salt")

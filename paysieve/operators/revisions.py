@@ -1,5 +1,7 @@
 """Keeping the models' clean transactions and their history features current without starting over."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,13 +18,10 @@ HISTORY_FEATURES = ("time_since_last_txn", "avg_amount_7d", "max_amount_24h", "n
 STORED_FEATURE_COLUMNS = ("transaction_id", "customer_id", *HISTORY_FEATURES, "trailing_total", "trailing_rows")
 
 
-def _blank_age(records: DataFrame) -> DataFrame:
-    return cleaning.blank_implausible_age(records.withColumn("reported_age", F.col("customer_age")))
-
-
-def newest_sound(raw: DataFrame) -> DataFrame:
+def newest_sound(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Clean rows that can be ranked against later records: `reported_age` keeps the age as it broke ties."""
-    return _blank_age(cleaning.newest_versions(cleaning.sound_records(raw).select(*CLEAN_COLUMNS)))
+    newest = cleaning.newest_versions(cleaning.sound_records(raw).select(*CLEAN_COLUMNS, *within), within)
+    return cleaning.blank_implausible_age(newest.withColumn("reported_age", F.col("customer_age")))
 
 
 def as_exported(clean: DataFrame) -> DataFrame:
@@ -30,34 +29,85 @@ def as_exported(clean: DataFrame) -> DataFrame:
     return cleaning.with_timestamp_text(clean).drop("reported_age")
 
 
+def successive_versions(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The versions that each transaction goes through, with the batch they are `replaced_in`, if any.
+
+    First comes the stored one, whose `load_batch_id` is null, and then each arrival that beats all before
+    it. An exact copy does not. There is one arrival per id and batch, which bounds the window.
+    """
+    tie_breakers = ["reported_age" if name == "customer_age" else name for name in CLEAN_COLUMNS]
+    rank = F.struct(*dict.fromkeys(["transaction_datetime", *tie_breakers]))
+    in_turn = Window.partitionBy(*ID).orderBy("load_batch_id")
+    best_before = F.max(rank).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        arrivals.unionByName(stored, allowMissingColumns=True)
+        .withColumn("_outranked", rank <= best_before)
+        .where("_outranked IS NOT TRUE")
+        .select(*arrivals.columns, F.lead("load_batch_id").over(in_turn).alias("replaced_in"))
+    )
+
+
+def last_arrivals(versions: DataFrame) -> DataFrame:
+    """The rows of `successive_versions` that are to be stored."""
+    return versions.where("load_batch_id IS NOT NULL AND replaced_in IS NULL").drop("load_batch_id", "replaced_in")
+
+
 def superseding(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of `arrivals` that are new or beat the stored row of their id. An exact copy does not."""
-    contenders = arrivals.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
-    as_reported = contenders.withColumn("customer_age", F.col("reported_age")).drop("reported_age")
-    return _blank_age(cleaning.newest_versions(as_reported).where("NOT _stored").drop("_stored"))
+    """The rows of a single batch that are new or beat the stored row of their id."""
+    return last_arrivals(successive_versions(arrivals.withColumn("load_batch_id", F.lit(0)), stored))
+
+
+def _features_since(revised: DataFrame, others: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The history features of `revised`, and of the `others` at or after their customer's time `_since`.
+
+    Features only look back. Of the rows before that time, the last six per device carry all that later
+    rows can see, and each task drops the rest before the shuffle.
+    """
+    others = others.withColumn("_wanted", F.expr("transaction_datetime >= _since")).drop("_since")
+    latest_first = Window.partitionBy(*within, "customer_id", "device_id").orderBy(*map(F.desc, HISTORY_ORDER))
+    context = others.where("NOT _wanted").withColumn("_place", F.row_number().over(latest_first))
+    rows = (
+        revised.withColumn("_wanted", F.lit(True))
+        .unionByName(others.where("_wanted"), allowMissingColumns=True)
+        .unionByName(context.where(f"_place < {MEAN_ROWS}").drop("_place"), allowMissingColumns=True)
+    )
+    return with_history_features(materialize(rows), within).where("_wanted").drop("_wanted")
 
 
 def revised_features(history: DataFrame, revised: DataFrame, replaced: DataFrame) -> DataFrame:
     """The history features of the `revised` rows and of every row of `history` that they may affect.
 
-    `replaced` holds the earlier versions of the revised rows. Features only look back, so a customer's
-    rows before the first revision are unaffected. Of those, the last six per device carry all that later
-    rows can see, and each task drops the rest before the shuffle.
+    `replaced` holds the earlier versions of the revised rows.
     """
     touched = revised.select("customer_id", "transaction_datetime")
     touched = touched.unionByName(replaced.select(*touched.columns))
     since = materialize(touched.groupBy("customer_id").agg(F.min("transaction_datetime").alias("_since")))
     others = lookup(without_keys_of(history, revised, ID), since, ["customer_id"], "inner", stored=history)
-    others = others.withColumn("_affected", F.expr("transaction_datetime >= _since")).drop("_since")
+    return _features_since(revised, others)
 
-    latest_first = Window.partitionBy("customer_id", "device_id").orderBy(*map(F.desc, HISTORY_ORDER))
-    context = others.where("NOT _affected").withColumn("_place", F.row_number().over(latest_first))
-    rows = (
-        revised.withColumn("_affected", F.lit(True))
-        .unionByName(others.where("_affected"), allowMissingColumns=True)
-        .unionByName(context.where(f"_place < {MEAN_ROWS}").drop("_place"), allowMissingColumns=True)
+
+def features_on_arrival(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each arrival among stored `successive_versions`, with its history features as they stood after its own batch.
+
+    All batches are handled in one pass: a customer's history is taken once for each `_moment`, that is,
+    each batch in which they have an arrival, in the versions that were current then.
+    """
+    arrivals = versions.where("load_batch_id IS NOT NULL").withColumn("_moment", F.col("load_batch_id"))
+    moments = materialize(
+        arrivals.groupBy("customer_id", "_moment")
+        .agg(F.min("transaction_datetime").alias("_since"))
+        .groupBy("customer_id")
+        .agg(F.collect_list(F.struct("_moment", "_since")).alias("_moments"))
+    )
+    known = versions.select(*history.columns, "load_batch_id", "replaced_in")
+    known = known.unionByName(without_keys_of(history, versions, ID), allowMissingColumns=True)
+    others = (
+        lookup(known, moments, ["customer_id"], "inner", stored=history)
+        .select(*known.columns, F.inline("_moments"))
+        .where("(load_batch_id >= _moment) IS NOT TRUE AND (replaced_in <= _moment) IS NOT TRUE")
     )
-    return with_history_features(materialize(rows)).where("_affected").drop("_affected")
+    with_features = _features_since(arrivals, others, within=["_moment"])
+    return with_features.where("load_batch_id = _moment").drop("_moment", "replaced_in")
 
 
 def feature_changes(after: DataFrame, before: DataFrame) -> DataFrame:

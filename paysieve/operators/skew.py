@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 SLICE_ROWS_SETTING = "spark.paysieve.sliceRows"
 DEFAULT_SLICE_ROWS = 20_000
 MIN_SLICE_ROWS = 8
-# Slices grow beyond the set size rather than outnumber this. It bounds the sample and all that is collected from it.
-MAX_SLICES = 50_000
+# Slices grow beyond the set size rather than outnumber these. That bounds the sample and all that is collected from it.
+MAX_SLICES_PER_PARTITION, MAX_SLICES = 16, 50_000
 SAMPLES_PER_SLICE = 32
 
 
@@ -24,9 +24,12 @@ class SliceSample:
 
 def sample_slices(rows: DataFrame) -> SliceSample | None:
     """Sample stored rows, or return None if all of them together fit in one slice."""
-    wanted = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    settings = rows.sparkSession.conf
+    wanted = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(partitions or settings.get("spark.sql.shuffle.partitions"))
     total = rows.count()
-    slice_rows = max(wanted, MIN_SLICE_ROWS, math.ceil(total / MAX_SLICES))
+    slice_rows = max(wanted, MIN_SLICE_ROWS, math.ceil(total / min(MAX_SLICES, MAX_SLICES_PER_PARTITION * partitions)))
     if total <= slice_rows:
         return None
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)

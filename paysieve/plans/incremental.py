@@ -16,7 +16,6 @@ from paysieve.schema import CLEAN_COLUMNS, FIRST_BATCH
 from paysieve.sources.inputs import DELIVERIES, STAGED
 from paysieve.sources.tables import KeyedTable
 from paysieve.sources.warehouse import Warehouse
-from paysieve.streaming.state import clean_upserts
 
 CHANGE_KINDS = ("inserted", "updated", "deleted")
 
@@ -26,8 +25,19 @@ def _in_batches(rows: DataFrame, batch_ids: Sequence[int]) -> DataFrame:
 
 
 def _upsert_each(table: KeyedTable, rows: DataFrame, batch_ids: Sequence[int]) -> None:
+    """Compute the changes of several batches once and commit them in turn. Sorted, each scan skips the others."""
+    stored = materialize(rows.sortWithinPartitions("load_batch_id"))
     for batch_id in batch_ids:
-        table.upsert(batch_id, _in_batches(rows, [batch_id]))
+        table.upsert(batch_id, _in_batches(stored, [batch_id]))
+
+
+def clean_upserts(clean: KeyedTable, records: DataFrame) -> DataFrame:
+    """The rows by which raw records change a table of each transaction's newest sound version."""
+    arrivals = revisions.newest_sound(records)
+    if not clean.batches():
+        return arrivals
+    arrivals = materialize(arrivals)
+    return revisions.superseding(arrivals, clean.matching(arrivals))
 
 
 @scratch_scope()
@@ -38,7 +48,7 @@ def merge_deliveries(warehouse: Warehouse, staged: DataFrame, delivered: DataFra
     if pending := versions.pending(deliveries.batch_ids(delivered)):
         winners = materialize(deliveries.batch_winners(_in_batches(delivered, pending)))
         stored = versions.matching(winners, [*versions.key, *deliveries.VERSION_SUMMARY])
-        _upsert_each(versions, materialize(deliveries.overtaking_versions(stored, winners)), pending)
+        _upsert_each(versions, deliveries.overtaking_versions(stored, winners), pending)
     return versions
 
 
@@ -64,7 +74,7 @@ def daily_trend_restatement(spark: SparkSession, data_dir: str, output: str | No
     trend = warehouse.keyed_table("marts.daily_trend", ["transaction_date"])
     if pending := trend.pending(versions.batches()):
         restated = deliveries.restated_days(versions.changes(pending), trend.read() if trend.batches() else None)
-        _upsert_each(trend, materialize(restated), pending)
+        _upsert_each(trend, restated, pending)
     return trend.changes(trend.batches())
 
 
@@ -85,7 +95,7 @@ def customer_dimension_upsert(spark: SparkSession, data_dir: str, output: str |
             sightings = materialize(sightings)
             stored = customers.matching(sightings)
             last_key = customers.changes(applied).agg(F.max("customer_key")).first()[0] or 0
-        _upsert_each(customers, materialize(deliveries.customer_upserts(sightings, stored, last_key)), pending)
+        _upsert_each(customers, deliveries.customer_upserts(sightings, stored, last_key), pending)
 
     assignments = customers.changes(customers.batches()).select("customer_id", "customer_key").distinct()
     counts = assignments.selectExpr("count(*)", "count(DISTINCT customer_id)", "count(DISTINCT customer_key)").first()

@@ -40,16 +40,22 @@ def open_star(warehouse: Warehouse) -> Star:
 
 
 @scratch_scope()
-def load_star(warehouse: Warehouse, transactions: DataFrame, hashed_time: str = "transaction_datetime") -> Star:
+def load_star(
+    warehouse: Warehouse, transactions: DataFrame, hashed_time: str = "transaction_datetime", strict: bool = False
+) -> Star:
     """Replace the six dimensions and the fact, and report their sizes and the failed lookups.
 
     All seven are written under one load tag. The fact comes last, and only if every business key is
-    unique and no transaction was lost or multiplied.
+    unique and no transaction was lost or multiplied. An id that comes with conflicting attributes gets
+    the newest; with `strict`, it stops the load instead.
     """
     warehouse.create_layers()
     load = uuid4().hex
     source = dense_keys(transactions.withColumn("record_hash", record_hash(hashed_time)), "transaction_key")
     figures = {"source_rows": source.count()}
+    if strict:
+        conflict = star.key_violations(source).where("problem = 'conflict'").first()
+        require(conflict is None, f"an id comes with conflicting attributes: {conflict}")
 
     def check_dimension(dimension: Dimension, table: DataFrame) -> None:
         members, rows = table.groupBy(*dimension.business_key).count().selectExpr("count(*)", "sum(count)").first()

@@ -15,6 +15,7 @@ from paysieve.models.predictors import model_inputs
 from paysieve.models.registry import ScoringModel
 from paysieve.models.splits import all_for_training
 from paysieve.operators import features, revisions
+from paysieve.plans.incremental import clean_upserts
 from paysieve.plans.scoring import LOGISTIC_MODEL, saved_model
 from paysieve.plans.shared import modelling_rows
 from paysieve.runtime import materialize
@@ -42,7 +43,7 @@ def stream_clean_upsert(spark: SparkSession, data_dir: str, output: str | None =
     clean = warehouse.keyed_table("curated.streamed_transactions", revisions.ID)
 
     def upsert(records: DataFrame, batch_id: int) -> None:
-        clean.upsert(batch_id, state.clean_upserts(clean, records))
+        clean.upsert(batch_id, clean_upserts(clean, records))
 
     run_stream(warehouse, "clean_upsert", STAGED.stream(spark, data_dir), upsert)
     return clean.read(CLEAN_COLUMNS)
@@ -119,7 +120,7 @@ def stream_history_scoring(
 ) -> DataFrame:
     """Score each arriving transaction at once on all 25 predictors, with the customer history known by then.
 
-    One row per micro-batch and new or revised transaction. The history starts from staging, on which
+    One row per delivery and new or revised transaction. The history starts from staging, on which
     the model is trained if its version does not exist yet. By design a score depends on what arrived before it.
     """
     warehouse = Warehouse(spark, output)

@@ -10,7 +10,6 @@ from paysieve.operators import features, revisions
 from paysieve.operators.cleaning import blank_implausible_age, sound_records
 from paysieve.runtime import materialize
 from paysieve.sources.tables import KeyedTable, Table
-from paysieve.streaming.state import clean_upserts
 
 # What a record says by itself, with no history to look up.
 OWN_PREDICTORS = (
@@ -40,22 +39,19 @@ def score_with_history(
 ) -> None:
     """Score a micro-batch's new and revised transactions with the full model, then add them to the history.
 
-    Their features are exactly those of a batch run over everything that has arrived so far, late
-    records included. A resent or outdated record is not scored again, and no score is ever revised.
+    Their features are exactly those of a batch run over everything that had arrived with their delivery,
+    late records included. A resent or outdated record is not scored again, and no score is ever revised.
     """
     if not history.pending([batch_id]):
         return
-    revised = materialize(clean_upserts(history, records))
-    with_history = revisions.revised_features(
-        history.read(features.HISTORY_INPUTS),
-        revised.withColumn("_arrived", F.lit(True)),
-        history.matching(revised, features.HISTORY_INPUTS),
-    )
-    arrived = revisions.as_exported(with_history.where("_arrived")).withColumns(features.calendar_features())
-    rows = features.with_category_rate(arrived, model.category_rates, stored=revised)
-    carried = ["customer_id", "transaction_datetime", "transaction_amount", *revisions.HISTORY_FEATURES]
-    scored = model.classifier.score(model_inputs(rows, carried)).select(
-        F.lit(batch_id).cast("bigint").alias("micro_batch"),
+    arrivals = materialize(revisions.newest_sound(records, within=["load_batch_id"]))
+    versions = materialize(revisions.successive_versions(arrivals, history.matching(arrivals)))
+    arrived = materialize(revisions.features_on_arrival(history.read(features.HISTORY_INPUTS), versions))
+    rows = features.with_category_rate(revisions.as_exported(arrived), model.category_rates)
+
+    carried = ["load_batch_id", "customer_id", "transaction_datetime", "transaction_amount"]
+    inputs = model_inputs(rows.withColumns(features.calendar_features()), [*carried, *revisions.HISTORY_FEATURES])
+    scored = model.classifier.score(inputs).select(
         "transaction_id",
         "source.*",
         "fraud_label",
@@ -64,4 +60,4 @@ def score_with_history(
         flag(F.col("fraud_probability") >= model.threshold).alias("alert"),
     )
     scores.put(batch_id, scored)
-    history.upsert(batch_id, revised)
+    history.upsert(batch_id, revisions.last_arrivals(versions))

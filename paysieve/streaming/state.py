@@ -1,4 +1,4 @@
-"""Per-transaction and per-customer state, kept in tables that each micro-batch upserts.
+"""What a stream remembers, kept in tables that each micro-batch adds to.
 
 A micro-batch is reduced by aggregation before it meets the stored state. A busy account therefore never
 passes through one task record by record, as it would with a per-key state function.
@@ -7,7 +7,6 @@ passes through one task record by record, as it would with a per-key state funct
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.operators import revisions
 from paysieve.operators.cleaning import sound_records
 from paysieve.operators.features import MAX_ROWS, MEAN_ROWS
 from paysieve.operators.keyed import with_keys_of, without_keys_of
@@ -17,15 +16,6 @@ from paysieve.sources.tables import KeyedTable, Table
 EVENT = ("transaction_datetime", "transaction_id", "transaction_amount", "device_id", "customer_region")
 
 
-def clean_upserts(clean: KeyedTable, records: DataFrame) -> DataFrame:
-    """The rows by which raw records change a table of each transaction's newest sound version."""
-    arrivals = revisions.newest_sound(records)
-    if not clean.batches():
-        return arrivals
-    arrivals = materialize(arrivals)
-    return revisions.superseding(arrivals, clean.matching(arrivals))
-
-
 def append_unseen(table: Table, rows: DataFrame, batch_id: int, time: str | None = None) -> DataFrame:
     """Append and return the distinct `rows` that no earlier micro-batch put in the table.
 

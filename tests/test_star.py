@@ -52,6 +52,12 @@ def test_readers_keep_the_old_star_if_a_load_multiplies_rows(spark, awkward_dir,
     assert_matches_definition(spark.sql(f"SELECT * FROM {marts.VIEW_NAME}"), "analytics_view", awkward_dir)
 
 
+def test_a_strict_load_refuses_conflicting_attributes(spark, awkward_dir, warehouse):
+    with pytest.raises(ValidationError, match="conflicting attributes"):
+        star_loads.load_star(warehouse, warehouse_rows(spark, awkward_dir), strict=True)
+    assert warehouse.table(star_loads.FACT_TABLE).newest() is None
+
+
 def test_unknown_members_take_the_failed_lookups_and_nothing_else(spark, awkward_dir, warehouse):
     loaded = star_loads.load_star(warehouse, warehouse_rows(spark, awkward_dir))
     assert set(values(loaded.broken_keys(), "key")) == {None}

@@ -1,6 +1,7 @@
 """Streams end up with the same tables for any arrival order, batching or restart."""
 
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -69,32 +70,37 @@ def test_scores_from_a_record_alone_separate_new_fraud(spark, medium_dir):
     assert ranking_metrics(unseen).first().roc_auc >= 0.65
 
 
-def test_history_scoring_uses_exactly_what_has_arrived(spark, tmp_path, warehouse):
-    folder, tables = tmp_path / "input", samples.awkward_tables()
+def test_history_scoring_knows_exactly_what_had_been_delivered(spark, tmp_path, warehouse, tiny_slices):
+    tables, columns = samples.awkward_tables(), ["transaction_id", *HISTORY_FEATURES]
+
+    def deliveries(*batch_ids):
+        return [row for row in tables[DELIVERIES.name] if row["load_batch_id"] in batch_ids]
+
+    def features_after(batch_id):
+        so_far = tables | {DELIVERIES.name: deliveries(*range(batch_id + 1))}
+        rows = defined_rows("history_features", samples.write_tables(tmp_path / f"after{batch_id}", **so_far))
+        return {tuple(row[name] for name in STAGED.fields): row for row in rows if row["scope"] == "pooled"}
+
+    states = {batch_id: features_after(batch_id) for batch_id in (1, 2, 3, 10)}
+    expected = [
+        [batch_id, *(row[name] for name in columns)]
+        for before, batch_id in pairwise(states)
+        for version, row in states[batch_id].items()
+        if version not in states[before]
+    ]
+
+    folder = tmp_path / "input"
     samples.add_file(folder, STAGED.name, tables[STAGED.name])
-    columns = ["transaction_id", *HISTORY_FEATURES]
-
-    def version(row):
-        return tuple(row[name] for name in STAGED.fields)
-
-    known = None
-    for micro_batch, batch_id in enumerate((3, 10, 2)):
-        delivery = [row for row in tables[DELIVERIES.name] if row["load_batch_id"] == batch_id]
-        samples.add_file(folder, DELIVERIES.name, delivery)
-        if micro_batch == 1:
-            with stopped_at("curated.scoring_history", 1):
-                streams.stream_history_scoring(spark, str(folder), warehouse.root)
-        scores = streams.stream_history_scoring(spark, str(folder), warehouse.root)
-        scores = scores.where(f"micro_batch = {micro_batch}")
-
-        features = defined_rows("history_features", str(folder))
-        known = known or {version(row) for row in features if row["scope"] == "staged"}
-        arrived = [row for row in features if row["scope"] == "pooled" and version(row) not in known]
-        known |= set(map(version, arrived))
-        assert_same_rows(scores.select(*columns).collect(), [[row[name] for name in columns] for row in arrived])
+    samples.add_file(folder, DELIVERIES.name, deliveries(2, 3))
+    with stopped_at("curated.scoring_history", 0):
+        streams.stream_history_scoring(spark, str(folder), warehouse.root)
+    samples.add_file(folder, DELIVERIES.name, deliveries(10))
+    scores = streams.stream_history_scoring(spark, str(folder), warehouse.root)
+    assert_same_rows(scores.select("load_batch_id", *columns).collect(), expected)
 
     # The last arrivals knew everything, so the batch job gives them the same scores with the same saved model.
     batch = scoring.saved_model_scoring(spark, str(folder), warehouse.root)
-    both = scores.join(batch, "transaction_id").select(scores.fraud_probability, batch.fraud_probability).collect()
+    last = scores.where("load_batch_id = 10")
+    both = last.join(batch, "transaction_id").select(last.fraud_probability, batch.fraud_probability).collect()
     assert both
     assert all(streamed == pytest.approx(batched) for streamed, batched in both)

@@ -3,13 +3,14 @@
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from paysieve.errors import ValidationError, require
-from paysieve.runtime import materialize, shared_folder, summary_table
+from paysieve.runtime import concurrently, materialize, scratch_scope, shared_folder, summary_table
 from paysieve.sources import tables
 from tests.comparison import assert_same_rows, values
 from tests.samples import ODD_TEXTS
@@ -92,6 +93,13 @@ def test_reports_give_back_the_last_figures(warehouse):
     assert warehouse.reported("load") == {"rows": 2, "amount": "1.50", "name": "雑貨"}
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    folder = Path(shared_folder(spark).removeprefix("file:"))
-    assert all(str(folder) in path for path in materialize(spark.range(5)).inputFiles())
+def test_scratch_space_is_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
+    def scratch_file():
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    outside = scratch_file()
+    with scratch_scope():
+        inside = [scratch_file(), concurrently(spark, {"thread": scratch_file})["thread"]]
+        assert all(path.exists() for path in inside)
+    assert not any(path.exists() for path in inside)
+    assert outside.exists() and outside.is_relative_to(urlparse(shared_folder(spark)).path)
