@@ -4,14 +4,13 @@ The model minimises the class-weighted sum of log losses plus half the sum of sq
 predictors that are divided by their training deviation. The intercept is not penalised.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, SQLTransformer, VectorAssembler
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,32 +30,25 @@ MAX_CATEGORY_VALUES = 2_000_000
 
 def training_deviations(split: Split, predictors: Sequence[str] = PREDICTORS) -> dict[str, float]:
     """Each predictor's population standard deviation over the training rows, or 1 if it is constant there."""
-    rows = sum(split.train_sizes)
-    if rows == 0:
-        return dict.fromkeys(predictors, 1.0)
-    summary = Summarizer.metrics("variance", "min", "max").summary(F.col(VECTOR))
-    statistics = with_vector(split.train, predictors).select(summary).first()[0]
-    sample_variance, lowest, highest = (vector.toArray() for vector in statistics)
-    deviations = np.where(lowest < highest, np.sqrt(sample_variance * (rows - 1) / rows), 1.0)
-    return dict(zip(predictors, deviations.tolist(), strict=True))
+    deviations = split.train.selectExpr(*[f"IF(min({x}) < max({x}), stddev_pop({x}), 1) AS {x}" for x in predictors])
+    return deviations.first().asDict()
 
 
-def _scaling(split: Split, predictors: Sequence[str]) -> ElementwiseProduct:
-    factors = [1 / deviation for deviation in training_deviations(split, predictors).values()]
-    return ElementwiseProduct(scalingVec=factors, inputCol=VECTOR, outputCol="_scaled")
+def standardized(rows: DataFrame, deviations: Mapping[str, float]) -> DataFrame:
+    """Divide each predictor by its deviation, without centring."""
+    return rows.withColumns({name: F.col(name) / deviation for name, deviation in deviations.items()})
 
 
-def _fit(split: Split, predictors: Sequence[str], stages: list[Transformer], tolerance: float) -> PipelineModel:
+def _regression(split: Split, vector: str, tolerance: float) -> LogisticRegression:
     # Spark divides the loss by the total weight, which balanced weights make equal to the number of rows.
-    regression = LogisticRegression(
-        featuresCol=stages[-1].getOutputCol(),
+    return LogisticRegression(
+        featuresCol=vector,
         regParam=1 / sum(split.train_sizes),
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=tolerance,
         **TARGET,
     )
-    return Pipeline(stages=[*stages, regression]).fit(with_vector(split.train, predictors))
 
 
 def _newton_step(train: DataFrame, predictors: Sequence[str], weights: np.ndarray, penalties: np.ndarray) -> np.ndarray:
@@ -86,11 +78,12 @@ def fit_logistic(split: Split, predictors: Sequence[str] = PREDICTORS, exact: bo
     """
     if not all(split.train_sizes):
         return Classifier(None, tuple(predictors))
-    scaling, regression = _fit(split, predictors, [_scaling(split, predictors)], TOLERANCE).stages
-    factors = scaling.getScalingVec().toArray()
-    weights = np.append(regression.coefficients.toArray() * factors, regression.intercept)
+    deviations = training_deviations(split, predictors)
+    fitted = _regression(split, VECTOR, TOLERANCE).fit(with_vector(standardized(split.train, deviations), predictors))
+    scales = np.array(list(deviations.values()))
+    weights = np.append(fitted.coefficients.toArray() / scales, fitted.intercept)
     for _ in range(2 if exact else 0):
-        weights = _newton_step(split.train, predictors, weights, penalties=np.append(factors**-2, 0))
+        weights = _newton_step(split.train, predictors, weights, penalties=np.append(scales**2, 0))
 
     terms = [f"{weight!r}D * {name}" for weight, name in zip(weights.tolist(), [*predictors, "1"], strict=True)]
     formula = f"SELECT *, 1 / (1 + exp(-({' + '.join(terms)}))) AS fraud_probability FROM __THIS__"
@@ -109,7 +102,13 @@ def fit_logistic_with_categories(split: Split, predictors: Sequence[str], catego
     encoder = CountVectorizer(inputCol="_values", outputCol="_indicators", vocabSize=MAX_CATEGORY_VALUES + 1)
     encoding = encoder.fit(listing.transform(split.train))
     require(len(encoding.vocabulary) <= MAX_CATEGORY_VALUES, f"{categories} have too many values for a linear model")
-    joining = VectorAssembler(inputCols=["_scaled", "_indicators"], outputCol="_features")
-    stages = [_scaling(split, predictors), listing, encoding, joining]
-    tolerance = min(TOLERANCE, SUMMED_LOSS_TOLERANCE / sum(split.train_sizes))
-    return Classifier(_fit(split, predictors, stages, tolerance), tuple(predictors))
+
+    factors = [1 / deviation for deviation in training_deviations(split, predictors).values()]
+    stages = [
+        ElementwiseProduct(scalingVec=factors, inputCol=VECTOR, outputCol="_scaled"),
+        listing,
+        encoding,
+        VectorAssembler(inputCols=["_scaled", "_indicators"], outputCol="_features"),
+        _regression(split, "_features", min(TOLERANCE, SUMMED_LOSS_TOLERANCE / sum(split.train_sizes))),
+    ]
+    return Classifier(Pipeline(stages=stages).fit(with_vector(split.train, predictors)), tuple(predictors))

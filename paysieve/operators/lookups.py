@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.operators.keyed import join_null_safe
+from paysieve.operators.keyed import join_null_safe, key_hash
 from paysieve.operators.skew import sample_slices
 from paysieve.runtime import fits_broadcast
 
 
-def _salt_counts(stored: DataFrame, key_hash: Column) -> Column | None:
+def _salt_counts(stored: DataFrame, keys: Sequence[str]) -> Column | None:
     """An expression for how many salts the key with a given `_key_hash` needs, or None if no key needs any.
 
     A key gets a salt per slice of its rows, taken up to a power of four so that a few set lookups decide.
     """
-    sample = sample_slices(stored.select(key_hash.alias("key")))
+    sample = sample_slices(stored.select(key_hash(stored, keys).alias("key")))
     if sample is None:
         return None
     classes = (
@@ -52,14 +52,12 @@ def lookup(
     if stored.isStreaming or fits_broadcast(table) or fits_broadcast(stored):
         return join(rows, table, list(keys), how)
 
-    types = dict(rows.dtypes)
-    key_hash = F.xxhash64(*[F.col(name).cast(types[name]) for name in keys])
-    salts = _salt_counts(stored, key_hash)
+    salts = _salt_counts(stored, keys)
     if salts is None:
         return join(rows, table, list(keys), how)
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.withColumn("_key_hash", key_hash).withColumn("_salt", salt).drop("_key_hash")
+        return side.withColumn("_key_hash", key_hash(stored, keys)).withColumn("_salt", salt).drop("_key_hash")
 
     # Unlike a random number, the partition that a row comes from is the same when a task is retried.
     salted = with_salt(rows, F.spark_partition_id() % salts)

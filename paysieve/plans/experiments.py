@@ -62,8 +62,7 @@ def model_inputs(spark: SparkSession, data_dir: str, output: str | None = None)
 def standardized_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled rows' predictors divided by their training deviation, as the logistic model sees them."""
     split = splits.stratified_split(_inputs(spark, data_dir))
-    deviations = logistic.training_deviations(split)
-    return split.labelled.withColumns({name: F.col(name) / deviation for name, deviation in deviations.items()})
+    return logistic.standardized(split.labelled, logistic.training_deviations(split))
 
 
 def normalized_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

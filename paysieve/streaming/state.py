@@ -27,8 +27,8 @@ def append_unseen(table: Table, rows: DataFrame, batch_id: int, time: str | None
         unseen, stored = materialize(unseen), table.read_commits(earlier)
         if time:
             stored = stored.where(F.col(time) >= unseen.agg(F.min(time)).scalar())
-        # Narrowing the table to the batch first means that only the batch is ever held in memory.
-        unseen = without_keys_of(unseen, with_keys_of(stored, unseen, rows.columns), rows.columns)
+        # Narrowing the table to the batch first spares shuffling it.
+        unseen = without_keys_of(unseen, materialize(with_keys_of(stored, unseen, rows.columns)), rows.columns)
     return table.put(batch_id, unseen)
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from paysieve.operators.keyed import join_null_safe
+from paysieve.operators.keyed import join_null_safe, with_keys_of, without_keys_of
 from paysieve.operators.lookups import lookup
 from paysieve.runtime import materialize
 from tests.comparison import assert_same_rows, values
@@ -38,3 +38,12 @@ def test_a_busy_key_is_spread_without_help_from_adaptive_execution(rows, table,
 
     assert largest_task(rows.join(table, "key", "left")) >= 3600
     assert largest_task(lookup(rows, table, ["key"])) < 1500
+
+
+@pytest.mark.parametrize("broadcast_threshold", [-1, 10**7])
+def test_matching_a_batch_parts_the_rows_exactly(rows, table, configure, broadcast_threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
+    keys, everything = set(values(table, "key")), rows.collect()
+    matched, others = (part(rows, table, ["key"]).collect() for part in (with_keys_of, without_keys_of))
+    assert_same_rows(matched, [row for row in everything if row.key in keys])
+    assert_same_rows(others, [row for row in everything if row.key not in keys])
