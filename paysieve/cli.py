@@ -33,8 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     request = parser.parse_args(arguments)
     if request.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:27}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:27}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
         return
 
     job = JOBS[request.job]

@@ -15,7 +15,7 @@ EXAMPLE_ROWS = 5
 
 def load_landing_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     """Stage the folder's files that were not loaded before, and return all records staged from files."""
-    ingest.stage_lines(warehouse, "landing_files", stream_landed_lines(warehouse.spark, folder))
+    ingest.stage_lines(warehouse, "landing_files", stream_landed_lines(warehouse.spark, folder), once=True)
     staged = warehouse.table(ingest.ACCEPTED).read()
     staged_rows = staged.count()
     counts = warehouse.table(ingest.FILE_COUNTS).read()

@@ -33,13 +33,17 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a new file that appears whole or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{path}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(path)):
+        self.reveal(draft, path)
+
+    def reveal(self, draft: str, path: str) -> None:
+        """Give a finished file or folder the new name under which readers look for it."""
+        if not self._system.rename(self._path(draft), self._path(path)):
             raise OSError(f"could not create {path}")
 
     def make_temporary_folder(self, path: str) -> Callable[[], None]:

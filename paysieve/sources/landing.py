@@ -4,9 +4,13 @@ A delivery is either a plain file or, so that many tasks can write a large one,
 `file_name=<name>` of parts.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.operators.lookups import lookup
+from paysieve.runtime import materialize
 from paysieve.sources.files import Files
 from paysieve.sources.inputs import arriving_files
 
@@ -28,12 +32,17 @@ def _delivery_name() -> Column:
 
 
 def land_lines(lines: DataFrame, folder: str) -> None:
-    """Write a table of delivered lines into the landing folder, except for the files that are already there."""
-    spark = lines.sparkSession
-    if Files(spark, folder).exists(folder):
+    """Write a table of delivered lines into the landing folder, except for the files that are already there.
+
+    They stay hidden until all are written, so that a stop cannot leave half a file that counts as landed.
+    """
+    spark, subfolder = lines.sparkSession, uuid4().hex
+    files = Files(spark, folder)
+    if files.exists(folder):
         landed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-        lines = lines.join(landed.select(_delivery_name()), "file_name", "left_anti")
-    lines.select("file_name", "line_text").write.mode("append").partitionBy("file_name").text(folder)
+        lines = lookup(lines, materialize(landed.select(_delivery_name()).distinct()), ["file_name"], "left_anti")
+    lines.select("file_name", "line_text").write.partitionBy("file_name").text(f"{folder}/_{subfolder}")
+    files.reveal(f"{folder}/_{subfolder}", f"{folder}/{subfolder}")
 
 
 def stream_landed_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ REJECTED = "quarantine.malformed_lines"
 FILE_COUNTS = "staging.file_counts"
 
 
-def stage_lines(warehouse: Warehouse, name: str, stream: DataFrame) -> None:
+def stage_lines(warehouse: Warehouse, name: str, stream: DataFrame, once: bool = False) -> None:
     """Append a stream's well-formed lines to staging, its malformed ones to quarantine, and counts per file."""
 
     def stage(batch: DataFrame, batch_id: int) -> None:
@@ -29,7 +29,7 @@ def stage_lines(warehouse: Warehouse, name: str, stream: DataFrame) -> None:
             writes = {table: partial(warehouse.table(table).put, part, rows) for table, rows in outputs.items()}
             concurrently(warehouse.spark, writes)
 
-    run_stream(warehouse, name, stream.select("file_name", "line_text"), stage)
+    run_stream(warehouse, name, stream.select("file_name", "line_text"), stage, once=once)
     if warehouse.table(ACCEPTED).newest() is None:
         # Nothing has been delivered yet. Readers get empty tables, which the first micro-batch replaces.
         stage(warehouse.spark.createDataFrame([], "file_name string, line_text string"), 0)

@@ -22,9 +22,13 @@ def run_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],
     output_mode: str = "append",
+    once: bool = False,
 ) -> None:
-    """Pass each micro-batch and its number to `handle`, resuming where the stream of this name last stopped."""
-    interval = warehouse.spark.conf.get(INTERVAL_SETTING, None)
+    """Pass each micro-batch and its number to `handle`, resuming where the stream of this name last stopped.
+
+    With `once`, the stream is a step of a batch job and stops when it has caught up, whatever the settings say.
+    """
+    interval = None if once else warehouse.spark.conf.get(INTERVAL_SETTING, None)
     query = (
         stream.writeStream.foreachBatch(scratch_scope()(handle))
         .outputMode(output_mode)

@@ -102,7 +102,9 @@ def add_file(folder: Path, name: str, rows: Sequence[Mapping]) -> None:
     """Let one more file of a table arrive."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    # Spark skips hidden files, so a running stream never sees this one half written.
+    pq.write_table(arrow_table(name, rows), table / ".arriving")
+    (table / ".arriving").rename(table / f"part-{len(list(table.iterdir())):03d}.parquet")
 
 
 def csv_line(values: Mapping) -> str:

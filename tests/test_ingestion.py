@@ -1,9 +1,13 @@
 """Loading delivered files. The malformed lines are made up for these tests."""
 
 import os
+from unittest.mock import Mock
+
+import pytest
 
 from paysieve.operators.lines import HEADER
 from paysieve.plans import ingestion
+from paysieve.sources.files import Files
 from paysieve.streaming import ingest
 from tests.comparison import assert_matches_definition, assert_same_rows, values
 from tests.samples import csv_line, record
@@ -21,6 +25,14 @@ def test_a_rerun_loads_no_line_twice_and_accounts_for_all(spark, awkward_dir, wa
     assert len(report["examples"]) == 5
 
 
+def test_files_from_a_stopped_unpacking_are_not_loaded(spark, awkward_dir, warehouse, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped on purpose"):
+        patch.setattr(Files, "reveal", Mock(side_effect=OSError("stopped on purpose")))
+        ingestion.ingest_landing_files(spark, awkward_dir, warehouse.root)
+    staged = ingestion.ingest_landing_files(spark, awkward_dir, warehouse.root)
+    assert_matches_definition(staged, "ingest_landing_files", awkward_dir)
+
+
 def test_plain_files_are_picked_up_as_they_land(warehouse, tmp_path):
     landing = tmp_path / "drop box"
     landing.mkdir()

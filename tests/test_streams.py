@@ -1,6 +1,8 @@
 """Streams end up with the same tables for any arrival order, batching or restart."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 
 import pytest
@@ -8,11 +10,12 @@ import pytest
 from paysieve.models.registry import ScoringModel
 from paysieve.operators.evaluation import ranking_metrics
 from paysieve.operators.revisions import HISTORY_FEATURES
-from paysieve.plans import scoring, streams
+from paysieve.plans import ingestion, scoring, streams
 from paysieve.sources.inputs import DELIVERIES, FILES_PER_TRIGGER_SETTING, STAGED
+from paysieve.streaming.runner import INTERVAL_SETTING
 from paysieve.streaming.scoring import score_records
 from tests import samples
-from tests.comparison import assert_matches_definition, assert_same_rows, defined_rows
+from tests.comparison import assert_matches_definition, assert_same_rows, defined_rows, values
 from tests.faults import stopped_at
 
 STREAMS = [
@@ -45,6 +48,35 @@ def test_shuffled_arrival_with_stops(spark, tmp_path, warehouse, configure, job,
     assert_matches_definition(job(spark, str(folder), warehouse.root), job.__name__, str(folder))
 
 
+def test_with_an_interval_a_stream_keeps_running_but_a_file_load_still_ends(spark, tmp_path, warehouse, configure):
+    configure(INTERVAL_SETTING, "200 milliseconds")
+    folder, alerts = tmp_path / "input", warehouse.table("marts.rule_alerts")
+
+    def deliver(number):
+        samples.add_file(folder, STAGED.name, [samples.record(transaction_id=f"t{number}", is_international=1)])
+
+    def wait_for(micro_batches):
+        deadline = time.monotonic() + 120
+        while len(alerts.commits()) < micro_batches:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    deliver(1)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streams.stream_rule_alerts, spark, str(folder), warehouse.root)
+        try:
+            wait_for(1)
+            deliver(2)
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert sorted(values(alerts.read(), "transaction_id")) == ["t1", "t2"]
+
+    (tmp_path / "landing").mkdir()
+    assert ingestion.load_landing_folder(warehouse, str(tmp_path / "landing")).isEmpty()
+
+
 def test_streamed_scores_equal_batch_scores_and_ignore_the_label(spark, tmp_path, warehouse, configure):
     configure(FILES_PER_TRIGGER_SETTING, 1)
     folder, tables = tmp_path / "input", samples.awkward_tables()
