@@ -1,0 +1,82 @@
+"""A group-by-and-sum for records that are too many and too small to be Spark rows, such as all n-grams of a corpus.
+
+Records travel in compressed blocks, at a few bytes each. A record's bucket follows from the hash of its whole key,
+and a task adds up equal keys before it sends them, so buckets are even whatever the frequencies are.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paysieve.llm import arrays, frames
+
+# Unsigned columns of equal length: first those of the key, then those to add up.
+Records = list[np.ndarray]
+
+# With more destinations than this, blocks would get too small, so records reach their bucket in several shuffles.
+FAN_OUT = 512
+_BUFFERED_RECORDS = 1 << 20
+
+
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets are equal ranges of the hash."""
+    return ((hashes >> 32) * buckets >> 32).view(np.int64)
+
+
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
+    """The records of each `block`."""
+    return (arrays.decompress(block.as_py()) for batch in batches for block in batch["block"])
+
+
+def _summed(parts: list[Records], key_width: int) -> tuple[np.ndarray, Records]:
+    """One record per key, in the order of the keys' hashes, with these hashes. `parts` is emptied."""
+    columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
+    parts.clear()
+    hashes = arrays.hash_rows(columns[:key_width])
+    order = arrays.sort_order(hashes)
+    ends = arrays.run_offsets(hashes[order])[1:] - 1
+    totals = (np.diff(np.cumsum(column[order], dtype=np.int64)[ends], prepend=0) for column in columns[key_width:])
+    chosen = order[ends]
+    return hashes[chosen], [*(column[chosen] for column in columns[:key_width]), *map(arrays.narrowed, totals)]
+
+
+def _deal(rows: DataFrame, records_of: Callable, key_width: int, buckets: int, buckets_per_route: int) -> DataFrame:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
+        for parts in arrays.gathered(records_of(batches), lambda records: len(records[0]), _BUFFERED_RECORDS):
+            hashes, records = _summed(parts, key_width)
+            routes = bucket_of(hashes, buckets) // buckets_per_route
+            runs = arrays.run_offsets(routes)
+            blocks = [arrays.compress([column[start:end] for column in records]) for start, end in pairwise(runs)]
+            yield routes[runs[:-1]], blocks
+
+    return frames.map_partitions(rows, deal, "route int, block binary")
+
+
+def sum_by_key(
+    rows: DataFrame,
+    records_of: Callable[[Iterator[pa.RecordBatch]], Iterable[Records]],
+    key_width: int,
+    buckets: int,
+    finish: Callable[[int, Records], frames.Columns],
+    fields: str,
+) -> DataFrame:
+    """Add up the `records_of` all partitions by key, and return the `fields` that `finish` makes of each bucket."""
+    buckets_per_route = 1
+    while buckets_per_route * FAN_OUT < buckets:
+        buckets_per_route *= FAN_OUT
+    blocks = _deal(rows, records_of, key_width, buckets, buckets_per_route)
+    while buckets_per_route > 1:
+        # On the way, a route's records need not meet, so any number of tasks can share one.
+        lane = F.pmod(F.crc32("block"), F.lit(buckets_per_route))
+        buckets_per_route //= FAN_OUT
+        sorted_blocks = blocks.repartition("route", lane).sortWithinPartitions("route")
+        blocks = _deal(sorted_blocks, unpacked, key_width, buckets, buckets_per_route)
+
+    def total(bucket: int, group: pa.Table) -> frames.Columns:
+        return finish(bucket, _summed(list(unpacked(group.to_batches())), key_width)[1])
+
+    return frames.map_groups(blocks, "route", total, fields)
