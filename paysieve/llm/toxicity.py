@@ -17,19 +17,23 @@ from paysieve.llm.text import ALPHANUMERIC, Texts, eight_bytes_at
 from paysieve.llm.training import Adam, labelled_sample, sigmoid
 from paysieve.runtime import scratch_scope
 
-STEM_BYTES = 4
+STEM_BYTES = (4, 6)
 TERM_BITS = 32
 
 _STEPS, _BATCH_ROWS, _LEARNING_RATE = 600, 256, 0.05
+# Pairs are far more numerous than terms, so they need more evidence.
+_PAIR_PENALTY = 10
 
 
 def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The distinct (text, term) pairs, by text. Terms are words and their stems, which carry over to unseen forms."""
     words = texts.words(ALPHANUMERIC, lower=True)
-    stemmed = np.flatnonzero(words.ends - words.starts >= STEM_BYTES)
-    stems = arrays.mix(eight_bytes_at(words.data)[words.starts[stemmed]] << (64 - 8 * STEM_BYTES))
-    owners = np.concatenate([words.owners, words.owners[stemmed]]).view(np.uint64)
-    pairs = np.sort(owners << TERM_BITS | np.concatenate([words.hashes, stems]) >> (64 - TERM_BITS))
+    owners, hashes, beginnings = [words.owners], [words.hashes], eight_bytes_at(words.data)[words.starts]
+    for length in STEM_BYTES:
+        stemmed = np.flatnonzero(words.ends - words.starts >= length)
+        owners.append(words.owners[stemmed])
+        hashes.append(arrays.mix(beginnings[stemmed] << (64 - 8 * length)))
+    pairs = np.sort(np.concatenate(owners).view(np.uint64) << TERM_BITS | np.concatenate(hashes) >> (64 - TERM_BITS))
     pairs = pairs[arrays.run_starts(pairs)].view(np.int64)
     return pairs >> TERM_BITS, pairs & ((1 << TERM_BITS) - 1)
 
@@ -72,30 +76,31 @@ def _vocabulary(sample: DataFrame, rows: int, positives: int, max_terms: int) ->
     return np.unique(telling.union(frequent).toArrow()["key"].to_numpy())
 
 
-def _specificity(present: np.ndarray, labels: np.ndarray, terms: int) -> np.ndarray:
-    """How much more often each term occurs in toxic texts, as a smoothed log ratio above 0."""
+def _class_counts(present: np.ndarray, labels: np.ndarray, terms: int) -> np.ndarray:
+    """In how many harmless and how many toxic texts each term occurs."""
     counts = np.zeros((2, terms))
     for part in arrays.slices(np.ones(len(labels)), _BATCH_ROWS):
         counts += np.stack([1 - labels[part], labels[part]]) @ np.unpackbits(present[part], axis=1, count=terms)
-    shares = np.array([[1 - labels.mean()], [labels.mean()]])
-    harmless, toxic = counts / shares + 1
-    return np.log1p(toxic / harmless).astype(np.float32)
+    return counts.astype(np.float32)
 
 
 def _train(
     terms: np.ndarray, present: np.ndarray, labels: np.ndarray, rank: int, penalty: float
 ) -> FactorizationMachine:
-    """Minimise the log loss with a lasso on the weights and a group lasso on the vectors.
+    """Minimise the log loss with an elastic net on the weights and a smoothed group lasso on the vectors.
 
-    Most terms end at exactly zero, which keeps a long harmless text from adding up to a toxic one. Inputs are scaled
-    by their specificity (Wang and Manning, 2012), so that a few examples of a slur outweigh chance.
+    A weight is scaled by how much more often its term occurs in toxic texts (Wang and Manning, 2012), so that a few
+    examples of a slur outweigh chance. A vector's penalty grows with its term's frequency, as the noise in its gradient
+    does, which keeps the many pairs of a long harmless text from adding up.
     """
     random = np.random.default_rng(0)
-    scale = _specificity(present, labels, len(terms))
+    harmless, toxic = _class_counts(present, labels, len(terms))
+    scale = np.log1p((toxic / labels.mean() + 1) / (harmless / (1 - labels.mean()) + 1))
     bias, weights = np.log(labels.mean() / (1 - labels.mean())), np.zeros(len(terms), np.float32)
     factors = random.normal(0, 0.01, (len(terms), rank)).astype(np.float32)
     bias_steps, weight_steps, factor_steps = Adam(), Adam(), Adam()
     strength = penalty / min(len(labels), 20 * _BATCH_ROWS)
+    factor_strengths = _PAIR_PENALTY * strength * np.sqrt(harmless + toxic + 100)[:, None]
 
     for step in range(_STEPS):
         batch = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
@@ -110,9 +115,9 @@ def _train(
         change, rates = weight_steps.step(per_term * scale + strength * weights, rate)
         weights -= change
         weights = np.sign(weights) * np.maximum(np.abs(weights) - rates * strength, 0)
-        change, rates = factor_steps.step(inputs.T @ (errors[:, None] * pooled) - per_term[:, None] * factors, rate / 2)
-        factors -= change
-        factors /= 1 + rates * strength / (np.linalg.norm(factors, axis=1, keepdims=True) + 0.01)
+        pull = inputs.T @ (errors[:, None] * pooled) - per_term[:, None] * factors
+        shrink = factor_strengths * factors / (np.linalg.norm(factors, axis=1, keepdims=True) + 1)
+        factors -= factor_steps.step(pull + shrink, rate / 2)[0]
 
     return FactorizationMachine(terms, float(bias), (weights * scale).astype(float), factors.astype(float))
 
