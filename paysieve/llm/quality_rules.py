@@ -19,6 +19,9 @@ from paysieve.llm.text import ALPHANUMERIC, CLASS_INDEX, Texts
 MIN_WORDS = 10
 REPEAT_WINDOW, MAX_REPEAT_PERCENT = 5, 20
 
+# Shares are counted in even steps of their square root, which is finest where they are small.
+_SHARE_LEVELS = 64
+_ALL_WORDS = len(CLASS_INDEX) * _SHARE_LEVELS
 _FIELDS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "reference_lang string, char_distance double, word_distance double, divergent boolean"
@@ -43,13 +46,13 @@ class Limit:
     min_length: int
 
     def exceeded(self, distances: np.ndarray, lengths: np.ndarray, bins: np.ndarray | int) -> np.ndarray:
-        # A sample of n from the profile itself diverges by about (bins - 1) / (8 n ln 2). Thrice that is allowed for.
-        chance = 3 * (bins - 1) / (8 * np.log(2) * np.maximum(lengths, 1))
+        # A sample of n from the profile itself diverges by about (bins - 1) / (8 n ln 2). Twice that is allowed for.
+        chance = 2 * (bins - 1) / (8 * np.log(2) * np.maximum(lengths, 1))
         return (lengths >= self.min_length) & (distances**2 > self.distance**2 + chance)
 
 
-CHARACTER_LIMIT = Limit(distance=0.25, min_length=200)
-WORD_LIMIT = Limit(distance=0.35, min_length=50)
+CHARACTER_LIMIT = Limit(distance=0.2, min_length=200)
+WORD_LIMIT = Limit(distance=0.15, min_length=50)
 
 
 def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -64,31 +67,41 @@ def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.where(totals > 0, np.sqrt(np.clip(divergence, 0, 1)), 1.0)
 
 
+def _reference_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Counts by key, so that one pass gives all: texts per class and level of its share, all words, and each word."""
+    words = texts.words(ALPHANUMERIC, lower=True)
+    classes = texts.class_counts(texts.offsets)[words.counts > 0]
+    levels = np.rint(np.sqrt(classes / classes.sum(axis=1, keepdims=True)) * (_SHARE_LEVELS - 1)).astype(np.int64)
+    per_level = np.bincount((levels + np.arange(len(CLASS_INDEX)) * _SHARE_LEVELS).ravel(), minlength=_ALL_WORDS)
+    hashes, counts = np.unique(words.hashes, return_counts=True)
+    keys = np.append(np.arange(_ALL_WORDS + 1, dtype=np.uint64), hashes)
+    return keys, np.concatenate([per_level, [len(words)], counts])
+
+
+def _profile(language: str, keys: np.ndarray, counts: np.ndarray) -> Profile:
+    texts_up_to = counts[:_ALL_WORDS].reshape(-1, _SHARE_LEVELS).cumsum(axis=1)
+    medians = (2 * texts_up_to < texts_up_to[:, -1:]).sum(axis=1) ** 2.0
+    words, common = counts[_ALL_WORDS], counts[_ALL_WORDS + 1 :]
+    word_shares = np.append(common, words - common.sum()) / words
+    return Profile(language, medians / max(medians.sum(), 1), keys[_ALL_WORDS + 1 :].view(np.uint64), word_shares)
+
+
 def fit(docs: DataFrame, *, common_words: int = 24, min_documents: int = 5) -> list[Profile]:
-    """Count a profile for every `lang` that has `min_documents`, over all of its documents."""
+    """Count a profile for every `lang` that has `min_documents` and any word, over all of its documents.
+
+    A character class gets its median share, which the junk among the documents does not move.
+    """
     languages = declared_languages(docs, min_documents)
     labelled = docs.select(language_number(languages).alias("group"), "text").where(F.col("group") >= 0)
-    # One pass counts both histograms: a character's key is the number of its class, a word's key is its hash.
-    classes = len(CLASS_INDEX)
-
-    def keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        words = texts.words(ALPHANUMERIC, lower=True)
-        hashes, counts = np.unique(words.hashes, return_counts=True)
-        totals = [*texts.class_counts(texts.offsets).sum(axis=0), len(words)]
-        return np.append(np.arange(classes + 1, dtype=np.uint64), hashes), np.append(totals, counts)
-
-    is_total = F.col("key").between(0, classes)
-    place = F.row_number().over(Window.partitionBy("group").orderBy(is_total.desc(), F.desc("n"), "key"))
-    top = frames.count_keys(labelled, keys).withColumn("place", place)
-    profiles = []
-    for language, rows in top.where(F.col("place") <= classes + 1 + common_words).toPandas().groupby("group"):
-        *characters, words = rows[rows.place <= classes + 1].sort_values("key").n
-        common = rows[rows.place > classes + 1].sort_values("place")
-        if words:
-            word_shares = np.append(common.n, words - common.n.sum()) / words
-            hashes = common.key.to_numpy().view(np.uint64)
-            profiles.append(Profile(languages[language], np.array(characters) / sum(characters), hashes, word_shares))
-    return profiles
+    fixed_keys_first = F.when(F.col("key").between(0, _ALL_WORDS), F.col("key")).asc_nulls_last()
+    place = F.row_number().over(Window.partitionBy("group").orderBy(fixed_keys_first, F.desc("n"), "key"))
+    ranked = frames.count_keys(labelled, _reference_counts).withColumn("place", place)
+    top = ranked.where(F.col("place") <= _ALL_WORDS + 1 + common_words).toArrow().sort_by("place").to_pandas()
+    return [
+        _profile(languages[number], rows.key.to_numpy(), rows.n.to_numpy())
+        for number, rows in top.groupby("group")
+        if rows.n.any()
+    ]
 
 
 def _base_counts(texts: Texts, classes: np.ndarray) -> frames.Columns:
