@@ -143,7 +143,9 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _write_ngrams(counts: DataFrame, folder: str, order: int, shards: int, width: int, discounts: tuple) -> HashArrays:
+def _write_ngrams(counts: DataFrame, folder: str, order: int, shards: int, discounts: dict[int, tuple]) -> HashArrays:
+    """Turn one order's counts into a table, given the `discounts` of this order and of any above it."""
+
     def write(path: str) -> DataFrame:
         def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
             for batch in batches:
@@ -152,16 +154,16 @@ def _write_ngrams(counts: DataFrame, folder: str, order: int, shards: int, width
                     examples = np.empty(len(distinct), np.int64)
                     examples[codes] = np.arange(len(codes))
                     count, *context = (column[examples].astype(np.int64) for column in records[order:])
-                    values = [count - np.array([0, *discounts])[np.minimum(count, 3)]]
+                    values = [count - np.array([0, *discounts[order]])[np.minimum(count, 3)]]
                     if context:
                         total, *followers = context
-                        values += [total, np.dot(discounts, followers) / np.maximum(total, 1)]
+                        values += [total, np.dot(discounts[order + 1], followers) / np.maximum(total, 1)]
                     write_shard(path, shard, arrays.hash_rows(records[:order]), codes, np.column_stack(values))
                 yield [batch["bucket"]]
 
         return frames.map_partitions(counts.select("bucket", "block"), convert, "shard int")
 
-    return _write_table(counts.sparkSession, folder, f"{order}grams", shards, width, write)
+    return _write_table(counts.sparkSession, folder, f"{order}grams", shards, 3 if order + 1 in discounts else 1, write)
 
 
 def fit(docs: DataFrame, folder: str | None = None, *, order: int = 3, shard_entries: int = 1 << 19) -> LanguageModel:
@@ -190,22 +192,23 @@ def fit(docs: DataFrame, folder: str | None = None, *, order: int = 3, shard_ent
             ids, places = _padded(arrays.narrowed(known.get(hashes)[:, 0].astype(np.int64)), offsets, order)
             yield [*(ids[places - back] for back in reversed(range(order))), np.ones(len(places), np.uint8)]
 
-    ngrams, source, records_of, records = [], texts, longest_ngrams, tokens
+    ngrams, discounts = [], {}
+    source, records_of, records = texts, longest_ngrams, tokens
     with scratch_scope():
         for length in range(order, 0, -1):
             shards = shards_for(records)
             counts = frames.store(_count(source, records_of, length, shards))
             sums = (F.coalesce(F.sum(name), F.lit(0)) for name in ("total", "entries", "n1", "n2", "n3", "n4"))
             total, entries, n1, n2, n3, n4 = counts.agg(*sums).first()
-            discounts = estimate_discounts(n1, n2, n3, n4)
-            ngrams.insert(0, _write_ngrams(counts, folder, length, shards, 1 if length == order else 3, discounts))
+            discounts[length] = estimate_discounts(n1, n2, n3, n4)
+            ngrams.insert(0, _write_ngrams(counts, folder, length, shards, discounts))
 
             def records_of(batches: Iterator[pa.RecordBatch], length: int = length) -> Iterator[Records]:
                 return (shorter for block in unpacked(batches) for shorter in _shorter_ngrams(block, length))
 
             source, records = counts.select("block"), 2 * entries
 
-    left_over = float(np.dot(discounts, [n1, n2, entries - n1 - n2])) / max(total, 1)
+    left_over = float(np.dot(discounts[1], [n1, n2, entries - n1 - n2])) / max(total, 1)
     model = LanguageModel(folder, tokens, size, (total, left_over), vocabulary, ngrams)
     Files(spark, folder).write_text(f"{folder}/model.json", json.dumps(asdict(model)))
     return model
