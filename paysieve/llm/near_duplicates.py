@@ -4,15 +4,16 @@
    borrows from the first filled one in its own random order (Shrivastava, "Optimal densification", 2017).
 2. Documents with the same set of shingles become one node. Nodes that agree on a band of bins share a bucket.
 3. A bucket's members are compared only with its hub, on their full sets, and the links are joined into components.
-4. Two members may be similar although neither is similar to the hub. So a bucket that still spans several components
-   gets new hubs until none does, after dropping the members that share too few shingles to link with anyone.
+4. Two members may be similar although neither is similar to the hub, so the nodes of a bucket that still spans several
+   components are settled exactly. They are bucketed anew by their rarest shingles (the prefix and position filters of
+   Xiao et al., 2008), and these buckets get one hub after another until none spans several components.
 
 No link within a bucket is lost. With the default bands, two documents at a similarity of 0.75 share no bucket with a
 probability of about 2 in a million, and at 0.8 of 5 in a billion.
 """
 
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import xxhash
@@ -27,7 +28,7 @@ from paysieve.operators.lookups import lookup
 
 # Up to this rank, Spark picks a group's first rows before the shuffle, so no task gets a whole bucket.
 _MAX_HUBS = 1000
-_HUB_GROWTH = 16
+_FIRST_HUBS, _HUB_GROWTH = 4, 128
 
 
 @dataclass(frozen=True)
@@ -87,108 +88,123 @@ def _similar(overlap: Column, size: Column, other_size: Column, percent: int) ->
     return (100 + percent) * overlap >= percent * (size + other_size)
 
 
-def _unsettled(members: DataFrame, percent: int) -> DataFrame:
-    """The members of buckets with several components, but for those that cannot link even with the smallest."""
-    buckets = (
-        members.groupBy("bucket")
-        .agg((F.min("component") != F.max("component")).alias("mixed"), F.min("size").alias("smallest"))
-        .where("mixed")
-        .drop("mixed")
+def _stars(nodes: DataFrame) -> DataFrame:
+    """The members of each shared bucket with its `hub`. That is its smallest set, which has least beside what they share."""
+    members = nodes.selectExpr("explode(buckets) AS bucket", "node", "size")
+    rank = F.shiftleft("size", 32) + F.hash("node")
+    hubs = members.groupBy("bucket").agg(
+        F.min_by("node", rank).alias("hub"), F.min("size").alias("hub_size"), F.count("*").alias("members")
     )
-    mixed = lookup(members, store(buckets), ["bucket"], "inner")
-    return store(mixed.where(_similar(F.col("reach"), F.col("size"), F.col("smallest"), percent)).drop("smallest"))
+    return store(lookup(members, store(hubs.where("members > 1")), ["bucket"], "inner").where("node <> hub"))
 
 
-def _full_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, settings: MinHash) -> DataFrame:
+def _full_sets(docs: DataFrame, nodes: DataFrame, stars: DataFrame, settings: MinHash) -> DataFrame:
     def shingles(texts: Texts) -> frames.Columns:
         hashes, offsets = settings.shingle_sets(texts)
         return [arrays.lists(hashes.view(np.int64), offsets)]
 
-    wanted = nodes.select(*KEY, "node").join(members.select("node").distinct(), "node")
+    wanted = nodes.select(*KEY, "node").join(stars.selectExpr("explode(array(node, hub)) AS node").distinct(), "node")
     texts = frames.attach(docs.select("doc_id", "text"), wanted, "inner", once=True)
     return store(frames.annotate(texts, shingles, "shingles array<long>").select("node", "shingles"))
 
 
-def _within_reach(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Lower each node's `reach` to the number of its shingles that other components have, and drop hopeless nodes.
+def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The edges from a hub `a` to a member `b` that hold on the full sets."""
+    edges = store(edges.distinct())
+    if edges.isEmpty():
+        return edges
+    pairs = lookup(edges.join(sets.toDF("b", "of_b"), "b"), sets.toDF("a", "of_a"), ["a"], "inner", stored=edges)
+    sizes = (F.size(shingles).cast("long") for shingles in (F.array_intersect("of_a", "of_b"), "of_a", "of_b"))
+    return store(pairs.where(_similar(*sizes, percent)).select("a", "b"))
+
+
+def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    labelled = rows.drop("component").join(components, "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
-    This settles the large buckets of documents that have only a common passage in common, without comparing them.
+
+def _in_mixed_buckets(members: DataFrame, *figures: Column) -> DataFrame:
+    """The members of the buckets that span several components, with aggregates of their bucket."""
+    buckets = members.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed"), *figures)
+    return lookup(members, store(buckets.where("mixed").drop("mixed")), ["bucket"], "inner")
+
+
+def _rarest_shingles(doubtful: DataFrame, percent: int) -> DataFrame:
+    """Put each node in a bucket for every shingle that can be the rarest it shares with a similar node.
+
+    `reach` is how many shingles they can then share at most. Documents that have little more than a frequent passage
+    in common reach too few, and so are never compared.
     """
-    nodes = members.select("node", "component").distinct()
-    held = store(sets.join(nodes, "node")).select("node", "component", F.explode("shingles").alias("shingle"))
-    shared = held.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("shared")).where("shared")
-    in_others = lookup(held, store(shared.select("shingle")), ["shingle"], "semi")
-    reach = in_others.groupBy("node").agg(F.count("*").alias("reach"))
-    return store(members.drop("reach").join(reach, "node").where(100 * F.col("reach") >= percent * F.col("size")))
+    held = doubtful.selectExpr("explode(shingles) AS bucket", "node", "component", "bigint(size(shingles)) AS size")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
+    shared = _in_mixed_buckets(held, F.count("*").alias("holders"))
+    ranked = shared.withColumn("reach", F.row_number().over(commonest_first).cast("long")).drop("holders")
+    return store(ranked.where(100 * F.col("reach") >= percent * F.col("size")))
 
 
-def _hubs(members: DataFrame, per_bucket: int) -> DataFrame:
+def _unsettled(members: DataFrame, percent: int) -> DataFrame:
+    """The members of mixed buckets, but for those that cannot link even with their bucket's smallest set."""
+    mixed = _in_mixed_buckets(members, F.min("size").alias("smallest"))
+    return store(mixed.where(_similar(F.col("reach"), F.col("size"), F.col("smallest"), percent)).drop("smallest"))
+
+
+def _hubs(members: DataFrame, per_kind: int) -> DataFrame:
     """The members to compare the rest of their bucket with.
 
-    Sets that are small and have little of their own link most. Where a bucket has several hubs, half of them come from
-    its smallest components instead, because a bucket is settled once only one component is left in it.
+    One kind has little of its own, and so links most. The other comes from the smallest components, because a bucket
+    is settled once a single component is left in it.
     """
 
-    def first(rows: DataFrame, order: list[Column], wanted: int) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy(*order, "node"))
-        return rows.withColumn("place", place).where(F.col("place") <= wanted).select(*members.columns)
-
-    central = first(members, [F.col("size") - F.col("reach"), F.col("size")], per_bucket - per_bucket // 2)
-    if per_bucket == 1:
-        return store(central)
-    weights = store(members.groupBy("component").agg(F.count("*").alias("weight")))
-    outlying = first(lookup(members, weights, ["component"]), [F.col("weight")], per_bucket // 2)
-    return store(central.union(outlying).distinct())
-
-
-def _confirmed_links(members: DataFrame, hubs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The edges from hubs to members of other components that hold on the full sets."""
-    centres = hubs.select("bucket", F.struct("node", "component", "size", "reach").alias("hub"))
-    edges = store(
-        lookup(members, centres, ["bucket"], "inner")
-        .where(F.col("component") != F.col("hub.component"))
-        .where(_similar(F.least("reach", "hub.reach"), F.col("size"), F.col("hub.size"), percent))
-        .select(F.col("hub.node").alias("a"), F.col("node").alias("b"))
-        .distinct()
-    )
-    pairs = lookup(edges.join(sets.toDF("b", "of_b"), "b"), sets.toDF("a", "of_a"), ["a"], "inner", stored=edges)
-    overlap, *sizes = (F.size(shingles).cast("long") for shingles in (F.array_intersect("of_a", "of_b"), "of_a", "of_b"))
-    return store(pairs.where(_similar(overlap, *sizes, percent)).select("a", "b"))
+    def first(rows: DataFrame, order: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(order, "node"))
+        return rows.withColumn("place", place).where(F.col("place") <= per_kind).select(*members.columns)
+
+    weighed = lookup(members, members.groupBy("component").count(), ["component"])
+    return store(first(members, F.col("size") - F.col("reach")).union(first(weighed, F.col("count"))).distinct())
+
+
+def _settle(doubtful: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """`components` with every link between the `doubtful` nodes, which come with their component and shingles."""
+    members, hubs_per_kind = _unsettled(_rarest_shingles(doubtful, percent), percent), _FIRST_HUBS
+    while not members.isEmpty():
+        hubs = _hubs(members, hubs_per_kind)
+        edges = (
+            lookup(members, hubs.select("bucket", F.struct("*").alias("hub")), ["bucket"], "inner")
+            .where(F.col("component") != F.col("hub.component"))
+            .where(_similar(F.least("reach", "hub.reach"), F.col("size"), F.col("hub.size"), percent))
+        )
+        links = _confirmed(edges.selectExpr("hub.node AS a", "node AS b"), doubtful.select("node", "shingles"), percent)
+        if not links.isEmpty():
+            components = connected_components(links.union(components))
+        rest = _with_components(members.join(hubs, ["bucket", "node"], "anti"), components)
+        members, hubs_per_kind = _unsettled(store(rest), percent), min(hubs_per_kind * _HUB_GROWTH, _MAX_HUBS)
+    return components
 
 
 def _components(docs: DataFrame, nodes: DataFrame, settings: MinHash) -> DataFrame:
     """The `component` of every `node` that has a link."""
-    percent = settings.threshold_percent
-    components = nodes.selectExpr("node", "node AS component").limit(0)
-    # `reach` is an upper bound on the shingles that a node shares with any node of another component.
-    members = nodes.selectExpr("explode(buckets) AS bucket", "node", "node AS component", "size", "size AS reach")
-    members = _unsettled(members, percent)
-    sets = _full_sets(docs, nodes, members, settings)
-    for attempt in count():
-        if attempt == 1 and not members.isEmpty():
-            members = _unsettled(_within_reach(members, sets, percent), percent)
-        if members.isEmpty():
-            return components
-        hubs = _hubs(members, min(_HUB_GROWTH**attempt, _MAX_HUBS))
-        components = connected_components(_confirmed_links(members, hubs, sets, percent).union(components))
-        rest = members.join(hubs, ["bucket", "node"], "anti").drop("component").join(components, "node", "left")
-        members = _unsettled(store(rest.withColumn("component", F.coalesce("component", "node"))), percent)
+    percent, stars = settings.threshold_percent, _stars(nodes)
+    sets = _full_sets(docs, nodes, stars, settings)
+    edges = stars.where(100 * F.col("hub_size") >= percent * F.col("size")).selectExpr("hub AS a", "node AS b")
+    components = connected_components(_confirmed(edges, sets, percent))
+
+    others = _in_mixed_buckets(_with_components(stars.where("members > 2"), components))
+    doubtful = store(sets.join(others.select("node", "component").distinct(), "node"))
+    return components if doubtful.isEmpty() else _settle(doubtful, components, percent)
 
 
 def _groups(docs: DataFrame, settings: MinHash) -> DataFrame:
-    keyed = docs.select(*frames.key_columns(), "text")
-    signed = store(frames.annotate(keyed, settings.describe, "size long, digest binary, buckets array<long>").drop("text"))
+    fields = "size long, digest binary, buckets array<long>"
+    signed = store(frames.annotate(docs.select(*frames.key_columns(), "text"), settings.describe, fields).drop("text"))
     nodes = store(
         signed.where("size > 0")
         .groupBy("digest")
         .agg(F.min(F.struct(*KEY, "size", "buckets")).alias("first"))
         .select("digest", "first.*", F.monotonically_increasing_id().alias("node"))
     )
-    linked = store(nodes.select("digest", "id", "node").join(_components(docs, nodes, settings), "node"))
-    smallest = store(linked.groupBy("component").agg(F.min("id").alias("smallest")))
-    of_linked = lookup(linked, smallest, ["component"]).select("digest", "smallest")
-    of_sets = nodes.select("digest", "id").union(of_linked).groupBy("digest").agg(F.min("id").alias("smallest"))
-    documents = lookup(signed.drop("buckets"), store(of_sets), ["digest"])
+    labelled = store(_with_components(nodes.select("digest", "id", "node"), _components(docs, nodes, settings)))
+    named = lookup(labelled, labelled.groupBy("component").agg(F.min("id").alias("smallest")), ["component"])
+    documents = lookup(signed.drop("buckets"), named.select("digest", "smallest"), ["digest"])
     component_id = frames.as_doc_id(F.coalesce("smallest", "id"))
     return documents.select(*KEY, F.col("size").alias("n_shingles"), component_id.alias("component_id")).distinct()
 
