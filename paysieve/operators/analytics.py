@@ -13,7 +13,7 @@ from paysieve.functions.times import event_date, week_number
 from paysieve.operators.lookups import lookup
 from paysieve.operators.ordered import look_back, row_numbers
 from paysieve.operators.star import RECENCY
-from paysieve.runtime import materialize
+from paysieve.runtime import materialize, rereadable
 
 HOTSPOT_COLUMNS = ("channel", "merchant_category", "customer_region", "payment_method")
 HISTORY_COLUMNS = ("transaction_id", "customer_id", "transaction_datetime", "transaction_amount", "fraud_label")
@@ -50,7 +50,7 @@ def with_velocity(transactions: DataFrame, frame_rows: int, name: str) -> DataFr
     Transactions without a customer share one history.
     """
     return look_back(
-        materialize(transactions.select(*HISTORY_COLUMNS)),
+        rereadable(transactions.select(*HISTORY_COLUMNS)),
         ["customer_id"],
         RECENCY,
         frame_rows - 1,
@@ -74,7 +74,7 @@ def high_velocity(transactions: DataFrame, level: int = SUSPICIOUS_VELOCITY) ->
 def amount_deviation(transactions: DataFrame) -> DataFrame:
     """Each amount against its customer's all-time mean. Transactions without a customer are left out."""
     columns = ["transaction_id", "customer_id", "transaction_amount"]
-    known = materialize(transactions.where("customer_id IS NOT NULL").select(*columns, "fraud_label"))
+    known = rereadable(transactions.where("customer_id IS NOT NULL").select(*columns, "fraud_label"))
     means = materialize(known.groupBy("customer_id").agg(F.avg("transaction_amount").alias("avg_amt")))
     deviation = F.expr("CAST(transaction_amount - avg_amt AS decimal(22,6)) AS deviation")
     return lookup(known, means, ["customer_id"]).select(*columns, "avg_amt", deviation, "fraud_label")
@@ -93,8 +93,17 @@ def multi_device_or_region(view: DataFrame) -> DataFrame:
     )
 
 
+def _by_loss(categories: DataFrame) -> DataFrame:
+    return row_numbers(materialize(categories), [], [F.negative("fraud_loss"), "merchant_category"], "position")
+
+
+def category_risk(view: DataFrame) -> DataFrame:
+    """The wide view's merchant categories ranked by fraud loss."""
+    return _by_loss(view.groupBy("merchant_category").agg(*fraud_measures()))
+
+
 def merchant_category_risk(transactions: DataFrame) -> DataFrame:
-    """Merchant categories ranked by fraud loss. All of a merchant's payments count under its newest category.
+    """`category_risk` from clean transactions. All of a merchant's payments count under its newest category.
 
     Summing per merchant first finds that category without joining anything back to the transactions.
     """
@@ -102,8 +111,7 @@ def merchant_category_risk(transactions: DataFrame) -> DataFrame:
     merchants = transactions.groupBy("merchant_id").agg(
         F.when(F.isnotnull("merchant_id"), newest_category).alias("merchant_category"), *fraud_measures()
     )
-    categories = merchants.groupBy("merchant_category").agg(*combined_fraud_measures())
-    return row_numbers(materialize(categories), [], [F.negative("fraud_loss"), "merchant_category"], "position")
+    return _by_loss(merchants.groupBy("merchant_category").agg(*combined_fraud_measures()))
 
 
 def cohort_fraud(transactions: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import parse_timestamp
-from paysieve.operators.keyed import greatest_per_key
+from paysieve.operators.keyed import content_hash, greatest_per_key
 from paysieve.operators.lookups import lookup
 from paysieve.runtime import materialize
 from paysieve.schema import CLEAN_COLUMNS, EXPORT_COLUMNS, FIRST_BATCH, RAW_COLUMNS, SOURCE_SYSTEM
 
 MIN_AGE, MAX_AGE = 18, 100
+_RANK = ("transaction_datetime", "customer_id", "transaction_amount")
 
 
 def has_bad_time() -> Column:
@@ -37,7 +38,7 @@ def is_sound() -> Column:
 
 def version_rank() -> Column:
     """As much of the order among a transaction's records as decides the winner's time and amount."""
-    return F.struct("transaction_datetime", "customer_id", "transaction_amount")
+    return F.struct(*_RANK)
 
 
 def with_event_time(raw: DataFrame) -> DataFrame:
@@ -69,24 +70,52 @@ def _deciding_columns(wanted: Sequence[str]) -> Sequence[str]:
     return CLEAN_COLUMNS[: last + 1]
 
 
+def _newest_narrowly(records: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """The `wanted` columns of `newest_versions`, without shuffling those that would only break ties.
+
+    A hash goes in their place. It shows the rare ids whose newest records differ in one of them, and only these
+    ids are then compared in full.
+    """
+    deciding = _deciding_columns(wanted)
+    carried = [name for name in deciding if name in wanted and name not in ("transaction_id", *_RANK)]
+    left_out = [name for name in deciding if name not in ("transaction_id", *_RANK, *carried)]
+    if len(left_out) <= len(carried):
+        return newest_versions(records.select(*deciding))
+
+    rest = F.col("_rest")
+    highest, lowest = F.max(F.struct(*_RANK, rest, *carried)), F.max(F.struct(*_RANK, F.bitwise_not(rest).alias("_rest")))
+    newest = materialize(
+        records.withColumn("_rest", content_hash(left_out))
+        .groupBy("transaction_id")
+        .agg(highest.alias("_best"), (highest["_rest"] == F.bitwise_not(lowest["_rest"])).alias("_decided"))
+        .select("transaction_id", *(f"_best.{name}" for name in (*_RANK, *carried)), "_decided")
+    )
+    decided, undecided = newest.where("_decided").drop("_decided"), newest.where("NOT _decided")
+    if undecided.isEmpty():
+        return decided
+    ids = materialize(undecided.select("transaction_id"))
+    tied = lookup(records.select(*deciding), ids, ["transaction_id"], "left_semi", null_safe=True)
+    return decided.union(materialize(newest_versions(tied).select(*decided.columns)))
+
+
 def _finish(newest: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (blank_implausible_age(newest) if "customer_age" in columns else newest).select(*columns)
 
 
 def clean_for_warehouse(raw: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """Each transaction's newest record, provided that it is sound. The parsed time replaces the text."""
-    newest = newest_versions(with_event_time(raw).select(*_deciding_columns(columns)))
+    newest = _newest_narrowly(with_event_time(raw), columns)
     return _finish(newest.where(is_sound()), columns)
 
 
 def clean_for_modelling(raw: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
     """Each transaction's newest sound record, by default with the time both as text and parsed."""
     parsed = [name for name in columns if name != "transaction_timestamp"]
-    newest = newest_versions(sound_records(raw).select(*_deciding_columns(parsed)))
+    newest = _newest_narrowly(sound_records(raw), parsed)
     return _finish(with_timestamp_text(newest), columns)
 
 
-def with_lineage(rows: DataFrame, batch_id: int = FIRST_BATCH, source: str = SOURCE_SYSTEM) -> DataFrame:
+def with_lineage(rows: DataFrame, batch_id: int | Column = FIRST_BATCH, source: str = SOURCE_SYSTEM) -> DataFrame:
     """Stamp rows with when, from where and in which batch they were loaded."""
     return rows.withColumns(
         {

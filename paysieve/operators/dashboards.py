@@ -60,7 +60,11 @@ def band_distribution(scored: DataFrame) -> DataFrame:
 
 
 def investigation_queue(scored: DataFrame, columns: Sequence[str] = QUEUE_COLUMNS) -> DataFrame:
-    """All high-risk transactions, numbered from the most probable and, among equals, the largest."""
+    """All high-risk transactions, numbered from the most probable and, among equals, the largest.
+
+    Where the scores come with `reason_codes`, so do the cases.
+    """
+    columns = [*columns, *{"reason_codes"}.intersection(scored.columns).difference(columns)]
     urgency = [F.negative("fraud_probability"), F.negative("transaction_amount"), "transaction_id"]
     queue = row_numbers(scored.where(is_high_risk()).select(*columns), [], urgency, "position")
     return queue.select("position", *columns)

@@ -7,12 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.runtime import fits_broadcast
-
-_SIEVE_BITS_PER_KEY = 32
-# 64 bits make a row, so a sieve never has more than about four million.
-_MAX_SIEVE_BITS = 2**28
-
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by `order` and then by all other columns in table order, nulls lowest.
@@ -38,29 +32,16 @@ def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(name).cast(types[name]) for name in keys])
 
 
-def _sift(rows: DataFrame, batch_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Part `rows`, without a shuffle, into those that may have one of the keys and those that surely do not.
-
-    Matching a batch that is too large to broadcast would otherwise shuffle a whole stored table. A bitmap
-    of the keys' hashes, of bounded size, lets only a few per cent of the unrelated rows through.
-    """
-    key_count = 0 if fits_broadcast(batch_keys) else batch_keys.count()
-    if not 0 < key_count <= _MAX_SIEVE_BITS // 2:
-        return rows, rows.where(F.lit(False))
-    bit = F.pmod(key_hash(rows, batch_keys.columns), F.lit(min(_SIEVE_BITS_PER_KEY * key_count, _MAX_SIEVE_BITS)))
-    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
-    sieve = F.broadcast(batch_keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) != 0)
-    return rows.join(sieve, is_set, "left_semi"), rows.join(sieve, is_set, "left_anti")
+def content_hash(columns: Sequence[str]) -> Column:
+    """A hash of the columns' values. `xxhash64` alone skips nulls, and so would not notice a value changing places."""
+    return F.xxhash64(*(part for name in columns for part in (F.col(name), F.isnull(name))))
 
 
 def with_keys_of(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in the stored `batch`. Neither side should have a key very often."""
-    candidates, _ = _sift(rows, batch.select(*keys))
-    return join_null_safe(candidates, batch.select(*keys), keys, "left_semi")
+    return join_null_safe(rows, batch.select(*keys), keys, "left_semi")
 
 
 def without_keys_of(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in the stored `batch`. Neither side should have a key very often."""
-    candidates, unrelated = _sift(rows, batch.select(*keys))
-    return join_null_safe(candidates, batch.select(*keys), keys, "left_anti").unionByName(unrelated)
+    return join_null_safe(rows, batch.select(*keys), keys, "left_anti")

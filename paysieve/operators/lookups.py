@@ -1,6 +1,6 @@
 """Joining many rows to a table with one row per key, when one key may hold a large share of them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,24 +10,45 @@ from paysieve.operators.skew import sample_slices
 from paysieve.runtime import fits_broadcast
 
 
-def _salt_counts(stored: DataFrame, keys: Sequence[str]) -> Column | None:
-    """An expression for how many salts the key with a given `_key_hash` needs, or None if no key needs any.
+def _salt_counts(stored: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Column | None]:
+    """Per set of key columns, how many salts the key with a given `_key_hash` needs, or None if no key needs any.
 
     A key gets a salt per slice of its rows, taken up to a power of four so that a few set lookups decide.
     """
-    sample = sample_slices(stored.select(key_hash(stored, keys).alias("key")))
+    hashes = F.array(*(key_hash(stored, keys) for keys in key_sets)).alias("hashes")
+    plain = not key_sets or stored.isStreaming or fits_broadcast(stored)
+    sample = None if plain else sample_slices(stored.select(hashes))
     if sample is None:
-        return None
+        return [None] * len(key_sets)
     classes = (
-        sample.rows.groupBy("key")
+        sample.rows.select(F.posexplode("hashes").alias("key_set", "key"))
+        .groupBy("key_set", "key")
         .agg(F.pow(4.0, F.ceil(F.log(4.0, F.count("*") / sample.per_slice))).cast("int").alias("salts"))
         .where("salts > 1")
-        .groupBy("salts")
+        .groupBy("key_set", "salts")
         .agg(F.concat_ws(", ", F.collect_list("key")))
         .collect()
     )
-    cases = " ".join(f"WHEN _key_hash IN ({hashes}) THEN {salts}" for salts, hashes in classes)
-    return F.expr(f"CASE {cases} ELSE 1 END") if classes else None
+    cases = [""] * len(key_sets)
+    for key_set, salts, busy in classes:
+        cases[key_set] += f"WHEN _key_hash IN ({busy}) THEN {salts} "
+    return [F.expr(f"CASE {case} ELSE 1 END") if case else None for case in cases]
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: Column | None, null_safe: bool = False
+) -> DataFrame:
+    join = join_null_safe if null_safe else DataFrame.join
+    if salts is None:
+        return join(rows, table, list(keys), how)
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.withColumn("_key_hash", key_hash(rows, keys)).withColumn("_salt", salt).drop("_key_hash")
+
+    # Unlike a random number, the partition that a row comes from is the same when a task is retried.
+    salted = with_salt(rows, F.spark_partition_id() % salts)
+    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(
@@ -47,19 +68,14 @@ def lookup(
 
     The sample is taken from `rows`, or from the `stored` table they derive from if they are costly to compute.
     """
-    join = join_null_safe if null_safe else DataFrame.join
-    stored = rows if stored is None else stored
-    if stored.isStreaming or fits_broadcast(table) or fits_broadcast(stored):
-        return join(rows, table, list(keys), how)
+    [salts] = [None] if fits_broadcast(table) else _salt_counts(rows if stored is None else stored, [keys])
+    return _join(rows, table, keys, how, salts, null_safe)
 
-    salts = _salt_counts(stored, keys)
-    if salts is None:
-        return join(rows, table, list(keys), how)
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.withColumn("_key_hash", key_hash(stored, keys)).withColumn("_salt", salt).drop("_key_hash")
-
-    # Unlike a random number, the partition that a row comes from is the same when a task is retried.
-    salted = with_salt(rows, F.spark_partition_id() % salts)
-    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+def lookup_all(stored: DataFrame, tables: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
+    """A left `lookup` in each table by its keys. One sample of the stored rows finds the busy keys of all."""
+    large = [keys for keys, table in tables.items() if not fits_broadcast(table)]
+    salts, rows = dict(zip(large, _salt_counts(stored, large), strict=True)), stored
+    for keys, table in tables.items():
+        rows = _join(rows, table, keys, "left", salts.get(keys))
+    return rows

@@ -19,31 +19,28 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from paysieve.operators.skew import MIN_SLICE_ROWS, sample_slices
+from paysieve.operators.skew import sample_slices
 from paysieve.runtime import materialize
 
-# Every slice but a group's last has this many rows at least, so looking back needs only the slice before.
-MAX_LOOK_BACK = MIN_SLICE_ROWS
-
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 
 
 class _Slicing:
-    """Cut points for the groups of `rows`, and the means to apply them."""
+    """Cut points for the groups of `rows`, and the means to apply them. Only a group's last slice can be below `min_rows`."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 0):
         self.keys, self.order = list(keys), list(order)
         self._group_hash = f"xxhash64({', '.join(keys) or 0})"
         points = rows.select(*keys, *order)
         self._point_type = points.schema
-        cuts = self._sample_cuts(points)
+        cuts = self._sample_cuts(points, min_rows)
         # Where each slice starts, as JSON. The first starts at the lowest point there is: all nulls.
         self._starts = ["{}", *(cut.point for cut in cuts)]
         cut_groups = ", ".join(f"{group}L" for group in {cut.group for cut in cuts})
         self.in_cut_group = F.expr(f"{self._group_hash} IN ({cut_groups})") if cuts else F.lit(False)
 
-    def _sample_cuts(self, points: DataFrame) -> list[Row]:
-        sample = sample_slices(points)
+    def _sample_cuts(self, points: DataFrame, min_rows: int) -> list[Row]:
+        sample = sample_slices(points, min_rows)
         if sample is None:
             return []
         return (
@@ -109,6 +106,11 @@ def row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return _accumulate(_Slicing(counted, keys, list(sort_columns)), counted, {name: name}).drop(*sort_columns)
 
 
+def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Replace each of `columns` by its sum up to the row, or null as long as all values were."""
+    return _accumulate(_Slicing(rows, keys, order), rows, {name: name for name in columns})
+
+
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column) -> DataFrame:
     """One row per group and distinct `order` value, with additive aggregates and their running sums.
 
@@ -131,9 +133,8 @@ def look_back(
     `order` must be unique within a group. With `first_of`, also add `is_first`: whether the row is the
     first in its whole group with that column's value.
     """
-    if depth > MAX_LOOK_BACK:
-        raise ValueError(f"can look back {MAX_LOOK_BACK} rows at most")
-    slicing = _Slicing(rows, keys, order)
+    # With slices this long, looking back needs only the slice before.
+    slicing = _Slicing(rows, keys, order, min_rows=depth)
     sliced = slicing.assign(rows)
     cut_groups = sliced.where(slicing.in_cut_group)
     last_first = Window.partitionBy("_slice", *keys).orderBy(*map(F.desc, order))

@@ -1,5 +1,6 @@
 """Rule-based detection: flags, the investigation list, back-tests and behavioural alerts."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -10,7 +11,7 @@ from paysieve.functions.risk import HIGH_AMOUNT, flag, risk_band, rule_columns
 from paysieve.functions.times import HOUR, epoch_seconds
 from paysieve.operators.features import over_histories, trailing_mean, with_trailing_amounts
 from paysieve.operators.profiling import top_rows
-from paysieve.runtime import materialize
+from paysieve.runtime import rereadable
 
 FLAG_COLUMNS = ("rule_high_amount", "rule_international", "rule_prior_fraud", "total_rule_score")
 ALERT_CONDITIONS = {
@@ -61,7 +62,7 @@ def rule_effectiveness(flags: DataFrame) -> DataFrame:
     return flags.where(is_labelled()).agg(results.alias("results")).select(F.inline("results"))
 
 
-def case_routing(scored: DataFrame) -> DataFrame:
+def case_routing(scored: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Where each scored transaction goes next. Only the Medium band gets the secondary rule check."""
     routes = F.map_from_arrays(F.lit(list(ROUTES)), F.lit(list(ROUTES.values())))
     band = F.col("risk_band")
@@ -70,12 +71,13 @@ def case_routing(scored: DataFrame) -> DataFrame:
         band,
         F.coalesce(routes[band], F.lit("unscored")).alias("route"),
         F.when(band == "Medium", rule_columns()["total_rule_score"]).alias("rule_score"),
+        *carried,
     )
 
 
 def _known_customers(clean: DataFrame, *columns: str) -> DataFrame:
     known = clean.where("customer_id IS NOT NULL")
-    return materialize(known.select("transaction_id", "customer_id", "transaction_datetime", *columns, "fraud_label"))
+    return rereadable(known.select("transaction_id", "customer_id", "transaction_datetime", *columns, "fraud_label"))
 
 
 def abnormal_amount_alerts(clean: DataFrame, factor: int = 3) -> DataFrame:

@@ -22,15 +22,16 @@ class SliceSample:
     per_slice: int
 
 
-def sample_slices(rows: DataFrame) -> SliceSample | None:
-    """Sample stored rows, or return None if all of them together fit in one slice."""
+def sample_slices(rows: DataFrame, min_rows: int = 0) -> SliceSample | None:
+    """Sample stored rows, `min_rows` per slice at least, or return None if all of them together fit in one slice."""
     settings = rows.sparkSession.conf
     wanted = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     partitions = int(partitions or settings.get("spark.sql.shuffle.partitions"))
     total = rows.count()
-    slice_rows = max(wanted, MIN_SLICE_ROWS, math.ceil(total / min(MAX_SLICES, MAX_SLICES_PER_PARTITION * partitions)))
+    most_slices = min(MAX_SLICES, MAX_SLICES_PER_PARTITION * partitions) / max(1, min_rows / SAMPLES_PER_SLICE)
+    slice_rows = max(wanted, MIN_SLICE_ROWS, min_rows, math.ceil(total / most_slices))
     if total <= slice_rows:
         return None
-    per_slice = min(SAMPLES_PER_SLICE, slice_rows)
+    per_slice = min(max(SAMPLES_PER_SLICE, min_rows), slice_rows)
     return SliceSample(rows.sample(fraction=per_slice / slice_rows, seed=0), per_slice)

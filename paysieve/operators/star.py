@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from paysieve.operators.keyed import greatest_per_key
-from paysieve.operators.lookups import lookup
+from paysieve.operators.lookups import lookup, lookup_all
 from paysieve.operators.ordered import dense_keys
 from paysieve.runtime import materialize
 
@@ -97,13 +97,19 @@ def dimension_table(transactions: DataFrame, dimension: Dimension) -> DataFrame:
     return dense_keys(rows, dimension.key).select(dimension.key, *rows.columns)
 
 
-def fact_table(transactions: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+def fact_table(
+    transactions: DataFrame, dimensions: Mapping[Dimension, DataFrame], carried: Sequence[str] = ()
+) -> DataFrame:
     """Swap the business keys of numbered, hashed transactions for surrogate keys; null where any part is null."""
-    fact = transactions
-    for dimension, table in dimensions.items():
-        keys = table.select(dimension.key, *dimension.business_key)
-        fact = lookup(fact, keys, dimension.business_key, stored=transactions)
-    return fact.select("transaction_key", "transaction_id", *FACT_KEYS, *FACT_MEASURES)
+    keys = {each.business_key: table.select(each.key, *each.business_key) for each, table in dimensions.items()}
+    fact = lookup_all(transactions, keys)
+    return fact.select("transaction_key", "transaction_id", *FACT_KEYS, *FACT_MEASURES, *carried)
+
+
+def view_query(fact: str, dimensions: Mapping[Dimension, str]) -> str:
+    """The SQL of the wide view over tables with these names."""
+    joins = " ".join(f"LEFT JOIN {table} USING ({dimension.key})" for dimension, table in dimensions.items())
+    return f"SELECT {', '.join(VIEW_COLUMNS)} FROM {fact} {joins}"
 
 
 @dataclass(frozen=True)
@@ -115,12 +121,12 @@ class Star:
 
     def select(self, columns: Sequence[str] = VIEW_COLUMNS) -> DataFrame:
         """One row per fact with columns from anywhere in the star. Only the dimensions needed are joined."""
-        wide = self.fact
+        needed = {}
         for dimension, table in self.dimensions.items():
             wanted = [name for name in table.columns if name in columns and name not in self.fact.columns]
             if wanted:
-                wide = lookup(wide, table.select(dimension.key, *wanted), [dimension.key], stored=self.fact)
-        return wide.select(*columns)
+                needed[dimension.key,] = table.select(dimension.key, *wanted)
+        return lookup_all(self.fact, needed).select(*columns)
 
     def with_business_keys(self) -> DataFrame:
         """The fact with every business key as found through its surrogate key, for auditing a load."""

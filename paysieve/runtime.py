@@ -1,5 +1,6 @@
 """Session set-up, shared scratch space and running independent Spark jobs side by side."""
 
+import re
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -80,6 +81,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """`rows` for several passes: as they are if they come straight from files, and otherwise materialized."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    steps = re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE)
+    return rows if {"Relation", "Project", "Filter", "Union"}.issuperset(steps) else materialize(rows)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark derives from the files behind `rows`, without running anything."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -52,14 +52,20 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample folders sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

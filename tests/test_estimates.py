@@ -2,12 +2,14 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
 from paysieve.operators import evaluation, profiling
 from paysieve.plans import monitoring, profiles
 from tests.comparison import assert_same_rows, defined_rows
+from tests.samples import raw_frame, record
 
 
 @pytest.fixture(params=["awkward_dir", "medium_dir", "empty_dir"])
@@ -33,6 +35,13 @@ def test_percentiles_are_real_amounts_near_their_rank(spark, data_dir):
     assert not groups
 
 
+def test_amounts_with_more_digits_than_a_double_come_back_exactly(spark):
+    amounts = {None: "1234567890123456.99", "top": "9999999999999999.99", "refund": "-7777777777777777.77"}
+    raw = raw_frame(spark, [record(merchant_category=name, transaction_amount=text) for name, text in amounts.items()])
+    for row in profiling.approx_amount_percentiles(raw).collect():
+        assert row.p50 == Decimal(amounts[row.merchant_category]) <= row.p99 == row.amount_max
+
+
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     periods = defaultdict(list, all=[])
     for row in defined_rows("staged_records", data_dir):

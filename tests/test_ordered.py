@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from paysieve.operators import ordered
+from paysieve.operators import analytics, ordered
 from paysieve.operators.skew import SLICE_ROWS_SETTING
 from tests.comparison import assert_same_rows, values
 
@@ -92,9 +92,13 @@ def test_one_group_at_one_instant_is_spread_over_the_tasks(spark, configure):
     assert max(values(tasks, "count")) < 60_000 / 4
 
 
-def test_looking_back_too_far_is_refused(spark):
-    with pytest.raises(ValueError, match="at most"):
-        ordered.look_back(spark.range(1), [], ["id"], ordered.MAX_LOOK_BACK + 1, lambda window: {})
+@pytest.mark.parametrize("level", [20, 50])
+def test_velocity_over_more_rows_than_a_slice_has(spark, tiny_slices, level):
+    history = spark.range(400).selectExpr(
+        "string(id) AS transaction_id", "'guest' AS customer_id", "id AS transaction_datetime"
+    )
+    suspicious = analytics.high_velocity(history.withColumns({"transaction_amount": F.lit(1), "fraud_label": F.lit(0)}), level)
+    assert sorted(values(suspicious, "transaction_datetime")) == list(range(level - 1, 400))
 
 
 def test_dense_keys_number_identical_rows_and_skip_empty_partitions(spark):

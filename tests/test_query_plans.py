@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from paysieve.plans.catalog import JOBS
 
@@ -22,7 +23,16 @@ LAZY_JOBS = [
 
 
 @pytest.fixture
-def plan_of(spark, small_dir, tiny_slices, capsys):
+def plan_of(spark, small_dir, tiny_slices, capsys, monkeypatch):
+    """The plans of all that a job stores on its way, and of its result."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+
     def explain(name):
         JOBS[name](spark, small_dir).explain("formatted")
         return capsys.readouterr().out
@@ -35,10 +45,11 @@ def test_no_job_pairs_all_rows_or_leaves_the_jvm(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InArrow|InPandas", plan_of(name))
 
 
-def test_copies_of_a_transaction_are_reduced_before_the_only_wide_shuffle(plan_of):
+def test_copies_of_a_transaction_are_reduced_before_a_narrow_shuffle(plan_of):
     plan = plan_of("daily_trend")
     assert plan.index("partial_max") < plan.index("hashpartitioning(transaction_id")
     assert re.findall(r"hashpartitioning\((\w+)", plan) == ["transaction_id", "_groupingexpression"]
+    assert "ip_address" not in "".join(re.findall(r"partial_max.*", plan))
 
 
 def test_all_history_features_share_one_shuffle_of_the_rows(plan_of):
