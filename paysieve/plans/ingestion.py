@@ -27,15 +27,19 @@ def load_landing_folder(warehouse: Warehouse, folder: str) -> DataFrame:
 
 
 def load_delivered_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Unpack a table of delivered lines into the warehouse's `landing` folder and stage that."""
+    """Unpack a table of delivered lines into the warehouse's `landing` folder, stage that, and account for them."""
     folder = warehouse.path("landing")
     land_lines(lines, folder)
-    return load_landing_folder(warehouse, folder)
+    staged = load_landing_folder(warehouse, folder)
+    accounted = lines.groupBy("file_name").count().join(ingest.counts_per_file(warehouse), "file_name", "left")
+    short = accounted.where("count > zeroifnull(total_lines)").first()
+    require(short is None, f"some lines of a file were neither accepted, rejected nor skipped: {short}")
+    return staged
 
 
 def ingest_landing_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load delivered files into staging under the declared schema, and quarantine malformed lines.
 
-    A rerun loads only files that are new.
+    A rerun loads only the lines that are new, whether or not their file is.
     """
     return load_delivered_lines(Warehouse(spark, output), LANDING_LINES.read(spark, data_dir))

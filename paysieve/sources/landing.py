@@ -1,51 +1,46 @@
 """The landing folder, where delivered CSV files wait to be staged.
 
-A delivery is either a plain file or, so that many tasks can write a large one, a folder
-`file_name=<name>` of parts.
+A delivery is a plain file. Lines that come as a table are unpacked by many tasks into a folder `unpacked=<id>`, where
+each is preceded by its number and its file's name, so that no name or first character can get in a reader's way.
 """
 
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.operators.lookups import lookup
-from paysieve.runtime import materialize
 from paysieve.sources.files import Files
 from paysieve.sources.inputs import arriving_files
 
-_PARTS_PREFIX = "file_name="
-# How Spark spells the empty string in the name of a partition folder.
-_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_UNPACKED = "unpacked="
 
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def _delivery_name() -> Column:
-    """The name of the delivery that a file belongs to. Paths are escaped once, and folder names once more."""
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    in_parts = F.when(folder.startswith(_PARTS_PREFIX), _unescape(F.substr(folder, F.lit(len(_PARTS_PREFIX) + 1))))
-    name = _unescape(in_parts.otherwise(F.col("_metadata.file_name")))
-    return F.replace(name, F.lit(_EMPTY_NAME)).alias("file_name")
+def _delivered_lines(text: DataFrame) -> DataFrame:
+    """`file_name` and `line_text` of lines read from the landing folder, and `line_no` for those that were unpacked."""
+    unpacked = F.substring_index("_metadata.file_path", "/", -2).startswith(_UNPACKED)
+    fields = F.when(unpacked, F.split("value", " ", 3))
+    own_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return text.select(
+        F.url_decode(F.coalesce(fields[1], own_name)).alias("file_name"),
+        fields[0].cast("bigint").alias("line_no"),
+        F.coalesce(fields[2], "value").alias("line_text"),
+    )
 
 
 def land_lines(lines: DataFrame, folder: str) -> None:
-    """Write a table of delivered lines into the landing folder, except for the files that are already there.
+    """Write a table of delivered lines into the landing folder, except for the lines that are already there.
 
     They stay hidden until all are written, so that a stop cannot leave half a file that counts as landed.
     """
     spark, subfolder = lines.sparkSession, uuid4().hex
     files = Files(spark, folder)
-    if files.exists(folder):
-        landed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-        lines = lookup(lines, materialize(landed.select(_delivery_name()).distinct()), ["file_name"], "left_anti")
-    lines.select("file_name", "line_text").write.partitionBy("file_name").text(f"{folder}/_{subfolder}")
-    files.reveal(f"{folder}/_{subfolder}", f"{folder}/{subfolder}")
+    if earlier := files.glob(f"{folder}/{_UNPACKED}*"):
+        landed = _delivered_lines(spark.read.text(earlier, recursiveFileLookup=True))
+        lines = lines.join(landed, ["file_name", "line_no"], "left_anti")
+    lines.select(F.concat_ws(" ", "line_no", F.url_encode("file_name"), "line_text")).write.text(f"{folder}/_{subfolder}")
+    files.reveal(f"{folder}/_{subfolder}", f"{folder}/{_UNPACKED}{subfolder}")
 
 
 def stream_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and `line_text` of every line in the landing folder, as files arrive."""
-    files = arriving_files(spark).text(folder, recursiveFileLookup=True)
-    return files.select(_delivery_name(), F.col("value").alias("line_text"))
+    """Every line in the landing folder, as files arrive."""
+    return _delivered_lines(arriving_files(spark).text(folder, recursiveFileLookup=True))

@@ -5,12 +5,13 @@ from unittest.mock import Mock
 
 import pytest
 
+from paysieve.errors import ValidationError
 from paysieve.operators.lines import HEADER
 from paysieve.plans import ingestion
 from paysieve.sources.files import Files
 from paysieve.streaming import ingest
 from tests.comparison import assert_matches_definition, assert_same_rows, values
-from tests.samples import csv_line, record
+from tests.samples import csv_line, record, write_tables
 
 
 def test_a_rerun_loads_no_line_twice_and_accounts_for_all(spark, awkward_dir, warehouse):
@@ -25,6 +26,26 @@ def test_a_rerun_loads_no_line_twice_and_accounts_for_all(spark, awkward_dir, wa
     assert len(report["examples"]) == 5
 
 
+def test_odd_names_leading_marks_and_lines_that_come_later(spark, tmp_path, warehouse, monkeypatch):
+    names = ["g.csv._COPYING_", "n" * 254, ".hidden", "a b+c%20"]
+
+    def load(lines_per_file):
+        lines = [
+            {"file_name": name, "line_no": number, "line_text": csv_line(record(transaction_id=f"\ufeff{number}"))}
+            for name in names
+            for number in range(lines_per_file)
+        ]
+        return ingestion.ingest_landing_files(spark, write_tables(tmp_path / "in", landing_lines=lines), warehouse.root)
+
+    assert values(load(1), "transaction_id") == ["\ufeff0"] * 4
+    assert sorted(values(load(2), "transaction_id")) == ["\ufeff0"] * 4 + ["\ufeff1"] * 4
+    assert sorted(values(ingest.counts_per_file(warehouse), "file_name")) == sorted(names)
+
+    monkeypatch.setattr(ingestion, "land_lines", Mock())
+    with pytest.raises(ValidationError, match="neither accepted"):
+        load(3)
+
+
 def test_files_from_a_stopped_unpacking_are_not_loaded(spark, awkward_dir, warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped on purpose"):
         patch.setattr(Files, "reveal", Mock(side_effect=OSError("stopped on purpose")))
