@@ -4,12 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.errors import require
 from paysieve.models.predictors import LABEL
+from paysieve.models.splits import ClassSizes
 
 VECTOR = "_predictors"
 TARGET = {"labelCol": LABEL, "weightCol": "class_weight"}
@@ -31,6 +33,16 @@ class Classifier:
     pipeline: PipelineModel | None
     predictors: tuple[str, ...]
 
+    @classmethod
+    def of_formula(cls, probability: str, predictors: Sequence[str]) -> "Classifier":
+        statement = f"SELECT *, {probability} AS fraud_probability FROM __THIS__"
+        return cls(PipelineModel([SQLTransformer(statement=statement)]), tuple(predictors))
+
+    def or_constant(self, train_sizes: ClassSizes) -> "Classifier":
+        """This model or, if it could not be fitted, one that gives every row the smoothed fraud rate in training."""
+        rate = (train_sizes.fraud + 0.5) / (sum(train_sizes) + 1)
+        return self if self.pipeline else self.of_formula(f"{rate!r}D", self.predictors)
+
     def score(self, inputs: DataFrame) -> DataFrame:
         """Add `fraud_probability` to batch or streaming rows; null if the model could not be fitted."""
         types = dict(inputs.dtypes)

@@ -11,6 +11,8 @@ from paysieve.operators.evaluation import best_threshold
 from paysieve.sources.tables import CommitFolder
 from paysieve.sources.warehouse import Warehouse
 
+FOREST_MODEL, LOGISTIC_MODEL, BOOSTED_MODEL = "forest", "logistic", "boosted"
+
 
 def tuned_threshold(scored: DataFrame) -> float:
     """The F1-optimal threshold on scored test rows, or the lowest candidate if there are none."""
@@ -25,8 +27,11 @@ class ScoringModel:
     threshold: float
     category_rates: DataFrame
 
-    def save(self, warehouse: Warehouse, name: str, version: str) -> None:
-        """Store all parts as one commit, so that a reader never mixes parts of two trainings."""
+    def save(self, warehouse: Warehouse, name: str, version: str, data_version: str | None = None) -> None:
+        """Store all parts as one commit, so that a reader never mixes parts of two trainings.
+
+        `data_version` names the stored features that it was trained on, if it was.
+        """
         versions = _versions(warehouse, name)
         folder = versions.begin(version)
         pipeline = self.classifier.pipeline
@@ -34,7 +39,7 @@ class ScoringModel:
             pipeline.save(f"{folder}/pipeline")
         self.category_rates.write.parquet(f"{folder}/category_rates")
         details = {"threshold": self.threshold, "predictors": self.classifier.predictors}
-        versions.finish(folder, details | {"fitted": pipeline is not None})
+        versions.finish(folder, details | {"fitted": pipeline is not None, "data_version": data_version})
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str, version: str) -> "ScoringModel":
@@ -45,6 +50,11 @@ class ScoringModel:
         rates = warehouse.spark.read.parquet(f"{commit.path}/category_rates")
         return cls(Classifier(pipeline, tuple(details["predictors"])), details["threshold"], rates)
 
+    @staticmethod
+    def saved_threshold(warehouse: Warehouse, name: str, version: str) -> float:
+        versions = _versions(warehouse, name)
+        return versions.details(versions.tagged(version))["threshold"]
+
     @staticmethod
     def exists(warehouse: Warehouse, name: str, version: str) -> bool:
         return _versions(warehouse, name).newest(version) is not None

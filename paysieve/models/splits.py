@@ -37,6 +37,12 @@ class ClassSizes(NamedTuple):
     def without(self, other: "ClassSizes") -> "ClassSizes":
         return ClassSizes(self.genuine - other.genuine, self.fraud - other.fraud)
 
+    def held_out(self, test_share: Fraction = TEST_SHARE) -> "ClassSizes":
+        """That share of the rows, rounded up, in the classes' own proportions."""
+        rows = math.ceil(test_share * sum(self))
+        fraud = math.floor(Fraction(rows * self.fraud, max(sum(self), 1)) + Fraction(1, 2))
+        return ClassSizes(rows - fraud, fraud)
+
     def balanced_weight(self) -> Column:
         """The row weight that gives both classes the same total."""
         genuine, fraud = (sum(self) / (2 * max(size, 1)) for size in self)
@@ -106,9 +112,7 @@ def stratified_split(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: i
     Each row draws a seeded hash of its `transaction_id` as its lot, and each class's lowest lots are held out.
     """
     sizes = ClassSizes.of(rows)
-    held_out = math.ceil(test_share * sum(sizes))
-    fraud_held_out = math.floor(Fraction(held_out * sizes.fraud, max(sum(sizes), 1)) + Fraction(1, 2))
-    quotas = ClassSizes(held_out - fraud_held_out, fraud_held_out)
+    quotas = sizes.held_out(test_share)
 
     lot = F.xxhash64(F.lit(seed), "transaction_id")
     is_test = F.lit(False)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.measures import MONEY_TOTAL
 from paysieve.functions.text import record_hash
 from paysieve.operators import cleaning
-from paysieve.operators.keyed import greatest_per_key
+from paysieve.operators.keyed import content_hash, greatest_per_key
 from paysieve.operators.lookups import lookup
 from paysieve.operators.ordered import row_numbers
 from paysieve.operators.star import CUSTOMER
@@ -33,6 +33,25 @@ def batch_ids(deliveries: DataFrame) -> list[int]:
     return sorted(row.load_batch_id for row in deliveries.select("load_batch_id").distinct().collect())
 
 
+def all_batches(staged: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The raw records of staging and the deliveries, each with its `load_batch_id`."""
+    return as_first_batch(staged).unionByName(delivered.drop("ingestion_dt"))
+
+
+def _fingerprint() -> Column:
+    """An aggregate of raw records that ignores their order, and changes if one is added, lost or altered."""
+    return F.concat_ws(":", F.count("*"), F.sum(content_hash(RAW_COLUMNS).cast("decimal(28,0)")))
+
+
+def fingerprint(records: DataFrame) -> str:
+    return records.agg(_fingerprint()).first()[0]
+
+
+def fingerprints(records: DataFrame) -> dict[int, str]:
+    """Each batch's `fingerprint`."""
+    return dict(records.groupBy("load_batch_id").agg(_fingerprint()).collect())
+
+
 def change_status(staged: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Whether each delivered record is `new`, `changed` or merely `resent`, going by its audit hash."""
     delivered = deliveries.where("transaction_id IS NOT NULL").select(*RAW_COLUMNS, "load_batch_id")

@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.operators import cleaning
-from paysieve.operators.features import HISTORY_ORDER, MEAN_ROWS, with_history_features
-from paysieve.operators.keyed import join_null_safe, without_keys_of
+from paysieve.operators.deliveries import all_batches
+from paysieve.operators.features import HISTORY_ORDER, MEAN_ROWS, feature_matrix, with_history_features
+from paysieve.operators.keyed import greatest_per_key, join_null_safe, without_keys_of
 from paysieve.operators.lookups import lookup
 from paysieve.runtime import materialize
-from paysieve.schema import CLEAN_COLUMNS
+from paysieve.schema import CLEAN_COLUMNS, FIRST_BATCH
 
 ID = ("transaction_id",)
 HISTORY_FEATURES = ("time_since_last_txn", "avg_amount_7d", "max_amount_24h", "new_device_flag", "geo_switch_flag")
 # The mean's numerator and denominator are stored too, so that means can be compared exactly.
 STORED_FEATURE_COLUMNS = ("transaction_id", "customer_id", *HISTORY_FEATURES, "trailing_total", "trailing_rows")
+_TIE_BREAKERS = ("reported_age" if name == "customer_age" else name for name in CLEAN_COLUMNS if name not in ID)
+_VERSION_ORDER = tuple(dict.fromkeys(["transaction_datetime", *_TIE_BREAKERS]))
 
 
 def newest_sound(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -24,6 +27,19 @@ def newest_sound(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return cleaning.blank_implausible_age(newest.withColumn("reported_age", F.col("customer_age")))
 
 
+def newest_among(clean: DataFrame) -> DataFrame:
+    """Each transaction's winner among the `newest_sound` rows of several batches."""
+    return greatest_per_key(clean, ID, _VERSION_ORDER)
+
+
+def touched_by(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The rows of `history` with the id or the customer of a stored arrival, found in a single scan."""
+    ids, customers = (arrivals.select(name).distinct() for name in (*ID, "customer_id"))
+    marked = join_null_safe(history, ids.withColumn("_same_id", F.lit(True)), ID, "left")
+    marked = lookup(marked, customers.withColumn("_same_customer", F.lit(True)), ["customer_id"], stored=arrivals)
+    return marked.where("_same_id OR _same_customer").select(*history.columns)
+
+
 def as_exported(clean: DataFrame) -> DataFrame:
     """Give rows of `newest_sound` the columns of the clean export."""
     return cleaning.with_timestamp_text(clean).drop("reported_age")
@@ -35,8 +51,7 @@ def successive_versions(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     First comes the stored one, whose `load_batch_id` is null, and then each arrival that beats all before
     it. An exact copy does not. There is one arrival per id and batch, which bounds the window.
     """
-    tie_breakers = ["reported_age" if name == "customer_age" else name for name in CLEAN_COLUMNS]
-    rank = F.struct(*dict.fromkeys(["transaction_datetime", *tie_breakers]))
+    rank = F.struct(*_VERSION_ORDER)
     in_turn = Window.partitionBy(*ID).orderBy("load_batch_id")
     best_before = F.max(rank).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -110,6 +125,21 @@ def features_on_arrival(history: DataFrame, versions: DataFrame) -> DataFrame:
     return with_features.where("load_batch_id = _moment").drop("_moment", "replaced_in")
 
 
+def new_transaction_features(staged: DataFrame, delivered: DataFrame, rates: DataFrame) -> DataFrame:
+    """The feature matrix of the transactions that staging never had, each with the `load_batch_id` that first had it.
+
+    Histories span both tables, but only those of the customers with such a transaction are worked through.
+    """
+    pooled = all_batches(staged, delivered)
+    first_seen = pooled.groupBy(*ID).agg(F.min("load_batch_id").alias("load_batch_id")).dropna()
+    clean = cleaning.clean_for_modelling(pooled).drop("merchant_id", "ip_address")
+    clean = materialize(clean.join(first_seen, list(ID), "left"))
+    is_new = F.col("load_batch_id") > FIRST_BATCH
+    customers = materialize(clean.where(is_new).select("customer_id").distinct())
+    histories = materialize(lookup(clean, customers, ["customer_id"], "left_semi", null_safe=True))
+    return feature_matrix(histories, rates).where(is_new)
+
+
 def feature_changes(after: DataFrame, before: DataFrame) -> DataFrame:
     """The rows of `after` that differ from `before`.
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from paysieve.operators import cleaning, quality
 from paysieve.operators.deliveries import batch_ids
+from paysieve.plans.shared import CLEAN_TABLE
 from paysieve.runtime import concurrently, materialize
 from paysieve.sources.inputs import DELIVERIES, STAGED
 from paysieve.sources.warehouse import DEFAULT_VERSION, Warehouse
 
-CLEAN_TABLE = "curated.clean_transactions"
 QUALITY_LOG = "curated.quality_log"
 CLEAN_EXPORT = "clean_transactions"
 

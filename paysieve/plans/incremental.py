@@ -1,21 +1,25 @@
 """Jobs that fold later deliveries into stored tables.
 
-Each remembers the batches it has applied: a rerun takes up the first unfinished one, and changes nothing
-if there is none.
+Each remembers the batches it has applied, and a fingerprint of their records: a rerun takes up the first unfinished
+one, and changes nothing if there is none. Where the order of the batches matters, a batch that comes after a higher
+one, or that has gained records since it was applied, stops the job.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.errors import require
 from paysieve.operators import cleaning, deliveries, features, revisions
+from paysieve.operators.keyed import with_keys_of
+from paysieve.plans.shared import CLEAN_TABLE
 from paysieve.runtime import materialize, scratch_scope
 from paysieve.schema import CLEAN_COLUMNS, FIRST_BATCH
 from paysieve.sources.inputs import DELIVERIES, STAGED
 from paysieve.sources.tables import KeyedTable
 from paysieve.sources.warehouse import Warehouse
+from paysieve.streaming import ingest
 
 CHANGE_KINDS = ("inserted", "updated", "deleted")
 
@@ -24,47 +28,59 @@ def _in_batches(rows: DataFrame, batch_ids: Sequence[int]) -> DataFrame:
     return rows.where(F.col("load_batch_id").isin(list(batch_ids)))
 
 
-def _upsert_each(table: KeyedTable, rows: DataFrame, batch_ids: Sequence[int]) -> None:
+def _upsert_each(table: KeyedTable, rows: DataFrame, batch_ids: Sequence[int], sources: Mapping[int, str]) -> None:
     """Compute the changes of several batches once and commit them in turn. Sorted, each scan skips the others."""
     stored = materialize(rows.sortWithinPartitions("load_batch_id"))
     for batch_id in batch_ids:
-        table.upsert(batch_id, _in_batches(stored, [batch_id]))
+        table.upsert(batch_id, _in_batches(stored, [batch_id]), sources[batch_id])
 
 
-def clean_upserts(clean: KeyedTable, records: DataFrame) -> DataFrame:
-    """The rows by which raw records change a table of each transaction's newest sound version."""
-    arrivals = revisions.newest_sound(records)
-    if not clean.batches():
-        return arrivals
-    arrivals = materialize(arrivals)
-    return revisions.superseding(arrivals, clean.matching(arrivals))
+def applied_sources(table: KeyedTable) -> dict[int, str]:
+    """The fingerprint of each batch that the table has."""
+    return {batch_id: table.source(batch_id) for batch_id in table.batches()}
 
 
 @scratch_scope()
 def merge_deliveries(warehouse: Warehouse, staged: DataFrame, delivered: DataFrame) -> KeyedTable:
-    """Bring the table of every transaction's current version, voided ones included, up to date."""
+    """Bring the table of every transaction's current version, voided ones included, up to date.
+
+    Files that were loaded into this warehouse's staging belong to the first batch.
+    """
+    landed = warehouse.table(ingest.ACCEPTED)
+    staged = staged.unionByName(landed.read()) if landed.newest() else staged
     versions = warehouse.keyed_table("curated.transaction_versions", ["transaction_id"])
-    versions.upsert(FIRST_BATCH, deliveries.first_versions(staged))
-    if pending := versions.pending(deliveries.batch_ids(delivered)):
+    sources = deliveries.fingerprints(deliveries.all_batches(staged, delivered))
+    versions.upsert(FIRST_BATCH, deliveries.first_versions(staged), sources.get(FIRST_BATCH))
+    if pending := versions.unapplied(sources):
         winners = materialize(deliveries.batch_winners(_in_batches(delivered, pending)))
         stored = versions.matching(winners, [*versions.key, *deliveries.VERSION_SUMMARY])
-        _upsert_each(versions, deliveries.overtaking_versions(stored, winners), pending)
+        _upsert_each(versions, deliveries.overtaking_versions(stored, winners), pending, sources)
     return versions
 
 
+def merged_rows(versions: KeyedTable) -> DataFrame:
+    """The content of the clean table after the last batch."""
+    current = versions.read([*CLEAN_COLUMNS, "load_batch_id"]).where(cleaning.is_sound())
+    return cleaning.with_lineage(current, F.col("load_batch_id"))
+
+
 def merge_load_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge deliveries into the clean table batch by batch, with inserts, corrections and voids.
 
-    The result equals a full rebuild. What each batch did is reported as `merge`.
+    The result equals a full rebuild, and is published as the clean table that the analysts' jobs read. What each
+    batch did is reported as `merge`.
     """
     warehouse = Warehouse(spark, output)
     versions = merge_deliveries(warehouse, STAGED.read(spark, data_dir), DELIVERIES.read(spark, data_dir))
+    clean = warehouse.table(CLEAN_TABLE)
+    if clean.source() != versions.batches():
+        clean.draft(merged_rows(versions), source=versions.batches()).commit()
     counts = [F.count_if(F.col("change") == kind).alias(kind) for kind in CHANGE_KINDS]
     per_batch = {str(batch_id): dict.fromkeys(CHANGE_KINDS, 0) for batch_id in versions.batches()}
     for batch_id, *figures in versions.changes(per_batch).groupBy("load_batch_id").agg(*counts).collect():
         per_batch[str(batch_id)] = dict(zip(CHANGE_KINDS, figures, strict=True))
     warehouse.report("merge", **per_batch)
-    return versions.read([*CLEAN_COLUMNS, "load_batch_id"]).where(cleaning.is_sound())
+    return clean.read().select(*CLEAN_COLUMNS, "load_batch_id")
 
 
 def daily_trend_restatement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -74,7 +90,7 @@ def daily_trend_restatement(spark: SparkSession, data_dir: str, output: str | No
     trend = warehouse.keyed_table("marts.daily_trend", ["transaction_date"])
     if pending := trend.pending(versions.batches()):
         restated = deliveries.restated_days(versions.changes(pending), trend.read() if trend.batches() else None)
-        _upsert_each(trend, restated, pending)
+        _upsert_each(trend, restated, pending, applied_sources(versions))
     return trend.changes(trend.batches())
 
 
@@ -85,17 +101,17 @@ def batch_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_dimension_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the customer dimension current across deliveries without ever changing a surrogate key."""
-    delivered = DELIVERIES.read(spark, data_dir).drop("ingestion_dt")
-    records = deliveries.as_first_batch(STAGED.read(spark, data_dir)).unionByName(delivered)
+    records = deliveries.all_batches(STAGED.read(spark, data_dir), DELIVERIES.read(spark, data_dir))
     customers = Warehouse(spark, output).keyed_table("curated.current_customers", ["customer_id"])
-    if pending := customers.pending([FIRST_BATCH, *deliveries.batch_ids(delivered)]):
+    sources = {FIRST_BATCH: None} | deliveries.fingerprints(records)
+    if pending := customers.unapplied(sources):
         sightings = deliveries.customer_sightings(_in_batches(records, pending))
         stored, last_key = None, 0
         if applied := customers.batches():
             sightings = materialize(sightings)
             stored = customers.matching(sightings)
             last_key = customers.changes(applied).agg(F.max("customer_key")).first()[0] or 0
-        _upsert_each(customers, deliveries.customer_upserts(sightings, stored, last_key), pending)
+        _upsert_each(customers, deliveries.customer_upserts(sightings, stored, last_key), pending, sources)
 
     assignments = customers.changes(customers.batches()).select("customer_id", "customer_key").distinct()
     counts = assignments.selectExpr("count(*)", "count(DISTINCT customer_id)", "count(DISTINCT customer_key)").first()
@@ -103,28 +119,47 @@ def customer_dimension_upsert(spark: SparkSession, data_dir: str, output: str |
     return customers.read(deliveries.CUSTOMER_COLUMNS)
 
 
+def _catch_up(stored: KeyedTable, history: KeyedTable) -> None:
+    """Give the stored features the history's last step, unless they have it."""
+    step = history.batches()[-1]
+    if not stored.pending([step]):
+        return
+    if step == FIRST_BATCH:
+        changes = features.with_history_features(history.read(features.HISTORY_INPUTS))
+    else:
+        before = history.read_before_last_batch(features.HISTORY_INPUTS)
+        revised = history.changes([step]).select(*before.columns)
+        after = revisions.revised_features(before, revised, with_keys_of(before, revised, revisions.ID))
+        after = materialize(after.select(*revisions.STORED_FEATURE_COLUMNS))
+        changes = revisions.feature_changes(after, stored.matching(after))
+    stored.upsert(step, changes.select(*revisions.STORED_FEATURE_COLUMNS))
+
+
+@scratch_scope()
 def feature_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Update the stored history features after deliveries, and return the rows of the last update.
+    """Update the stored history features after deliveries, and return the rows that differ from the staged load's.
 
-    They include older transactions whose history a late or corrected record changed.
+    They include older transactions whose history a late or corrected record changed. The order of the deliveries
+    plays no part: each run takes, in one step, all that are new or have gained records.
     """
-    warehouse, delivered = Warehouse(spark, output), DELIVERIES.read(spark, data_dir)
+    warehouse = Warehouse(spark, output)
+    staged, delivered = STAGED.read(spark, data_dir), DELIVERIES.read(spark, data_dir)
     history = warehouse.keyed_table("curated.feature_history", revisions.ID)
     stored = warehouse.keyed_table("marts.history_features", revisions.ID)
-    history.upsert(FIRST_BATCH, revisions.newest_sound(STAGED.read(spark, data_dir)))
-    if not stored.batches():
-        initial = features.with_history_features(history.read(features.HISTORY_INPUTS))
-        stored.upsert(FIRST_BATCH, initial.select(*revisions.STORED_FEATURE_COLUMNS, F.lit("staged").alias("status")))
-
-    applied = history.batches()[-1]
-    latest = max([applied, *deliveries.batch_ids(delivered)])
-    if latest > applied:
-        revised = materialize(clean_upserts(history, delivered.where(F.col("load_batch_id") > applied)))
-        replaced = history.matching(revised, features.HISTORY_INPUTS)
-        after = revisions.revised_features(history.read(replaced.columns), revised.select(*replaced.columns), replaced)
-        after = materialize(after.select(*revisions.STORED_FEATURE_COLUMNS))
-        # The history goes last: until it is in, a rerun works out the same revisions again.
-        stored.upsert(latest, revisions.feature_changes(after, stored.matching(after)))
-        history.upsert(latest, revised)
-    updates = stored.changes([latest]).where("status IN ('new', 'changed')")
+    sources = deliveries.fingerprints(deliveries.all_batches(staged, delivered))
+    first = sources.pop(FIRST_BATCH, None)
+    if history.unapplied({FIRST_BATCH: first}):
+        history.upsert(FIRST_BATCH, revisions.newest_sound(staged), first)
+    _catch_up(stored, history)
+
+    taken = {source for step in history.batches()[1:] for source in history.source(step)}
+    if waiting := {batch_id: source for batch_id, source in sources.items() if source not in taken}:
+        arrivals = materialize(revisions.newest_sound(_in_batches(delivered, waiting)))
+        step = max(history.batches()[-1] + 1, *waiting)
+        history.upsert(step, revisions.superseding(arrivals, history.matching(arrivals)), list(waiting.values()))
+        _catch_up(stored, history)
+
+    original, later = stored.changes([FIRST_BATCH]), stored.batches()[1:]
+    updated = stored.matching(stored.changes(later)) if later else original.limit(0)
+    updates = revisions.feature_changes(updated, original).where("status IS NOT NULL")
     return updates.select("transaction_id", "status", "customer_id", *revisions.HISTORY_FEATURES)

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.operators import cleaning
 from paysieve.schema import CLEAN_COLUMNS, EXPORT_COLUMNS
 from paysieve.sources.inputs import STAGED
+from paysieve.sources.warehouse import Warehouse
+
+CLEAN_TABLE = "curated.clean_transactions"
 
 
 def warehouse_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
@@ -14,6 +17,13 @@ def warehouse_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] =
     return cleaning.clean_for_warehouse(STAGED.read(spark, data_dir), columns)
 
 
+def analyst_rows(spark: SparkSession, data_dir: str, output: str | None, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the clean table that the warehouse `output` has, or else of staging, cleaned now."""
+    if output and (clean := Warehouse(spark, output).table(CLEAN_TABLE)).newest():
+        return clean.read().select(*columns)
+    return warehouse_rows(spark, data_dir, columns)
+
+
 def modelling_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
     """Staging as it is cleaned for features and models."""
     return cleaning.clean_for_modelling(STAGED.read(spark, data_dir), columns)

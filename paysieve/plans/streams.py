@@ -12,22 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.functions.risk import DEFAULT_THRESHOLD
 from paysieve.models.logistic import fit_logistic
 from paysieve.models.predictors import model_inputs
-from paysieve.models.registry import ScoringModel
+from paysieve.models.registry import LOGISTIC_MODEL, ScoringModel
 from paysieve.models.splits import all_for_training
 from paysieve.operators import features, revisions
-from paysieve.plans.incremental import clean_upserts
-from paysieve.plans.scoring import LOGISTIC_MODEL, saved_model
+from paysieve.plans.scoring import saved_model
 from paysieve.plans.shared import modelling_rows
 from paysieve.runtime import materialize
 from paysieve.schema import CLEAN_COLUMNS
 from paysieve.sources.inputs import DELIVERIES, LANDING_LINES, MODEL_SETTINGS, SCORE_LOG, STAGED
+from paysieve.sources.tables import Log
 from paysieve.sources.warehouse import DEFAULT_VERSION, Warehouse
 from paysieve.streaming import alerts, ingest, scoring, state
-from paysieve.streaming.runner import run_stream
+from paysieve.streaming.runner import BEFORE_STREAM, run_stream
 
 RECORD_MODEL = "record_only"
-# Micro-batches are numbered from 0, so what is known beforehand goes in under this number.
-BEFORE_STREAM = -1
+STREAMED_TABLE = "curated.streamed_transactions"
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -37,31 +36,41 @@ def stream_file_ingest(spark: SparkSession, data_dir: str, output: str | None =
     return ingest.counts_per_file(warehouse)
 
 
+def streamed_transactions(warehouse: Warehouse) -> DataFrame:
+    """The clean table that `stream_clean_upsert` maintains."""
+    return revisions.newest_among(warehouse.table(STREAMED_TABLE).read()).select(*CLEAN_COLUMNS)
+
+
 def stream_clean_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Maintain a clean table with the newest sound version of each transaction, whenever it arrives."""
+    """Maintain a clean table with the newest sound version of each transaction, whenever it arrives.
+
+    Which version wins follows from the records alone. So a micro-batch reads nothing stored, and versions are merged
+    when the table is read or compacted.
+    """
     warehouse = Warehouse(spark, output)
-    clean = warehouse.keyed_table("curated.streamed_transactions", revisions.ID)
+    clean = Log(warehouse.table(STREAMED_TABLE), compact=revisions.newest_among)
 
     def upsert(records: DataFrame, batch_id: int) -> None:
-        clean.upsert(batch_id, clean_upserts(clean, records))
+        clean.append(batch_id, revisions.newest_sound(records))
 
     run_stream(warehouse, "clean_upsert", STAGED.stream(spark, data_dir), upsert)
-    return clean.read(CLEAN_COLUMNS)
+    return streamed_transactions(warehouse)
 
 
 def stream_rule_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise rule alerts as records arrive. A resent record alerts once, a revised one again."""
     warehouse = Warehouse(spark, output)
-    raised = warehouse.table("marts.rule_alerts")
+    raised = Log(warehouse.table("marts.rule_alerts"), compact=state.by_day)
     run_stream(warehouse, "rule_alerts", STAGED.stream(spark, data_dir), partial(alerts.raise_rule_alerts, raised))
-    return raised.read()
+    return raised.read().drop("day")
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of the sliding hours in which a customer made several transactions."""
     warehouse = Warehouse(spark, output)
     raised = warehouse.keyed_table("marts.velocity_alerts", ["customer_id", "window_start"])
-    update = partial(alerts.update_velocity_alerts, warehouse.table("curated.velocity_payments"), raised)
+    payments = Log(warehouse.table("curated.velocity_payments"), compact=state.by_day)
+    update = partial(alerts.update_velocity_alerts, payments, raised)
     run_stream(warehouse, "velocity_alerts", STAGED.stream(spark, data_dir), update)
     return raised.read()
 
@@ -70,7 +79,7 @@ def stream_customer_state(spark: SparkSession, data_dir: str, output: str | None
     """Keep each customer's current behaviour features up to date, ready for real-time scoring."""
     warehouse = Warehouse(spark, output)
     customers = warehouse.keyed_table("marts.customer_state", ["customer_id"])
-    update = partial(state.update_customer_state, customers, warehouse.table("curated.customer_devices"))
+    update = partial(state.update_customer_state, customers, Log(warehouse.table("curated.customer_devices")))
     run_stream(warehouse, "customer_state", STAGED.stream(spark, data_dir), update)
     return customers.read().drop("recent_events")
 
@@ -101,13 +110,16 @@ def stream_model_scoring(
         clean = materialize(modelling_rows(spark, data_dir))
         rates = features.category_fraud_rates(clean)
         training = all_for_training(model_inputs(features.with_category_rate(clean, rates)))
-        trained = ScoringModel(fit_logistic(training, scoring.OWN_PREDICTORS), DEFAULT_THRESHOLD, rates)
-        trained.save(warehouse, RECORD_MODEL, version)
+        classifier = fit_logistic(training, scoring.OWN_PREDICTORS).or_constant(training.train_sizes)
+        ScoringModel(classifier, DEFAULT_THRESHOLD, rates).save(warehouse, RECORD_MODEL, version)
 
     model = ScoringModel.load(warehouse, RECORD_MODEL, version)
-    scores = warehouse.table("marts.record_scores")
-    stream = scoring.score_records(model, DELIVERIES.stream(spark, data_dir))
-    run_stream(warehouse, "model_scoring", stream, lambda rows, batch_id: scores.put(batch_id, rows))
+    scores = Log(warehouse.table("marts.record_scores"))
+
+    def score(records: DataFrame, batch_id: int) -> None:
+        scores.append(batch_id, scoring.score_records(model, records))
+
+    run_stream(warehouse, "model_scoring", DELIVERIES.stream(spark, data_dir), score)
     return scores.read()
 
 
@@ -128,7 +140,7 @@ def stream_history_scoring(
     history.upsert(BEFORE_STREAM, revisions.newest_sound(STAGED.read(spark, data_dir)))
     staged = revisions.as_exported(history.changes([BEFORE_STREAM]))
     loaded = saved_model(warehouse, model, version, lambda: staged)
-    scores = warehouse.table("marts.history_scores")
+    scores = Log(warehouse.table("marts.history_scores"))
     score = partial(scoring.score_with_history, loaded, history, scores)
     run_stream(warehouse, "history_scoring", DELIVERIES.stream(spark, data_dir), score)
     return scores.read()

@@ -21,7 +21,7 @@ from paysieve.runtime import estimated_bytes
 from paysieve.sources.files import Files
 
 MARKER = "_committed.json"
-# Upserts are folded into the table once they are both numerous and a fair share of its size, or very numerous.
+# Parts are folded into the table once they are both numerous and a fair share of its size, or very numerous.
 MANY_UPSERTS, MAX_UPSERTS = 16, 512
 REWRITE_SHARE = 0.25
 
@@ -67,10 +67,20 @@ class CommitFolder:
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
+        self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        return [Commit.at(marker.rsplit("/", 1)[0]) for marker in self._files.glob(f"{self.path}/*/{MARKER}")]
+        """All finished writes, oldest first. They never change, so later calls ask only for the serials that follow."""
+
+        def finished(serial: str) -> list[Commit]:
+            markers = self._files.glob(f"{self.path}/{serial}.*/{MARKER}")
+            return [Commit.at(marker.rsplit("/", 1)[0]) for marker in markers]
+
+        known = self._known or finished("*")
+        while known and (following := finished(f"{known[-1].serial + 1:08d}")):
+            known = known + following
+        self._known = known
+        return known
 
     def newest(self, tag: str | int | None = None) -> Commit | None:
         """The last finished write, or the last one with this tag."""
@@ -106,6 +116,14 @@ class CommitFolder:
         return sorted(current.values(), key=lambda commit: commit.serial)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written and read back, but that no reader of their table sees before `commit`."""
+
+    rows: DataFrame
+    commit: Callable[[], DataFrame]
+
+
 class Table(CommitFolder):
     """A table that is replaced as a whole or grows by tagged parts."""
 
@@ -113,6 +131,18 @@ class Table(CommitFolder):
         super().__init__(spark, path)
         self.file_format = file_format
 
+    def draft(self, rows: DataFrame, tag: str | int = "all", *, whole: bool = True, source: object = None) -> Draft:
+        """Write `rows` without committing them. `source` is kept with the commit, to say what they were made from."""
+        folder = self.begin(tag, whole)
+        rows.write.save(folder, self.file_format.name, **self.file_format.write_options)
+        written = self._load([folder], rows.schema)
+
+        def commit() -> DataFrame:
+            self.finish(folder, {"schema": rows.schema.jsonValue(), "source": source})
+            return written
+
+        return Draft(written, commit)
+
     def replace(
         self, rows: DataFrame, tag: str | int = "all", check: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:
@@ -120,11 +150,14 @@ class Table(CommitFolder):
 
         `check` sees the written rows before any reader does; if it raises, the old content stays.
         """
-        return self._write(rows, self.begin(tag, whole=True), check)
+        draft = self.draft(rows, tag)
+        if check:
+            check(draft.rows)
+        return draft.commit()
 
     def put(self, tag: str | int, rows: DataFrame) -> DataFrame:
         """Append `rows` as the part `tag`, in place of any earlier part of that tag, and return them as read back."""
-        return self._write(rows, self.begin(tag), None)
+        return self.draft(rows, tag, whole=False).commit()
 
     def read(self, tag: str | int | None = None) -> DataFrame:
         """The current content, or what was last written under `tag`."""
@@ -138,16 +171,42 @@ class Table(CommitFolder):
     def schema(self, commit: Commit) -> StructType:
         return StructType.fromJson(self.details(commit)["schema"])
 
+    def source(self, tag: str | int | None = None) -> object:
+        """The `source` of the last write, or of the last one with this tag; None if it has none."""
+        commit = self.newest(tag)
+        return commit and self.details(commit).get("source")
+
+    def is_worth_rewriting(self) -> bool:
+        """Whether the parts should be folded into one. The cost of that stays in proportion to what was added."""
+        live = self.live()
+        if len(live) <= MANY_UPSERTS:
+            return False
+        base, changes = (estimated_bytes(self.read_commits(commits)) for commits in (live[:1], live[1:]))
+        return changes >= REWRITE_SHARE * base or len(live) > MAX_UPSERTS
+
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.load(folders, self.file_format.name, schema, **self.file_format.read_options)
 
-    def _write(self, rows: DataFrame, folder: str, check: Callable[[DataFrame], None] | None) -> DataFrame:
-        rows.write.save(folder, self.file_format.name, **self.file_format.write_options)
-        written = self._load([folder], rows.schema)
-        if check:
-            check(written)
-        self.finish(folder, {"schema": rows.schema.jsonValue()})
-        return written
+
+class Log:
+    """A table that numbered micro-batches append to. Now and then its parts are folded into one by `compact`."""
+
+    def __init__(self, table: Table, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows):
+        self._table, self._compact = table, compact
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        """What earlier micro-batches appended, without what a stopped attempt at this one left."""
+        earlier = [commit for commit in self._table.live() if commit.tag != str(batch_id)]
+        return self._table.read_commits(earlier) if earlier else None
+
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Add a micro-batch, in place of any stopped attempt at it, and return its rows as read back."""
+        if self._table.is_worth_rewriting() and not self._table.newest(batch_id):
+            self._table.replace(self._compact(self.read()))
+        return self._table.put(batch_id, rows)
 
 
 class KeyedTable:
@@ -174,13 +233,28 @@ class KeyedTable:
             require(waiting[0] > applied[-1], f"batch {waiting[0]} comes after {applied[-1]} in {self._table.path}")
         return waiting
 
-    def upsert(self, batch_id: int, rows: DataFrame) -> None:
-        """Apply `rows`, which hold each key once."""
+    def unapplied(self, sources: Mapping[int, str]) -> list[int]:
+        """`pending` for batches with the fingerprints of their records. Stops if an applied one has changed since."""
+        for batch_id in sources.keys() & self.batches():
+            require(
+                self.source(batch_id) == sources[batch_id],
+                f"batch {batch_id} has other records than when it was applied to {self._table.path}; "
+                "deliver the difference as a new batch, or rebuild into a new output",
+            )
+        return self.pending(sources)
+
+    def source(self, batch_id: int) -> object:
+        return self._table.source(batch_id)
+
+    def upsert(self, batch_id: int, rows: DataFrame, source: object = None) -> None:
+        """Apply `rows`, which hold each key once, and remember their `source`."""
         if not self.pending([batch_id]):
             return
-        self._table.put(batch_id, rows.withColumn("_batch", F.lit(batch_id).cast("bigint")))
-        if self._is_worth_rewriting():
-            self._table.replace(self._current(None))
+        # Folding comes first, so that the last batch is always a part of its own.
+        if self._table.is_worth_rewriting():
+            self._table.replace(self._current(self._table.live(), None))
+        numbered = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        self._table.draft(numbered, batch_id, whole=False, source=source).commit()
 
     def changes(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows that these batches upserted."""
@@ -189,7 +263,10 @@ class KeyedTable:
 
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows. Naming the `columns` needed, key included, saves reading the others."""
-        return self._current(columns).drop("_batch")
+        return self._current(self._table.live(), columns).drop("_batch")
+
+    def read_before_last_batch(self, columns: Sequence[str] | None = None) -> DataFrame:
+        return self._current(self._table.live()[:-1], columns).drop("_batch")
 
     def matching(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows for the keys of `rows`, which should be stored and hold each key only a few times."""
@@ -197,20 +274,12 @@ class KeyedTable:
         versions = with_keys_of(self._versions(commits, columns), rows, self.key)
         return (greatest_per_key(versions, self.key, ["_batch"]) if len(commits) > 1 else versions).drop("_batch")
 
-    def _is_worth_rewriting(self) -> bool:
-        first, *later = self._table.live()
-        if len(later) < MANY_UPSERTS:
-            return False
-        base, changes = (estimated_bytes(self._table.read_commits(commits)) for commits in ([first], later))
-        return changes >= REWRITE_SHARE * base or len(later) >= MAX_UPSERTS
-
     def _versions(self, commits: Sequence[Commit], columns: Sequence[str] | None) -> DataFrame:
         versions = self._table.read_commits(commits)
         return versions.select(*columns, "_batch") if columns else versions
 
-    def _current(self, columns: Sequence[str] | None) -> DataFrame:
+    def _current(self, commits: Sequence[Commit], columns: Sequence[str] | None) -> DataFrame:
         # The large first commit is only filtered; just the later, small ones are ranked.
-        commits = self._table.live()
         base = self._versions(commits[:1], columns)
         if len(commits) == 1:
             return base

@@ -3,13 +3,14 @@
 import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.runtime import concurrently, shared_folder
 from paysieve.sources.files import Files
-from paysieve.sources.tables import CSV, CommitFolder, KeyedTable, Table
+from paysieve.sources.tables import CSV, CommitFolder, Draft, KeyedTable, Table
 
 LAYERS = ("staging", "curated", "marts")
 DEFAULT_VERSION = "v1"
@@ -50,26 +51,49 @@ class Warehouse:
         """Replace a table and return it as read back."""
         return self.table(name).replace(rows)
 
-    def publish_all(self, layer: str, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """Build and replace several independent tables of a layer at the same time."""
-        jobs = {name: lambda name=name: self.publish(f"{layer}.{name}", builders[name]()) for name in builders}
-        return concurrently(self.spark, jobs)
+    def publish_all(
+        self,
+        layer: str,
+        builders: Mapping[str, Callable[[], DataFrame]],
+        check: Callable[[Mapping[str, DataFrame]], None] | None = None,
+    ) -> dict[str, DataFrame]:
+        """Build several tables of a layer at the same time, and replace them unless `check` raises on what was built."""
 
-    def register(self, name: str) -> str:
-        """Point Spark's catalog at a replaced table's current files, and return its name there.
+        def build(name: str) -> Draft:
+            return self.table(f"{layer}.{name}").draft(builders[name]())
 
-        The database is named after the warehouse folder and the layer, as in `fraud_marts`. The entry
-        is external, so dropping the earlier one removes no files.
+        drafts = concurrently(self.spark, {name: partial(build, name) for name in builders})
+        if check:
+            check({name: draft.rows for name, draft in drafts.items()})
+        return concurrently(self.spark, {name: draft.commit for name, draft in drafts.items()})
+
+    def catalog_name(self, name: str) -> str:
+        """A table's or view's name in Spark's catalog: its database is the warehouse folder and layer, as `fraud_marts`."""
+        return re.sub(r"\W", "_", self.root.rsplit("/", 1)[-1], flags=re.ASCII) + f"_{name}"
+
+    def _create_database(self, name: str) -> None:
+        layer = name.split(".")[0]
+        statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?"
+        self.spark.sql(statement, [self.catalog_name(layer), self.path(layer)])
+
+    def register(self, name: str, tag: str | None = None) -> str:
+        """Point Spark's catalog at a replaced table's current files, or those of `tag`, and return its name there.
+
+        The entry is external, so dropping the earlier one removes no files.
         """
-        layer, short_name = name.split(".")
-        database = re.sub(r"\W", "_", f"{self.root.rsplit('/', 1)[-1]}_{layer}", flags=re.ASCII)
-        entry, table = f"{database}.{short_name}", self.table(name)
-        [commit] = table.live()
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, self.path(layer)])
+        entry, table = self.catalog_name(name), self.table(name)
+        [commit] = [table.tagged(tag)] if tag else table.live()
+        self._create_database(name)
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [entry])
         self.spark.catalog.createTable(entry, commit.path, "parquet", table.schema(commit))
         return entry
 
+    def register_view(self, name: str, query: str) -> str:
+        """Define a permanent view over registered tables, and return its name in the catalog."""
+        self._create_database(name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {query}")
+        return self.catalog_name(name)
+
     def report(self, name: str, /, **figures: object) -> None:
         """Log a job's few headline figures and keep them as JSON in the `reports` folder."""
         log.info("%s: %s", name, figures)

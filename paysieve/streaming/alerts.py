@@ -1,23 +1,27 @@
 """Alerts and monitoring figures from streams of records and scores."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.risk import is_high_risk, is_scored
-from paysieve.functions.times import HOUR, MINUTE, epoch_seconds, event_date, floor_to, from_epoch_seconds
+from paysieve.functions.times import DAY, HOUR, MINUTE, epoch_seconds, event_date, floor_to, from_epoch_seconds
 from paysieve.operators.cleaning import sound_records
 from paysieve.operators.evaluation import with_operating_threshold
 from paysieve.operators.lookups import lookup
 from paysieve.operators.rules import FLAG_COLUMNS, with_rule_flags
 from paysieve.runtime import materialize
-from paysieve.sources.tables import KeyedTable, Table
-from paysieve.streaming.state import append_unseen
+from paysieve.sources.tables import KeyedTable, Log
+from paysieve.streaming.state import append_unseen, on_days
 
 VELOCITY_WINDOW, VELOCITY_SLIDE = HOUR, 10 * MINUTE
 VELOCITY_ALERT_COUNT = 2
 
 
-def raise_rule_alerts(alerts: Table, records: DataFrame, batch_id: int) -> None:
+def _day(second: Column) -> Column:
+    return F.floor(second / DAY).cast("int").alias("day")
+
+
+def raise_rule_alerts(alerts: Log, records: DataFrame, batch_id: int) -> None:
     """Append one alert per distinct sound record that breaks a rule.
 
     The table itself remembers what was raised. Spark's streaming deduplication would keep a second copy of
@@ -25,7 +29,7 @@ def raise_rule_alerts(alerts: Table, records: DataFrame, batch_id: int) -> None:
     """
     alerting = with_rule_flags(sound_records(records)).where("total_rule_score >= 1")
     columns = ["transaction_id", "customer_id", "transaction_datetime", "transaction_amount", *FLAG_COLUMNS]
-    append_unseen(alerts, alerting.select(*columns), batch_id, time="transaction_datetime")
+    append_unseen(alerts, alerting.select(*columns, _day(epoch_seconds("transaction_datetime"))), batch_id)
 
 
 def score_monitor(scores: DataFrame, settings: DataFrame) -> DataFrame:
@@ -68,28 +72,26 @@ def _busy_windows(payments: DataFrame) -> DataFrame:
 
 
 def _sharing_a_window(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The stored payments close enough to an arrival of the same customer. The time range lets the scan skip files."""
-    second = F.col("second")
-    hour = floor_to(second, VELOCITY_WINDOW)
-    first, last = arrivals.agg(F.min(second) - VELOCITY_WINDOW, F.max(second) + VELOCITY_WINDOW).first()
+    """The stored payments close enough to an arrival of the same customer."""
+    hour = floor_to(F.col("second"), VELOCITY_WINDOW)
     near = F.explode(F.array(hour - VELOCITY_WINDOW, hour, hour + VELOCITY_WINDOW))
     hours = materialize(arrivals.select("customer_id", near.alias("hour")).distinct())
-    in_range = stored.where(second.between(F.lit(first), F.lit(last)))
+    in_range = on_days(stored, hours, _day(F.col("hour")))
     return lookup(in_range.withColumn("hour", hour), hours, ["customer_id", "hour"], "left_semi").drop("hour")
 
 
-def update_velocity_alerts(payments: Table, alerts: KeyedTable, records: DataFrame, batch_id: int) -> None:
+def update_velocity_alerts(payments: Log, alerts: KeyedTable, records: DataFrame, batch_id: int) -> None:
     """Recount the windows that a micro-batch touches.
 
     Exact distinct counts without a lateness limit need every payment remembered. A narrow table holds
     each once, where the state store would hold it once per window.
     """
     identified = sound_records(records).dropna(subset=["customer_id", "transaction_id"])
-    second = epoch_seconds("transaction_datetime").alias("second")
-    earlier = payments.live()
-    arrivals = payments.put(batch_id, identified.select("customer_id", "transaction_id", "transaction_amount", second))
+    timed = identified.withColumn("second", epoch_seconds("transaction_datetime"))
+    narrow = timed.select("customer_id", "transaction_id", "transaction_amount", "second", _day(F.col("second")))
+    arrivals = payments.append(batch_id, narrow)
     relevant = arrivals.withColumn("is_new", F.lit(True))
-    if earlier:
-        neighbours = _sharing_a_window(payments.read_commits(earlier), arrivals)
+    if (earlier := payments.before(batch_id)) is not None:
+        neighbours = _sharing_a_window(earlier, arrivals)
         relevant = relevant.unionByName(neighbours.withColumn("is_new", F.lit(False)))
     alerts.upsert(batch_id, _busy_windows(relevant))

@@ -30,9 +30,6 @@ def stage_lines(warehouse: Warehouse, name: str, stream: DataFrame, once: bool =
             concurrently(warehouse.spark, writes)
 
     run_stream(warehouse, name, stream.select("file_name", "line_text"), stage, once=once)
-    if warehouse.table(ACCEPTED).newest() is None:
-        # Nothing has been delivered yet. Readers get empty tables, which the first micro-batch replaces.
-        stage(warehouse.spark.createDataFrame([], "file_name string, line_text string"), 0)
 
 
 def counts_per_file(warehouse: Warehouse) -> DataFrame:

@@ -10,10 +10,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from paysieve.runtime import scratch_scope
+from paysieve.sources.files import Files
 from paysieve.sources.warehouse import Warehouse
 
 # Unset, a stream processes what has arrived and stops. Set to, say, "1 minute", it keeps running.
 INTERVAL_SETTING = "spark.paysieve.triggerInterval"
+# Micro-batches are numbered from 0. Before them come what is known beforehand, and a stand-in while no file has come.
+BEFORE_STREAM, NOTHING_YET = -2, -1
 
 
 def run_stream(
@@ -27,12 +30,14 @@ def run_stream(
     """Pass each micro-batch and its number to `handle`, resuming where the stream of this name last stopped.
 
     With `once`, the stream is a step of a batch job and stops when it has caught up, whatever the settings say.
+    If no file has ever arrived, `handle` gets an empty batch, so that readers find empty tables.
     """
     interval = None if once else warehouse.spark.conf.get(INTERVAL_SETTING, None)
+    checkpoint = warehouse.path(f"checkpoints.{name}")
     query = (
         stream.writeStream.foreachBatch(scratch_scope()(handle))
         .outputMode(output_mode)
-        .option("checkpointLocation", warehouse.path(f"checkpoints.{name}"))
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .start()
     )
@@ -40,3 +45,5 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if not Files(warehouse.spark, checkpoint).glob(f"{checkpoint}/offsets/[0-9]*"):
+        handle(warehouse.spark.createDataFrame([], stream.schema).limit(0), NOTHING_YET)

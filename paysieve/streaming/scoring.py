@@ -8,8 +8,9 @@ from paysieve.models.predictors import model_inputs
 from paysieve.models.registry import ScoringModel
 from paysieve.operators import features, revisions
 from paysieve.operators.cleaning import blank_implausible_age, sound_records
+from paysieve.operators.keyed import with_keys_of
 from paysieve.runtime import materialize
-from paysieve.sources.tables import KeyedTable, Table
+from paysieve.sources.tables import KeyedTable, Log
 
 # What a record says by itself, with no history to look up.
 OWN_PREDICTORS = (
@@ -26,7 +27,7 @@ OWN_PREDICTORS = (
 
 
 def score_records(model: ScoringModel, records: DataFrame) -> DataFrame:
-    """Score and band every sound delivered record by its own values, as a batch or a stream."""
+    """Score and band every sound delivered record by its own values."""
     rows = features.with_category_rate(blank_implausible_age(sound_records(records)), model.category_rates)
     carried = ["load_batch_id", "transaction_datetime", "transaction_amount"]
     scored = model.classifier.score(model_inputs(rows.drop("ingestion_dt"), carried))
@@ -34,9 +35,7 @@ def score_records(model: ScoringModel, records: DataFrame) -> DataFrame:
     return scored.select("transaction_id", "source.*", "fraud_label", "fraud_probability", band)
 
 
-def score_with_history(
-    model: ScoringModel, history: KeyedTable, scores: Table, records: DataFrame, batch_id: int
-) -> None:
+def score_with_history(model: ScoringModel, history: KeyedTable, scores: Log, records: DataFrame, batch_id: int) -> None:
     """Score a micro-batch's new and revised transactions with the full model, then add them to the history.
 
     Their features are exactly those of a batch run over everything that had arrived with their delivery,
@@ -45,8 +44,9 @@ def score_with_history(
     if not history.pending([batch_id]):
         return
     arrivals = materialize(revisions.newest_sound(records, within=["load_batch_id"]))
-    versions = materialize(revisions.successive_versions(arrivals, history.matching(arrivals)))
-    arrived = materialize(revisions.features_on_arrival(history.read(features.HISTORY_INPUTS), versions))
+    touched = materialize(revisions.touched_by(history.read(), arrivals))
+    versions = materialize(revisions.successive_versions(arrivals, with_keys_of(touched, arrivals, revisions.ID)))
+    arrived = materialize(revisions.features_on_arrival(touched.select(*features.HISTORY_INPUTS), versions))
     rows = features.with_category_rate(revisions.as_exported(arrived), model.category_rates)
 
     carried = ["load_batch_id", "customer_id", "transaction_datetime", "transaction_amount"]
@@ -59,5 +59,5 @@ def score_with_history(
         risk_band().alias("risk_band"),
         flag(F.col("fraud_probability") >= model.threshold).alias("alert"),
     )
-    scores.put(batch_id, scored)
+    scores.append(batch_id, scored)
     history.upsert(batch_id, revisions.last_arrivals(versions))

@@ -4,35 +4,45 @@ A micro-batch is reduced by aggregation before it meets the stored state. A busy
 passes through one task record by record, as it would with a per-key state function.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.operators.cleaning import sound_records
 from paysieve.operators.features import MAX_ROWS, MEAN_ROWS
 from paysieve.operators.keyed import with_keys_of, without_keys_of
 from paysieve.runtime import materialize
-from paysieve.sources.tables import KeyedTable, Table
+from paysieve.sources.tables import KeyedTable, Log
 
 EVENT = ("transaction_datetime", "transaction_id", "transaction_amount", "device_id", "customer_region")
 
 
-def append_unseen(table: Table, rows: DataFrame, batch_id: int, time: str | None = None) -> DataFrame:
-    """Append and return the distinct `rows` that no earlier micro-batch put in the table.
+def by_day(rows: DataFrame) -> DataFrame:
+    """Lay out a log with a `day` column so that each file holds few days."""
+    return rows.repartitionByRange("day", F.xxhash64(*rows.columns)).sortWithinPartitions("day")
 
-    Naming a never-null `time` column lets the scan skip the files that end before the rows begin.
+
+def on_days(stored: DataFrame, batch: DataFrame, day: Column) -> DataFrame:
+    """The `stored` rows of the days that a batch touches. They are listed, so that the scan skips all other files."""
+    days = batch.select(day).distinct().collect()
+    return stored.where(f"day IN ({', '.join(str(number) for number, in days) or 'NULL'})")
+
+
+def append_unseen(log: Log, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Append and return the distinct `rows` that no earlier micro-batch put in the log.
+
+    If they have a `day`, only those days of the log are read.
     """
-    unseen = rows.distinct()
-    earlier = [commit for commit in table.live() if commit.tag != str(batch_id)]
-    if earlier:
-        unseen, stored = materialize(unseen), table.read_commits(earlier)
-        if time:
-            stored = stored.where(F.col(time) >= unseen.agg(F.min(time)).scalar())
-        # Narrowing the table to the batch first spares shuffling it.
+    unseen, stored = rows.distinct(), log.before(batch_id)
+    if stored is not None:
+        unseen = materialize(unseen)
+        if "day" in rows.columns:
+            stored = on_days(stored, unseen, F.col("day"))
+        # Narrowing the log to the batch first spares shuffling it.
         unseen = without_keys_of(unseen, materialize(with_keys_of(stored, unseen, rows.columns)), rows.columns)
-    return table.put(batch_id, unseen)
+    return log.append(batch_id, unseen)
 
 
-def update_customer_state(customers: KeyedTable, devices: Table, records: DataFrame, batch_id: int) -> None:
+def update_customer_state(customers: KeyedTable, devices: Log, records: DataFrame, batch_id: int) -> None:
     """Fold a micro-batch into each customer's last seven distinct events and number of devices.
 
     Both merge the same way in any order, so late and resent records need no special care.

@@ -2,8 +2,9 @@
 
 import pytest
 
+from paysieve.errors import ValidationError
 from paysieve.operators import revisions
-from paysieve.plans import incremental
+from paysieve.plans import curation, incremental, marts
 from tests import samples
 from tests.comparison import assert_matches_definition, assert_same_rows, defined_rows
 from tests.faults import stopped_at
@@ -36,6 +37,7 @@ def test_one_delivery_per_run_and_then_a_replay(spark, growing_dirs, warehouse,
         (incremental.merge_load_batches, "curated.transaction_versions", 3),
         (incremental.daily_trend_restatement, "marts.daily_trend", 3),
         (incremental.feature_backfill, "curated.feature_history", 10),
+        (incremental.feature_backfill, "marts.history_features", 10),
     ],
 )
 def test_resuming_after_a_stop(spark, awkward_dir, warehouse, job, table, batch_id):
@@ -46,6 +48,30 @@ def test_resuming_after_a_stop(spark, awkward_dir, warehouse, job, table, batch_
     assert warehouse.table(table).live()[: len(finished)] == finished
 
 
+@pytest.mark.parametrize(
+    "job", [incremental.merge_load_batches, incremental.daily_trend_restatement, incremental.customer_dimension_upsert]
+)
+def test_a_record_added_to_an_applied_batch_is_refused_rather_than_lost(spark, tmp_path, warehouse, job):
+    def run(name, staged, deliveries):
+        job(spark, samples.write_tables(tmp_path / name, stg_transactions=staged, txn_batches=deliveries), warehouse.root)
+
+    run("first", [record()], [delivered(2)])
+    with pytest.raises(ValidationError, match="batch 2 has other records"):
+        run("more_delivered", [record()], [delivered(2), delivered(2, transaction_id="t2")])
+    with pytest.raises(ValidationError, match="batch 1 has other records"):
+        run("other_staged", [record(fraud_label=1)], [delivered(2)])
+
+
+def test_a_merge_reaches_the_clean_table_that_analysts_read(spark, tmp_path, warehouse, capsys):
+    data_dir = samples.write_tables(tmp_path, stg_transactions=[record()], txn_batches=[delivered(2, transaction_id="t2")])
+    curation.curated_clean(spark, data_dir, warehouse.root)
+    incremental.merge_load_batches(spark, data_dir, warehouse.root)
+    trend = marts.daily_trend(spark, data_dir, warehouse.root)
+    assert trend.first().total_txns == 2
+    trend.explain("formatted")
+    assert "ReadSchema: struct<transaction_datetime:timestamp_ntz,transaction_amount" in capsys.readouterr().out
+
+
 def test_a_void_holds_off_an_older_record_but_not_a_newer_one(spark, tmp_path, warehouse):
     def at(hour):
         return f"2024-01-05 {hour}:00:00"
@@ -74,10 +100,14 @@ def test_customer_keys_never_change_and_do_not_depend_on_how_runs_fall(spark, gr
     assert_same_rows(incremental.customer_dimension_upsert(spark, growing_dirs[-1]).collect(), rows)
 
 
-def test_backfilled_features_equal_a_full_recomputation(spark, growing_dirs, warehouse, tiny_slices):
-    columns = ["transaction_id", "customer_id", *revisions.HISTORY_FEATURES]
-    for data_dir in growing_dirs:
-        incremental.feature_backfill(spark, data_dir, warehouse.root)
+def test_backfilled_features_equal_a_full_recomputation_in_any_order_of_arrival(spark, tmp_path, warehouse, tiny_slices):
+    columns, tables = ["transaction_id", "customer_id", *revisions.HISTORY_FEATURES], samples.awkward_tables()
+    latest_first = sorted(tables["txn_batches"], key=lambda row: -row["load_batch_id"])
+    # Batch 10 with a part of batch 3, then the rest of that with the late batch 2, and then nothing new.
+    for run, arrived in enumerate([130, len(latest_first), len(latest_first)]):
+        data_dir = samples.write_tables(tmp_path / str(run), **tables | {"txn_batches": latest_first[:arrived]})
+        updates = incremental.feature_backfill(spark, data_dir, warehouse.root)
+        assert_matches_definition(updates, "feature_backfill", data_dir)
         stored = warehouse.keyed_table("marts.history_features", revisions.ID).read(columns)
         pooled = [row for row in defined_rows("history_features", data_dir) if row["scope"] == "pooled"]
         assert_same_rows(stored.collect(), [[row[name] for name in columns] for row in pooled])

@@ -8,10 +8,14 @@ from itertools import pairwise
 import pytest
 
 from paysieve.models.registry import ScoringModel
+from paysieve.operators import revisions
 from paysieve.operators.evaluation import ranking_metrics
 from paysieve.operators.revisions import HISTORY_FEATURES
 from paysieve.plans import ingestion, scoring, streams
+from paysieve.plans.catalog import JOBS
+from paysieve.runtime import materialize
 from paysieve.sources.inputs import DELIVERIES, FILES_PER_TRIGGER_SETTING, STAGED
+from paysieve.streaming import state
 from paysieve.streaming.runner import INTERVAL_SETTING
 from paysieve.streaming.scoring import score_records
 from tests import samples
@@ -48,6 +52,36 @@ def test_shuffled_arrival_with_stops(spark, tmp_path, warehouse, configure, job,
     assert_matches_definition(job(spark, str(folder), warehouse.root), job.__name__, str(folder))
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_a_stream_may_start_before_its_first_file(spark, tmp_path, warehouse, name):
+    folder = tmp_path / "input"
+    for table in samples.TABLES:
+        (folder / f"{table}.parquet").mkdir(parents=True)
+    assert JOBS[name](spark, str(folder), warehouse.root).isEmpty()
+    if name == "stream_velocity_alerts":
+        records = [samples.record(), samples.record(transaction_id="t2")]
+        samples.add_file(folder, STAGED.name, records)
+        complete = samples.write_tables(tmp_path / "complete", stg_transactions=records)
+        assert_matches_definition(JOBS[name](spark, str(folder), warehouse.root), name, complete)
+
+
+def test_a_late_record_opens_only_its_own_day_of_a_log(spark, capsys):
+    stored = materialize(spark.range(100).selectExpr("int(id) AS day"))
+    opened = state.on_days(stored, stored.where("day IN (3, 99)"), stored.day)
+    opened.explain("formatted")
+    assert "PushedFilters: [In(day, [3,99])]" in capsys.readouterr().out
+
+
+def test_the_history_that_a_batch_touches_is_found_in_one_scan(spark, awkward_dir, warehouse, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    history = warehouse.keyed_table("curated.history", revisions.ID)
+    for batch_id, table in enumerate([STAGED, DELIVERIES]):
+        history.upsert(batch_id, revisions.newest_sound(table.read(spark, awkward_dir)))
+    revisions.touched_by(history.read(), history.changes([1])).explain()
+    assert capsys.readouterr().out.count("history/00000001.") == 1
+
+
 def test_with_an_interval_a_stream_keeps_running_but_a_file_load_still_ends(spark, tmp_path, warehouse, configure):
     configure(INTERVAL_SETTING, "200 milliseconds")
     folder, alerts = tmp_path / "input", warehouse.table("marts.rule_alerts")

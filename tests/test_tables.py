@@ -68,6 +68,17 @@ def test_upserts_survive_replays_and_rewrites(spark, warehouse, monkeypatch):
     assert_same_rows(table.changes([1]).collect(), [("a", -1)])
 
 
+def test_a_log_is_compacted_and_a_replay_replaces_only_its_own_batch(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MANY_UPSERTS", 2)
+    log = tables.Log(warehouse.table("curated.log"))
+    for batch_id in range(5):
+        log.append(batch_id, pairs(spark, ("stopped", batch_id)))
+        log.append(batch_id, pairs(spark, ("a", batch_id)))
+    assert_same_rows(log.read().collect(), [("a", batch_id) for batch_id in range(5)])
+    assert sorted(values(log.before(4), "value")) == [0, 1, 2, 3]
+    assert len(warehouse.table("curated.log").live()) <= 3
+
+
 def test_a_batch_that_was_overtaken_is_refused_rather_than_lost(spark, warehouse):
     table = warehouse.keyed_table("curated.state", ["key"])
     table.upsert(3, pairs(spark, ("a", 1)))
