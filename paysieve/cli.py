@@ -4,13 +4,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from paysieve.plans.catalog import JOBS
 from paysieve.plans.scoring import MODEL_KINDS
 from paysieve.runtime import build_session
 
 # The command line's options that are passed on to a job, if it takes them.
-JOB_OPTIONS = ("output", "run_id", "model", "version")
+JOB_OPTIONS = ("output", "run_id", "model", "version", "jdbc_url")
+TREE_OPTIONS = ("trees", "depth", "max_training_rows")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -20,10 +22,14 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name that `list` gives")
     run.add_argument("--input", required=True, help="the folder of input tables")
-    run.add_argument("--output", help="the warehouse folder, for jobs that write tables")
+    run.add_argument("--output", help="the warehouse folder, for jobs that write or read its tables")
     run.add_argument("--run-id", type=int, help="the run under which quality results and progress are recorded")
     run.add_argument("--model", choices=MODEL_KINDS, help="the kind of saved model to score with")
     run.add_argument("--version", help="the version name of exports and saved models")
+    run.add_argument("--jdbc-url", help="a database that also gets the all-text export")
+    run.add_argument("--trees", type=int, help="how many trees a forest or boosted model has")
+    run.add_argument("--depth", type=int, help="how deep they grow")
+    run.add_argument("--max-training-rows", type=int, help="about how many labelled rows they are fitted on at most")
     run.add_argument("--save", metavar="NEW_FOLDER", help="write the result there as Parquet instead of showing it")
     run.add_argument("--rows", type=int, default=50, help="how many rows of the result to show")
     return parser
@@ -37,9 +43,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     job = JOBS[request.job]
-    options = {name: value for name in JOB_OPTIONS if (value := getattr(request, name)) is not None}
-    for name in options.keys() - inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    options, tree_options = (
+        {name: value for name in names if (value := getattr(request, name)) is not None}
+        for names in (JOB_OPTIONS, TREE_OPTIONS)
+    )
+    for name in [*(options.keys() - parameters), *([] if "tree_settings" in parameters else tree_options)]:
         parser.error(f"{request.job} does not take --{name.replace('_', '-')}")
+    if tree_options:
+        options["tree_settings"] = replace(parameters["tree_settings"].default, **tree_options)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("paysieve").setLevel(logging.INFO)

@@ -5,28 +5,30 @@ predictors that are divided by their training deviation. The intercept is not pe
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, VectorAssembler
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.errors import require
 from paysieve.models.classifiers import TARGET, VECTOR, Classifier, with_vector
 from paysieve.models.predictors import LABEL, PREDICTORS
 from paysieve.models.splits import Split
+from paysieve.operators.lookups import lookup_all
+from paysieve.operators.ordered import dense_keys
+from paysieve.runtime import concurrently
 
 MAX_ITERATIONS = 5_000
 TOLERANCE = 1e-6
 # The solver watches the mean loss, in which a category seen once hardly shows. So with indicators the
 # tolerance applies to the summed loss.
 SUMMED_LOSS_TOLERANCE = 1e-4
-# A model holds one coefficient per category value, so their number needs a limit; beyond it fitting fails.
-MAX_CATEGORY_VALUES = 2_000_000
 
 
 def training_deviations(split: Split, predictors: Sequence[str] = PREDICTORS) -> dict[str, float]:
@@ -93,29 +95,67 @@ def fit_logistic(split: Split, predictors: Sequence[str] = PREDICTORS, exact: bo
         weights = _newton_step(split.train, predictors, weights, penalties=np.append(scales**2, 0))
 
     terms = [f"{weight!r}D * {name}" for weight, name in zip(weights.tolist(), [*predictors, "1"], strict=True)]
-    formula = f"SELECT *, 1 / (1 + exp(-({' + '.join(terms)}))) AS fraud_probability FROM __THIS__"
-    return Classifier(PipelineModel([SQLTransformer(statement=formula)]), tuple(predictors))
+    return Classifier.of_formula(f"1 / (1 + exp(-({' + '.join(terms)})))", predictors)
+
+
+@dataclass(frozen=True)
+class _CategoryIndex:
+    """The `size` training values of a carried category, stored with the numbers from 0 on in `column`."""
+
+    category: str
+    column: str
+    values: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, train: DataFrame, category: str) -> "_CategoryIndex":
+        column = f"_{category}_index"
+        values = dense_keys(train.select(F.col("source")[category].alias(f"_{category}")).dropna().distinct(), column)
+        return cls(category, column, values.withColumn(column, F.col(column) - 1), values.count())
+
+
+def _with_indexes(rows: DataFrame, indexes: Sequence[_CategoryIndex]) -> DataFrame:
+    """Add each category's index. Null and unseen values get the one after the last, which the encoder drops."""
+    texts = {f"_{index.category}": F.col("source")[index.category] for index in indexes}
+    found = lookup_all(rows.withColumns(texts), {(f"_{index.category}",): index.values for index in indexes})
+    numbers = [
+        F.coalesce(index.column, F.lit(index.size)).alias(
+            index.column, metadata={"ml_attr": {"type": "nominal", "num_vals": index.size + 1}}
+        )
+        for index in indexes
+    ]
+    return found.select(*rows.columns, *numbers)
+
+
+@dataclass(frozen=True)
+class CategoricalClassifier:
+    """A classifier with the tables that number its category values. Only the coefficients are held in memory."""
+
+    classifier: Classifier
+    indexes: Sequence[_CategoryIndex] = ()
 
+    def score(self, inputs: DataFrame) -> DataFrame:
+        return self.classifier.score(_with_indexes(inputs, self.indexes)).select(*inputs.columns, "fraud_probability")
 
-def fit_logistic_with_categories(split: Split, predictors: Sequence[str], categories: Sequence[str]) -> Classifier:
+
+def fit_logistic_with_categories(
+    split: Split, predictors: Sequence[str], categories: Sequence[str]
+) -> CategoricalClassifier:
     """Fit the model with an unscaled 0/1 indicator for every training value of the carried `categories`.
 
     Null and unseen values set no indicator.
     """
     if not all(split.train_sizes):
-        return Classifier(None, tuple(predictors))
-    named_values = ", ".join(f"concat('{name}=', source.{name})" for name in categories)
-    listing = SQLTransformer(statement=f"SELECT *, array_compact(array({named_values})) AS _values FROM __THIS__")
-    encoder = CountVectorizer(inputCol="_values", outputCol="_indicators", vocabSize=MAX_CATEGORY_VALUES + 1)
-    encoding = encoder.fit(listing.transform(split.train))
-    require(len(encoding.vocabulary) <= MAX_CATEGORY_VALUES, f"{categories} have too many values for a linear model")
-
+        return CategoricalClassifier(Classifier(None, tuple(predictors)))
+    numbering = {name: partial(_CategoryIndex.of, split.train, name) for name in categories}
+    indexes = [index for index in concurrently(split.rows.sparkSession, numbering).values() if index.size]
+    indicators = {index.column: f"_{index.category}_indicators" for index in indexes}
     factors = [1 / deviation for deviation in training_deviations(split, predictors).values()]
     stages = [
         ElementwiseProduct(scalingVec=factors, inputCol=VECTOR, outputCol="_scaled"),
-        listing,
-        encoding,
-        VectorAssembler(inputCols=["_scaled", "_indicators"], outputCol="_features"),
+        *(OneHotEncoder(inputCol=index, outputCol=vector) for index, vector in indicators.items()),
+        VectorAssembler(inputCols=["_scaled", *indicators.values()], outputCol="_features"),
         _regression(split, "_features", min(TOLERANCE, SUMMED_LOSS_TOLERANCE / sum(split.train_sizes))),
     ]
-    return Classifier(Pipeline(stages=stages).fit(with_vector(split.train, predictors)), tuple(predictors))
+    fitted = Pipeline(stages=stages).fit(with_vector(_with_indexes(split.train, indexes), predictors))
+    return CategoricalClassifier(Classifier(fitted, tuple(predictors)), indexes)

@@ -1,6 +1,8 @@
-"""Whether the distribution of scores moves over time. Labels play no part, so this works before cases are resolved."""
+"""Whether scores and predictors move over time. Labels play no part, so this works before cases are resolved."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.risk import is_scored
@@ -10,6 +12,7 @@ from paysieve.operators.ordered import running_totals
 from paysieve.runtime import materialize
 
 STABILITY_BINS = 10
+DRIFT_DECIMALS = 6
 # An empty bin counts as this share, which keeps the logarithm finite.
 SMALLEST_SHARE = 0.0001
 
@@ -37,57 +40,99 @@ def mean_score_by_period(scored: DataFrame) -> DataFrame:
     )
 
 
+def _bin_shares(bins: int) -> Column:
+    """An aggregate of rows with a `bin` and a `count`."""
+    shares = (F.expr(f"sum(IF(bin = {index}, count, 0)) / sum(count)") for index in range(bins))
+    return F.array(*(F.greatest(share, F.lit(SMALLEST_SHARE)) for share in shares)).alias("shares")
+
+
+def _psi() -> Column:
+    """The population stability index of the `shares` against the `baseline`."""
+    terms = F.zip_with("shares", "baseline", lambda actual, expected: (actual - expected) * F.log(actual / expected))
+    return F.aggregate(terms, F.lit(0.0), lambda psi, term: psi + term).alias("psi")
+
+
 def stability_index(scored: DataFrame, bins: int = STABILITY_BINS) -> DataFrame:
     """Each week's population stability index against the first month. A score on an edge is in the lower bin."""
     edges_below = sum((F.col("score") > edge / bins).cast("int") for edge in range(1, bins))
     histogram = materialize(_dated_scores(scored).groupBy("date", edges_below.alias("bin")).count())
-    shares = [
-        F.greatest(F.expr(f"sum(IF(bin = {index}, count, 0)) / sum(count)"), F.lit(SMALLEST_SHARE))
-        for index in range(bins)
-    ]
     periods = histogram.groupBy(_compared_week(histogram)).agg(
-        F.sum("count").alias("scored_txns"), F.array(*shares).alias("shares")
+        F.sum("count").alias("scored_txns"), _bin_shares(bins)
     )
-    terms = F.zip_with("shares", "baseline", lambda actual, expected: (actual - expected) * F.log(actual / expected))
     return (
         periods.where("week_start IS NOT NULL")
         .withColumn("baseline", periods.where("week_start IS NULL").select("shares").scalar())
-        .select("week_start", "scored_txns", F.aggregate(terms, F.lit(0.0), lambda psi, term: psi + term).alias("psi"))
+        .select("week_start", "scored_txns", _psi())
     )
 
 
-def ks_distance(scored: DataFrame) -> DataFrame:
-    """Each week's exact two-sample Kolmogorov-Smirnov distance from the first month.
+def _largest_gaps(counts: DataFrame, within: Sequence[str], sample: str) -> DataFrame:
+    """Each sample's exact two-sample Kolmogorov-Smirnov distance from the baseline, and its `size`.
 
-    Between two of a week's scores its own distribution is flat, so the gap peaks at one of them or just
-    before it. The baseline is therefore looked up at the weeks' scores, in one ranking of all scores,
-    instead of being repeated for every week.
+    The stored `counts` have a `count` per `value` and `sample`, which is null for the baseline. Between two of a
+    sample's values its own distribution is flat, so the gap peaks at one of them or just before it. The baseline is
+    therefore looked up at the samples' values, in one ranking of all values, instead of being repeated for each.
     """
-    dated = _dated_scores(scored)
-    days = materialize(dated.groupBy("date").count())
-    week = _compared_week(days)
-    sizes = days.groupBy(week).agg(F.sum("count").alias("scored_txns"))
+    in_baseline, groups = F.isnull(sample), [*within, sample]
+    sizes = counts.groupBy(*groups).agg(F.sum("count").alias("size"))
+    sizes = sizes.withColumn("baseline", F.max(F.when(in_baseline, F.col("size"))).over(Window.partitionBy(*within)))
 
-    # A baseline score is ranked both before and after equal weekly scores, to count "up to" and "below".
-    sides = F.explode(F.expr("IF(week_start IS NULL, array(-1, 1), array(0))"))
+    # A baseline value is ranked both before and after equal values of samples, to count "up to" and "below".
+    sides = F.explode(F.when(in_baseline, F.lit([-1, 1])).otherwise(F.lit([0])))
     pooled = running_totals(
-        dated.select(week, "score").withColumn("side", sides),
-        [],
-        ["score", "side", "week_start"],
-        txns=F.count("*"),
-        up_to=F.expr("count_if(side = -1)"),
-        below=F.expr("count_if(side = 1)"),
+        counts.withColumn("side", sides),
+        within,
+        ["value", "side", sample],
+        txns=F.sum("count"),
+        up_to=F.expr("sum(IF(side = -1, count, 0))"),
+        below=F.expr("sum(IF(side = 1, count, 0))"),
     )
-    located = ["score", "running_up_to", "running_below"]
-    weekly = materialize(pooled.where("side = 0").select("week_start", *located, "txns"))
+    located = ["value", "running_up_to", "running_below"]
+    sampled = materialize(pooled.where("side = 0").select(*groups, *located, "txns"))
     gap = F.greatest(
-        F.expr("abs(running_txns / scored_txns - running_up_to / baseline_txns)"),
-        F.expr("abs((running_txns - txns) / scored_txns - running_below / baseline_txns)"),
-    )
-    steps = running_totals(weekly, ["week_start"], located, txns=F.sum("txns"))
-    return (
-        lookup(steps, sizes, ["week_start"], stored=weekly)
-        .withColumn("baseline_txns", sizes.where("week_start IS NULL").select("scored_txns").scalar())
-        .groupBy("week_start", "scored_txns", "baseline_txns")
-        .agg(F.max(gap).alias("ks_distance"))
+        F.expr("abs(running_txns / size - running_up_to / baseline)"),
+        F.expr("abs((running_txns - txns) / size - running_below / baseline)"),
     )
+    steps = running_totals(sampled, groups, located, txns=F.sum("txns"))
+    compared = lookup(steps, materialize(sizes), groups, stored=sampled)
+    return compared.groupBy(*groups, "size").agg(F.max(gap).alias("ks_distance"), F.max("baseline").alias("baseline"))
+
+
+def ks_distance(scored: DataFrame) -> DataFrame:
+    """Each week's exact two-sample Kolmogorov-Smirnov distance from the first month."""
+    dated = _dated_scores(scored)
+    counts = materialize(dated.groupBy(_compared_week(dated), F.col("score").alias("value")).count())
+    gaps = _largest_gaps(counts, [], "week_start")
+    return gaps.selectExpr("week_start", "size AS scored_txns", "baseline AS baseline_txns", "ks_distance")
+
+
+def _quantile_edges(baseline: DataFrame, bins: int) -> DataFrame:
+    """Per feature, the distinct smallest values that have one, two and up to all but one of the bins' shares."""
+    steps = running_totals(baseline, ["feature"], ["value"], txns=F.sum("count"))
+    sizes = F.broadcast(baseline.groupBy("feature").agg(F.sum("count").alias("size")))
+    passed, reached = (f"least({bins} * ({rows}) DIV size, {bins - 1})" for rows in ("running_txns - txns", "running_txns"))
+    edges = steps.join(sizes, "feature").where(f"{reached} > {passed}")
+    return edges.groupBy("feature").agg(F.collect_list("value").alias("edges"))
+
+
+def column_drift(
+    baseline: DataFrame, compared: DataFrame, sample: str, columns: Sequence[str], bins: int = STABILITY_BINS
+) -> DataFrame:
+    """For each `sample` of the `compared` rows and each column (`feature`), its distance from the baseline.
+
+    Values are rounded to six decimals. `psi` is over the baseline's exact quantiles, with a value on an edge in the
+    lower bin, and `ks_distance` is exact. An empty baseline gives no rows. What is broadcast has a row per column.
+    """
+    rows = compared.select(sample, *columns).unionByName(baseline.select(*columns), allowMissingColumns=True)
+    # Rounding is slow, so it comes after equal values have been counted together.
+    exact = rows.unpivot(sample, list(columns), "feature", "value").groupBy("feature", sample, "value").count()
+    rounded = exact.groupBy("feature", sample, F.round("value", DRIFT_DECIMALS).alias("value"))
+    counts = materialize(rounded.agg(F.sum("count").alias("count")))
+
+    edges = F.broadcast(_quantile_edges(counts.where(F.isnull(sample)), bins))
+    binned = counts.join(edges, "feature").withColumn("bin", F.expr("size(filter(edges, edge -> edge < value))"))
+    shares = materialize(binned.groupBy("feature", sample).agg(_bin_shares(bins)))
+    expected = F.broadcast(shares.where(F.isnull(sample)).selectExpr("feature", "shares AS baseline"))
+    indexes = shares.join(expected, "feature").select("feature", sample, _psi())
+    both = _largest_gaps(counts, ["feature"], sample).join(indexes, ["feature", sample])
+    return both.selectExpr(sample, "feature", "size AS txn_count", "psi", "ks_distance")

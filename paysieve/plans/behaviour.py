@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.operators import analytics, features, rules, time_windows
 from paysieve.plans.curation import CLEAN_EXPORT
 from paysieve.plans.shared import modelling_rows
-from paysieve.runtime import materialize, scratch_scope
+from paysieve.runtime import materialize, rereadable, scratch_scope
 from paysieve.schema import IDENTIFIERS
 from paysieve.sources.warehouse import DEFAULT_VERSION, Warehouse
 
@@ -16,7 +16,7 @@ FEATURE_TABLE = "marts.feature_matrix"
 def publish_features(warehouse: Warehouse, version: str) -> DataFrame:
     """Derive the features from a version of the clean export. The table keeps the ids; the CSV copy has none."""
     clean = materialize(warehouse.export(CLEAN_EXPORT).read(version))
-    matrix = warehouse.publish(FEATURE_TABLE, features.feature_matrix(clean))
+    matrix = warehouse.table(FEATURE_TABLE).replace(features.feature_matrix(clean), version)
     exported = warehouse.export("feature_matrix").put(version, matrix.drop(*IDENTIFIERS))
     rows, fraud_rate_pct = matrix.selectExpr("count(*)", "100 * avg(fraud_label)").first()
     warehouse.report("feature_matrix", rows=rows, columns=len(exported.columns), fraud_rate_pct=fraud_rate_pct)
@@ -26,9 +26,13 @@ def publish_features(warehouse: Warehouse, version: str) -> DataFrame:
 def feature_matrix(
     spark: SparkSession, data_dir: str, output: str | None = None, version: str = DEFAULT_VERSION
 ) -> DataFrame:
-    """Derive the twelve behaviour, time, merchant, device and region features and export them as versioned CSV."""
+    """Derive the twelve behaviour, time, merchant, device and region features and export them as versioned CSV.
+
+    They start from the clean export of that version, which is first made from staging if it does not exist.
+    """
     warehouse = Warehouse(spark, output)
-    warehouse.export(CLEAN_EXPORT).put(version, modelling_rows(spark, data_dir))
+    if not warehouse.export(CLEAN_EXPORT).newest(version):
+        warehouse.export(CLEAN_EXPORT).put(version, modelling_rows(spark, data_dir))
     gaps = ["time_since_last_txn", *features.GAP_FLAGS]
     others = [name for name in features.FEATURES if name not in gaps]
     return publish_features(warehouse, version).select(*analytics.HISTORY_COLUMNS, *gaps, *others)
@@ -36,7 +40,7 @@ def feature_matrix(
 
 def switching_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud among transactions with and without a new device or a change of region."""
-    clean = materialize(modelling_rows(spark, data_dir).select(*features.HISTORY_INPUTS, "fraud_label"))
+    clean = rereadable(modelling_rows(spark, data_dir, [*features.HISTORY_INPUTS, "fraud_label"]))
     return analytics.switching_analysis(features.with_history_features(clean))
 
 
@@ -47,9 +51,9 @@ def time_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def abnormal_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts more than three times the customer's trailing mean."""
-    return rules.abnormal_amount_alerts(modelling_rows(spark, data_dir))
+    return rules.abnormal_amount_alerts(modelling_rows(spark, data_dir, analytics.HISTORY_COLUMNS))
 
 
 def rapid_switch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes of device or region within an hour of the customer's previous transaction."""
-    return rules.rapid_switch_alerts(modelling_rows(spark, data_dir))
+    return rules.rapid_switch_alerts(modelling_rows(spark, data_dir, [*features.HISTORY_INPUTS, "fraud_label"]))

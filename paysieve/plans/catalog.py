@@ -16,6 +16,7 @@ from paysieve.plans import (
     monitoring,
     operations,
     profiles,
+    retraining,
     scoring,
     star_loads,
     streams,
@@ -31,6 +32,7 @@ MODULES = (
     behaviour,
     experiments,
     scoring,
+    retraining,
     monitoring,
     operations,
     incremental,

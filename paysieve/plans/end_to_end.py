@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paysieve.errors import require
 from paysieve.functions.measures import amount_total
+from paysieve.models.trees import FOREST, TreeSettings
 from paysieve.plans import behaviour, curation, ingestion, marts, scoring, star_loads
 from paysieve.runtime import concurrently, summary_table
 from paysieve.sources.inputs import LANDING_LINES, STAGED
@@ -69,6 +70,7 @@ def _build_marts(run: _Run, staging: DataFrame) -> dict[str, Totals]:
         return {f"dim_{dimension.name}": table for dimension, table in star.dimensions.items()} | {"fact": star.fact}
 
     def flag() -> DataFrame:
+        marts.define_view(warehouse)
         return marts.publish_rule_flags(warehouse, star_loads.open_star(warehouse))
 
     clean = partial(curation.publish_clean_table, warehouse, staging, run.run_id)
@@ -77,11 +79,12 @@ def _build_marts(run: _Run, staging: DataFrame) -> dict[str, Totals]:
     return totals | run.stage("rule_flags", flag, expected=lambda: totals["fact"])
 
 
-def _build_scores(run: _Run, staging: DataFrame) -> dict[str, Totals]:
+def _build_scores(run: _Run, staging: DataFrame, tree_settings: TreeSettings) -> dict[str, Totals]:
     warehouse, version = run.warehouse, run.version
 
     def score() -> DataFrame:
-        return scoring.publish_scores(warehouse, warehouse.table(behaviour.FEATURE_TABLE).read(), version)
+        matrix = warehouse.table(behaviour.FEATURE_TABLE).read(version)
+        return scoring.publish_scores(warehouse, matrix, version, tree_settings)
 
     export = partial(curation.export_clean_rows, warehouse, staging, version)
     derive = partial(behaviour.publish_features, warehouse, version)
@@ -90,7 +93,9 @@ def _build_scores(run: _Run, staging: DataFrame) -> dict[str, Totals]:
     return totals | run.stage("scores", score, expected=lambda: totals["feature_matrix"])
 
 
-def end_to_end_run(spark: SparkSession, data_dir: str, output: str | None = None, run_id: int = 1) -> DataFrame:
+def end_to_end_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: int = 1, tree_settings: TreeSettings = FOREST
+) -> DataFrame:
     """Take staged records and delivered files through quality checks, star, rules, features and scoring.
 
     Returns each table's row count and total amount, and stops if they do not reconcile from stage to
@@ -108,7 +113,10 @@ def end_to_end_run(spark: SparkSession, data_dir: str, output: str | None = None
 
     totals = run.stage("staging", stage_records, expected=records_received)
     staging = warehouse.table(STAGING_TABLE).read()
-    branches = {"marts": partial(_build_marts, run, staging), "scores": partial(_build_scores, run, staging)}
+    branches = {
+        "marts": partial(_build_marts, run, staging),
+        "scores": partial(_build_scores, run, staging, tree_settings),
+    }
     for branch in concurrently(spark, branches).values():
         totals |= branch
     rows = [(name, count, amount and Decimal(amount)) for name, (count, amount) in totals.items()]

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from paysieve.models import logistic, predictors, reasons, shapley, splits, trees
 from paysieve.models.classifiers import Classifier
 from paysieve.models.predictors import CATEGORIES, PREDICTORS
+from paysieve.models.registry import FOREST_MODEL, ScoringModel
 from paysieve.models.splits import Split
+from paysieve.models.trees import BOOSTING, FOREST, TreeSettings
 from paysieve.operators import evaluation, features
 from paysieve.plans.shared import modelling_rows
-from paysieve.runtime import concurrently, materialize, summary_table
+from paysieve.runtime import concurrently, materialize, rereadable, summary_table
 from paysieve.sources.warehouse import DEFAULT_VERSION, Warehouse
 
-CONTENDERS = {"logistic_regression": logistic.fit_logistic, "random_forest": trees.fit_forest}
 EXPORTED_IMPORTANCES = 50
 METRIC_DECIMALS = 4
 # Keeps the log loss of a confident mistake finite.
@@ -73,14 +74,14 @@ def normalized_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the labelled transactions 70/30 in exact class proportions, with balanced training weights."""
-    labels = materialize(modelling_rows(spark, data_dir).select("transaction_id", "fraud_label"))
+    labels = rereadable(modelling_rows(spark, data_dir, ["transaction_id", "fraud_label"]))
     return splits.stratified_split(labels).labelled
 
 
 def out_of_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the labelled transactions by time, with the category fraud rate fitted on the earlier part."""
     columns = ["transaction_id", "transaction_datetime", "fraud_label"]
-    split = splits.out_of_time_split(materialize(modelling_rows(spark, data_dir).select(*columns, "merchant_category")))
+    split = splits.out_of_time_split(rereadable(modelling_rows(spark, data_dir, [*columns, "merchant_category"])))
     return split.labelled.select(*columns, "split", "merchant_fraud_rate", "class_weight")
 
 
@@ -123,27 +124,34 @@ def out_of_time_validation(spark: SparkSession, data_dir: str, output: str | Non
     return scored.select("transaction_id", "transaction_datetime", "fraud_label", floored.alias("fraud_probability"))
 
 
-def boosted_trees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def boosted_trees(
+    spark: SparkSession, data_dir: str, output: str | None = None, tree_settings: TreeSettings = BOOSTING
+) -> DataFrame:
     """Fit a gradient-boosted challenger to the forest and score its training and test rows."""
     split = splits.stratified_split(_inputs(spark, data_dir))
-    scored = materialize(trees.fit_boosted_trees(split).score(split.labelled).select(*_SPLIT_SCORES))
+    model = trees.fit_boosted_trees(split, settings=tree_settings)
+    scored = materialize(model.score(split.labelled).select(*_SPLIT_SCORES))
     Warehouse(spark, output).report("boosted_trees", **held_out_metrics(scored))
     return scored
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison(spark: SparkSession, data_dir: str, tree_settings: TreeSettings = FOREST) -> DataFrame:
     """The logistic baseline against the random forest on the same held-out transactions."""
     split = splits.stratified_split(_inputs(spark, data_dir))
     sizes = (sum(split.train_sizes), sum(split.test_sizes), split.test_sizes.fraud)
+    contenders = {
+        "logistic_regression": logistic.fit_logistic,
+        "random_forest": partial(trees.fit_forest, settings=tree_settings),
+    }
 
     def result(name: str) -> tuple:
         if not all(split.train_sizes + split.test_sizes):
             return name, *sizes, None, None
-        return name, *sizes, *assess(CONTENDERS[name](split), split).values()
+        return name, *sizes, *assess(contenders[name](split), split).values()
 
     return summary_table(
         spark,
-        concurrently(spark, {name: partial(result, name) for name in CONTENDERS}).values(),
+        concurrently(spark, {name: partial(result, name) for name in contenders}).values(),
         "model string, train_rows bigint, test_rows bigint, test_fraud_rows bigint, "
         "roc_auc double, average_precision double",
     )
@@ -154,25 +162,32 @@ def forest_importances(
     data_dir: str,
     output: str | None = None,
     version: str = DEFAULT_VERSION,
-    tree_count: int = trees.FOREST_TREES,
+    tree_settings: TreeSettings = FOREST,
 ) -> DataFrame:
     """Rank the predictors by how much the random forest relies on them, and export the ranking as CSV."""
-    forest = trees.fit_forest(splits.stratified_split(_inputs(spark, data_dir)), trees=tree_count)
+    forest = trees.fit_forest(splits.stratified_split(_inputs(spark, data_dir)), settings=tree_settings)
     return export_importances(Warehouse(spark, output), forest, version)
 
 
-def shapley_explanations(spark: SparkSession, data_dir: str, tree_count: int = trees.FOREST_TREES) -> DataFrame:
+def shapley_explanations(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    version: str = DEFAULT_VERSION,
+    tree_settings: TreeSettings = FOREST,
+) -> DataFrame:
     """Divide each transaction's forest score among its predictors by their exact Shapley values.
 
-    `base_value` and the `shap_` columns add up to `fraud_probability`; `reason_codes` names the three
-    predictors that raise it most.
+    The forest is the warehouse's saved one, or else is fitted now. `base_value` and the `shap_` columns add up to
+    its `fraud_probability`; `reason_codes` names the three predictors that raise it most.
     """
-    inputs = _inputs(spark, data_dir)
-    forest = trees.fit_forest(splits.stratified_split(inputs), trees=tree_count)
+    warehouse, inputs = Warehouse(spark, output), _inputs(spark, data_dir)
+    if ScoringModel.exists(warehouse, FOREST_MODEL, version):
+        forest = ScoringModel.load(warehouse, FOREST_MODEL, version).classifier
+    else:
+        forest = trees.fit_forest(splits.stratified_split(inputs), settings=tree_settings)
     values = {name: F.col(f"shap_{name}") for name in forest.predictors}
-    explained = reasons.with_strongest(shapley.with_shapley_values(forest, inputs), values)
-    total = sum(values.values(), F.col("base_value"))
-    probability = F.least(F.greatest(total, F.lit(0.0)), F.lit(1.0)).alias("fraud_probability")
+    explained = reasons.with_strongest(shapley.with_shapley_values(forest, forest.score(inputs)), values)
     return explained.select(
-        "transaction_id", "fraud_label", probability, "reason_codes", "base_value", *values.values()
+        "transaction_id", "fraud_label", "fraud_probability", "reason_codes", "base_value", *values.values()
     )

@@ -1,14 +1,24 @@
-"""The analysts' marts: the wide view, trends, customer behaviour and rule flags."""
+"""The analysts' marts: the wide view, trends, customer behaviour and rule flags.
+
+Given the `output` of a warehouse that has a clean table, the single reports read just the columns they need from it,
+with all the files and deliveries that were merged there. Otherwise they clean staging first.
+"""
+
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paysieve.errors import require
+from paysieve.functions.measures import combined_fraud_measures, fraud_measures
 from paysieve.operators import analytics, linkage, rules, star
-from paysieve.plans.shared import warehouse_rows
-from paysieve.plans.star_loads import load_star
-from paysieve.runtime import materialize
+from paysieve.operators.analytics import HISTORY_COLUMNS
+from paysieve.plans.shared import analyst_rows, warehouse_rows
+from paysieve.plans.star_loads import VIEW_NAME, bring_up_to_date, load_star, open_star, register_star
+from paysieve.runtime import materialize, rereadable, scratch_scope
 from paysieve.sources.warehouse import Warehouse
 
-VIEW_NAME = "fraud_analytics"
 RULE_FLAGS_TABLE = "marts.rule_flags"
 RULE_INPUTS = (
     "transaction_id",
@@ -18,88 +28,140 @@ RULE_INPUTS = (
     "previous_fraud_flag",
     "fraud_label",
 )
-
-
-def define_view(loaded: star.Star) -> DataFrame:
-    """Make the fact with all its dimensions available to SQL in this session."""
-    view = loaded.select()
-    view.createOrReplaceTempView(VIEW_NAME)
-    return view
+_MEASURED = ("transaction_datetime", "transaction_amount", "fraud_label")
+# The reports of the analyst pack, as functions of the wide view, each with the column that its control totals cover.
+ANALYST_PACK = {
+    "daily_trend": (analytics.daily_trend, "fraud_rate_pct"),
+    "weekly_trend": (analytics.weekly_trend, "fraud_loss"),
+    "velocity_last4": (analytics.velocity_last4, "txn_count_last4"),
+    "high_velocity": (analytics.high_velocity, "fraud_label"),
+    "amount_deviation": (analytics.amount_deviation, "deviation"),
+    "multi_device_or_region": (analytics.multi_device_or_region, "region_count"),
+    "merchant_category_risk": (analytics.category_risk, "fraud_rate_pct"),
+    "cohort_fraud": (analytics.cohort_fraud, "total_txns"),
+    "rule_flags": (rules.rule_flags, "total_rule_score"),
+    "investigation_summary": (lambda view: rules.investigation_summary(rules.rule_flags(view)), "transaction_amount"),
+}
+
+
+def define_view(warehouse: Warehouse) -> None:
+    """Enter the stored star and its wide view in the catalog. In this session the view also goes by its short name."""
+    warehouse.spark.table(register_star(warehouse)).createOrReplaceTempView(VIEW_NAME)
 
 
 def publish_rule_flags(warehouse: Warehouse, loaded: star.Star) -> DataFrame:
     return warehouse.publish(RULE_FLAGS_TABLE, rules.rule_flags(loaded.select(RULE_INPUTS)))
 
 
-def _flags_without_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def _flags_without_star(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     needed = dict.fromkeys([*RULE_INPUTS, *star.RECENCY, *star.CUSTOMER.attributes, *star.GEO.business_key])
-    clean = materialize(warehouse_rows(spark, data_dir, list(needed)))
+    clean = rereadable(analyst_rows(spark, data_dir, output, list(needed)))
     return rules.rule_flags(star.conform(clean, [star.CUSTOMER, star.GEO]))
 
 
 def analytics_view(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the star and rejoin it as the wide view `fraud_analytics`."""
-    return define_view(load_star(Warehouse(spark, output), warehouse_rows(spark, data_dir)))
+    warehouse = Warehouse(spark, output)
+    loaded = load_star(warehouse, warehouse_rows(spark, data_dir))
+    define_view(warehouse)
+    return loaded.select()
 
 
 def investigation_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From staging through star, view and rule flags to the 50 transactions to investigate first."""
     warehouse = Warehouse(spark, output)
     loaded = load_star(warehouse, warehouse_rows(spark, data_dir))
-    define_view(loaded)
+    define_view(warehouse)
     return rules.investigation_summary(publish_rule_flags(warehouse, loaded))
 
 
 def rule_flags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the table of every transaction's three rule flags and rule score."""
-    return Warehouse(spark, output).publish(RULE_FLAGS_TABLE, _flags_without_star(spark, data_dir)).drop("fraud_label")
+    flags = _flags_without_star(spark, data_dir, output)
+    return Warehouse(spark, output).publish(RULE_FLAGS_TABLE, flags).drop("fraud_label")
 
 
-def rule_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_effectiveness(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Back-test the rules and their combinations: workload raised against fraud caught."""
-    return rules.rule_effectiveness(_flags_without_star(spark, data_dir))
+    return rules.rule_effectiveness(_flags_without_star(spark, data_dir, output))
 
 
-def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_trend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fraud volume, rate and loss day by day."""
-    return analytics.daily_trend(warehouse_rows(spark, data_dir))
+    return analytics.daily_trend(analyst_rows(spark, data_dir, output, _MEASURED))
 
 
-def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_trend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Transactions, fraud cases and loss by week of the year."""
-    return analytics.weekly_trend(warehouse_rows(spark, data_dir))
+    return analytics.weekly_trend(analyst_rows(spark, data_dir, output, _MEASURED))
 
 
-def velocity_last4(spark: SparkSession, data_dir: str) -> DataFrame:
+def velocity_last4(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every transaction's count over its customer's last four."""
-    return analytics.velocity_last4(warehouse_rows(spark, data_dir))
+    return analytics.velocity_last4(analyst_rows(spark, data_dir, output, HISTORY_COLUMNS))
 
 
-def high_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_velocity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The transactions whose count over the customer's last six reaches the suspicion level."""
-    return analytics.high_velocity(warehouse_rows(spark, data_dir))
+    return analytics.high_velocity(analyst_rows(spark, data_dir, output, HISTORY_COLUMNS))
 
 
-def amount_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_deviation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How far each amount lies from its customer's all-time mean."""
-    return analytics.amount_deviation(warehouse_rows(spark, data_dir))
+    return analytics.amount_deviation(analyst_rows(spark, data_dir, output, HISTORY_COLUMNS))
 
 
-def multi_device_or_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_device_or_region(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The customers who paid from more than one device or region."""
-    return analytics.multi_device_or_region(star.conform(warehouse_rows(spark, data_dir), [star.GEO]))
+    clean = analyst_rows(spark, data_dir, output, ["customer_id", "device_id", *star.GEO.business_key])
+    return analytics.multi_device_or_region(star.conform(clean, [star.GEO]))
 
 
-def merchant_category_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchant_category_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merchant categories ranked by fraud loss, on clean data."""
-    return analytics.merchant_category_risk(warehouse_rows(spark, data_dir))
+    columns = ["transaction_id", "merchant_id", "merchant_category", *_MEASURED]
+    return analytics.merchant_category_risk(analyst_rows(spark, data_dir, output, columns))
 
 
-def cohort_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_fraud(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Customers' lifetime transaction and fraud counts by the month in which they first paid."""
-    return analytics.cohort_fraud(warehouse_rows(spark, data_dir))
+    return analytics.cohort_fraud(analyst_rows(spark, data_dir, output, HISTORY_COLUMNS))
 
 
-def shared_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_device_groups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Groups of customers linked through shared devices, with each group's fraud count."""
-    return linkage.shared_device_groups(warehouse_rows(spark, data_dir))
+    uses = analyst_rows(spark, data_dir, output, ["customer_id", "device_id", "fraud_label"])
+    return linkage.shared_device_groups(uses)
+
+
+def _require_totals_of(fact: DataFrame, reports: Mapping[str, DataFrame]) -> None:
+    due = fact.agg(*fraud_measures()).first()
+    for name in ("daily_trend", "weekly_trend", "merchant_category_risk"):
+        report = reports[f"report_{name}"].withColumnRenamed("fraud_loss_exposure", "fraud_loss")
+        totals = report.agg(*combined_fraud_measures()).first()
+        require(totals == due, f"{name} adds up to {totals} where the fact has {due}")
+
+
+def analyst_pack_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish all ten analyst reports from the stored warehouse, and return each one's control totals.
+
+    The warehouse first takes in any files and deliveries that it lacks. The reports become `marts.report_<name>`,
+    provided that the daily, weekly and category totals agree with the fact.
+    """
+    warehouse = Warehouse(spark, output)
+    with scratch_scope():
+        view = materialize(spark.table(bring_up_to_date(warehouse, data_dir)))
+        builders = {f"report_{name}": partial(build, view) for name, (build, _) in ANALYST_PACK.items()}
+        reports = warehouse.publish_all("marts", builders, partial(_require_totals_of, open_star(warehouse).fact))
+
+    def control_totals(name: str, column: str) -> DataFrame:
+        value = F.col(column).cast("decimal(38,6)")
+        return reports[f"report_{name}"].agg(
+            F.lit(name).alias("report"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum(F.abs(value))).alias("control_total"),
+            F.min(value).alias("control_min"),
+            F.max(value).alias("control_max"),
+        )
+
+    return reduce(DataFrame.union, (control_totals(name, column) for name, (_, column) in ANALYST_PACK.items()))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.functions.times import event_date, week_start
+from paysieve.models import calibration
 from paysieve.operators import drift, evaluation
 from paysieve.sources.inputs import MODEL_SETTINGS, SCORE_LOG
 
@@ -52,6 +53,11 @@ def band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.band_calibration(SCORE_LOG.read(spark, data_dir), PER_MODEL)
 
 
+def score_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each model's scores into probabilities that match observed fraud, and give each row its expected loss."""
+    return calibration.recalibrated(SCORE_LOG.read(spark, data_dir))
+
+
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean fraud probability by day, week and month."""
     return drift.mean_score_by_period(SCORE_LOG.read(spark, data_dir))

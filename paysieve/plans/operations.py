@@ -1,13 +1,38 @@
-"""Jobs that feed the fraud team's dashboards and work queues from logged scores."""
+"""Jobs that feed the fraud team's dashboards and work queues from logged scores or the forest's own."""
+
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysieve.errors import require
-from paysieve.functions.measures import combined_fraud_measures
-from paysieve.operators import dashboards, drift, evaluation, rules
+from paysieve.functions.measures import combined_fraud_measures, fraud_measures
+from paysieve.functions.risk import risk_band
+from paysieve.functions.times import event_date
+from paysieve.models.registry import FOREST_MODEL, ScoringModel
+from paysieve.models.trees import FOREST, TreeSettings
+from paysieve.operators import analytics, dashboards, drift, evaluation, rules
+from paysieve.operators.deliveries import fingerprint
+from paysieve.operators.keyed import join_null_safe
+from paysieve.operators.lookups import lookup
+from paysieve.plans import scoring
 from paysieve.plans.monitoring import PER_MODEL
-from paysieve.sources.inputs import SCORE_LOG
-from paysieve.sources.warehouse import Warehouse
+from paysieve.runtime import scratch_scope
+from paysieve.sources.inputs import SCORE_LOG, STAGED
+from paysieve.sources.warehouse import DEFAULT_VERSION, Warehouse
+
+_CASE_COLUMNS = (
+    "customer_id",
+    "transaction_datetime",
+    "transaction_amount",
+    "merchant_category",
+    "channel",
+    "customer_region",
+    "fraud_label",
+    "split",
+    "fraud_probability",
+)
 
 
 def require_matching_totals(overview: DataFrame, concentration: DataFrame, drilldown: DataFrame) -> None:
@@ -22,8 +47,24 @@ def require_matching_totals(overview: DataFrame, concentration: DataFrame, drill
     require(len(set(totals.values())) == 1, f"the dashboards' totals disagree: {totals}")
 
 
-def publish_dashboards(warehouse: Warehouse, scored: DataFrame) -> dict[str, DataFrame]:
-    """Replace every table in the `dashboards` layer. The catalog shows the new ones only if their totals agree."""
+def _validate(scored: DataFrame, tables: Mapping[str, DataFrame]) -> None:
+    overview = tables["executive_overview"]
+    require_matching_totals(overview, tables["fraud_concentration"], tables["risk_drilldown"])
+    due = scored.agg(*fraud_measures(), F.count(risk_band()).alias("banded")).first()
+    banded = tables["band_distribution"].agg(F.sum("txn_count")).scalar()
+    shown = overview.where("transaction_date IS NULL").withColumn("banded", banded).select(*due.asDict()).first()
+    require(shown == due, f"the dashboards show {shown} where the scores have {due}")
+
+
+@scratch_scope()
+def publish_dashboards(
+    warehouse: Warehouse, scored: DataFrame, more: Mapping[str, Callable[[], DataFrame]] | None = None
+) -> dict[str, DataFrame]:
+    """Replace the tables of the `dashboards` layer, and `more`, provided that their totals agree with the scores.
+
+    If the scores have a `split`, the model's quality is measured on the test rows alone.
+    """
+    held_out = scored.where("split = 'test'") if "split" in scored.columns else scored
     builders = {
         "executive_overview": lambda: dashboards.executive_overview(scored),
         "fraud_concentration": lambda: dashboards.fraud_concentration(scored),
@@ -32,14 +73,13 @@ def publish_dashboards(warehouse: Warehouse, scored: DataFrame) -> dict[str, Dat
         "sla_volumes": lambda: dashboards.sla_volumes(scored),
         "risk_drilldown": lambda: dashboards.risk_drilldown(scored),
         "anomaly_points": lambda: dashboards.anomaly_points(scored),
-        "ranking_metrics": lambda: evaluation.ranking_metrics(scored, PER_MODEL),
+        "ranking_metrics": lambda: evaluation.ranking_metrics(held_out, PER_MODEL),
         "category_channel_heatmap": lambda: dashboards.category_channel_heatmap(scored),
-        "threshold_impact": lambda: evaluation.threshold_impact(scored, PER_MODEL),
-        "band_calibration": lambda: evaluation.band_calibration(scored, PER_MODEL),
+        "threshold_impact": lambda: evaluation.threshold_impact(held_out, PER_MODEL),
+        "band_calibration": lambda: evaluation.band_calibration(held_out, PER_MODEL),
         "score_drift": lambda: drift.mean_score_by_period(scored),
     }
-    tables = warehouse.publish_all("dashboards", builders)
-    require_matching_totals(tables["executive_overview"], tables["fraud_concentration"], tables["risk_drilldown"])
+    tables = warehouse.publish_all("dashboards", {**builders, **(more or {})}, partial(_validate, scored))
     for name in tables:
         warehouse.register(f"dashboards.{name}")
     return tables
@@ -50,6 +90,41 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = N
     return publish_dashboards(Warehouse(spark, output), SCORE_LOG.read(spark, data_dir))["executive_overview"]
 
 
+def workbench_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    version: str = DEFAULT_VERSION,
+    tree_settings: TreeSettings = FOREST,
+) -> DataFrame:
+    """Publish the dashboards from the forest's own scores, and list every case with route, reasons and queue position.
+
+    The forest is trained only if the warehouse has no scores of this version for this input.
+    """
+    warehouse = Warehouse(spark, output)
+    stored = warehouse.table(scoring.SCORES_TABLE)
+    if stored.source(version) != fingerprint(STAGED.read(spark, data_dir)):
+        scoring.train_and_score(spark, data_dir, warehouse.root, version, tree_settings)
+    scores, threshold = stored.read(version), ScoringModel.saved_threshold(warehouse, FOREST_MODEL, version)
+
+    tested = scores.where("split = 'test'").withColumn("threshold", F.lit(threshold))
+    matrix = evaluation.confusion_matrix(tested, PER_MODEL)
+    about_the_model = {
+        "switching_analysis": lambda: analytics.switching_analysis(scores),
+        "feature_importances": lambda: warehouse.export("feature_importances").read(version),
+        "classification_report": lambda: evaluation.classification_report(matrix, PER_MODEL),
+    }
+    tables = publish_dashboards(warehouse, scores, about_the_model)
+
+    cases = rules.case_routing(scores, [*_CASE_COLUMNS, "reason_codes"]).withColumn("transaction_date", event_date())
+    positions = tables["investigation_queue"].selectExpr("transaction_id", "position AS queue_position")
+    day_and_band = ["transaction_date", "risk_band"]
+    volumes = tables["sla_volumes"].selectExpr(*day_and_band, "case_count AS day_band_cases")
+    cases = join_null_safe(lookup(cases, volumes, day_and_band, null_safe=True), positions, ["transaction_id"], "left")
+    handling = ["risk_band", "reason_codes", "route", "rule_score", "queue_position", "day_band_cases"]
+    return cases.select("transaction_id", *_CASE_COLUMNS, *handling)
+
+
 def case_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band every scored transaction and route it to manual review, rule checks or monitoring."""
     return rules.case_routing(SCORE_LOG.read(spark, data_dir))

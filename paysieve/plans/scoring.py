@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.risk import flag, risk_band
 from paysieve.models import logistic, predictors, reasons, splits, trees
-from paysieve.models.registry import ScoringModel, tuned_threshold
-from paysieve.operators import cleaning, dashboards, evaluation, features
-from paysieve.operators.deliveries import as_first_batch
+from paysieve.models.registry import BOOSTED_MODEL, FOREST_MODEL, LOGISTIC_MODEL, ScoringModel, tuned_threshold
+from paysieve.models.trees import FOREST, TreeSettings
+from paysieve.operators import dashboards, evaluation, features, revisions
+from paysieve.operators.deliveries import fingerprint
+from paysieve.plans.behaviour import FEATURE_TABLE
+from paysieve.plans.curation import CLEAN_EXPORT
 from paysieve.plans.experiments import assess, export_importances, held_out_metrics
 from paysieve.plans.shared import modelling_rows
 from paysieve.runtime import concurrently, materialize, scratch_scope
-from paysieve.schema import FIRST_BATCH, IDENTIFIERS
+from paysieve.schema import IDENTIFIERS
 from paysieve.sources.inputs import DELIVERIES, SCORE_LOG, STAGED
-from paysieve.sources.reporting import publish_text_table
+from paysieve.sources.reporting import export_text_to_database, publish_text_table
 from paysieve.sources.warehouse import DEFAULT_VERSION, Warehouse
 
 SCORES_TABLE = "marts.scores"
-FOREST_MODEL = "forest"
-LOGISTIC_MODEL = "logistic"
 MODEL_KINDS = {
     FOREST_MODEL: trees.fit_forest,
     LOGISTIC_MODEL: logistic.fit_logistic,
-    "boosted": trees.fit_boosted_trees,
+    BOOSTED_MODEL: trees.fit_boosted_trees,
 }
 SCORE_COLUMNS = ("fraud_probability", "risk_band", "reason_codes")
 
@@ -43,23 +44,27 @@ def _report_quality(warehouse: Warehouse, scores: DataFrame, threshold: float, b
 
 
 @scratch_scope()
-def publish_scores(warehouse: Warehouse, matrix: DataFrame, version: str) -> DataFrame:
-    """Train on a stored feature matrix, then publish its scores, the model and an account of their quality.
+def publish_scores(
+    warehouse: Warehouse, matrix: DataFrame, version: str, tree_settings: TreeSettings, source: str | None = None
+) -> DataFrame:
+    """Train on a feature matrix, then publish its scores, the model and an account of their quality.
 
-    Returns the matrix with split, probability, band, reasons and threshold.
+    Returns the matrix with split, probability, band, reasons and threshold. `source` is kept with the scores.
     """
     spark = warehouse.spark
-    split = splits.stratified_split(predictors.model_inputs(matrix, carry=matrix.columns))
+    split = splits.stratified_split(materialize(predictors.model_inputs(matrix, carry=matrix.columns)))
     fits = {
-        "forest": lambda: trees.fit_forest(split),
+        "forest": lambda: trees.fit_forest(split, settings=tree_settings),
         "baseline": lambda: assess(logistic.fit_logistic(split), split),
-        "rates": lambda: features.category_fraud_rates(matrix),
+        "rates": lambda: features.category_fraud_rates(split.rows.select("source.*")),
     }
     forest, baseline, rates = concurrently(spark, fits).values()
 
     scored = forest.score(reasons.with_reason_codes(split.rows, trees.importances(forest)))
     scored = scored.withColumns({"risk_band": risk_band(), "model_version": F.lit(version)})
-    scores = warehouse.publish(SCORES_TABLE, scored.select("source.*", "split", "model_version", *SCORE_COLUMNS))
+    scored = scored.select("source.*", "split", "model_version", *SCORE_COLUMNS)
+    draft = warehouse.table(SCORES_TABLE).draft(scored, version, source=source)
+    scores = draft.rows
     model = ScoringModel(forest, tuned_threshold(scores.where("split = 'test'")), rates)
 
     # Unlike the other identifiers the transaction id stays, so that a score can be traced to its payment.
@@ -72,7 +77,8 @@ def publish_scores(warehouse: Warehouse, matrix: DataFrame, version: str) -> Dat
         "text": lambda: publish_text_table(warehouse, "scored_transactions", exported),
     }
     concurrently(spark, deliveries)
-    return scores.withColumn("threshold", F.lit(model.threshold))
+    # The scores come last, so that whoever finds them also finds their model.
+    return draft.commit().withColumn("threshold", F.lit(model.threshold))
 
 
 def saved_model(warehouse: Warehouse, kind: str, version: str, clean: Callable[[], DataFrame]) -> ScoringModel:
@@ -82,7 +88,7 @@ def saved_model(warehouse: Warehouse, kind: str, version: str, clean: Callable[[
             rows = clean()
             rates = features.category_fraud_rates(rows)
             split = splits.stratified_split(materialize(predictors.model_inputs(features.feature_matrix(rows, rates))))
-            classifier = MODEL_KINDS[kind](split)
+            classifier = MODEL_KINDS[kind](split).or_constant(split.train_sizes)
             threshold = tuned_threshold(classifier.score(split.test))
             ScoringModel(classifier, threshold, rates).save(warehouse, kind, version)
     return ScoringModel.load(warehouse, kind, version)
@@ -90,11 +96,7 @@ def saved_model(warehouse: Warehouse, kind: str, version: str, clean: Callable[[
 
 def score_new_transactions(model: ScoringModel, staged: DataFrame, delivered: DataFrame) -> DataFrame:
     """Score the delivered transactions that staging never had, with histories that span both."""
-    pooled = as_first_batch(staged).unionByName(delivered, allowMissingColumns=True)
-    first_seen = pooled.groupBy("transaction_id").agg(F.min("load_batch_id").alias("since")).dropna()
-    new_ids = materialize(first_seen.where(F.col("since") > FIRST_BATCH))
-    clean = materialize(cleaning.clean_for_modelling(pooled).drop("merchant_id", "ip_address"))
-    matrix = features.feature_matrix(clean, model.category_rates).join(new_ids, "transaction_id", "left_semi")
+    matrix = revisions.new_transaction_features(staged, delivered, model.category_rates).drop("load_batch_id")
     return model.classifier.score(predictors.model_inputs(matrix)).select(
         "transaction_id",
         "fraud_label",
@@ -106,15 +108,30 @@ def score_new_transactions(model: ScoringModel, staged: DataFrame, delivered: Da
     )
 
 
+def _feature_version(warehouse: Warehouse, data_dir: str, version: str) -> DataFrame:
+    """The features of a version, from the latest stage that the warehouse has stored of it."""
+    stored, exported = warehouse.table(FEATURE_TABLE), warehouse.export(CLEAN_EXPORT)
+    if stored.newest(version):
+        return stored.read(version)
+    clean = exported.read(version) if exported.newest(version) else modelling_rows(warehouse.spark, data_dir)
+    return features.feature_matrix(materialize(clean))
+
+
 def train_and_score(
-    spark: SparkSession, data_dir: str, output: str | None = None, version: str = DEFAULT_VERSION
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    version: str = DEFAULT_VERSION,
+    tree_settings: TreeSettings = FOREST,
 ) -> DataFrame:
     """Train the forest, tune its threshold, and give every transaction a probability, a band and three reasons.
 
-    The model is saved, and the scores are published as a table, a CSV version and an all-text table.
+    It starts from the version's stored features or clean export, or else from staging. The model is saved, and the
+    scores are published as a table, a CSV version and an all-text table.
     """
-    matrix = materialize(features.feature_matrix(materialize(modelling_rows(spark, data_dir))))
-    scores = publish_scores(Warehouse(spark, output), matrix, version)
+    warehouse, source = Warehouse(spark, output), fingerprint(STAGED.read(spark, data_dir))
+    with scratch_scope():
+        scores = publish_scores(warehouse, _feature_version(warehouse, data_dir, version), version, tree_settings, source)
     return scores.select("transaction_id", "fraud_label", "split", *SCORE_COLUMNS, "threshold")
 
 
@@ -133,7 +150,15 @@ def saved_model_scoring(
     return score_new_transactions(loaded, STAGED.read(spark, data_dir), DELIVERIES.read(spark, data_dir))
 
 
-def export_scores_as_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the reporting table of logged scores with an all-text copy whose values fit 255 characters."""
+def export_scores_as_text(
+    spark: SparkSession, data_dir: str, output: str | None = None, jdbc_url: str | None = None
+) -> DataFrame:
+    """Replace the reporting table of logged scores with an all-text copy whose values fit 255 characters.
+
+    With a `jdbc_url`, that database's table `logged_scores` is replaced as well.
+    """
     scores = SCORE_LOG.read(spark, data_dir).withColumn("risk_band", risk_band())
-    return publish_text_table(Warehouse(spark, output), "logged_scores", scores)
+    exported = publish_text_table(Warehouse(spark, output), "logged_scores", scores)
+    if jdbc_url:
+        export_text_to_database(exported, jdbc_url, "logged_scores")
+    return exported

@@ -11,13 +11,17 @@ from paysieve.operators import star
 from paysieve.operators.cleaning import with_event_time, with_lineage
 from paysieve.operators.ordered import dense_keys
 from paysieve.operators.star import DIMENSIONS, Dimension, Star
-from paysieve.plans.shared import warehouse_rows
+from paysieve.operators.star_updates import StarUpdate
+from paysieve.plans.incremental import merge_deliveries, merged_rows
+from paysieve.plans.ingestion import load_delivered_lines
+from paysieve.plans.shared import CLEAN_TABLE, warehouse_rows
 from paysieve.runtime import concurrently, scratch_scope, summary_table
-from paysieve.sources.inputs import STAGED
-from paysieve.sources.tables import Table
+from paysieve.sources.inputs import DELIVERIES, LANDING_LINES, STAGED
+from paysieve.sources.tables import Draft, KeyedTable, Table
 from paysieve.sources.warehouse import Warehouse
 
 FACT_TABLE = "marts.fact_transactions"
+VIEW_NAME = "fraud_analytics"
 LOAD_REPORT = "star_load"
 LOAD_FIGURES = (
     "source_rows",
@@ -27,8 +31,19 @@ LOAD_FIGURES = (
 )
 
 
+def _dimension_name(dimension: Dimension) -> str:
+    return f"curated.dim_{dimension.name}"
+
+
 def _dimension_table(warehouse: Warehouse, dimension: Dimension) -> Table:
-    return warehouse.table(f"curated.dim_{dimension.name}")
+    return warehouse.table(_dimension_name(dimension))
+
+
+def _require_unique(dimension: Dimension, table: DataFrame) -> int:
+    """The number of members, provided that each has one row."""
+    members, rows = table.groupBy(*dimension.business_key).count().selectExpr("count(*)", "sum(count)").first()
+    require(members == (rows or 0), f"the {dimension.name} dimension has {rows} rows for {members} keys")
+    return members
 
 
 def open_star(warehouse: Warehouse) -> Star:
@@ -39,6 +54,13 @@ def open_star(warehouse: Warehouse) -> Star:
     return Star(fact, {each: _dimension_table(warehouse, each).read(commits[0].tag) for each in DIMENSIONS})
 
 
+def register_star(warehouse: Warehouse) -> str:
+    """Enter the current fact, its dimensions and the wide view in Spark's catalog, and return the view's name there."""
+    load = warehouse.table(FACT_TABLE).newest().tag
+    dimensions = {dimension: warehouse.register(_dimension_name(dimension), load) for dimension in DIMENSIONS}
+    return warehouse.register_view(f"marts.{VIEW_NAME}", star.view_query(warehouse.register(FACT_TABLE), dimensions))
+
+
 @scratch_scope()
 def load_star(
     warehouse: Warehouse, transactions: DataFrame, hashed_time: str = "transaction_datetime", strict: bool = False
@@ -58,9 +80,7 @@ def load_star(
         require(conflict is None, f"an id comes with conflicting attributes: {conflict}")
 
     def check_dimension(dimension: Dimension, table: DataFrame) -> None:
-        members, rows = table.groupBy(*dimension.business_key).count().selectExpr("count(*)", "sum(count)").first()
-        require(members == (rows or 0), f"the {dimension.name} dimension has {rows} rows for {members} keys")
-        figures[f"dim_{dimension.name}"] = members
+        figures[f"dim_{dimension.name}"] = _require_unique(dimension, table)
 
     def check_fact(fact: DataFrame) -> None:
         figures.update(star.null_key_counts(fact).first().asDict())
@@ -98,6 +118,59 @@ def repair_unknown_members(warehouse: Warehouse, loaded: Star) -> Star:
     return Star(warehouse.table(FACT_TABLE).replace(repaired.fact, load, check_keys), dimensions)
 
 
+@scratch_scope()
+def update_star(warehouse: Warehouse, versions: KeyedTable) -> None:
+    """Give the published clean table, dimensions and fact the merged batches that they lack.
+
+    Only the members and facts that those batches touch are worked out again. Nothing is committed unless business
+    keys are unique, no key dangles and the fact is as long as the clean table. The fact comes last and names the
+    batches it has, so a stopped update is simply done again.
+    """
+    facts, batches, load = warehouse.table(FACT_TABLE), versions.batches(), uuid4().hex
+    loaded = facts.source() or []
+    if loaded == batches:
+        return
+    previous = open_star(warehouse) if facts.newest() else None
+    clean = warehouse.table(CLEAN_TABLE).draft(merged_rows(versions), source=batches)
+    # The fact of a full load has no batch to build on, but its dimensions keep their keys.
+    update = StarUpdate(clean.rows, versions.changes(batches[len(loaded) :]), previous.fact if loaded else None)
+
+    def draft_dimension(dimension: Dimension) -> Draft:
+        rows = update.dimension(dimension, previous and previous.dimensions[dimension], batches[-1])
+        draft = _dimension_table(warehouse, dimension).draft(rows, load)
+        _require_unique(dimension, draft.rows)
+        return draft
+
+    drafts = concurrently(warehouse.spark, {dimension: partial(draft_dimension, dimension) for dimension in DIMENSIONS})
+    dimensions = {dimension: draft.rows for dimension, draft in drafts.items()}
+    fact = facts.draft(update.fact(dimensions), load, source=batches)
+    dangling = Star(fact.rows, dimensions).broken_keys().where("key IS NOT NULL").first()
+    require(dangling is None, f"a fact key is dangling: {dangling}")
+    counts = fact.rows.count(), clean.rows.count()
+    require(counts[0] == counts[1], f"fact and clean row counts differ: {counts}")
+    for draft in (clean, *drafts.values(), fact):
+        draft.commit()
+
+
+def bring_up_to_date(warehouse: Warehouse, data_dir: str) -> str:
+    """Load whatever files and deliveries the warehouse lacks, and return the name of its view in the catalog."""
+    spark = warehouse.spark
+    load_delivered_lines(warehouse, LANDING_LINES.read(spark, data_dir))
+    update_star(warehouse, merge_deliveries(warehouse, STAGED.read(spark, data_dir), DELIVERIES.read(spark, data_dir)))
+    return register_star(warehouse)
+
+
+def warehouse_incremental_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Carry landed files and deliveries through to the fact, the dimensions and the view, never changing a key.
+
+    Staging and the landed files are the first batch. Records that come late for a batch stop the job.
+    """
+    warehouse = Warehouse(spark, output)
+    bring_up_to_date(warehouse, data_dir)
+    audit_columns = ["merchant_id", "load_batch_id", "record_hash", *star.FACT_KEYS]
+    return open_star(warehouse).select([*star.VIEW_COLUMNS, *audit_columns])
+
+
 def warehouse_first_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the star straight from staging, with one fact for every raw record.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paysieve.errors import ValidationError
 from paysieve.models import logistic, predictors, shapley, splits, trees
 from paysieve.models.predictors import CATEGORIES, PREDICTORS
+from paysieve.models.trees import TreeSettings
 from paysieve.operators.evaluation import ranking_metrics
 from paysieve.plans import experiments
 from paysieve.runtime import materialize
@@ -135,7 +136,7 @@ def test_boosted_trees_separate_held_out_fraud(spark, medium_dir, warehouse):
 
 def test_the_forest_finds_what_matters_however_rows_are_partitioned(toy_inputs):
     first, second = (
-        trees.importances(trees.fit_forest(splits.stratified_split(rows), TOY_PREDICTORS, trees=20))
+        trees.importances(trees.fit_forest(splits.stratified_split(rows), TOY_PREDICTORS, TreeSettings(20, 5)))
         for rows in (toy_inputs, toy_inputs.repartition(3))
     )
     assert first == second
@@ -143,11 +144,21 @@ def test_the_forest_finds_what_matters_however_rows_are_partitioned(toy_inputs):
     assert (sum(first.values()), first["constant"]) == (pytest.approx(1), 0)
 
 
+def test_a_bounded_sample_keeps_the_rare_class_and_balances_the_weights(toy_inputs):
+    split = splits.all_for_training(toy_inputs)
+    drawn, sizes = trees.training_sample(split, 400)
+    assert sizes.fraud == split.train_sizes.fraud and sum(sizes) == pytest.approx(400, abs=40)
+    weights = drawn.groupBy("fraud_label").agg(F.sum("class_weight").alias("total"))
+    assert values(weights, "total") == pytest.approx([sum(sizes) / 2] * 2)
+    forest = trees.fit_forest(split, TOY_PREDICTORS, TreeSettings(5, 4, max_training_rows=200))
+    assert ranking_metrics(forest.score(toy_inputs)).first()[::2] == (600, pytest.approx(0.95, abs=0.05))
+
+
 def test_training_without_fraud_gives_no_probability(toy_inputs):
     split = splits.stratified_split(toy_inputs.where("fraud_label = 0"))
     for fit in (logistic.fit_logistic, trees.fit_boosted_trees):
         assert set(values(fit(split, TOY_PREDICTORS).score(split.rows), "fraud_probability")) == {None}
-    forest = trees.fit_forest(split, TOY_PREDICTORS, trees=3)
+    forest = trees.fit_forest(split, TOY_PREDICTORS, TreeSettings(3, 5))
     assert set(values(forest.score(split.rows), "fraud_probability")) == {0}
     assert set(trees.importances(forest).values()) == {0}
     assert set(values(shapley.with_shapley_values(forest, split.rows), "shap_x")) == {0}
@@ -175,7 +186,7 @@ def expected_score(nodes, node_id, known):
 
 
 def test_shapley_values_match_enumerating_all_coalitions(spark, toy_inputs, tmp_path):
-    forest = trees.fit_forest(splits.all_for_training(toy_inputs), TOY_PREDICTORS, trees=6, depth=6)
+    forest = trees.fit_forest(splits.all_for_training(toy_inputs), TOY_PREDICTORS, TreeSettings(6, 12))
     forest.pipeline.stages[-1].save(str(tmp_path / "forest"))
     nodes = [{} for _ in range(6)]
     for tree, node in spark.read.parquet(str(tmp_path / "forest" / "data")).collect():
@@ -199,15 +210,16 @@ def test_shapley_values_match_enumerating_all_coalitions(spark, toy_inputs, tmp_
 
 
 def test_explanations_name_the_predictors_that_raise_each_score_most(spark, awkward_dir):
-    rows = experiments.shapley_explanations(spark, awkward_dir, tree_count=10).collect()
+    rows = experiments.shapley_explanations(spark, awkward_dir, tree_settings=TreeSettings(10, 12)).collect()
     assert len(rows) == len(defined_rows("clean_export", awkward_dir))
     for row in rows:
         strongest = sorted(PREDICTORS, key=lambda name: (-row[f"shap_{name}"], name))[:3]
         assert row.reason_codes == ", ".join(strongest)
         assert 0 <= row.fraud_probability <= 1
+        assert row.base_value + sum(row[f"shap_{name}"] for name in PREDICTORS) == pytest.approx(row.fraud_probability)
 
 
 def test_importances_are_ranked_and_exported(spark, awkward_dir, warehouse):
-    rows = experiments.forest_importances(spark, awkward_dir, warehouse.root, tree_count=10).collect()
+    rows = experiments.forest_importances(spark, awkward_dir, warehouse.root, tree_settings=TreeSettings(10, 5)).collect()
     assert [row.position for row in sorted(rows, key=lambda row: (-row.importance, row.feature))] == list(range(1, 26))
     assert warehouse.export("feature_importances").read("v1").collect() == rows

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from paysieve import cli
 from paysieve.errors import ValidationError
+from paysieve.operators import dashboards
 from paysieve.plans import behaviour, operations, profiles, scoring
 from paysieve.plans.catalog import JOBS
 from paysieve.runtime import summary_table
@@ -27,7 +28,7 @@ def test_previews_show_real_records(spark, awkward_dir):
     assert set(examples) <= {tuple(row[name] for name in RAW_COLUMNS) for row in staged}
 
     conversions = profiles.timestamp_parse_preview(spark, awkward_dir).drop("transaction_id").collect()
-    assert len(conversions) == 20
+    assert [row.ts_converted is None for row in conversions] == [True] * 10 + [False] * 10
     assert set(conversions) <= {(row["transaction_timestamp"], row["transaction_datetime"]) for row in staged}
 
 
@@ -53,6 +54,14 @@ def test_a_dashboard_refresh_replaces_all_tables_and_checks_their_totals(spark,
         operations.require_matching_totals(overview, incomplete, tables["risk_drilldown"])
 
 
+def test_dashboards_that_fail_validation_are_not_committed(spark, awkward_dir, warehouse, monkeypatch):
+    count_bands = dashboards.band_distribution
+    monkeypatch.setattr(dashboards, "band_distribution", lambda scored: count_bands(scored.where("fraud_label = 1")))
+    with pytest.raises(ValidationError, match="where the scores have"):
+        operations.dashboard_refresh(spark, awkward_dir, warehouse.root)
+    assert warehouse.table("dashboards.executive_overview").newest() is None
+
+
 def test_the_text_export_replaces_its_table_and_cuts_nothing(spark, small_dir, awkward_dir, warehouse):
     scoring.export_scores_as_text(spark, small_dir, warehouse.root)
     scoring.export_scores_as_text(spark, awkward_dir, warehouse.root)
@@ -79,6 +88,18 @@ def test_the_database_export_hands_fitting_text_rows_to_the_jdbc_writer(spark, m
     assert too_long.count() == 1
 
 
+def test_the_command_line_passes_on_a_database_and_tree_settings(spark, awkward_dir, tmp_path, monkeypatch):
+    targets = []
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *target, **how: targets.append(target))
+    cli.main(["run", "export_scores_as_text", "--input", awkward_dir, "--jdbc-url", "jdbc:example://reports"])
+    assert targets == [("jdbc:example://reports", "logged_scores")]
+
+    result = str(tmp_path / "result")
+    cli.main(["run", "forest_importances", "--input", awkward_dir, "--trees", "1", "--depth", "1", "--save", result])
+    assert spark.read.parquet(result).where("importance > 0").count() == 1
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["list"])

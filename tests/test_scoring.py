@@ -1,14 +1,17 @@
 """Training, saved models and the restartable run."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from paysieve.errors import ValidationError
 from paysieve.models.predictors import PREDICTORS, model_inputs
 from paysieve.models.registry import ScoringModel
+from paysieve.models.trees import TreeSettings
 from paysieve.operators import rules
 from paysieve.operators.evaluation import ranking_metrics
-from paysieve.plans import curation, end_to_end, operations, scoring
+from paysieve.plans import curation, end_to_end, incremental, marts, operations, scoring, streams
 from paysieve.sources.warehouse import Warehouse
 from tests import samples
 from tests.comparison import assert_same_rows, defined_rows, values
@@ -56,10 +59,37 @@ def test_reasons_follow_the_exported_importances(trained, medium_dir):
     assert dict(scores.select("transaction_id", "reason_codes").collect()) == expected
 
 
-def test_fresh_scores_can_feed_the_dashboards(trained):
+def test_the_workbench_and_dashboards_come_from_the_stored_scores(spark, trained, medium_dir):
     warehouse, scores = trained
-    tables = operations.publish_dashboards(warehouse, warehouse.table(scoring.SCORES_TABLE).read())
-    assert tables["investigation_queue"].count() == scores.where("risk_band = 'High'").count() > 0
+    workbench = operations.workbench_publish(spark, medium_dir, warehouse.root)
+    assert len(warehouse.table(scoring.SCORES_TABLE).commits()) == 1
+    columns = scores.drop("threshold").columns
+    assert_same_rows(workbench.select(*columns).collect(), scores.select(*columns).collect())
+
+    cases = workbench.collect()
+    high = [case for case in cases if case.risk_band == "High"]
+    high.sort(key=lambda case: (-case.fraud_probability, -case.transaction_amount, case.transaction_id or ""))
+    assert [case.queue_position for case in high] == list(range(1, len(high) + 1)) != []
+    volumes = Counter((case.transaction_datetime.date(), case.risk_band) for case in cases)
+    for case in cases:
+        assert case.day_band_cases == volumes[case.transaction_datetime.date(), case.risk_band]
+        assert case.route == rules.ROUTES[case.risk_band]
+        assert (case.rule_score is None, case.queue_position is None) == (case.route != "rule_check", case.risk_band != "High")
+
+    def published(name):
+        return spark.table(warehouse.catalog_name(f"dashboards.{name}"))
+
+    assert values(published("investigation_queue").orderBy("position"), "reason_codes") == [c.reason_codes for c in high]
+    test_rows = sum(case.split == "test" for case in cases)
+    assert published("ranking_metrics").first().labelled_txns == test_rows
+    assert published("classification_report").where("entry = 'accuracy'").first().support == test_rows
+
+
+@pytest.mark.parametrize("job", [scoring.saved_model_scoring, streams.stream_model_scoring])
+def test_training_on_one_class_still_gives_a_probability(spark, tmp_path, job):
+    tables = {"stg_transactions": [samples.record()], "txn_batches": [samples.delivered(2, transaction_id="t2")]}
+    [probability] = values(job(spark, samples.write_tables(tmp_path, **tables)), "fraud_probability")
+    assert 0 < probability <= 0.5
 
 
 def test_the_saved_forest_reproduces_the_exported_scores(spark, trained):
@@ -113,7 +143,7 @@ def expected_totals(data_dir):
 
 def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, awkward_dir, tmp_path, warehouse, monkeypatch):
     def run():
-        return end_to_end.end_to_end_run(spark, awkward_dir, warehouse.root, run_id=4)
+        return end_to_end.end_to_end_run(spark, awkward_dir, warehouse.root, 4, TreeSettings(20, 4))
 
     with stopped_at("staging.transactions"):
         run()
@@ -128,3 +158,10 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, awkward_di
         assert len(warehouse.table(table).commits()) == 1
     assert values(warehouse.table(curation.QUALITY_LOG).read(), "qc_run_id") == [4] * 6
     assert ScoringModel.exists(warehouse, scoring.FOREST_MODEL, "v4")
+    assert spark.table("warehouse_marts.fraud_analytics").count() == dict(row[:2] for row in totals)["fact"]
+
+    incremental.merge_load_batches(spark, awkward_dir, warehouse.root)
+    tables = samples.awkward_tables() | {"stg_transactions": staged}
+    merged = defined_rows("merge_load_batches", samples.write_tables(tmp_path / "with_deliveries", **tables))
+    trend = marts.daily_trend(spark, awkward_dir, warehouse.root).select("transaction_date", "total_txns")
+    assert dict(trend.collect()) == Counter(row["transaction_datetime"].date() for row in merged)

@@ -48,7 +48,7 @@ def test_readers_keep_the_old_star_if_a_load_multiplies_rows(spark, awkward_dir,
     with pytest.raises(ValidationError, match="row counts differ"):
         star_loads.warehouse_reload(spark, small_dir, warehouse.root)
 
-    marts.define_view(star_loads.open_star(warehouse))
+    marts.define_view(warehouse)
     assert_matches_definition(spark.sql(f"SELECT * FROM {marts.VIEW_NAME}"), "analytics_view", awkward_dir)
 
 
