@@ -6,7 +6,8 @@ overlapping segments, each holding consecutive windows with one anchor. Segments
 cannot match. The others go to their anchor's shard, equal ones only once. There they are indexed and streamed past
 the index, and the stretches whose matching statistics reach the window's length go back to all their documents.
 
-The segments of an anchor that is too frequent for one shard are cut again, into windows that are their own anchors.
+The segments of an anchor that is too frequent for one shard are cut again around longer anchors, most of which reach
+beyond the common passage. What is crowded even then falls into single windows, which are their own anchors.
 """
 
 from collections.abc import Iterator
@@ -31,9 +32,12 @@ _MATCH_FIELDS = "anchor long, digest long, start int, end int, source long"
 
 @dataclass(frozen=True)
 class Sharding:
-    """How the search is spread. None of this changes what is found."""
+    """How the search is spread. None of this changes what is found.
 
-    anchor_words: int = 12
+    `anchor_shares` are the lengths of the successive anchors, as shares of the window. The whole window comes last.
+    """
+
+    anchor_shares: tuple[float, ...] = (0.25, 0.8)
     max_segments_per_anchor: int = 512
     shard_bytes: int = 2 << 20
 
@@ -109,7 +113,7 @@ def _search(shard: pa.RecordBatch, window: int) -> frames.Columns:
 
 def _shared_cuts(passages: DataFrame, window: int, sharding: Sharding) -> DataFrame:
     """The places of the segments whose anchor is in more than one document, marked if it is `crowded`."""
-    anchor_words = min(sharding.anchor_words, window)
+    anchor_words = max(1, int(window * min([*sharding.anchor_shares, 1])))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
         return (_cut(texts, rows, window, anchor_words) for texts, rows in text_chunks(batches))
@@ -117,7 +121,7 @@ def _shared_cuts(passages: DataFrame, window: int, sharding: Sharding) -> DataFr
     cuts = store(frames.map_partitions(passages, cut, _CUT_FIELDS))
     crowded = (F.count("*") > sharding.max_segments_per_anchor) & F.lit(anchor_words < window)
     anchors = cuts.groupBy("anchor").agg((F.min("first") < F.max("last")).alias("shared"), crowded.alias("crowded"))
-    return lookup(cuts, store(anchors.where("shared").drop("shared")), ["anchor"], "inner")
+    return lookup(cuts, anchors.where("shared").drop("shared"), ["anchor"], "inner")
 
 
 def _matches(passages: DataFrame, window: int, sharding: Sharding) -> DataFrame:
@@ -140,9 +144,9 @@ def _matches(passages: DataFrame, window: int, sharding: Sharding) -> DataFrame:
     found = frames.map_partitions(by_anchor, search, _MATCH_FIELDS)
     crowded = segments.where("crowded").selectExpr("anchor AS id", "digest AS version", "first", "last", "text")
     if not crowded.isEmpty():
-        found = found.union(_matches(crowded, window, replace(sharding, anchor_words=window)))
+        found = found.union(_matches(crowded, window, replace(sharding, anchor_shares=sharding.anchor_shares[1:])))
     return (
-        lookup(cuts, store(found), _SEGMENT, "inner")
+        lookup(cuts, found, _SEGMENT, "inner")
         .where("source < last")
         .selectExpr(*KEY, "word + start AS start", "word + `end` AS `end`", "source")
     )
