@@ -18,6 +18,10 @@ class Files:
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
+    def qualified(self, path: str) -> str:
+        """The path with the scheme and authority of its file system."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def glob(self, pattern: str) -> list[str]:
         return sorted(status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or ())
 
