@@ -12,7 +12,6 @@ import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -64,12 +63,17 @@ def load(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(**{**saved, **tables, "folder": folder, "root": tuple(saved["root"])})
 
 
+def _worker_path(spark: SparkSession, folder: str) -> str:
+    """A plain path for a folder on a mounted file system, and a URI for any other."""
+    return Files(spark, folder).qualified(folder).removeprefix("file:")
+
+
 def _opener(spark: SparkSession, folder: str, table: HashArrays) -> Callable[[], Reader]:
     """How a worker opens a table. A mounted folder is mapped in place; Spark copies any other to each executor."""
-    location = urlparse(folder)
-    if location.scheme in ("", "file"):
-        return lambda: Reader(f"{location.path}/{table.name}", table)
-    spark.sparkContext.addFile(f"{folder}/{table.name}", recursive=True)
+    path = _worker_path(spark, f"{folder}/{table.name}")
+    if path.startswith("/"):
+        return lambda: Reader(path, table)
+    spark.sparkContext.addFile(path, recursive=True)
     return lambda: Reader(SparkFiles.get(table.name), table)
 
 
@@ -90,7 +94,7 @@ def _write_table(spark: SparkSession, folder: str, kind: str, shards: int, width
     """Have `write(path)` store the shards of a new table and return their numbers as a DataFrame."""
     name = f"{kind}{frames.unused_name()}"
     Files(spark, folder).make_folder(f"{folder}/{name}")
-    written = write(f"{folder}/{name}").toArrow()["shard"].to_numpy()
+    written = write(_worker_path(spark, f"{folder}/{name}")).toArrow()["shard"].to_numpy()
     return HashArrays(name, shards, np.setdiff1d(np.arange(shards), written).tolist(), width)
 
 
