@@ -1,4 +1,4 @@
-"""The command line: `python -m paysieve list` and `python -m paysieve run JOB --input DIR`."""
+"""The command line: `python -m paysieve` with `list`, `run JOB --input DIR` or `superseded --output DIR`."""
 
 import argparse
 import inspect
@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from paysieve.plans.catalog import JOBS
+from paysieve.plans.housekeeping import superseded_folders
 from paysieve.plans.scoring import MODEL_KINDS
 from paysieve.runtime import build_session
+from paysieve.sources.warehouse import Warehouse
 
 # The command line's options that are passed on to a job, if it takes them.
 JOB_OPTIONS = ("output", "run_id", "model", "version", "jdbc_url")
@@ -19,6 +21,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="paysieve", description="Payment fraud analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
+    superseded = commands.add_parser("superseded", help="name the folders of a warehouse that can be removed")
+    superseded.add_argument("--output", required=True, help="the warehouse folder")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name that `list` gives")
     run.add_argument("--input", required=True, help="the folder of input tables")
@@ -41,6 +45,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if request.command == "list":
         print("\n".join(f"{name:27}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
         return
+    if request.command == "superseded":
+        for folder in superseded_folders(Warehouse(build_session(), request.output)):
+            print(folder)
+        return
 
     job = JOBS[request.job]
     parameters = inspect.signature(job).parameters

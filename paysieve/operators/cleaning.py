@@ -82,8 +82,8 @@ def _newest_narrowly(records: DataFrame, wanted: Sequence[str]) -> DataFrame:
     if len(left_out) <= len(carried):
         return newest_versions(records.select(*deciding))
 
-    rest = F.col("_rest")
-    highest, lowest = F.max(F.struct(*_RANK, rest, *carried)), F.max(F.struct(*_RANK, F.bitwise_not(rest).alias("_rest")))
+    highest = F.max(F.struct(*_RANK, "_rest", *carried))
+    lowest = F.max(F.struct(*_RANK, F.bitwise_not("_rest").alias("_rest")))
     newest = materialize(
         records.withColumn("_rest", content_hash(left_out))
         .groupBy("transaction_id")

@@ -110,8 +110,8 @@ def _quantile_edges(baseline: DataFrame, bins: int) -> DataFrame:
     """Per feature, the distinct smallest values that have one, two and up to all but one of the bins' shares."""
     steps = running_totals(baseline, ["feature"], ["value"], txns=F.sum("count"))
     sizes = F.broadcast(baseline.groupBy("feature").agg(F.sum("count").alias("size")))
-    passed, reached = (f"least({bins} * ({rows}) DIV size, {bins - 1})" for rows in ("running_txns - txns", "running_txns"))
-    edges = steps.join(sizes, "feature").where(f"{reached} > {passed}")
+    fills_a_bin = f"least({bins} * running_txns DIV size, {bins - 1}) > {bins} * (running_txns - txns) DIV size"
+    edges = steps.join(sizes, "feature").where(fills_a_bin)
     return edges.groupBy("feature").agg(F.collect_list("value").alias("edges"))
 
 

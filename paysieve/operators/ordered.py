@@ -26,7 +26,7 @@ _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFor
 
 
 class _Slicing:
-    """Cut points for the groups of `rows`, and the means to apply them. Only a group's last slice can be below `min_rows`."""
+    """Cut points for the groups of `rows`, and the means to apply them. All but last slices have `min_rows`."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 0):
         self.keys, self.order = list(keys), list(order)

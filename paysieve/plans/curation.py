@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paysieve.operators import cleaning, quality
 from paysieve.operators.deliveries import batch_ids
 from paysieve.plans.shared import CLEAN_TABLE
-from paysieve.runtime import concurrently, materialize
+from paysieve.runtime import concurrently, materialize, scratch_scope
 from paysieve.sources.inputs import DELIVERIES, STAGED
 from paysieve.sources.warehouse import DEFAULT_VERSION, Warehouse
 
@@ -50,6 +50,7 @@ def export_clean_rows(warehouse: Warehouse, raw: DataFrame, version: str) -> Dat
     return done["export"]
 
 
+@scratch_scope()
 def quality_check_run(spark: SparkSession, data_dir: str, output: str | None = None, run_id: int = 1) -> DataFrame:
     """Measure the five quality rules and the clean row count, and record them in the quality log.
 
@@ -94,6 +95,7 @@ def cleaning_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cleaning_counters(STAGED.read(spark, data_dir))
 
 
+@scratch_scope()
 def rejected_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine every staged record that warehouse cleaning removes, with the reason."""
     rejected = cleaning.rejected_records(STAGED.read(spark, data_dir))

@@ -12,7 +12,7 @@ from paysieve.errors import require
 from paysieve.functions.measures import amount_total
 from paysieve.models.trees import FOREST, TreeSettings
 from paysieve.plans import behaviour, curation, ingestion, marts, scoring, star_loads
-from paysieve.runtime import concurrently, summary_table
+from paysieve.runtime import concurrently, scratch_scope, summary_table
 from paysieve.sources.inputs import LANDING_LINES, STAGED
 from paysieve.sources.warehouse import Warehouse
 
@@ -93,6 +93,7 @@ def _build_scores(run: _Run, staging: DataFrame, tree_settings: TreeSettings) ->
     return totals | run.stage("scores", score, expected=lambda: totals["feature_matrix"])
 
 
+@scratch_scope()
 def end_to_end_run(
     spark: SparkSession, data_dir: str, output: str | None = None, run_id: int = 1, tree_settings: TreeSettings = FOREST
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from paysieve.models.splits import Split
 from paysieve.models.trees import BOOSTING, FOREST, TreeSettings
 from paysieve.operators import evaluation, features
 from paysieve.plans.shared import modelling_rows
-from paysieve.runtime import concurrently, materialize, rereadable, summary_table
+from paysieve.runtime import concurrently, materialize, rereadable, scratch_scope, summary_table
 from paysieve.sources.warehouse import DEFAULT_VERSION, Warehouse
 
 EXPORTED_IMPORTANCES = 50
@@ -52,6 +52,7 @@ def export_importances(warehouse: Warehouse, forest: Classifier, version: str) -
     return ranking
 
 
+@scratch_scope()
 def model_inputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the 25 numeric predictors, provided that none has a missing value."""
     warehouse, matrix = Warehouse(spark, output), _features(spark, data_dir)
@@ -135,6 +136,7 @@ def boosted_trees(
     return scored
 
 
+@scratch_scope()
 def model_comparison(spark: SparkSession, data_dir: str, tree_settings: TreeSettings = FOREST) -> DataFrame:
     """The logistic baseline against the random forest on the same held-out transactions."""
     split = splits.stratified_split(_inputs(spark, data_dir))
@@ -157,6 +159,7 @@ def model_comparison(spark: SparkSession, data_dir: str, tree_settings: TreeSett
     )
 
 
+@scratch_scope()
 def forest_importances(
     spark: SparkSession,
     data_dir: str,

@@ -83,6 +83,7 @@ def merge_load_batches(spark: SparkSession, data_dir: str, output: str | None =
     return clean.read().select(*CLEAN_COLUMNS, "load_batch_id")
 
 
+@scratch_scope()
 def daily_trend_restatement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the daily fraud trend current as late and corrected records arrive, and list each batch's restated days."""
     warehouse = Warehouse(spark, output)
@@ -99,6 +100,7 @@ def batch_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.change_status(STAGED.read(spark, data_dir), DELIVERIES.read(spark, data_dir))
 
 
+@scratch_scope()
 def customer_dimension_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the customer dimension current across deliveries without ever changing a surrogate key."""
     records = deliveries.all_batches(STAGED.read(spark, data_dir), DELIVERIES.read(spark, data_dir))

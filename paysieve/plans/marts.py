@@ -75,6 +75,7 @@ def investigation_summary(spark: SparkSession, data_dir: str, output: str | None
     return rules.investigation_summary(publish_rule_flags(warehouse, loaded))
 
 
+@scratch_scope()
 def rule_flags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the table of every transaction's three rule flags and rule score."""
     flags = _flags_without_star(spark, data_dir, output)

@@ -29,7 +29,8 @@ def predictor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = features.category_fraud_rates(clean)
     new = revisions.new_transaction_features(STAGED.read(spark, data_dir), DELIVERIES.read(spark, data_dir), rates)
     delivered = model_inputs(new, ["load_batch_id"]).select("source.load_batch_id", *PREDICTORS)
-    return drift.column_drift(model_inputs(features.feature_matrix(clean, rates)), delivered, "load_batch_id", PREDICTORS)
+    baseline = model_inputs(features.feature_matrix(clean, rates))
+    return drift.column_drift(baseline, delivered, "load_batch_id", PREDICTORS)
 
 
 @scratch_scope()

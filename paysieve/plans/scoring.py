@@ -131,7 +131,8 @@ def train_and_score(
     """
     warehouse, source = Warehouse(spark, output), fingerprint(STAGED.read(spark, data_dir))
     with scratch_scope():
-        scores = publish_scores(warehouse, _feature_version(warehouse, data_dir, version), version, tree_settings, source)
+        matrix = _feature_version(warehouse, data_dir, version)
+        scores = publish_scores(warehouse, matrix, version, tree_settings, source)
     return scores.select("transaction_id", "fraud_label", "split", *SCORE_COLUMNS, "threshold")
 
 

@@ -61,6 +61,11 @@ def register_star(warehouse: Warehouse) -> str:
     return warehouse.register_view(f"marts.{VIEW_NAME}", star.view_query(warehouse.register(FACT_TABLE), dimensions))
 
 
+def _refresh_catalog(warehouse: Warehouse) -> None:
+    if warehouse.spark.catalog.tableExists(warehouse.catalog_name(FACT_TABLE)):
+        register_star(warehouse)
+
+
 @scratch_scope()
 def load_star(
     warehouse: Warehouse, transactions: DataFrame, hashed_time: str = "transaction_datetime", strict: bool = False
@@ -93,6 +98,7 @@ def load_star(
     dimensions = concurrently(warehouse.spark, {dimension: partial(publish, dimension) for dimension in DIMENSIONS})
     fact = warehouse.table(FACT_TABLE).replace(with_lineage(star.fact_table(source, dimensions)), load, check_fact)
     warehouse.report(LOAD_REPORT, **{name: figures[name] for name in LOAD_FIGURES})
+    _refresh_catalog(warehouse)
     return Star(fact, dimensions)
 
 
@@ -115,7 +121,9 @@ def repair_unknown_members(warehouse: Warehouse, loaded: Star) -> Star:
         broken = Star(fact, dimensions).broken_keys().first()
         require(broken is None, f"a fact key is null or dangling: {broken}")
 
-    return Star(warehouse.table(FACT_TABLE).replace(repaired.fact, load, check_keys), dimensions)
+    fact = warehouse.table(FACT_TABLE).replace(repaired.fact, load, check_keys)
+    _refresh_catalog(warehouse)
+    return Star(fact, dimensions)
 
 
 @scratch_scope()

@@ -17,7 +17,7 @@ from paysieve.models.splits import all_for_training
 from paysieve.operators import features, revisions
 from paysieve.plans.scoring import saved_model
 from paysieve.plans.shared import modelling_rows
-from paysieve.runtime import materialize
+from paysieve.runtime import materialize, scratch_scope
 from paysieve.schema import CLEAN_COLUMNS
 from paysieve.sources.inputs import DELIVERIES, LANDING_LINES, MODEL_SETTINGS, SCORE_LOG, STAGED
 from paysieve.sources.tables import Log
@@ -98,6 +98,7 @@ def stream_score_monitor(spark: SparkSession, data_dir: str, output: str | None
     return monitor.read()
 
 
+@scratch_scope()
 def stream_model_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None, version: str = DEFAULT_VERSION
 ) -> DataFrame:

@@ -37,7 +37,8 @@ def land_lines(lines: DataFrame, folder: str) -> None:
     if earlier := files.glob(f"{folder}/{_UNPACKED}*"):
         landed = _delivered_lines(spark.read.text(earlier, recursiveFileLookup=True))
         lines = lines.join(landed, ["file_name", "line_no"], "left_anti")
-    lines.select(F.concat_ws(" ", "line_no", F.url_encode("file_name"), "line_text")).write.text(f"{folder}/_{subfolder}")
+    numbered = lines.select(F.concat_ws(" ", "line_no", F.url_encode("file_name"), "line_text"))
+    numbered.write.text(f"{folder}/_{subfolder}")
     files.reveal(f"{folder}/_{subfolder}", f"{folder}/{_UNPACKED}{subfolder}")
 
 

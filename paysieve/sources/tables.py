@@ -21,6 +21,7 @@ from paysieve.runtime import estimated_bytes
 from paysieve.sources.files import Files
 
 MARKER = "_committed.json"
+BATCH_COLUMN = "_batch"
 # Parts are folded into the table once they are both numerous and a fair share of its size, or very numerous.
 MANY_UPSERTS, MAX_UPSERTS = 16, 512
 REWRITE_SHARE = 0.25
@@ -253,30 +254,31 @@ class KeyedTable:
         # Folding comes first, so that the last batch is always a part of its own.
         if self._table.is_worth_rewriting():
             self._table.replace(self._current(self._table.live(), None))
-        numbered = rows.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        numbered = rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         self._table.draft(numbered, batch_id, whole=False, source=source).commit()
 
     def changes(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows that these batches upserted."""
         by_tag = {commit.tag: commit for commit in self._table.commits()}
-        return self._table.read_commits([by_tag[str(batch_id)] for batch_id in batch_ids]).drop("_batch")
+        return self._table.read_commits([by_tag[str(batch_id)] for batch_id in batch_ids]).drop(BATCH_COLUMN)
 
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows. Naming the `columns` needed, key included, saves reading the others."""
-        return self._current(self._table.live(), columns).drop("_batch")
+        return self._current(self._table.live(), columns).drop(BATCH_COLUMN)
 
     def read_before_last_batch(self, columns: Sequence[str] | None = None) -> DataFrame:
-        return self._current(self._table.live()[:-1], columns).drop("_batch")
+        return self._current(self._table.live()[:-1], columns).drop(BATCH_COLUMN)
 
     def matching(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows for the keys of `rows`, which should be stored and hold each key only a few times."""
         commits = self._table.live()
         versions = with_keys_of(self._versions(commits, columns), rows, self.key)
-        return (greatest_per_key(versions, self.key, ["_batch"]) if len(commits) > 1 else versions).drop("_batch")
+        current = greatest_per_key(versions, self.key, [BATCH_COLUMN]) if len(commits) > 1 else versions
+        return current.drop(BATCH_COLUMN)
 
     def _versions(self, commits: Sequence[Commit], columns: Sequence[str] | None) -> DataFrame:
         versions = self._table.read_commits(commits)
-        return versions.select(*columns, "_batch") if columns else versions
+        return versions.select(*columns, BATCH_COLUMN) if columns else versions
 
     def _current(self, commits: Sequence[Commit], columns: Sequence[str] | None) -> DataFrame:
         # The large first commit is only filtered; just the later, small ones are ranked.
@@ -284,4 +286,4 @@ class KeyedTable:
         if len(commits) == 1:
             return base
         changed = self._versions(commits[1:], columns)
-        return without_keys_of(base, changed, self.key).unionByName(greatest_per_key(changed, self.key, ["_batch"]))
+        return without_keys_of(base, changed, self.key).unionByName(greatest_per_key(changed, self.key, [BATCH_COLUMN]))

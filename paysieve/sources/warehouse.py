@@ -57,7 +57,7 @@ class Warehouse:
         builders: Mapping[str, Callable[[], DataFrame]],
         check: Callable[[Mapping[str, DataFrame]], None] | None = None,
     ) -> dict[str, DataFrame]:
-        """Build several tables of a layer at the same time, and replace them unless `check` raises on what was built."""
+        """Build several tables of a layer at the same time, and replace them unless `check` raises on the drafts."""
 
         def build(name: str) -> Draft:
             return self.table(f"{layer}.{name}").draft(builders[name]())
@@ -68,7 +68,7 @@ class Warehouse:
         return concurrently(self.spark, {name: draft.commit for name, draft in drafts.items()})
 
     def catalog_name(self, name: str) -> str:
-        """A table's or view's name in Spark's catalog: its database is the warehouse folder and layer, as `fraud_marts`."""
+        """The name in Spark's catalog, where the database is named after warehouse and layer, as in `fraud_marts`."""
         return re.sub(r"\W", "_", self.root.rsplit("/", 1)[-1], flags=re.ASCII) + f"_{name}"
 
     def _create_database(self, name: str) -> None:

@@ -35,7 +35,9 @@ def score_records(model: ScoringModel, records: DataFrame) -> DataFrame:
     return scored.select("transaction_id", "source.*", "fraud_label", "fraud_probability", band)
 
 
-def score_with_history(model: ScoringModel, history: KeyedTable, scores: Log, records: DataFrame, batch_id: int) -> None:
+def score_with_history(
+    model: ScoringModel, history: KeyedTable, scores: Log, records: DataFrame, batch_id: int
+) -> None:
     """Score a micro-batch's new and revised transactions with the full model, then add them to the history.
 
     Their features are exactly those of a batch run over everything that had arrived with their delivery,

@@ -53,7 +53,8 @@ def test_resuming_after_a_stop(spark, awkward_dir, warehouse, job, table, batch_
 )
 def test_a_record_added_to_an_applied_batch_is_refused_rather_than_lost(spark, tmp_path, warehouse, job):
     def run(name, staged, deliveries):
-        job(spark, samples.write_tables(tmp_path / name, stg_transactions=staged, txn_batches=deliveries), warehouse.root)
+        data_dir = samples.write_tables(tmp_path / name, stg_transactions=staged, txn_batches=deliveries)
+        job(spark, data_dir, warehouse.root)
 
     run("first", [record()], [delivered(2)])
     with pytest.raises(ValidationError, match="batch 2 has other records"):
@@ -63,7 +64,8 @@ def test_a_record_added_to_an_applied_batch_is_refused_rather_than_lost(spark, t
 
 
 def test_a_merge_reaches_the_clean_table_that_analysts_read(spark, tmp_path, warehouse, capsys):
-    data_dir = samples.write_tables(tmp_path, stg_transactions=[record()], txn_batches=[delivered(2, transaction_id="t2")])
+    deliveries = [delivered(2, transaction_id="t2")]
+    data_dir = samples.write_tables(tmp_path, stg_transactions=[record()], txn_batches=deliveries)
     curation.curated_clean(spark, data_dir, warehouse.root)
     incremental.merge_load_batches(spark, data_dir, warehouse.root)
     trend = marts.daily_trend(spark, data_dir, warehouse.root)
@@ -100,7 +102,7 @@ def test_customer_keys_never_change_and_do_not_depend_on_how_runs_fall(spark, gr
     assert_same_rows(incremental.customer_dimension_upsert(spark, growing_dirs[-1]).collect(), rows)
 
 
-def test_backfilled_features_equal_a_full_recomputation_in_any_order_of_arrival(spark, tmp_path, warehouse, tiny_slices):
+def test_backfilled_features_equal_a_full_recomputation_in_any_order(spark, tmp_path, warehouse, tiny_slices):
     columns, tables = ["transaction_id", "customer_id", *revisions.HISTORY_FEATURES], samples.awkward_tables()
     latest_first = sorted(tables["txn_batches"], key=lambda row: -row["load_batch_id"])
     # Batch 10 with a part of batch 3, then the rest of that with the late batch 2, and then nothing new.

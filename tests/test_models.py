@@ -220,6 +220,6 @@ def test_explanations_name_the_predictors_that_raise_each_score_most(spark, awkw
 
 
 def test_importances_are_ranked_and_exported(spark, awkward_dir, warehouse):
-    rows = experiments.forest_importances(spark, awkward_dir, warehouse.root, tree_settings=TreeSettings(10, 5)).collect()
+    rows = experiments.forest_importances(spark, awkward_dir, warehouse.root, "v1", TreeSettings(10, 5)).collect()
     assert [row.position for row in sorted(rows, key=lambda row: (-row.importance, row.feature))] == list(range(1, 26))
     assert warehouse.export("feature_importances").read("v1").collect() == rows

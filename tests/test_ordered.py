@@ -97,7 +97,8 @@ def test_velocity_over_more_rows_than_a_slice_has(spark, tiny_slices, level):
     history = spark.range(400).selectExpr(
         "string(id) AS transaction_id", "'guest' AS customer_id", "id AS transaction_datetime"
     )
-    suspicious = analytics.high_velocity(history.withColumns({"transaction_amount": F.lit(1), "fraud_label": F.lit(0)}), level)
+    history = history.withColumns({"transaction_amount": F.lit(1), "fraud_label": F.lit(0)})
+    suspicious = analytics.high_velocity(history, level)
     assert sorted(values(suspicious, "transaction_datetime")) == list(range(level - 1, 400))
 
 

@@ -100,6 +100,24 @@ def test_the_command_line_passes_on_a_database_and_tree_settings(spark, awkward_
     assert spark.read.parquet(result).where("importance > 0").count() == 1
 
 
+def test_only_folders_that_nothing_needs_are_named_as_superseded(spark, warehouse, monkeypatch, capsys):
+    writes = {
+        "curated.dim_geo": ["old", "live", "stopped"],
+        "marts.fact_transactions": ["old", "live"],
+        "marts.scores": ["v1", "v1", "v2"],
+    }
+    for name, tags in writes.items():
+        for tag in tags:
+            warehouse.table(name).replace(spark.range(1), tag)
+    warehouse.keyed_table("curated.state", ["id"]).upsert(1, spark.range(1))
+    warehouse.publish("curated.state", warehouse.table("curated.state").read())
+    warehouse.report("load", rows=1)
+
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(["superseded", "--output", warehouse.root])
+    assert capsys.readouterr().out.split() == [warehouse.table(name).commits()[0].path for name in writes]
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["list"])

@@ -73,7 +73,7 @@ def test_recalibration_is_the_minimax_solution(spark, awkward_dir, tiny_slices,
     assert_same_rows(found, [(transaction_id, *figures) for transaction_id, figures in expected.items()])
 
 
-def test_the_better_forest_becomes_current_and_stored_versions_are_not_redone(spark, awkward_dir, new_inputs, warehouse):
+def test_the_better_forest_becomes_current_and_no_version_is_redone(spark, awkward_dir, new_inputs, warehouse):
     def run():
         return retraining.retrain_and_promote(spark, awkward_dir, warehouse.root, TreeSettings(10, 4)).collect()
 

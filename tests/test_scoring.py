@@ -74,12 +74,14 @@ def test_the_workbench_and_dashboards_come_from_the_stored_scores(spark, trained
     for case in cases:
         assert case.day_band_cases == volumes[case.transaction_datetime.date(), case.risk_band]
         assert case.route == rules.ROUTES[case.risk_band]
-        assert (case.rule_score is None, case.queue_position is None) == (case.route != "rule_check", case.risk_band != "High")
+        assert (case.rule_score is None) == (case.route != "rule_check")
+        assert (case.queue_position is None) == (case.risk_band != "High")
 
     def published(name):
         return spark.table(warehouse.catalog_name(f"dashboards.{name}"))
 
-    assert values(published("investigation_queue").orderBy("position"), "reason_codes") == [c.reason_codes for c in high]
+    queue = published("investigation_queue").orderBy("position")
+    assert values(queue, "reason_codes") == [case.reason_codes for case in high]
     test_rows = sum(case.split == "test" for case in cases)
     assert published("ranking_metrics").first().labelled_txns == test_rows
     assert published("classification_report").where("entry = 'accuracy'").first().support == test_rows
