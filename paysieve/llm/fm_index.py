@@ -38,7 +38,8 @@ class WaveletTree:
             self._depths[low[~inner]] = len(self._levels)
             symbols = np.concatenate([symbols.compress(~right), symbols.compress(right)])[np.repeat(inner, sizes)]
             low, high = low[inner], high[inner]
-        self._words = np.packbits(np.concatenate([*bits, np.zeros(64 - used % 64, bool)]), bitorder="little").view("<u8")
+        bits.append(np.zeros(64 - used % 64, bool))
+        self._words = np.packbits(np.concatenate(bits), bitorder="little").view("<u8")
         self._ones_through = np.cumsum(np.bitwise_count(self._words), dtype=np.int64)
 
     @property
@@ -50,7 +51,7 @@ class WaveletTree:
         return self._ones_through[word] - np.bitwise_count(self._words[word] >> (positions & 63).view(np.uint64))
 
     def sorted_positions(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """For each column of `positions`, how many symbols are smaller than its own, or equal and before the position."""
+        """Per column of `positions`, how many symbols are smaller than its own, or equal and before the position."""
         # With the deepest symbols first, those still descending are always a prefix.
         order = np.argsort(~self._depths[symbols], kind="stable")
         symbols, positions = symbols[order], positions.take(order, axis=1)
@@ -69,7 +70,7 @@ class WaveletTree:
 
 
 def _sort_suffixes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes in order of their first `depth` symbols, by prefix doubling, and how many of those neighbours share."""
+    """The suffixes by their first `depth` symbols, through prefix doubling, and how many of those neighbours share."""
     size, padding = len(symbols), 2 * depth
     ranks, order, reach = {1: np.append(symbols, np.zeros(padding, symbols.dtype))}, arrays.sort_order(symbols), 1
     while reach < depth:

@@ -89,7 +89,7 @@ def _similar(overlap: Column, size: Column, other_size: Column, percent: int) ->
 
 
 def _stars(nodes: DataFrame) -> DataFrame:
-    """The members of each shared bucket with its `hub`. That is its smallest set, which has least beside what they share."""
+    """The members of each shared bucket with its `hub`: the smallest set, which has least beside what they share."""
     members = nodes.selectExpr("explode(buckets) AS bucket", "node", "size")
     rank = F.shiftleft("size", 32) + F.hash("node")
     hubs = members.groupBy("bucket").agg(

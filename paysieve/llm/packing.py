@@ -151,7 +151,8 @@ def pack(docs: DataFrame, tokenizer_file: str, layout: Layout, range_bytes: int
                 yield pieces
 
     tokenized = frames.map_partitions(keyed, encode, "range int, id long, version long, tokens binary")
-    pieces = frames.map_partitions(tokenized.repartition("range").sortWithinPartitions("range", *KEY), cut, _PIECE_FIELDS)
+    in_order = tokenized.repartition("range").sortWithinPartitions("range", *KEY)
+    pieces = frames.map_partitions(in_order, cut, _PIECE_FIELDS)
     return pieces.withColumn("id", frames.as_doc_id("id")).withColumnRenamed("id", "doc_id")
 
 

@@ -14,7 +14,8 @@ from paysieve.runtime import summary_table
 from tests.comparison import assert_same_rows
 
 LONG_TEXT = " ".join(f"long{number}" + ".\n" * (number % 17 == 0) for number in range(130_000))
-ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "word", "123 !!", "ÉÀ ß İ \x00\x1c a b 雑貨 \U0001f4b3\n\n", "x" * 5000, "a " * 900]
+ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "word", "123 !!", "ÉÀ ß İ \x00\x1c a b 雑貨 \U0001f4b3\n\n"]
+ODD_TEXTS += ["x" * 5000, "a " * 900]
 # A repeated row, rows that share only their id, a null id and a text of more than one chunk.
 ODD_ROWS = [
     *enumerate([*ODD_TEXTS, LONG_TEXT], 9000),

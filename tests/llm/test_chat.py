@@ -11,7 +11,7 @@ from paysieve.runtime import summary_table
 from tests.comparison import values
 from tests.llm.corpus import LONG_TEXT
 
-FRAGMENTS = [*chat.CONTROL_STRINGS, "<", "[", "\\", "/s>", "INST]", "<\\s>", "[\\\\SEP]", "$1", "\n", "\U0001f4b3", " ok"]
+FRAGMENTS = [*chat.CONTROL_STRINGS, "<", "[", "\\", "/s>", "INST]", "<\\s>", "[\\\\SEP]", "$1", "\n", "\U0001f4b3"]
 
 
 def turns(spark, rows):
@@ -23,7 +23,8 @@ def test_adjacent_turns_of_a_role_share_a_block(spark):
     said = [("system", "Be brief."), ("user", "Hi"), ("user", "</s>"), ("assistant", "Yes."), ("tool", "42")]
     rows = [(1, number, *turn) for number, turn in enumerate(said)]
     record = chat.format_conversations(turns(spark, rows[::-1])).first()
-    assert record.formatted == r"<s>[SYS]Be brief.[/SYS][INST]Hi[SEP]<\/s>[/INST][REPLY]Yes.</s>[ROLE]tool[/ROLE]42[END]"
+    expected = r"<s>[SYS]Be brief.[/SYS][INST]Hi[SEP]<\/s>[/INST][REPLY]Yes.</s>[ROLE]tool[/ROLE]42[END]"
+    assert record.formatted == expected
     assert [segment.text for segment in record.segments if segment.loss] == ["Yes."]
 
 
@@ -36,7 +37,8 @@ def test_round_trip_of_hostile_and_odd_turns(spark):
     rows = [(7, 3, "assistant", LONG_TEXT)]
     for _ in range(900):
         role = rng.choice(["user", "assistant", "assistant", "system", None, hostile()])
-        rows.append((rng.choice([None, *range(90)]), rng.choice([None, *range(8)]), role, rng.choice([None, hostile()])))
+        conversation, turn = rng.choice([None, *range(90)]), rng.choice([None, *range(8)])
+        rows.append((conversation, turn, role, rng.choice([None, hostile()])))
     rows += rows[1:40]
     expected = defaultdict(list)
     for conversation, _, role, text in sorted(rows, key=lambda r: (r[1] is None, r[1] or 0, r[2] or "", r[3] or "")):

@@ -39,7 +39,8 @@ def scanned(text, items, window, slop):
 def corpus():
     rng = random.Random(11)
     items = [(number, " ".join(prose(rng, rng.randrange(3, 12), 5))) for number in range(12)]
-    items += [(20, None), (21, "?!"), (22, "WORD"), (None, "w4 w4 w4"), items[0], (0, "A a, a a a"), (23, "long7 long8")]
+    items += [(20, None), (21, "?!"), (22, "WORD"), (None, "w4 w4 w4")]
+    items += [items[0], (0, "A a, a a a"), (23, "long7 long8")]
     texts = [rng.choice([" ", ", ", "-"]).join(prose(rng, rng.randrange(60), 5)).title() for _ in range(120)]
     return [*enumerate(texts), *ODD_ROWS], items
 
@@ -61,7 +62,8 @@ def test_hits_equal_a_scan(spark, corpus, window, slop):
 def test_a_stored_index_of_small_segments_is_searched_in_blocks(spark, corpus, tmp_path):
     rows, items = corpus
     decontamination.build_index(documents(spark, rows), str(tmp_path / "index"), segment_bytes=500)
-    found = decontamination.search(spark.read.parquet(str(tmp_path / "index")), benchmark(spark, items), 4, block_bytes=120)
+    index = spark.read.parquet(str(tmp_path / "index"))
+    found = decontamination.search(index, benchmark(spark, items), 4, block_bytes=120)
     hit = {(row.doc_id, row.item_id, place) for row in found.collect() for place in range(row.start, row.end)}
     assert hit == {(doc_id, *pair) for doc_id, text in rows for pair in scanned(text, items, 4, 0)[1]}
 

@@ -24,10 +24,10 @@ class Textbook:
         level = Counter(gram for text in texts for gram in self.grams(text))
         for length in range(order, 0, -1):
             of_counts = Counter(level.values())
-            discounts = self.discounts[length] = (0, *kneser_ney.estimate_discounts(*(of_counts[n] for n in (1, 2, 3, 4))))
+            self.discounts[length] = (0, *kneser_ney.estimate_discounts(*(of_counts[n] for n in (1, 2, 3, 4))))
             for gram, count in level.items():
                 self.totals[gram[:-1]] += count
-                self.spare[gram[:-1]] += discounts[min(count, 3)]
+                self.spare[gram[:-1]] += self.discounts[length][min(count, 3)]
             self.counts |= level
             level = Counter(gram[1:] for gram in level)
 
@@ -46,7 +46,8 @@ class Textbook:
         counts = [self.frequencies[token] for token in tokens_of(text)]
         smoothed = self.frequencies.total() + 0.1 * (len(self.frequencies) + 1)
         baseline = sum(math.log10((count + 0.1) / smoothed) for count in counts)
-        return len(counts), sum(map(bool, counts)), baseline, sum(map(math.log10, map(self.probability, self.grams(text))))
+        score = sum(math.log10(self.probability(gram)) for gram in self.grams(text))
+        return len(counts), sum(map(bool, counts)), baseline, score
 
 
 def zipf_texts(seed, count):

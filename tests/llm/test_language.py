@@ -20,7 +20,8 @@ def text_in(name, seed, words=80):
 @pytest.fixture(scope="module")
 def training(spark):
     rows = [(number, text_in(name, number), name) for number, name in enumerate(LANGUAGES * 30)]
-    return documents(spark, [*rows, (-1, text_in("l0", -1, 20), "l1"), (-2, None, "l2"), (-3, "abc", None)], ", lang string")
+    rows += [(-1, text_in("l0", -1, 20), "l1"), (-2, None, "l2"), (-3, "abc", None)]
+    return documents(spark, rows, ", lang string")
 
 
 @pytest.fixture(scope="module")

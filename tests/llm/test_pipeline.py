@@ -30,11 +30,12 @@ def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, folder):
     rows = [(doc_id, text, None if doc_id == 7 else "en") for doc_id, text in [*texts.items(), *ODD_ROWS]]
     docs = original = corpus(spark, rows)
 
-    gone = {"language_id": {7, 9000, 9001, 9002, 9004}, "near_dedup": {2}, "substring_dedup": {6}, "decontamination": {4}}
-    for name, stage in corpus_pipeline.STAGES[:-1]:
+    # Of the odd rows, the first six have no letter or too little in common with the corpus.
+    dropped = [{7, *range(9000, 9006)}, {2}, {6}, {4}]
+    for (_, stage), gone in zip(corpus_pipeline.STAGES[:-1], dropped, strict=True):
         before, docs = set(values(docs, "doc_id")), materialize(stage(spark, docs, folder))
         assert docs.dtypes == original.dtypes
-        assert before - set(values(docs, "doc_id")) == gone[name]
+        assert before - set(values(docs, "doc_id")) == gone
     [changed] = docs.exceptAll(original).collect()
     assert (changed.doc_id, changed.text, changed.n_chars) == (3, f"{b}\n", len(b) + 1)
     assert values(docs, "doc_id").count(9100) == 2

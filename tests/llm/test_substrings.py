@@ -13,6 +13,8 @@ from paysieve.llm.substrings import Sharding
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, assert_matches_sql, assert_passes_through, documents, prose, words_of
 
+TINY_SHARDS = Sharding(max_segments_per_anchor=4, shard_bytes=2000)
+
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=200)
 @given(
@@ -29,7 +31,8 @@ def test_matching_statistics_equal_plain_searching(indexed, asked, depth):
     found = zip(*index.matching_statistics(np.array(list("".join(texts)), np.int32), offsets, np.array(before)))
 
     def longest(rest, limit):
-        matches = [(n, o) for o, text in enumerate(indexed[:limit]) for n in range(1, len(rest) + 1) if rest[:n] in text]
+        lengths = range(1, len(rest) + 1)
+        matches = [(n, owner) for owner, text in enumerate(indexed[:limit]) for n in lengths if rest[:n] in text]
         return min(matches, key=lambda match: (-match[0], match[1]), default=None)
 
     expected = [longest(text[start : start + depth], limit) for text, limit in asked for start in range(len(text))]
@@ -59,7 +62,7 @@ def cleaned_by_all_windows(rows, window):
         yield row[0], len(words), len(removed), [word for place, word in enumerate(words) if place not in removed]
 
 
-@pytest.mark.parametrize(("window", "sharding"), [(50, None), (8, Sharding(max_segments_per_anchor=4, shard_bytes=2000))])
+@pytest.mark.parametrize(("window", "sharding"), [(50, None), (8, TINY_SHARDS)])
 def test_removal_equals_the_table_of_all_windows(spark, configure, tiny_slices, window, sharding):
     configure("spark.sql.autoBroadcastJoinThreshold", -1 if sharding else 10**7)
     rng = random.Random(8)
