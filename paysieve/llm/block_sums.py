@@ -70,8 +70,9 @@ def sum_by_key(
         buckets_per_route *= FAN_OUT
     blocks = _deal(rows, records_of, key_width, buckets, buckets_per_route)
     while buckets_per_route > 1:
-        # On the way, a route's records need not meet, so any number of tasks can share one.
-        lane = F.pmod(F.crc32("block"), F.lit(buckets_per_route))
+        # On the way, a route's records need not meet, so many tasks can share one. A retried task may cut its
+        # blocks differently, so the lane follows from where they come, not from what they hold.
+        lane = F.spark_partition_id() % buckets_per_route
         buckets_per_route //= FAN_OUT
         sorted_blocks = blocks.repartition("route", lane).sortWithinPartitions("route")
         blocks = _deal(sorted_blocks, unpacked, key_width, buckets, buckets_per_route)
