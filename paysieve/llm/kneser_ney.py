@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.llm import arrays, frames
@@ -128,27 +128,59 @@ def _shorter_ngrams(records: Records, order: int) -> Iterator[Records]:
     yield [*words[:-1], zeros, counts, *(members.view(np.uint8) for members in classes)]
 
 
-def _count(rows: DataFrame, records_of: Callable, order: int, buckets: int) -> DataFrame:
+def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
+    """The discounts for counts of 1, 2 and more, from how many n-grams have the counts 1 to 4."""
+    if not (n1 and n2 and n3 and n4):
+        return FALLBACK_DISCOUNTS
+    y = n1 / (n1 + 2 * n2)
+    discounts = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
+    return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
+
+
+@dataclass(frozen=True)
+class _Counts:
+    """The stored n-grams of one order, a block per bucket, until their `release`.
+
+    `figures` has the `total` of their counts, their number (`entries`) and how many have the counts 1 to 4.
+    """
+
+    order: int
+    buckets: int
+    blocks: DataFrame
+    figures: Row
+    release: Callable[[], None]
+
+    @property
+    def discounts(self) -> tuple[float, ...]:
+        return estimate_discounts(self.figures.n1, self.figures.n2, self.figures.n3, self.figures.n4)
+
+
+def _count(rows: DataFrame, records_of: Callable, order: int, buckets: int) -> _Counts:
     def finish(bucket: int, records: Records) -> frames.Columns:
         counts = records[order]
         of_counts = np.bincount(np.minimum(counts, 5).astype(np.uint8), minlength=5)[1:5]
         figures = [bucket, arrays.compress(records), int(counts.sum()), np.count_nonzero(counts), *of_counts]
         return [[figure] for figure in figures]
 
-    return sum_by_key(rows, records_of, order, buckets, finish, _COUNT_FIELDS)
+    folder = scratch_path(rows.sparkSession)
+    release = Files(rows.sparkSession, folder).make_temporary_folder(folder)
+    blocks = frames.store(sum_by_key(rows, records_of, order, buckets, finish, _COUNT_FIELDS), f"{folder}/counts")
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in blocks.drop("bucket", "block").columns)
+    return _Counts(order, buckets, blocks.select("bucket", "block"), blocks.agg(*sums).first(), release)
 
 
-def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
-    """The discounts for counts of 1, 2 and more, from how many n-grams have the counts 1 to 4."""
-    if not (n1 and n2 and n3 and n4):
-        return FALLBACK_DISCOUNTS
-    y = n1 / (n1 + 2 * n2)
-    discounts = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
-    return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
+def _count_shorter(longer: _Counts, buckets: int) -> _Counts:
+    order = longer.order
+
+    def shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+        return (records for block in unpacked(batches) for records in _shorter_ngrams(block, order))
+
+    return _count(longer.blocks, shorter, order - 1, buckets)
 
 
-def _write_ngrams(counts: DataFrame, folder: str, order: int, shards: int, discounts: dict[int, tuple]) -> HashArrays:
-    """Turn one order's counts into a table, given the `discounts` of this order and of any above it."""
+def _write_ngrams(counts: _Counts, folder: str, discounts: dict[int, tuple]) -> HashArrays:
+    """Turn one order's counts into a table, given the `discounts` of every order."""
+    order = counts.order
 
     def write(path: str) -> DataFrame:
         def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
@@ -165,9 +197,10 @@ def _write_ngrams(counts: DataFrame, folder: str, order: int, shards: int, disco
                     write_shard(path, shard, arrays.hash_rows(records[:order]), codes, np.column_stack(values))
                 yield [batch["bucket"]]
 
-        return frames.map_partitions(counts.select("bucket", "block"), convert, "shard int")
+        return frames.map_partitions(counts.blocks, convert, "shard int")
 
-    return _write_table(counts.sparkSession, folder, f"{order}grams", shards, 3 if order + 1 in discounts else 1, write)
+    width = 3 if order + 1 in discounts else 1
+    return _write_table(counts.blocks.sparkSession, folder, f"{order}grams", counts.buckets, width, write)
 
 
 def fit(docs: DataFrame, folder: str | None = None, *, order: int = 3, shard_entries: int = 1 << 19) -> LanguageModel:
@@ -196,22 +229,17 @@ def fit(docs: DataFrame, folder: str | None = None, *, order: int = 3, shard_ent
             ids, places = _padded(arrays.narrowed(known.get(hashes)[:, 0].astype(np.int64)), offsets, order)
             yield [*(ids[places - back] for back in reversed(range(order))), np.ones(len(places), np.uint8)]
 
-    ngrams, discounts = [], {}
-    source, records_of, records = texts, longest_ngrams, tokens
     with scratch_scope():
-        for length in range(order, 0, -1):
-            shards = shards_for(records)
-            counts = frames.store(_count(source, records_of, length, shards))
-            sums = (F.coalesce(F.sum(name), F.lit(0)) for name in ("total", "entries", "n1", "n2", "n3", "n4"))
-            total, entries, n1, n2, n3, n4 = counts.agg(*sums).first()
-            discounts[length] = estimate_discounts(n1, n2, n3, n4)
-            ngrams.insert(0, _write_ngrams(counts, folder, length, shards, discounts))
-
-            def records_of(batches: Iterator[pa.RecordBatch], length: int = length) -> Iterator[Records]:
-                return (shorter for block in unpacked(batches) for shorter in _shorter_ngrams(block, length))
-
-            source, records = counts.select("block"), 2 * entries
-
+        levels, ngrams = [_count(texts, longest_ngrams, order, shards_for(tokens))], []
+        while len(levels) < order:
+            levels.append(_count_shorter(levels[-1], shards_for(2 * levels[-1].figures.entries)))
+        discounts = {counts.order: counts.discounts for counts in levels}
+        # The tables take more room than the counts, so they are written once all shuffles are over.
+        for counts in levels:
+            ngrams.insert(0, _write_ngrams(counts, folder, discounts))
+            counts.release()
+
+    total, entries, n1, n2, *_ = levels[-1].figures
     left_over = float(np.dot(discounts[1], [n1, n2, entries - n1 - n2])) / max(total, 1)
     model = LanguageModel(folder, tokens, size, (total, left_over), vocabulary, ngrams)
     Files(spark, folder).write_text(f"{folder}/model.json", json.dumps(asdict(model)))
@@ -229,7 +257,7 @@ def _score(texts: Texts, model: LanguageModel, vocabulary: Reader, ngrams: list[
     for table in ngrams:
         keys = arrays.extend_hashes(np.roll(keys, 1), ids)
         discounted, *context = table.get(keys).T
-        probabilities = np.where(total > 0, discounted / np.maximum(total, 1) + left_over * probabilities, probabilities)
+        probabilities = discounted / np.maximum(total, 1) + np.where(total > 0, left_over, 1) * probabilities
         if context:
             total, left_over = (np.roll(column, 1) for column in context)
 
