@@ -9,9 +9,17 @@ from paysieve.functions.risk import THRESHOLD_PERCENTS
 from paysieve.models.classifiers import Classifier
 from paysieve.operators.evaluation import best_threshold
 from paysieve.sources.tables import CommitFolder
-from paysieve.sources.warehouse import Warehouse
+from paysieve.sources.warehouse import DEFAULT_VERSION, Warehouse
 
 FOREST_MODEL, LOGISTIC_MODEL, BOOSTED_MODEL = "forest", "logistic", "boosted"
+PROMOTION_REPORT = "promotion"
+
+
+def resolved_version(warehouse: Warehouse, version: str) -> str:
+    """`current` stands for the version that was last promoted, or else the default one."""
+    if version != "current":
+        return version
+    return (warehouse.reported(PROMOTION_REPORT) or {}).get("current_version", DEFAULT_VERSION)
 
 
 def tuned_threshold(scored: DataFrame) -> float:

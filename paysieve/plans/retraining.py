@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.measures import is_labelled
 from paysieve.models import splits, trees
 from paysieve.models.predictors import PREDICTORS, model_inputs
-from paysieve.models.registry import FOREST_MODEL, ScoringModel, tuned_threshold
+from paysieve.models.registry import FOREST_MODEL, PROMOTION_REPORT, ScoringModel, tuned_threshold
 from paysieve.models.trees import FOREST, TreeSettings
 from paysieve.operators import drift, evaluation, features, revisions
 from paysieve.plans.behaviour import FEATURE_TABLE, publish_features
@@ -43,7 +43,7 @@ def _build_version(warehouse: Warehouse, version: str, raw: DataFrame, tree_sett
     if not ScoringModel.exists(warehouse, FOREST_MODEL, version):
         matrix = warehouse.table(FEATURE_TABLE).read(version)
         split = splits.stratified_split(materialize(model_inputs(matrix)))
-        forest = trees.fit_forest(split, settings=tree_settings).or_constant(split.train_sizes)
+        forest = trees.fit_forest(split, settings=tree_settings)
         model = ScoringModel(forest, tuned_threshold(forest.score(split.test)), features.category_fraud_rates(matrix))
         model.save(warehouse, FOREST_MODEL, version, data_version=version)
 
@@ -85,10 +85,12 @@ def retrain_and_promote(
 
     new = revisions.new_transaction_features(staged, delivered, models[CHAMPION].category_rates)
     scored = _scored_by_each(warehouse, models, materialize(new.where(in_latest & is_labelled()).drop("load_batch_id")))
-    metrics = evaluation.ranking_metrics(scored, ["model_version"]).select("model_version", "average_precision")
+    # Sums in a different order differ in their last digits, which must not decide between two equal models.
+    settled = F.round("average_precision", 12)
+    metrics = evaluation.ranking_metrics(scored, ["model_version"]).select("model_version", settled)
     precision = dict.fromkeys(models) | dict(metrics.collect())
     current = CHALLENGER if (precision[CHALLENGER] or 0) > (precision[CHAMPION] or 0) else CHAMPION
-    warehouse.report("promotion", current_version=current, average_precision=precision)
+    warehouse.report(PROMOTION_REPORT, current_version=current, average_precision=precision)
 
     own_precision = F.when(F.col("model_version") == CHAMPION, precision[CHAMPION]).otherwise(precision[CHALLENGER])
     return scored.withColumns({"average_precision": own_precision.cast("double"), "current_version": F.lit(current)})

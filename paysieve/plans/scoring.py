@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.risk import flag, risk_band
 from paysieve.models import logistic, predictors, reasons, splits, trees
-from paysieve.models.registry import BOOSTED_MODEL, FOREST_MODEL, LOGISTIC_MODEL, ScoringModel, tuned_threshold
+from paysieve.models.registry import (
+    BOOSTED_MODEL,
+    FOREST_MODEL,
+    LOGISTIC_MODEL,
+    ScoringModel,
+    resolved_version,
+    tuned_threshold,
+)
 from paysieve.models.trees import FOREST, TreeSettings
 from paysieve.operators import dashboards, evaluation, features, revisions
 from paysieve.operators.deliveries import fingerprint
@@ -83,6 +90,7 @@ def publish_scores(
 
 def saved_model(warehouse: Warehouse, kind: str, version: str, clean: Callable[[], DataFrame]) -> ScoringModel:
     """Load a model of all 25 predictors. A missing version is first trained on the stored rows that `clean` gives."""
+    version = resolved_version(warehouse, version)
     if not ScoringModel.exists(warehouse, kind, version):
         with scratch_scope():
             rows = clean()
@@ -145,7 +153,8 @@ def saved_model_scoring(
 ) -> DataFrame:
     """Score newly delivered transactions with a saved model, without refitting.
 
-    If the version does not exist yet, it is first trained on staging and saved.
+    If the version does not exist yet, it is first trained on staging and saved. The version `current` is the one that
+    `retrain_and_promote` chose.
     """
     loaded = saved_model(Warehouse(spark, output), model, version, lambda: materialize(modelling_rows(spark, data_dir)))
     return score_new_transactions(loaded, STAGED.read(spark, data_dir), DELIVERIES.read(spark, data_dir))

@@ -8,6 +8,7 @@ import pytest
 
 from paysieve.models import calibration
 from paysieve.models.predictors import PREDICTORS
+from paysieve.models.registry import resolved_version
 from paysieve.models.trees import TreeSettings
 from paysieve.plans import retraining
 from paysieve.sources.inputs import SCORE_LOG
@@ -85,7 +86,7 @@ def test_the_better_forest_becomes_current_and_no_version_is_redone(spark, awkwa
     assert len(new) == len(old) and new[0].train_rows > old[0].train_rows == 7 * labelled // 10
 
     winner = "v2" if new[0].average_precision > old[0].average_precision else "v1"
-    assert {row.current_version for row in rows} == {winner} == {warehouse.reported("promotion")["current_version"]}
+    assert {row.current_version for row in rows} == {winner} == {resolved_version(warehouse, "current")}
     assert_same_rows(run(), rows)
     for table in ("exports.clean_transactions", "marts.feature_matrix", "models.forest"):
         assert [commit.tag for commit in warehouse.table(table).commits()] == ["v1", "v2"]
