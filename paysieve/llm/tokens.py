@@ -1,32 +1,52 @@
 """Token ids for batches of texts, from a `tokenizers` definition."""
 
+import os
 import string
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from paysieve.llm import arrays
-from paysieve.llm.text import Texts
+from paysieve.llm.text import Texts, Units
 
 _SLOT_BITS, _POOL_IDS, _WORDS_PER_CALL = 21, 1 << 23, 256
+# Stands between the words of one call to the tokenizer. It is one byte and, in texts, rare.
+_DIVIDER = "\x01"
+
+
+def _plain_pieces(texts: Texts) -> Units:
+    """The words with a capital that begins one lowered, and a full stop or comma after its last letter split off."""
+    words, data = texts.words(), np.frombuffer(texts.data, np.uint8).copy()
+    first, second, last = data[words.starts], data[words.starts + 1], data[words.ends - 1]
+    data[words.starts[(first - ord("A") < 26) & (second < 0x80)]] |= 0x20
+    after_letter = ((data[words.ends - 2] | 0x20) - ord("a") < 26) & ((last == ord(".")) | (last == ord(",")))
+    split = np.flatnonzero(after_letter)
+    marks = words.ends[split] - 1
+    starts, ends = np.insert(words.starts, split + 1, marks), np.insert(words.ends, split, marks)
+    return Units(data.tobytes(), starts, ends, texts.offsets)
 
 
 class Encoder:
     """Gives the ids of `Tokenizer.encode` without special tokens.
 
     A tokenizer that drops white space treats each word alone. Most words of a corpus are repetitions, so their ids
-    are then kept in a cache of fixed size, and only the others reach the tokenizer.
+    are then kept in a cache of fixed size, and only the others reach the tokenizer. If it also ignores case and splits
+    off punctuation, "Word." and "word" share their entry.
     """
 
     def __init__(self, definition: str):
+        # Spark gives each task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = all(
-            self._ids(f"{gap}of{gap}the{gap * 2}A.{gap}") == self._ids("of") + self._ids("the") + self._ids("A.")
-            for gap in string.whitespace
+        self._divider = self._ids(_DIVIDER)
+        self._by_word = len(self._divider) == 1 and all(
+            self._splits(f"{gap}of{gap}the{gap * 2}A.{gap}", "of", "the", "A.") for gap in string.whitespace
         )
+        self._by_piece = all(self._splits(f"Of{mark}", "of", mark) for mark in ".,")
         self._forget()
 
     def _forget(self) -> None:
@@ -36,16 +56,28 @@ class Encoder:
         self._pool, self._used = np.zeros(_POOL_IDS, np.uint32), 0
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _splits(self, text: str, *parts: str) -> bool:
+        return self._ids(text) == list(chain.from_iterable(map(self._ids, parts)))
+
+    def _one_by_one(self, texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts, and how many each has."""
+        ids = [self._ids(text.decode(errors="replace")) for text in texts]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+
+    def _together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """`_one_by_one` in a single call, unless a word has the divider in it."""
+        ids = np.array(self._ids(f" {_DIVIDER} ".encode().join([*words, b""]).decode(errors="replace")), np.uint32)
+        ends = np.flatnonzero(ids == self._divider)
+        if len(ends) != len(words):
+            return self._one_by_one(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
     def _learn(self, words: list[bytes]) -> np.ndarray:
         """Add the words' ids to the pool and return their places."""
-        ids, lengths = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[start : start + _WORDS_PER_CALL]]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
+        calls = (self._together(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words) + 1, _WORDS_PER_CALL))
+        ids, lengths = map(np.concatenate, zip(*calls, strict=True))
         offsets = self._used + arrays.offsets_of(lengths)
         if offsets[-1] > len(self._pool):
             self._pool = np.resize(self._pool, offsets[-1])
@@ -55,12 +87,12 @@ class Encoder:
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offsets among them."""
         if not self._by_word:
-            ids = [self._ids(text.decode(errors="replace")) for text in texts]
-            return np.fromiter(chain.from_iterable(ids), np.uint32), arrays.offsets_of(np.fromiter(map(len, ids), int))
+            ids, lengths = self._one_by_one(texts)
+            return ids, arrays.offsets_of(lengths)
 
         if self._used >= _POOL_IDS:
             self._forget()
-        words = texts.words()
+        words = _plain_pieces(texts) if self._by_piece else texts.words()
         slots = (words.hashes >> (64 - _SLOT_BITS)).view(np.int64)
         places, missed = self._places[slots], np.flatnonzero(self._hashes[slots] != words.hashes)
         hashes, first, which = np.unique(words.hashes[missed], return_index=True, return_inverse=True)

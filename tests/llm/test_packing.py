@@ -18,6 +18,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, batch, documents
 
 TRICKY_TEXTS = ["It's\tO'Neil's", "é ́x", "ΟΔΟΣ Σ", "a<|endoftext|>b", "   \u0085 x\x1fy", "1,250.5"]
+TRICKY_TEXTS += ["J\u030c It's. A. . ,x, 5. a..", "<|ENDOFTEXT|> <|endoftext|>.", "a \x01 b\x01"]
 
 
 @pytest.fixture(scope="module")
