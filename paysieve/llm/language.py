@@ -96,11 +96,10 @@ def fit(docs: DataFrame, *, min_rate: float = 1e-6, min_ratio: float = 0.1, slot
     planes = (len(languages) + 7) // 8
     slot_bits = min(slot_bits, (MAX_FILTER_BYTES // max(planes, 1)).bit_length() - 1)
 
-    def fill(language: int, members: pa.Table) -> frames.Columns:
-        bits = np.zeros(1 << slot_bits, bool)
-        for probe in _slots(members["key"].to_numpy().view(np.uint64), slot_bits):
-            bits[probe] = True
-        return [language], [np.packbits(bits).tobytes()]
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
+        for batch in batches:
+            for slots in _slots(batch["key"].to_numpy().view(np.uint64), slot_bits):
+                yield batch["group"], slots
 
     labelled = docs.select(language_number(languages).alias("group"), "text").where(F.col("group") >= 0)
     with scratch_scope():
@@ -113,11 +112,16 @@ def fit(docs: DataFrame, *, min_rate: float = 1e-6, min_ratio: float = 0.1, slot
             .withColumn("highest", F.max("rate").over(Window.partitionBy("key")))
             .where(F.col("rate") >= min_ratio * F.col("highest"))
         )
-        filters = frames.map_groups(members.select("group", "key"), "group", fill, "group int, bits binary").collect()
+        slots = frames.map_partitions(members.select("group", "key"), locate, "language long, slot long")
+        bit = slots.selectExpr(f"shiftleft(language, {slot_bits}) + slot AS bit")
+        filled = bit.groupBy(F.expr("bit DIV 64 AS word")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
+        filled = filled.toArrow()
 
+    filters = np.zeros((len(languages), 1 << slot_bits >> 6), np.int64)
+    filters.put(filled["word"].to_numpy(), filled["bits"].to_numpy())
     masks, false_positive_rates = np.zeros((planes, 1 << slot_bits), np.uint8), np.zeros(len(languages))
-    for language, packed in filters:
-        bits = np.unpackbits(np.frombuffer(packed, np.uint8))
+    for language, words in enumerate(filters):
+        bits = np.unpackbits(words.view(np.uint8), bitorder="little")
         masks[language // 8] |= bits << language % 8
         false_positive_rates[language] = bits.mean() ** len(_PROBES)
     return LanguageFilters(languages, slot_bits, masks, false_positive_rates)
