@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -16,6 +17,27 @@ from paysieve.models.splits import ClassSizes
 VECTOR = "_predictors"
 TARGET = {"labelCol": LABEL, "weightCol": "class_weight"}
 
+# The predictors on which trees tend to split first, those with the fewest values leading.
+_LIKENESS = (
+    "previous_fraud_flag",
+    "is_international",
+    "new_device_flag",
+    "geo_switch_flag",
+    "count_last_10min",
+    "txn_count_1h",
+    "txn_count_24h",
+    "merchant_fraud_rate",
+    "transaction_amount",
+)
+
+
+def likeness_order(predictors: Sequence[str]) -> list[str]:
+    """Sort keys under which neighbouring rows take much the same paths through a forest.
+
+    A forest is far larger than the processor's cache, so rows in random order mostly wait for its nodes.
+    """
+    return [name for name in _LIKENESS if name in predictors] or list(predictors)
+
 
 def with_vector(inputs: DataFrame, predictors: Sequence[str]) -> DataFrame:
     """Add the predictors as a dense vector. Unlike `VectorAssembler`, this does not box every value."""
@@ -50,6 +72,8 @@ class Classifier:
         require(not unusable, f"the model's predictors {unusable} are missing or not doubles")
         if self.pipeline is None:
             return inputs.withColumn("fraud_probability", F.lit(None).cast("double"))
+        if isinstance(self.pipeline.stages[-1], RandomForestClassificationModel) and not inputs.isStreaming:
+            inputs = inputs.sortWithinPartitions(*likeness_order(self.predictors))
         scored = self.pipeline.transform(with_vector(inputs, self.predictors))
         if "probability" in scored.columns:
             scored = scored.withColumn("fraud_probability", vector_to_array(F.col("probability"))[1])
