@@ -98,7 +98,7 @@ def revised_features(history: DataFrame, revised: DataFrame, replaced: DataFrame
     touched = touched.unionByName(replaced.select(*touched.columns))
     since = materialize(touched.groupBy("customer_id").agg(F.min("transaction_datetime").alias("_since")))
     others = lookup(without_keys_of(history, revised, ID), since, ["customer_id"], "inner", stored=history)
-    return _features_since(revised, others)
+    return _features_since(revised, materialize(others))
 
 
 def features_on_arrival(history: DataFrame, versions: DataFrame) -> DataFrame:

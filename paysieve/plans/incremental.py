@@ -121,8 +121,11 @@ def customer_dimension_upsert(spark: SparkSession, data_dir: str, output: str |
     return customers.read(deliveries.CUSTOMER_COLUMNS)
 
 
-def _catch_up(stored: KeyedTable, history: KeyedTable) -> None:
-    """Give the stored features the history's last step, unless they have it."""
+def _catch_up(stored: KeyedTable, history: KeyedTable, known: DataFrame | None = None) -> None:
+    """Give the stored features the history's last step, unless they have it.
+
+    `known` may hold the earlier versions of that step's transactions, which spares searching the history for them.
+    """
     step = history.batches()[-1]
     if not stored.pending([step]):
         return
@@ -131,7 +134,8 @@ def _catch_up(stored: KeyedTable, history: KeyedTable) -> None:
     else:
         before = history.read_before_last_batch(features.HISTORY_INPUTS)
         revised = history.changes([step]).select(*before.columns)
-        after = revisions.revised_features(before, revised, with_keys_of(before, revised, revisions.ID))
+        replaced = with_keys_of(before if known is None else known, revised, revisions.ID)
+        after = revisions.revised_features(before, revised, replaced)
         after = materialize(after.select(*revisions.STORED_FEATURE_COLUMNS))
         changes = revisions.feature_changes(after, stored.matching(after))
     stored.upsert(step, changes.select(*revisions.STORED_FEATURE_COLUMNS))
@@ -158,8 +162,9 @@ def feature_backfill(spark: SparkSession, data_dir: str, output: str | None = No
     if waiting := {batch_id: source for batch_id, source in sources.items() if source not in taken}:
         arrivals = materialize(revisions.newest_sound(_in_batches(delivered, waiting)))
         step = max(history.batches()[-1] + 1, *waiting)
-        history.upsert(step, revisions.superseding(arrivals, history.matching(arrivals)), list(waiting.values()))
-        _catch_up(stored, history)
+        known = materialize(history.matching(arrivals))
+        history.upsert(step, revisions.superseding(arrivals, known), list(waiting.values()))
+        _catch_up(stored, history, known)
 
     original, later = stored.changes([FIRST_BATCH]), stored.batches()[1:]
     updated = stored.matching(stored.changes(later)) if later else original.limit(0)

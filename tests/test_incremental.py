@@ -1,6 +1,9 @@
 """Deliveries give the same tables whether they come one by one, together, twice or after a stop."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from paysieve.errors import ValidationError
 from paysieve.operators import revisions
@@ -115,6 +118,24 @@ def test_backfilled_features_equal_a_full_recomputation_in_any_order(spark, tmp_
         assert_same_rows(stored.collect(), [[row[name] for name in columns] for row in pooled])
 
 
+def test_a_backfill_scans_the_history_once_by_id_and_once_by_customer(
+    spark, growing_dirs, warehouse, capsys, monkeypatch
+):
+    def explained(write):
+        def explain_and_write(writer, *arguments, **options):
+            writer._df.explain("formatted")
+            write(writer, *arguments, **options)
+
+        return explain_and_write
+
+    incremental.feature_backfill(spark, growing_dirs[0], warehouse.root)
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, explained(getattr(DataFrameWriter, method)))
+    updates = incremental.feature_backfill(spark, growing_dirs[1], warehouse.root)
+    assert len(re.findall(r"Location: .*feature_history/00000001", capsys.readouterr().out)) == 2
+    assert_matches_definition(updates, "feature_backfill", growing_dirs[1])
+
+
 def test_a_transaction_that_only_moves_to_another_customer_is_stored_but_not_reported(spark, tmp_path, warehouse):
     moved = delivered(2, customer_id="c2", transaction_timestamp="2024-01-06 10:00:00")
     data_dir = samples.write_tables(tmp_path / "input", stg_transactions=[record()], txn_batches=[moved])
