@@ -49,6 +49,19 @@ def _segment(text: Column, loss: Column) -> Column:
     return F.struct(text.alias("text"), loss.alias("loss"))
 
 
+def _block_starts(turns: Column) -> Column:
+    """Fold the turns into blocks: each joins the open block if that has its role, and otherwise starts the next.
+
+    A block is carried as the place of its first turn, so that no step copies a text.
+    """
+
+    def merge(starts: Column, at: Column) -> Column:
+        joins_open_block = turns[at]["role"] == turns[F.element_at(starts, -1)]["role"]
+        return F.when(joins_open_block, starts).otherwise(F.array_append(starts, at))
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(turns) - 1), F.array(F.lit(0)), merge)
+
+
 def _blocks(turns: Column, starts: Column) -> Column:
     """The turns from each of the `starts` to the next, as one role with its texts."""
 
@@ -87,12 +100,8 @@ def format_conversations(turns: DataFrame, turns_per_record: int = 4096) -> Data
     row = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", role, text)
     collected = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(row)).alias("turns"))
 
-    ordered = F.col("turns")
-    starts = F.filter(
-        F.sequence(F.lit(0), F.size(ordered) - 1),
-        lambda at: ~ordered[at]["role"].eqNullSafe(F.get(ordered, at - 1)["role"]),
-    )
-    merged = collected.withColumn("starts", starts).withColumn("blocks", _blocks(ordered, F.col("starts")))
+    ordered, starts = F.col("turns"), F.col("starts")
+    merged = collected.withColumn("starts", _block_starts(ordered)).withColumn("blocks", _blocks(ordered, starts))
     segments = F.concat(F.array(_segment(F.lit(START), F.lit(False))), F.flatten(F.transform("blocks", _render)))
     return merged.select("conv_id", "part", segments.alias("segments")).withColumn(
         "formatted", F.array_join(F.col("segments.text"), "")
