@@ -3,26 +3,29 @@
 Each term has a weight and a short vector. A text's log-odds are the sum of its terms' weights plus the dot product
 of every two of their vectors, so two words that are harmless apart, such as an insult and the name of a group, can
 be toxic together. A term counts once however long the text is, so abuse cannot be diluted.
+
+Every term is hashed to one of a fixed number of buckets, which bounds the model without leaving any term out.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from paysieve.llm import arrays, frames
 from paysieve.llm.text import ALPHANUMERIC, Texts, eight_bytes_at
-from paysieve.llm.training import Adam, labelled_sample, sigmoid
-from paysieve.runtime import scratch_scope
+from paysieve.llm.training import Adam, RowRates, labelled_sample, sigmoid
 
 STEM_BYTES = (4, 6)
-TERM_BITS = 32
+TERM_BITS = 22
 
 _STEPS, _BATCH_ROWS, _LEARNING_RATE = 600, 256, 0.05
 # Pairs are far more numerous than terms, so they need more evidence.
 _PAIR_PENALTY = 10
+# A term is rare below so many texts, and a text is long above so many terms.
+_RARE_TEXTS, _LONG_TERMS = 1000, 256
 
 
 def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -38,121 +41,136 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> TERM_BITS, pairs & ((1 << TERM_BITS) - 1)
 
 
-def _features(texts: Texts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The (text, place in the vocabulary) pairs, by text."""
-    owners, terms = _terms(texts)
-    places = pd.Index(vocabulary).get_indexer(terms)
-    return owners[places >= 0], places[places >= 0]
-
-
 @dataclass(frozen=True)
 class FactorizationMachine:
+    """`terms` are the buckets that the `weights` and `factors` belong to. No example filled the others, which are 0."""
+
     terms: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
+    @cached_property
+    def _places(self) -> np.ndarray:
+        return _places_of(self.terms)
+
+    @cached_property
+    def _alone(self) -> np.ndarray:
+        return self.weights - _squares(self.factors) / 2
+
     def probabilities(self, texts: Texts) -> np.ndarray:
-        owners, places = _features(texts, self.terms)
+        owners, terms = _terms(texts)
+        places = self._places[terms]
+        owners, places = owners[places >= 0], places[places >= 0]
         offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
         # The sum over pairs is half of the squared sum of the vectors, less each vector's own square.
-        alone = arrays.sums((self.weights - (self.factors**2).sum(axis=1) / 2)[places], offsets)
-        together = (arrays.sums(self.factors[places], offsets) ** 2).sum(axis=1) / 2
+        alone = arrays.sums(self._alone[places].astype(float), offsets)
+        together = _squares(arrays.sums(self.factors.take(places, axis=0).astype(float), offsets)) / 2
         return sigmoid(self.bias + alone + together)
 
 
-def _log_likelihood(positives: Column, total: Column) -> Column:
-    return sum(F.when(part > 0, part * F.log(part / total)).otherwise(0.0) for part in (positives, total - positives))
+def _places_of(terms: np.ndarray) -> np.ndarray:
+    """For each bucket, its place among `terms`, or -1."""
+    places = np.full(1 << TERM_BITS, -1, np.int32)
+    places[terms] = np.arange(len(terms))
+    return places
 
 
-def _vocabulary(sample: DataFrame, rows: int, positives: int, max_terms: int) -> np.ndarray:
-    """The terms that say most about the label, and the most frequent ones, which may matter only in pairs."""
-    by_label = sample.withColumnRenamed("label", "group")
-    counts = frames.count_keys(by_label, lambda texts: np.unique(_terms(texts)[1], return_counts=True))
-    terms = frames.store(counts.groupBy("key").agg(F.sum("n").alias("n"), F.expr("sum(n * `group`) AS toxic")))
-    n, toxic = F.col("n"), F.col("toxic")
-    evidence = _log_likelihood(toxic, n) + _log_likelihood(positives - toxic, rows - n)
-    telling, frequent = (terms.orderBy(order.desc(), "key").limit(max_terms // 2) for order in (evidence, n))
-    return np.unique(telling.union(frequent).toArrow()["key"].to_numpy())
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
 
 
-def _class_counts(present: np.ndarray, labels: np.ndarray, terms: int) -> np.ndarray:
-    """In how many harmless and how many toxic texts each term occurs."""
-    counts = np.zeros((2, terms))
-    for part in arrays.slices(np.ones(len(labels)), _BATCH_ROWS):
-        counts += np.stack([1 - labels[part], labels[part]]) @ np.unpackbits(present[part], axis=1, count=terms)
-    return counts.astype(np.float32)
+def _class_counts(rows: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All terms of the `rows`, and in how many harmless and how many toxic texts each occurs."""
+    counts = np.zeros((2, 1 << TERM_BITS), np.int32)
+    for row, label in zip(rows, labels, strict=True):
+        counts[int(label)][row] += 1
+    terms = np.flatnonzero(counts.any(axis=0))
+    return terms, counts[:, terms].astype(np.float32)
 
 
-def _train(
-    terms: np.ndarray, present: np.ndarray, labels: np.ndarray, rank: int, penalty: float
-) -> FactorizationMachine:
+def _train(rows: Sequence[np.ndarray], labels: np.ndarray, rank: int, penalty: float) -> FactorizationMachine:
     """Minimise the log loss with an elastic net on the weights and a smoothed group lasso on the vectors.
 
     A weight is scaled by how much more often its term occurs in toxic texts (Wang and Manning, 2012), so that a few
     examples of a slur outweigh chance. A vector's penalty grows with its term's frequency, as the noise in its gradient
-    does, which keeps the many pairs of a long harmless text from adding up.
+    does, which keeps the many pairs of a long harmless text from adding up. Rare terms' vectors are penalised more and
+    long texts pull on vectors less, or else the pairs would learn single texts by heart.
+
+    `rows` hold each text's terms. A step moves only the terms of its batch, so each bears the penalty of all the steps
+    that it waits on average for its turn.
     """
-    random = np.random.default_rng(0)
-    harmless, toxic = _class_counts(present, labels, len(terms))
+    random, batch_rows = np.random.default_rng(0), min(_BATCH_ROWS, len(labels))
+    terms, (harmless, toxic) = _class_counts(rows, labels)
+    places, in_batch = _places_of(terms), np.zeros(1 << TERM_BITS, np.int32)
     scale = np.log1p((toxic / labels.mean() + 1) / (harmless / (1 - labels.mean()) + 1))
     bias, weights = np.log(labels.mean() / (1 - labels.mean())), np.zeros(len(terms), np.float32)
-    factors = random.normal(0, 0.01, (len(terms), rank)).astype(np.float32)
-    bias_steps, weight_steps, factor_steps = Adam(), Adam(), Adam()
-    strength = penalty / min(len(labels), 20 * _BATCH_ROWS)
-    factor_strengths = _PAIR_PENALTY * strength * np.sqrt(harmless + toxic + 100)[:, None]
+    rarity = 1 + _RARE_TEXTS / (harmless + toxic)
+    factors = 0.01 * random.standard_normal((len(terms), rank), np.float32) / rarity[:, None]
+    bias_steps, weight_rates, factor_rates = Adam(), RowRates(len(terms)), RowRates(len(terms))
+    waits = 1 / (1 - (1 - batch_rows / len(labels)) ** (harmless + toxic))
+    strengths = waits * penalty / min(len(labels), 20 * _BATCH_ROWS)
+    factor_strengths = _PAIR_PENALTY * strengths * rarity * np.sqrt(harmless + toxic + 100)
 
     for step in range(_STEPS):
-        batch = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
-        inputs = np.unpackbits(present[batch], axis=1, count=len(terms)).astype(np.float32)
-        pooled = inputs @ factors
-        odds = bias + inputs @ (weights * scale - (factors**2).sum(axis=1) / 2) + (pooled**2).sum(axis=1) / 2
+        batch = random.choice(len(labels), batch_rows, replace=False)
+        chosen = [rows[number] for number in batch]
+        found, lengths = np.concatenate(chosen).astype(np.int64), np.array([len(row) for row in chosen])
+        ascending, offsets = np.sort(found), arrays.offsets_of(lengths)
+        distinct = ascending[arrays.run_starts(ascending)]
+        in_batch[distinct] = np.arange(len(distinct))
+        moved, inputs = places[distinct].astype(np.int64), in_batch[found].astype(np.int64)
+        weight, vectors, strength = weights[moved], factors.take(moved, axis=0), strengths[moved]
+
+        squares, pooled = _squares(vectors), np.zeros((len(batch), rank), np.float32)
+        for axis in range(rank):
+            pooled[:, axis] = arrays.sums(vectors[:, axis].take(inputs), offsets)
+        odds = bias + arrays.sums((weight * scale[moved] - squares / 2)[inputs], offsets) + _squares(pooled) / 2
         errors = (sigmoid(odds) - labels[batch]) / len(batch)
-        per_term = errors @ inputs
+        per_text = np.vstack([errors, errors / np.maximum(1, lengths / _LONG_TERMS) * pooled.T]).astype(float)
+        totals = np.array([np.bincount(inputs, row.repeat(lengths)) for row in per_text], np.float32)
+        per_term, pull = totals[0], totals[1:].T - totals[0][:, None] * vectors
         rate = _LEARNING_RATE * (1 - step / _STEPS)
 
         bias -= bias_steps.step(errors.sum(), rate)[0]
-        change, rates = weight_steps.step(per_term * scale + strength * weights, rate)
-        weights -= change
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - rates * strength, 0)
-        pull = inputs.T @ (errors[:, None] * pooled) - per_term[:, None] * factors
-        shrink = factor_strengths * factors / (np.linalg.norm(factors, axis=1, keepdims=True) + 1)
-        factors -= factor_steps.step(pull + shrink, rate / 2)[0]
+        gradient = per_term * scale[moved] + strength * weight
+        rates = weight_rates.step(moved, gradient**2, rate)
+        weight -= rates * gradient
+        weights[moved] = np.sign(weight) * np.maximum(np.abs(weight) - rates * strength, 0)
+        rates = factor_rates.step(moved, _squares(pull) / max(rank, 1), rate / 2)
+        # Shrinking by division cannot overshoot 0, however much penalty a rare term has saved up.
+        shrink = 1 + rates * factor_strengths[moved] / (np.sqrt(squares) + 1)
+        vectors = (vectors - rates[:, None] * pull) / shrink[:, None]
+        # Subnormal numbers would slow every later step.
+        factors[moved] = vectors * (np.abs(vectors) > 1e-12)
 
-    return FactorizationMachine(terms, float(bias), (weights * scale).astype(float), factors.astype(float))
+    return FactorizationMachine(terms, float(bias), weights * scale, factors)
 
 
 def fit(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    max_training_rows: int = 50_000,
-    max_terms: int = 2048,
-    rank: int = 8,
-    penalty: float = 0.1,
+    docs: DataFrame, labels: DataFrame, *, max_training_rows: int = 50_000, rank: int = 8, penalty: float = 0.1
 ) -> FactorizationMachine:
     """Learn from `labels` (`doc_id`, and `label` 1 for toxic or 0), as `labelled_sample` draws and cleans them.
 
-    Spark counts the terms of at most `max_training_rows` documents and picks `max_terms` of them; the fit then needs
-    one bit per document and term. `rank` is the length of the vectors, and 0 gives a linear model. Without examples
+    Spark hashes all terms of at most `max_training_rows` distinct texts; the fit then needs four bytes for each
+    distinct term of each text. `rank` is the length of the vectors, and 0 gives a linear model. Without examples
     of both classes, every text gets the smoothed share of toxic examples, 0.5 if there are none at all.
     """
-    with scratch_scope():
-        sample = frames.store(labelled_sample(docs, labels, max_training_rows))
-        rows, positives = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        terms = _vocabulary(sample, rows, positives, max_terms) if 0 < positives < rows else np.zeros(0, np.int64)
-        if not len(terms):
-            prior = np.log((positives + 0.5) / (rows - positives + 0.5))
-            return FactorizationMachine(terms, prior, np.zeros(0), np.zeros((0, rank)))
-
-        def bits(texts: Texts) -> frames.Columns:
-            present = np.zeros((len(texts), len(terms)), bool)
-            present[_features(texts, terms)] = True
-            return [[row.tobytes() for row in np.packbits(present, axis=1)]]
-
-        table = frames.annotate(sample, bits, "bits binary").drop("text").toArrow().sort_by("lot")
-    present = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(rows, -1)
-    return _train(terms, present, table["label"].to_numpy().astype(np.float32), rank, penalty)
+
+    def hashed(texts: Texts) -> frames.Columns:
+        owners, terms = _terms(texts)
+        return [arrays.binaries(terms.astype(np.int32), np.searchsorted(owners, np.arange(len(texts) + 1)))]
+
+    sample = frames.annotate(labelled_sample(docs, labels, max_training_rows), hashed, "terms binary")
+    table = sample.drop("text").toArrow()
+    rows = [np.frombuffer(row.as_buffer(), np.int32) for row in table["terms"]]
+    order = np.argsort(table["lot"].to_numpy())
+    targets = table["label"].to_numpy()[order].astype(np.float32)
+    positives = int(targets.sum())
+    if not 0 < positives < len(rows) or not any(map(len, rows)):
+        prior = np.log((positives + 0.5) / (len(rows) - positives + 0.5))
+        return FactorizationMachine(np.zeros(0, np.int64), prior, np.zeros(0), np.zeros((0, rank)))
+    return _train([rows[number] for number in order], targets, rank, penalty)
 
 
 def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:

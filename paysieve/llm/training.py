@@ -6,21 +6,26 @@ from pyspark.sql import functions as F
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """The `text` and `label` of up to `max_rows` documents, drawn by the `lot` that their id hashes to.
+    """The `text` and `label` of up to `max_rows` distinct texts, drawn by the `lot` that their least id hashes to.
 
-    `labels` has `doc_id` and `label`. Null ids and labels other than 0 and 1 are left out, and of conflicting
-    labels 1 wins. An id with several texts gives the greatest. At most `max_rows` labels are broadcast, so no
-    other text is shuffled.
+    `labels` has `doc_id` and `label`. Null ids and labels other than 0 and 1 are left out, and of an id's conflicting
+    labels 1 wins. An id with several texts gives the one with the greatest hash. Copies of a text count once, before
+    the draw, with the label that most of them have, or 1 in a tie. They are found by their hashes, and at most
+    `max_rows` labels are broadcast, so no other text is shuffled.
     """
+    versions = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    known = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).select("doc_id", "label")
     drawn = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
+        known.join(versions.drop("text"), "doc_id")
         .groupBy("doc_id")
-        .agg(F.max("label").cast("int").alias("label"))
+        .agg(F.max("label").cast("int").alias("label"), F.max("version").alias("version"))
+        .groupBy("version")
+        .agg(F.min("doc_id").alias("doc_id"), (F.avg("label") >= 0.5).cast("int").alias("label"))
         .withColumn("lot", F.xxhash64("doc_id"))
         .orderBy("lot", "doc_id")
         .limit(max_rows)
     )
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    texts = versions.join(F.broadcast(drawn), ["doc_id", "version"])
     return texts.groupBy("lot", "label").agg(F.max("text").alias("text"))
 
 
@@ -42,3 +47,19 @@ class Adam:
         self._square = 0.99 * self._square + 0.01 * gradient**2
         rates = rate / (np.sqrt(self._square / (1 - 0.99**self._steps)) + 1e-6)
         return rates * self._mean / (1 - 0.9**self._steps), rates
+
+
+class RowRates:
+    """RMSProp's learning rates, one per row of parameters, where a step moves only some rows.
+
+    There is no momentum, which would be stale by the time that a rare row has its next turn.
+    """
+
+    def __init__(self, rows: int):
+        self._square, self._weight = np.zeros((2, rows), np.float32)
+
+    def step(self, rows: np.ndarray, squares: np.ndarray, rate: float) -> np.ndarray:
+        """The learning rate of each of the distinct `rows`, given the mean `squares` of their gradients."""
+        self._weight[rows] = weight = 0.99 * self._weight[rows] + 1
+        self._square[rows] = square = 0.99 * self._square[rows] + squares
+        return rate / (np.sqrt(square / weight) + 1e-6)

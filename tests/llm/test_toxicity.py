@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from paysieve.llm import queries, toxicity
-from tests.comparison import values
+from paysieve.llm.training import labelled_sample
+from tests.comparison import assert_same_rows, values
 from tests.llm.corpus import ODD_ROWS, assert_passes_through, batch, documents, labels, prose
 
 
@@ -49,6 +50,36 @@ def test_the_sample_is_bounded_and_independent_of_order(spark, pairs):
     assert (first.weights == second.weights).all()
 
 
+def test_every_term_is_fitted_and_scored(spark):
+    # Made up for the test: 3,000 insults and as many harmless words, each all that its one text says.
+    rows = [(number, f"{number:04x}", number % 2) for number in range(6000)]
+    model = fitted(spark, rows)
+    assert set(model.terms) == set(toxicity._terms(batch(row[1] for row in rows))[1])
+    base_rate, *scores = model.probabilities(batch(["", *(row[1] for row in rows if row[2])]))
+    assert min(scores) > base_rate
+
+
+def test_copies_of_a_long_text_do_not_crowd_out_insults(spark):
+    # Made up for the test: every fourth text holds one of 20 invented insults.
+    rng, rows = random.Random(2), []
+    for number in range(1200):
+        insult = [f"{rng.randrange(20)}grub"] * (number % 4 == 0)
+        rows.append((number, " ".join(prose(rng, 30) + insult), len(insult)))
+    long_text = " ".join(f"rant{number}" for number in range(3000))
+    model = fitted(spark, rows[:800] + [(number, long_text, 1) for number in range(2000, 2400)])
+    flagged = model.probabilities(batch(row[1] for row in rows[800:])) >= queries.TOXIC_FROM
+    toxic = np.array([row[2] for row in rows[800:]], bool)
+    assert flagged[toxic].mean() > 0.9
+    assert flagged[~toxic].mean() < 0.02
+
+
+def test_copies_take_one_place_in_the_sample_with_their_usual_label(spark):
+    rows = [(number, "copy", int(number == 0)) for number in range(50)] + [(50, "tie", 0), (51, "tie", 1), (52, "b", 0)]
+    docs, known = documents(spark, [row[:2] for row in rows]), labels(spark, [row[::2] for row in rows])
+    sample = labelled_sample(docs, known, 3).select("text", "label")
+    assert_same_rows(sample.collect(), [("copy", 0), ("tie", 1), ("b", 0)])
+
+
 def test_odd_rows_and_labels(spark, pairs):
     odd_labels = [(None, 1), (9000, 1), (9001, None), (9100, 0), (9100, 1), (9008, 0), (9003, 7), (-5, 1)]
     rows = [*ODD_ROWS, *(row[:2] for row in pairs[:50])]
