@@ -10,7 +10,7 @@ order in the memory-mapped arrays, and no shuffle.
 
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.llm import arrays, frames
-from paysieve.llm.block_sums import Records, sum_by_key, unpacked
-from paysieve.llm.hash_arrays import HashArrays, Reader, write_shard
+from paysieve.llm.hash_arrays import HashArrays, Reader, bucket_of, write_shard
 from paysieve.llm.text import Texts, text_chunks
 from paysieve.runtime import scratch_path, scratch_scope
 from paysieve.sources.files import Files
@@ -37,6 +36,10 @@ _START_ID, _FIRST_WORD_ID = 1, 2
 _END_HASH = np.uint64(1)
 _CHUNK_BYTES = 5 << 20
 _COUNT_FIELDS = "bucket int, block binary, total long, entries long, n1 long, n2 long, n3 long, n4 long"
+_BUFFERED_RECORDS = 1 << 20
+
+# Unsigned columns of equal length: first the ids of an n-gram's words, then the counts to add up.
+Records = list[np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -155,8 +158,49 @@ class _Counts:
         return estimate_discounts(self.figures.n1, self.figures.n2, self.figures.n3, self.figures.n4)
 
 
-def _count(rows: DataFrame, records_of: Callable, order: int, buckets: int) -> _Counts:
-    def finish(bucket: int, records: Records) -> frames.Columns:
+def _stored_records(batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
+    """The records of each `block`."""
+    return (arrays.decompress(block.as_py()) for batch in batches for block in batch["block"])
+
+
+def _id_places(order: int, id_bits: int) -> list[tuple[str, int]]:
+    """The 64-bit column that each word's id is packed into, and by how many bits it is shifted there."""
+    per_column = 64 // id_bits
+    return [(f"ids{word // per_column}", word % per_column * id_bits) for word in range(order)]
+
+
+def _sum_ngrams(rows: DataFrame, records_of: Callable, order: int, width: int, buckets: int, id_bits: int) -> DataFrame:
+    """One row per n-gram in the `records_of` all partitions: its `bucket`, its packed ids and its `width` sums.
+
+    A task adds up its own n-grams first, so buckets are even whatever the frequencies are.
+    """
+    places = _id_places(order, id_bits)
+    keys, counts = list(dict(places)), [f"count{number}" for number in range(width)]
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
+        for parts in arrays.gathered(records_of(batches), lambda records: len(records[0]), _BUFFERED_RECORDS):
+            columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
+            hashes = arrays.hash_rows(columns[:order])
+            by_hash = arrays.sort_order(hashes)
+            runs = arrays.run_offsets(hashes[by_hash])
+            chosen = by_hash[runs[:-1]]
+            packed = {key: np.zeros(len(chosen), np.int64) for key in keys}
+            for ids, (key, shift) in zip(columns[:order], places, strict=True):
+                packed[key] |= ids[chosen].astype(np.int64) << shift
+            sums = (np.diff(arrays.offsets_of(column[by_hash])[runs]) for column in columns[order:])
+            yield bucket_of(hashes[chosen], buckets), *packed.values(), *sums
+
+    partial = frames.map_partitions(rows, emit, ", ".join(["bucket int", *(f"{name} long" for name in keys + counts)]))
+    # Dealt by bucket, the rows need no second shuffle to be gathered into shards.
+    return partial.repartition("bucket").groupBy("bucket", *keys).agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def _count(rows: DataFrame, records_of: Callable, order: int, width: int, buckets: int, id_bits: int) -> _Counts:
+    def finish(bucket: int, ngrams: pa.Table) -> frames.Columns:
+        words = [ngrams[key].to_numpy() >> shift & ((1 << id_bits) - 1) for key, shift in _id_places(order, id_bits)]
+        by_hash = arrays.sort_order(arrays.hash_rows(words))
+        columns = [*words, *(column.to_numpy() for column in ngrams.columns[-width:])]
+        records = [arrays.narrowed(column)[by_hash] for column in columns]
         counts = records[order]
         of_counts = np.bincount(np.minimum(counts, 5).astype(np.uint8), minlength=5)[1:5]
         figures = [bucket, arrays.compress(records), int(counts.sum()), np.count_nonzero(counts), *of_counts]
@@ -164,18 +208,19 @@ def _count(rows: DataFrame, records_of: Callable, order: int, buckets: int) -> _
 
     folder = scratch_path(rows.sparkSession)
     release = Files(rows.sparkSession, folder).make_temporary_folder(folder)
-    blocks = frames.store(sum_by_key(rows, records_of, order, buckets, finish, _COUNT_FIELDS), f"{folder}/counts")
+    summed = _sum_ngrams(rows, records_of, order, width, buckets, id_bits)
+    blocks = frames.store(frames.map_groups(summed, "bucket", finish, _COUNT_FIELDS), f"{folder}/counts")
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in blocks.drop("bucket", "block").columns)
     return _Counts(order, buckets, blocks.select("bucket", "block"), blocks.agg(*sums).first(), release)
 
 
-def _count_shorter(longer: _Counts, buckets: int) -> _Counts:
+def _count_shorter(longer: _Counts, buckets: int, id_bits: int) -> _Counts:
     order = longer.order
 
     def shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
-        return (records for block in unpacked(batches) for records in _shorter_ngrams(block, order))
+        return (records for block in _stored_records(batches) for records in _shorter_ngrams(block, order))
 
-    return _count(longer.blocks, shorter, order - 1, buckets)
+    return _count(longer.blocks, shorter, order - 1, 5, buckets, id_bits)
 
 
 def _write_ngrams(counts: _Counts, folder: str, discounts: dict[int, tuple]) -> HashArrays:
@@ -185,7 +230,7 @@ def _write_ngrams(counts: _Counts, folder: str, discounts: dict[int, tuple]) ->
     def write(path: str) -> DataFrame:
         def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
             for batch in batches:
-                for shard, records in zip(batch["bucket"].to_pylist(), unpacked([batch]), strict=True):
+                for shard, records in zip(batch["bucket"].to_pylist(), _stored_records([batch]), strict=True):
                     codes, distinct = pd.factorize(arrays.hash_rows(records[order:]))
                     examples = np.empty(len(distinct), np.int64)
                     examples[codes] = np.arange(len(codes))
@@ -221,6 +266,7 @@ def fit(docs: DataFrame, folder: str | None = None, *, order: int = 3, shard_ent
         size, tokens = words.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
         vocabulary = _write_vocabulary(words, folder, shards_for(4 * size))
     open_vocabulary = _opener(spark, folder, vocabulary)
+    id_bits = (_FIRST_WORD_ID + size * vocabulary.shards).bit_length()
 
     def longest_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
         known = open_vocabulary()
@@ -230,9 +276,9 @@ def fit(docs: DataFrame, folder: str | None = None, *, order: int = 3, shard_ent
             yield [*(ids[places - back] for back in reversed(range(order))), np.ones(len(places), np.uint8)]
 
     with scratch_scope():
-        levels, ngrams = [_count(texts, longest_ngrams, order, shards_for(tokens))], []
+        levels, ngrams = [_count(texts, longest_ngrams, order, 1, shards_for(tokens), id_bits)], []
         while len(levels) < order:
-            levels.append(_count_shorter(levels[-1], shards_for(2 * levels[-1].figures.entries)))
+            levels.append(_count_shorter(levels[-1], shards_for(2 * levels[-1].figures.entries), id_bits))
         discounts = {counts.order: counts.discounts for counts in levels}
         # The tables take more room than the counts, so they are written once all shuffles are over.
         for counts in levels:

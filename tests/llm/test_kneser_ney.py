@@ -4,9 +4,10 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from paysieve.llm import block_sums, kneser_ney, queries
+from paysieve.llm import kneser_ney, queries
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, ascii_lower, assert_passes_through, documents, words_of
 
@@ -56,8 +57,7 @@ def zipf_texts(seed, count):
 
 
 @pytest.mark.parametrize(("order", "shard_entries"), [(1, 10**6), (3, 400), (4, 10**6)])
-def test_scores_equal_the_textbook(spark, monkeypatch, tmp_path, order, shard_entries):
-    monkeypatch.setattr(block_sums, "FAN_OUT", 4)
+def test_scores_equal_the_textbook(spark, tmp_path, order, shard_entries):
     training = [*enumerate(zipf_texts(1, 150)), *(row for row in ODD_ROWS if row[1] != LONG_TEXT)]
     folder = str(tmp_path / "the model")
     fitted = kneser_ney.fit(documents(spark, training), folder, order=order, shard_entries=shard_entries)
@@ -71,6 +71,20 @@ def test_scores_equal_the_textbook(spark, monkeypatch, tmp_path, order, shard_en
     assert_passes_through(scored, rows)
 
 
+@pytest.mark.parametrize("id_bits", [21, 32, 40])
+def test_spark_adds_up_the_ngrams_of_all_tasks_as_rows(spark, id_bits):
+    top = (1 << id_bits) - 1
+
+    def records_of(batches):
+        for _ in batches:
+            yield list(np.array([(top, top, top, 1), (top, 1, 2, 3), (top, top, top, 1)], np.uint64).T)
+
+    summed = kneser_ney._sum_ngrams(spark.range(4, numPartitions=4), records_of, 3, 1, 1000, id_bits)
+    places = kneser_ney._id_places(3, id_bits)
+    found = [(*(row[key] >> shift & top for key, shift in places), row.count0) for row in summed.collect()]
+    assert sorted(found) == [(top, 1, 2, 12), (top, top, top, 8)]
+
+
 @pytest.mark.parametrize("context", [(START, START), (START, "w1"), ("w1", "w2"), ("unseen", "w1")])
 def test_the_textbook_probabilities_add_up_to_one(context):
     textbook = Textbook(zipf_texts(1, 150), 3)
