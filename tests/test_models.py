@@ -209,6 +209,21 @@ def test_shapley_values_match_enumerating_all_coalitions(spark, toy_inputs, tmp_
         assert row.base_value + explained == pytest.approx(row.fraud_probability)
 
 
+def test_small_batches_share_the_work_on_each_leaf(monkeypatch):
+    rng, leaf_table, tables = np.random.default_rng(0), shapley._leaf_table, []
+    bounds = [(-np.inf, 2), (2, np.inf), (2, 5), (-np.inf, 5), (5, np.inf)]
+    paths = [rng.permutation(9)[: rng.integers(1, 10)] for _ in range(60)]
+    leaves = [(rng.random(), np.array([(at, *rng.choice(bounds), 0.3) for at in path])) for path in paths]
+    rows = pd.DataFrame(rng.integers(0, 8, (9000, 9)).astype(float))
+    alone = [next(shapley.attribute(leaves, [rows[at : at + 1]])) for at in range(0, 9000, 450)]
+
+    monkeypatch.setattr(shapley, "_leaf_table", lambda *inputs: tables.append(inputs) or leaf_table(*inputs))
+    together = list(shapley.attribute(leaves, (rows[at : at + 1000] for at in range(0, 9000, 1000))))
+    assert list(map(len, together)) == [1000] * 9
+    assert pd.concat(together).to_numpy()[::450] == pytest.approx(pd.concat(alone).to_numpy(), abs=1e-12)
+    assert len(tables) == len(leaves)
+
+
 def test_explanations_name_the_predictors_that_raise_each_score_most(spark, awkward_dir):
     rows = experiments.shapley_explanations(spark, awkward_dir, tree_settings=TreeSettings(10, 12)).collect()
     assert len(rows) == len(defined_rows("clean_export", awkward_dir))
