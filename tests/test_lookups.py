@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.operators.keyed import join_null_safe, with_keys_of, without_keys_of
-from paysieve.operators.lookups import lookup
+from paysieve.operators.lookups import lookup, lookup_all
 from paysieve.runtime import materialize
 from tests.comparison import assert_same_rows, values
 
@@ -47,3 +47,11 @@ def test_matching_a_batch_parts_the_rows_exactly(rows, table, configure, broadca
     matched, others = (part(rows, table, ["key"]).collect() for part in (with_keys_of, without_keys_of))
     assert_same_rows(matched, [row for row in everything if row.key in keys])
     assert_same_rows(others, [row for row in everything if row.key not in keys])
+
+
+def test_lookups_by_row_id_equal_the_plain_joins(rows, table, tiny_slices, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows, second = rows.withColumn("other", F.expr("nullif(id % 4000, 5)")), table.toDF("other", "other_value")
+    found = lookup_all(rows, {("key",): table, ("other",): second}, "id")
+    plain = rows.join(table, "key", "left").join(second, "other", "left")
+    assert_same_rows(found.select(*plain.columns).collect(), plain.collect())

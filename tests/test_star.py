@@ -1,5 +1,7 @@
 """The star schema: keys, contents, the view, and consistency after a stopped load."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +43,15 @@ def test_load(spark, awkward_dir, warehouse, configure, job, facts):
         assert stamped.count() == table.count()
 
 
+def test_whole_facts_are_shuffled_once_for_all_large_dimensions(spark, awkward_dir, warehouse, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    fact = star_loads.warehouse_first_load(spark, awkward_dir, warehouse.root)
+    fact.explain("formatted")
+    assert len(re.findall(r"Exchange
+Input .*record_hash", capsys.readouterr().out)) == 1
+    assert_matches_definition(fact.drop("transaction_key", *star.FACT_KEYS), "raw_facts", awkward_dir)
+
+
 def test_readers_keep_the_old_star_if_a_load_multiplies_rows(spark, awkward_dir, small_dir, warehouse, monkeypatch):
     star_loads.warehouse_reload(spark, awkward_dir, warehouse.root)
     build_fact = star.fact_table
