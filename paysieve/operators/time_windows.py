@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.times import DAY, HOUR, MINUTE, WEEK, epoch_seconds, floor_to
 from paysieve.operators.lookups import lookup
+from paysieve.operators.skew import task_count
 from paysieve.runtime import materialize
 
 IDENTITY = ("transaction_id", "customer_id", "transaction_datetime")
@@ -18,7 +19,7 @@ INPUTS = (*IDENTITY, "transaction_amount")
 COUNT_SPANS = {"txns_10min": 10 * MINUTE, "txns_60min": HOUR, "txns_24h": DAY}
 
 
-def _events(instants: DataFrame) -> DataFrame:
+def _events(instants: DataFrame, tasks: int) -> DataFrame:
     """Each instant's arrival, and one event for the last second in which each span still holds it.
 
     `span` is 0 for the arrival. An instant takes part in its own week and the next. There it is
@@ -27,7 +28,7 @@ def _events(instants: DataFrame) -> DataFrame:
     own_week = floor_to(F.col("second"), WEEK)
     return (
         instants.withColumn("week", F.explode(F.array(own_week, own_week + WEEK)))
-        .repartition("customer_id", "week")
+        .repartition(tasks, "customer_id", "week")
         .withColumn("span", F.explode(F.lit([0, *COUNT_SPANS.values(), WEEK])))
         .withColumns({"at": F.expr("second + span"), "open_for": F.expr("week - second")})
         .where(f"span = 0 OR at - week BETWEEN 0 AND {WEEK - 1}")
@@ -71,7 +72,7 @@ def time_window_features(clean: DataFrame) -> DataFrame:
         .groupBy("customer_id", "second")
         .agg(F.count("*").alias("txns"), F.sum(amount).alias("total"), F.max(amount).alias("largest"))
     )
-    measured = _with_sliding_maximum(_with_sliding_sums(_events(instants))).where("span = 0")
+    measured = _with_sliding_maximum(_with_sliding_sums(_events(instants, task_count(payments)))).where("span = 0")
     return lookup(payments, measured, ["customer_id", "second"]).select(
         *IDENTITY,
         *[F.coalesce(name, F.lit(1)).alias(name) for name in COUNT_SPANS],
