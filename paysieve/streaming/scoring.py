@@ -8,7 +8,6 @@ from paysieve.models.predictors import model_inputs
 from paysieve.models.registry import ScoringModel
 from paysieve.operators import features, revisions
 from paysieve.operators.cleaning import blank_implausible_age, sound_records
-from paysieve.operators.keyed import with_keys_of
 from paysieve.runtime import materialize
 from paysieve.sources.tables import KeyedTable, Log
 
@@ -47,8 +46,9 @@ def score_with_history(
         return
     arrivals = materialize(revisions.newest_sound(records, within=["load_batch_id"]))
     touched = materialize(revisions.touched_by(history.read(), arrivals))
-    versions = materialize(revisions.successive_versions(arrivals, with_keys_of(touched, arrivals, revisions.ID)))
-    arrived = materialize(revisions.features_on_arrival(touched.select(*features.HISTORY_INPUTS), versions))
+    versions = materialize(revisions.successive_versions(arrivals, touched.where("contested").drop("contested")))
+    context = touched.where("NOT contested").select(*features.HISTORY_INPUTS)
+    arrived = materialize(revisions.features_on_arrival(context, versions))
     rows = features.with_category_rate(revisions.as_exported(arrived), model.category_rates)
 
     carried = ["load_batch_id", "customer_id", "transaction_datetime", "transaction_amount"]

@@ -82,6 +82,16 @@ def test_the_history_that_a_batch_touches_is_found_in_one_scan(spark, awkward_di
     assert capsys.readouterr().out.count("history/00000001.") == 1
 
 
+def test_only_contested_rows_of_the_history_are_carried_whole(spark):
+    records = [samples.record(), samples.record(transaction_id=None), samples.record(transaction_id="t2")]
+    records.append(samples.record(transaction_id="t3", customer_id="c2"))
+    history = materialize(revisions.newest_sound(samples.raw_frame(spark, records)))
+    arrivals = materialize(history.where("NOT transaction_id <=> 't2' AND customer_id = 'c1'"))
+    touched = revisions.touched_by(history, arrivals)
+    assert_same_rows(touched.where("contested").select(*history.columns).collect(), arrivals.collect())
+    assert_same_rows(touched.where("NOT contested").select("transaction_id", "merchant_id").collect(), [("t2", None)])
+
+
 def test_with_an_interval_a_stream_keeps_running_but_a_file_load_still_ends(spark, tmp_path, warehouse, configure):
     configure(INTERVAL_SETTING, "200 milliseconds")
     folder, alerts = tmp_path / "input", warehouse.table("marts.rule_alerts")
