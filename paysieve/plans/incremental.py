@@ -167,6 +167,6 @@ def feature_backfill(spark: SparkSession, data_dir: str, output: str | None = No
         _catch_up(stored, history, known)
 
     original, later = stored.changes([FIRST_BATCH]), stored.batches()[1:]
-    updated = stored.matching(stored.changes(later)) if later else original.limit(0)
+    updated = stored.latest_changes(later) if later else original.limit(0)
     updates = revisions.feature_changes(updated, original).where("status IS NOT NULL")
     return updates.select("transaction_id", "status", "customer_id", *revisions.HISTORY_FEATURES)

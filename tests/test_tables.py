@@ -68,6 +68,15 @@ def test_upserts_survive_replays_and_rewrites(spark, warehouse, monkeypatch):
     assert_same_rows(table.changes([1]).collect(), [("a", -1)])
 
 
+def test_the_latest_changes_are_found_without_reading_the_first_batch(spark, warehouse):
+    table = warehouse.keyed_table("curated.state", ["key"])
+    for batch_id, keys in enumerate([["a", "b", None], ["a", None], [None, "c"]]):
+        table.upsert(batch_id, pairs(spark, *[(key, -batch_id) for key in keys]))
+    latest = table.latest_changes([1, 2])
+    assert_same_rows(latest.collect(), [("a", -1), (None, -2), ("c", -2)])
+    assert set(latest.inputFiles()).isdisjoint(table.changes([0]).inputFiles())
+
+
 def test_a_log_is_compacted_and_a_replay_replaces_only_its_own_batch(spark, warehouse, monkeypatch):
     monkeypatch.setattr(tables, "MANY_UPSERTS", 2)
     log = tables.Log(warehouse.table("curated.log"))
