@@ -9,6 +9,7 @@ from paysieve.operators.cleaning import sound_records
 from paysieve.operators.evaluation import with_operating_threshold
 from paysieve.operators.lookups import lookup
 from paysieve.operators.rules import FLAG_COLUMNS, with_rule_flags
+from paysieve.operators.skew import task_count
 from paysieve.runtime import materialize
 from paysieve.sources.tables import KeyedTable, Log
 from paysieve.streaming.state import append_unseen, on_days
@@ -49,17 +50,24 @@ def score_monitor(scores: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def _busy_windows(payments: DataFrame) -> DataFrame:
-    """The sliding windows that hold an `is_new` payment and enough distinct transactions to alert."""
-    last_start = floor_to(F.col("second"), VELOCITY_SLIDE)
-    starts = F.array(*[last_start - back for back in range(0, VELOCITY_WINDOW, VELOCITY_SLIDE)])
+    """The sliding windows that hold an `is_new` one of the stored payments and enough distinct transactions to alert.
+
+    A transaction's records meet before they are repeated for each window, so its id is shuffled only that far.
+    """
+    last_start = floor_to(F.col("second"), VELOCITY_SLIDE).alias("last_start")
+    starts = F.array(*[F.col("last_start") - back for back in range(0, VELOCITY_WINDOW, VELOCITY_SLIDE)])
+    measures = F.max("max_amount").alias("max_amount"), F.bool_or("is_new").alias("is_new")
+    transaction = ["customer_id", "transaction_id"]
     return (
-        payments.withColumn("start", F.explode(starts))
+        payments.withColumnRenamed("transaction_amount", "max_amount")
+        .groupBy(*transaction, last_start)
+        .agg(*measures)
+        .repartition(task_count(payments), *transaction)
+        .withColumn("start", F.explode(starts))
+        .groupBy(*transaction, "start")
+        .agg(*measures)
         .groupBy("customer_id", "start")
-        .agg(
-            F.count_distinct("transaction_id").alias("txn_count"),
-            F.max("transaction_amount").alias("max_amount"),
-            F.bool_or("is_new").alias("is_new"),
-        )
+        .agg(F.count("*").alias("txn_count"), *measures)
         .where(f"is_new AND txn_count >= {VELOCITY_ALERT_COUNT}")
         .select(
             "customer_id",
@@ -92,6 +100,6 @@ def update_velocity_alerts(payments: Log, alerts: KeyedTable, records: DataFrame
     arrivals = payments.append(batch_id, narrow)
     relevant = arrivals.withColumn("is_new", F.lit(True))
     if (earlier := payments.before(batch_id)) is not None:
-        neighbours = _sharing_a_window(earlier, arrivals)
+        neighbours = materialize(_sharing_a_window(earlier, arrivals))
         relevant = relevant.unionByName(neighbours.withColumn("is_new", F.lit(False)))
     alerts.upsert(batch_id, _busy_windows(relevant))

@@ -1,6 +1,7 @@
 """Streams end up with the same tables for any arrival order, batching or restart."""
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
@@ -11,11 +12,13 @@ from paysieve.models.registry import ScoringModel
 from paysieve.operators import revisions
 from paysieve.operators.evaluation import ranking_metrics
 from paysieve.operators.revisions import HISTORY_FEATURES
+from paysieve.operators.skew import TASK_ROWS_SETTING
 from paysieve.plans import ingestion, scoring, streams
 from paysieve.plans.catalog import JOBS
 from paysieve.runtime import materialize
 from paysieve.sources.inputs import DELIVERIES, FILES_PER_TRIGGER_SETTING, STAGED
 from paysieve.streaming import state
+from paysieve.streaming.alerts import _busy_windows
 from paysieve.streaming.runner import INTERVAL_SETTING
 from paysieve.streaming.scoring import score_records
 from tests import samples
@@ -82,6 +85,15 @@ def test_the_history_that_a_batch_touches_is_found_in_one_scan(spark, awkward_di
     assert capsys.readouterr().out.count("history/00000001.") == 1
 
 
+def test_payments_are_dealt_to_enough_tasks_before_they_are_repeated_per_window(spark, configure, capsys):
+    configure(TASK_ROWS_SETTING, 10)
+    columns = ["'c1' AS customer_id", "id AS transaction_id", "1 AS transaction_amount", "id AS second"]
+    _busy_windows(materialize(spark.range(5000).selectExpr(*columns, "true AS is_new"))).explain()
+    repeated, before = capsys.readouterr().out.split("Generate explode")
+    assert re.search(r"hashpartitioning\(customer_id#\w+, transaction_id#\w+, 500\)", before)
+    assert not re.search(r"hashpartitioning\(.*transaction_id", repeated)
+
+
 def test_only_contested_rows_of_the_history_are_carried_whole(spark):
     records = [samples.record(), samples.record(transaction_id=None), samples.record(transaction_id="t2")]
     records.append(samples.record(transaction_id="t3", customer_id="c2"))
