@@ -123,3 +123,9 @@ def test_scratch_space_is_in_the_shared_folder_and_a_scope_frees_only_its_own(sp
         assert all(path.exists() for path in inside)
     assert not any(path.exists() for path in inside)
     assert outside.exists() and outside.is_relative_to(urlparse(shared_folder(spark)).path)
+
+
+def test_stored_hashes_take_little_more_than_their_bits(spark, warehouse):
+    hashes = spark.range(20_000, numPartitions=1).selectExpr("sha1(string(id)) AS record_hash")
+    for stored in (materialize(hashes), warehouse.publish("marts.hashes", hashes)):
+        assert sum(Path(urlparse(file).path).stat().st_size for file in stored.inputFiles()) < 25 * 20_000
