@@ -27,7 +27,7 @@ from paysieve.operators.lookups import lookup
 
 _SEGMENT = ["anchor", "digest"]
 _CUT_FIELDS = "id long, version long, first long, last long, anchor long, digest long, word int, byte int, bytes int"
-_MATCH_FIELDS = "anchor long, digest long, start int, end int, source long"
+_MATCH_FIELDS = "anchor long, digest long, spans array<struct<start: int, end: int, source: long>>"
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
 
 
 def _search(shard: pa.RecordBatch, window: int) -> frames.Columns:
-    """The stretches of each segment that some document before its last one has, and the first such `source`."""
+    """A row per segment with the stretches that some document before its last one has, and the first such `source`."""
     words = Texts(shard["text"]).words()
     symbols = (pd.factorize(words.hashes)[0] + 1).astype(np.int32)
     documents, owners = np.unique(shard["first"].to_numpy(), return_inverse=True)
@@ -103,11 +103,11 @@ def _search(shard: pa.RecordBatch, window: int) -> frames.Columns:
     runs = arrays.run_offsets(found - np.arange(len(found)), sources[found], words.owners[found])
     starts, ends = found[runs[:-1]], found[runs[1:] - 1] + window
     segments = words.owners[starts]
+    origins, listed = words.offsets[segments], arrays.run_offsets(segments)
+    spans = pa.record_batch({"start": starts - origins, "end": ends - origins, "source": documents[sources[starts]]})
     return [
-        *(shard[name].take(segments) for name in _SEGMENT),
-        starts - words.offsets[segments],
-        ends - words.offsets[segments],
-        documents[sources[starts]],
+        *(shard[name].take(segments[listed[:-1]]) for name in _SEGMENT),
+        arrays.lists(spans.to_struct_array(), listed),
     ]
 
 
@@ -125,7 +125,7 @@ def _shared_cuts(passages: DataFrame, window: int, sharding: Sharding) -> DataFr
 
 
 def _matches(passages: DataFrame, window: int, sharding: Sharding) -> DataFrame:
-    """The word spans (`start`, `end`) of passages that a `source` document before their `last` one has.
+    """A row per passage with the word `spans` (`start`, `end`) that a `source` document before its `last` one has.
 
     A passage has a `KEY`, a binary `text`, and the `first` and `last` id of the documents in which it stands.
     """
@@ -145,10 +145,14 @@ def _matches(passages: DataFrame, window: int, sharding: Sharding) -> DataFrame:
     crowded = segments.where("crowded").selectExpr("anchor AS id", "digest AS version", "first", "last", "text")
     if not crowded.isEmpty():
         found = found.union(_matches(crowded, window, replace(sharding, anchor_shares=sharding.anchor_shares[1:])))
+    # With one row per segment, a cut finds one partner at most, however many documents supply its stretches.
+    moved = "span -> named_struct('start', word + span.start, 'end', word + span.`end`, 'source', span.source)"
     return (
         lookup(cuts, found, _SEGMENT, "inner")
-        .where("source < last")
-        .selectExpr(*KEY, "word + start AS start", "word + `end` AS `end`", "source")
+        .where("array_min(spans.source) < last")
+        .selectExpr(*KEY, f"transform(filter(spans, span -> span.source < last), {moved}) AS spans")
+        .groupBy(*KEY)
+        .agg(F.flatten(F.collect_set("spans")).alias("spans"))
     )
 
 
@@ -162,7 +166,8 @@ def repeated_spans(docs: DataFrame, window: int = 50, sharding: Sharding | None
 
     Words count from 0. Spans may overlap, and one long passage comes as several.
     """
-    spans = frames.store_outcome(docs.sparkSession, lambda: _spans(docs, window, sharding).distinct())
+    listed = frames.store_outcome(docs.sparkSession, lambda: _spans(docs, window, sharding))
+    spans = listed.select("id", F.inline("spans"))
     return spans.select(frames.as_doc_id("id").alias("doc_id"), "start", "end", F.col("source").alias("source_id"))
 
 
@@ -193,8 +198,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, sharding: Sharding | None
     text stays null with no words, and a null id counts as the greatest.
     """
     column = frames.unused_name()
-    listed = F.collect_set(F.struct("start", "end")).alias(column)
-    spans = frames.store_outcome(docs.sparkSession, lambda: _spans(docs, window, sharding).groupBy(*KEY).agg(listed))
+    listed = F.arrays_zip(F.col("spans.start").alias("start"), F.col("spans.end").alias("end")).alias(column)
+    spans = frames.store_outcome(docs.sparkSession, lambda: _spans(docs, window, sharding).select(*KEY, listed))
     fields = "n_words long, n_removed long, kept_text binary"
     cleaned = frames.annotate(frames.attach(docs, spans), _without, fields, F.col(column)).drop(column)
     return cleaned.withColumn("kept_text", F.when(F.col("text").isNotNull(), F.col("kept_text").cast("string")))

@@ -89,6 +89,23 @@ def test_spans_name_the_first_source_and_line_breaks_stay(spark):
     assert dict(kept.collect()) == {1: "a b c", 2: "x\ny", 3: ""}
 
 
+def test_a_segment_with_many_sources_does_not_multiply_its_copies(spark, monkeypatch):
+    rng, lookup, growth = random.Random(3), substrings.lookup, []
+    words = [f"w{number}" for number in rng.sample(range(1000), 40)]
+    rows = list(enumerate([" ".join(words[start : start + 8]) for start in range(33)] + [" ".join(words)] * 20))
+
+    def counted(cuts, *arguments):
+        joined = lookup(cuts, *arguments)
+        growth.append(joined.count() / cuts.count())
+        return joined
+
+    monkeypatch.setattr(substrings, "lookup", counted)
+    cleaned = substrings.remove_repeats(documents(spark, rows), 8).collect()
+    found = [(row.doc_id, row.n_words, row.n_removed, words_of(row.kept_text)) for row in cleaned]
+    assert_same_rows(found, cleaned_by_all_windows(rows, 8))
+    assert max(growth) <= 1
+
+
 def test_no_documents(spark):
     assert substrings.remove_repeats(documents(spark, [])).isEmpty()
 
