@@ -12,6 +12,7 @@ import json
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,8 @@ _END_HASH = np.uint64(1)
 _CHUNK_BYTES = 5 << 20
 _COUNT_FIELDS = "bucket int, block binary, total long, entries long, n1 long, n2 long, n3 long, n4 long"
 _BUFFERED_RECORDS = 1 << 20
+# Shuffled n-grams take several times the room of finished counts, so many buckets are counted in a few passes.
+_MAX_PASSES, _MIN_BUCKETS_PER_PASS = 3, 16
 
 # Unsigned columns of equal length: first the ids of an n-gram's words, then the counts to add up.
 Records = list[np.ndarray]
@@ -169,16 +172,25 @@ def _id_places(order: int, id_bits: int) -> list[tuple[str, int]]:
     return [(f"ids{word // per_column}", word % per_column * id_bits) for word in range(order)]
 
 
-def _sum_ngrams(rows: DataFrame, records_of: Callable, order: int, width: int, buckets: int, id_bits: int) -> DataFrame:
-    """One row per n-gram in the `records_of` all partitions: its `bucket`, its packed ids and its `width` sums.
+def _sum_ngrams(
+    rows: DataFrame, records_of: Callable, order: int, width: int, buckets: int, id_bits: int, part: range | None = None
+) -> DataFrame:
+    """One row per n-gram in the `records_of` all partitions: its packed ids and its `width` sums.
 
+    Each bucket, or each in `part`, is a partition of its own, so what a task holds does not grow with the corpus.
     A task adds up its own n-grams first, so buckets are even whatever the frequencies are.
     """
-    places = _id_places(order, id_bits)
+    places, part = _id_places(order, id_bits), part or range(buckets)
     keys, counts = list(dict(places)), [f"count{number}" for number in range(width)]
 
+    def in_part(records: Records) -> Records:
+        bucket = bucket_of(arrays.hash_rows(records[:order]), buckets)
+        chosen = np.flatnonzero((bucket >= part.start) & (bucket < part.stop))
+        return [column[chosen] for column in records]
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
-        for parts in arrays.gathered(records_of(batches), lambda records: len(records[0]), _BUFFERED_RECORDS):
+        wanted = (records for records in map(in_part, records_of(batches)) if len(records[0]))
+        for parts in arrays.gathered(wanted, lambda records: len(records[0]), _BUFFERED_RECORDS):
             columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
             hashes = arrays.hash_rows(columns[:order])
             by_hash = arrays.sort_order(hashes)
@@ -188,28 +200,38 @@ def _sum_ngrams(rows: DataFrame, records_of: Callable, order: int, width: int, b
             for ids, (key, shift) in zip(columns[:order], places, strict=True):
                 packed[key] |= ids[chosen].astype(np.int64) << shift
             sums = (np.diff(arrays.offsets_of(column[by_hash])[runs]) for column in columns[order:])
-            yield bucket_of(hashes[chosen], buckets), *packed.values(), *sums
+            yield bucket_of(hashes[chosen], buckets) - part.start, *packed.values(), *sums
 
     partial = frames.map_partitions(rows, emit, ", ".join(["bucket int", *(f"{name} long" for name in keys + counts)]))
     # Dealt by bucket, the rows need no second shuffle to be gathered into shards.
-    return partial.repartition("bucket").groupBy("bucket", *keys).agg(*(F.sum(name).alias(name) for name in counts))
+    by_bucket = partial.repartitionById(len(part), "bucket")
+    return by_bucket.groupBy("bucket", *keys).agg(*(F.sum(name).alias(name) for name in counts)).drop("bucket")
 
 
 def _count(rows: DataFrame, records_of: Callable, order: int, width: int, buckets: int, id_bits: int) -> _Counts:
-    def finish(bucket: int, ngrams: pa.Table) -> frames.Columns:
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
+        if not (filled := list(batches)):
+            return
+        ngrams = pa.Table.from_batches(filled)
         words = [ngrams[key].to_numpy() >> shift & ((1 << id_bits) - 1) for key, shift in _id_places(order, id_bits)]
-        by_hash = arrays.sort_order(arrays.hash_rows(words))
+        hashes = arrays.hash_rows(words)
+        bucket, by_hash = int(bucket_of(hashes[:1], buckets)[0]), arrays.sort_order(hashes)
         columns = [*words, *(column.to_numpy() for column in ngrams.columns[-width:])]
         records = [arrays.narrowed(column)[by_hash] for column in columns]
         counts = records[order]
         of_counts = np.bincount(np.minimum(counts, 5).astype(np.uint8), minlength=5)[1:5]
         figures = [bucket, arrays.compress(records), int(counts.sum()), np.count_nonzero(counts), *of_counts]
-        return [[figure] for figure in figures]
+        yield [[figure] for figure in figures]
+
+    def count_part(part: range) -> DataFrame:
+        summed = _sum_ngrams(rows, records_of, order, width, buckets, id_bits, part)
+        return frames.store(frames.map_partitions(summed, finish, _COUNT_FIELDS), f"{folder}/counts{part.start}")
 
     folder = scratch_path(rows.sparkSession)
     release = Files(rows.sparkSession, folder).make_temporary_folder(folder)
-    summed = _sum_ngrams(rows, records_of, order, width, buckets, id_bits)
-    blocks = frames.store(frames.map_groups(summed, "bucket", finish, _COUNT_FIELDS), f"{folder}/counts")
+    step = max(_MIN_BUCKETS_PER_PASS, math.ceil(buckets / _MAX_PASSES))
+    parts = (range(start, min(start + step, buckets)) for start in range(0, buckets, step))
+    blocks = reduce(DataFrame.union, map(count_part, parts))
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in blocks.drop("bucket", "block").columns)
     return _Counts(order, buckets, blocks.select("bucket", "block"), blocks.agg(*sums).first(), release)
 

@@ -85,6 +85,26 @@ def test_spark_adds_up_the_ngrams_of_all_tasks_as_rows(spark, id_bits):
     assert sorted(found) == [(top, 1, 2, 12), (top, top, top, 8)]
 
 
+def test_a_task_adds_up_one_bucket_of_ngrams(spark):
+    def records_of(batches):
+        for _ in batches:
+            yield [np.arange(4000, dtype=np.uint64), np.ones(4000, np.uint64)]
+
+    summed = kneser_ney._sum_ngrams(spark.range(2, numPartitions=2), records_of, 1, 1, 20, 16)
+    sizes = [size for _, size in summed.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 4000
+    assert max(sizes) < 300
+
+
+def test_counting_in_several_passes_gives_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_MIN_BUCKETS_PER_PASS", 1)
+    rows = list(enumerate(zipf_texts(3, 40)))
+    docs, textbook = documents(spark, rows), Textbook([text for _, text in rows], 2)
+    scored = kneser_ney.score(docs, kneser_ney.fit(docs, order=2, shard_entries=250))
+    found = scored.select("doc_id", "n_tokens", "n_known", "unigram_log10_probability", "log10_probability")
+    assert_same_rows(found.collect(), [(doc_id, *textbook.scores(text)) for doc_id, text in rows])
+
+
 @pytest.mark.parametrize("context", [(START, START), (START, "w1"), ("w1", "w2"), ("unseen", "w1")])
 def test_the_textbook_probabilities_add_up_to_one(context):
     textbook = Textbook(zipf_texts(1, 150), 3)
