@@ -47,8 +47,7 @@ def test_whole_facts_are_shuffled_once_for_all_large_dimensions(spark, awkward_d
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     fact = star_loads.warehouse_first_load(spark, awkward_dir, warehouse.root)
     fact.explain("formatted")
-    assert len(re.findall(r"Exchange
-Input .*record_hash", capsys.readouterr().out)) == 1
+    assert len(re.findall(r"Exchange\nInput .*record_hash", capsys.readouterr().out)) == 1
     assert_matches_definition(fact.drop("transaction_key", *star.FACT_KEYS), "raw_facts", awkward_dir)
 
 
