@@ -39,6 +39,15 @@ class StarUpdate:
         surrogate = (F.col(dimension.key) + _last_key(stored, dimension.key)).alias(dimension.key)
         return with_lineage(numbered.select(surrogate, *new.columns), F.col("load_batch_id"))
 
+    def _of_touched_members(self, dimension: Dimension, stored: DataFrame | None) -> DataFrame:
+        """The clean transactions of the members that gained or lost one. Without an earlier fact, that is all."""
+        if self._leaving is None:
+            return self._clean
+        key = list(dimension.business_key)
+        losing = with_keys_of(stored, self._leaving.select(dimension.key).distinct(), [dimension.key])
+        touched = self._entering.select(*key).union(losing.select(*key))
+        return lookup(self._clean, materialize(touched.distinct()), key, "left_semi")
+
     def dimension(self, dimension: Dimension, stored: DataFrame | None, batch_id: int) -> DataFrame:
         """The dimension after the batches, of which `batch_id` is the last.
 
@@ -52,13 +61,8 @@ class StarUpdate:
             return rows
 
         key = list(dimension.business_key)
-        touched = self._entering.select(*key)
-        if self._leaving is not None:
-            losing = with_keys_of(stored, self._leaving.select(dimension.key).distinct(), [dimension.key])
-            touched = touched.union(losing.select(*key))
-        remaining = lookup(self._clean, materialize(touched.distinct()), key, "left_semi")
         attributes = F.struct(*dimension.attributes)
-        newest = with_lineage(star.members(remaining, dimension), batch_id)
+        newest = with_lineage(star.members(self._of_touched_members(dimension, stored), dimension), batch_id)
         replaced = newest.drop(*key).columns
         offered = newest.select(*key, attributes.alias("_attributes"), F.struct(*replaced).alias("_row"))
         differs = F.col("_attributes") != attributes
