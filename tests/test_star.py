@@ -51,6 +51,19 @@ def test_whole_facts_are_shuffled_once_for_all_large_dimensions(spark, awkward_d
     assert_matches_definition(fact.drop("transaction_key", *star.FACT_KEYS), "raw_facts", awkward_dir)
 
 
+def test_texts_of_small_dimensions_are_added_after_the_shuffle(spark, capsys):
+    fact = spark.range(9).selectExpr(*(f"id AS {key}" for key in ("transaction_key", *star.FACT_KEYS)))
+    dimensions = {
+        star.CHANNEL: spark.range(9).selectExpr("id AS channel_key", "string(id) AS payment_method"),
+        star.CUSTOMER: spark.range(10**8).selectExpr("id AS customer_key", "string(id) AS customer_id"),
+    }
+    star.Star(fact.withColumn("record_hash", F.lit("AB")), dimensions).select(
+        ["customer_id", "payment_method"]
+    ).explain("formatted")
+    shuffled = re.findall(r" Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and "payment_method" not in "".join(shuffled)
+
+
 def test_readers_keep_the_old_star_if_a_load_multiplies_rows(spark, awkward_dir, small_dir, warehouse, monkeypatch):
     star_loads.warehouse_reload(spark, awkward_dir, warehouse.root)
     build_fact = star.fact_table
