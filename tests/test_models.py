@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paysieve.errors import ValidationError
 from paysieve.models import logistic, predictors, shapley, splits, trees
+from paysieve.models.classifiers import with_vector
 from paysieve.models.predictors import CATEGORIES, PREDICTORS
 from paysieve.models.trees import TreeSettings
 from paysieve.operators.evaluation import ranking_metrics
@@ -238,3 +239,16 @@ def test_importances_are_ranked_and_exported(spark, awkward_dir, warehouse):
     rows = experiments.forest_importances(spark, awkward_dir, warehouse.root, "v1", TreeSettings(10, 5)).collect()
     assert [row.position for row in sorted(rows, key=lambda row: (-row.importance, row.feature))] == list(range(1, 26))
     assert warehouse.export("feature_importances").read("v1").collect() == rows
+
+
+@pytest.mark.parametrize("depth", [0, 1, 8, 10])
+def test_forest_scores_equal_spark_mls_without_sorting_the_rows(toy_inputs, capsys, depth):
+    forest = trees.fit_forest(splits.all_for_training(toy_inputs), TOY_PREDICTORS, TreeSettings(12, depth))
+    on_the_cuts = toy_inputs.withColumn("x", F.col("x") + 0.5).where("z < 7")
+    rows = toy_inputs.union(on_the_cuts).union(toy_inputs.replace(2.0, float("nan"), "y"))
+    scored = forest.score(rows)
+    scored.explain()
+    assert "Sort" not in capsys.readouterr().out
+    both = forest.pipeline.transform(with_vector(scored, TOY_PREDICTORS)).collect()
+    assert [row.fraud_probability for row in both] == [row.probability[1] for row in both]
+    assert forest.score(rows.where("x < 0")).collect() == []
