@@ -38,7 +38,7 @@ _END_HASH = np.uint64(1)
 _CHUNK_BYTES = 5 << 20
 _COUNT_FIELDS = "bucket int, block binary, total long, entries long, n1 long, n2 long, n3 long, n4 long"
 _BUFFERED_RECORDS = 1 << 20
-# Shuffled n-grams take several times the room of finished counts, so many buckets are counted in a few passes.
+# The shorter orders take several times the room of finished counts when shuffled, so they are counted in a few passes.
 _MAX_PASSES, _MIN_BUCKETS_PER_PASS = 3, 16
 
 # Unsigned columns of equal length: first the ids of an n-gram's words, then the counts to add up.
@@ -172,18 +172,44 @@ def _id_places(order: int, id_bits: int) -> list[tuple[str, int]]:
     return [(f"ids{word // per_column}", word % per_column * id_bits) for word in range(order)]
 
 
+def _unpacked(packed: frames.Columns, order: int, id_bits: int) -> Records:
+    """Each word's ids from the columns of `_id_places`."""
+    places = _id_places(order, id_bits)
+    columns = dict(zip(dict(places), packed, strict=True))
+    return [columns[key] >> shift & ((1 << id_bits) - 1) for key, shift in places]
+
+
+def _sums_by_hash(hashes: np.ndarray, columns: Iterable[np.ndarray]) -> tuple[np.ndarray, Records]:
+    """For each distinct hash, in order, the place of a row that has it, and each column's sum over all that do."""
+    by_hash = arrays.sort_order(hashes)
+    runs = arrays.run_offsets(hashes[by_hash])
+    return by_hash[runs[:-1]], [np.diff(arrays.offsets_of(column[by_hash])[runs]) for column in columns]
+
+
 def _sum_ngrams(
-    rows: DataFrame, records_of: Callable, order: int, width: int, buckets: int, id_bits: int, part: range | None = None
+    rows: DataFrame,
+    records_of: Callable,
+    order: int,
+    width: int,
+    buckets: int,
+    id_bits: int,
+    part: range | None = None,
+    finish: Callable[[frames.Columns], frames.Columns] = list,
+    fields: str | None = None,
 ) -> DataFrame:
     """One row per n-gram in the `records_of` all partitions: its packed ids and its `width` sums.
 
     Each bucket, or each in `part`, is a partition of its own, so what a task holds does not grow with the corpus.
-    A task adds up its own n-grams first, so buckets are even whatever the frequencies are.
+    A task adds up its own n-grams first, so buckets are even whatever the frequencies are. Most n-grams occur once,
+    and a shuffled row costs more than all other work on one, so those of a bucket travel together in array columns.
+    `finish` can turn each bucket's columns, which are in the order of the hashes, into other `fields`.
     """
     places, part = _id_places(order, id_bits), part or range(buckets)
     keys, counts = list(dict(places)), [f"count{number}" for number in range(width)]
 
     def in_part(records: Records) -> Records:
+        if len(part) == buckets:
+            return records
         bucket = bucket_of(arrays.hash_rows(records[:order]), buckets)
         chosen = np.flatnonzero((bucket >= part.start) & (bucket < part.stop))
         return [column[chosen] for column in records]
@@ -193,43 +219,46 @@ def _sum_ngrams(
         for parts in arrays.gathered(wanted, lambda records: len(records[0]), _BUFFERED_RECORDS):
             columns = [np.concatenate(column) for column in zip(*parts, strict=True)]
             hashes = arrays.hash_rows(columns[:order])
-            by_hash = arrays.sort_order(hashes)
-            runs = arrays.run_offsets(hashes[by_hash])
-            chosen = by_hash[runs[:-1]]
+            chosen, sums = _sums_by_hash(hashes, columns[order:])
             packed = {key: np.zeros(len(chosen), np.int64) for key in keys}
             for ids, (key, shift) in zip(columns[:order], places, strict=True):
                 packed[key] |= ids[chosen].astype(np.int64) << shift
-            sums = (np.diff(arrays.offsets_of(column[by_hash])[runs]) for column in columns[order:])
-            yield bucket_of(hashes[chosen], buckets) - part.start, *packed.values(), *sums
-
-    partial = frames.map_partitions(rows, emit, ", ".join(["bucket int", *(f"{name} long" for name in keys + counts)]))
-    # Dealt by bucket, the rows need no second shuffle to be gathered into shards.
-    by_bucket = partial.repartitionById(len(part), "bucket")
-    return by_bucket.groupBy("bucket", *keys).agg(*(F.sum(name).alias(name) for name in counts)).drop("bucket")
-
-
-def _count(rows: DataFrame, records_of: Callable, order: int, width: int, buckets: int, id_bits: int) -> _Counts:
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
-        if not (filled := list(batches)):
-            return
-        ngrams = pa.Table.from_batches(filled)
-        words = [ngrams[key].to_numpy() >> shift & ((1 << id_bits) - 1) for key, shift in _id_places(order, id_bits)]
-        hashes = arrays.hash_rows(words)
-        bucket, by_hash = int(bucket_of(hashes[:1], buckets)[0]), arrays.sort_order(hashes)
-        columns = [*words, *(column.to_numpy() for column in ngrams.columns[-width:])]
-        records = [arrays.narrowed(column)[by_hash] for column in columns]
+            bucket = bucket_of(hashes[chosen], buckets)
+            runs = arrays.run_offsets(bucket)
+            yield bucket[runs[:-1]] - part.start, *(arrays.lists(column, runs) for column in (*packed.values(), *sums))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
+        if filled := list(batches):
+            columns = (pa.concat_arrays([batch[name].flatten() for batch in filled]) for name in keys + counts)
+            packed = [next(columns).to_numpy() for _ in keys]
+            hashes = arrays.hash_rows(_unpacked(packed, order, id_bits))
+            chosen, sums = _sums_by_hash(hashes, (column.to_numpy() for column in columns))
+            yield finish([*(column[chosen] for column in packed), *sums])
+
+    listed = ", ".join(["bucket int", *(f"{name} array<long>" for name in keys + counts)])
+    by_bucket = frames.map_partitions(rows, emit, listed).repartitionById(len(part), "bucket")
+    return frames.map_partitions(by_bucket, add_up, fields or ", ".join(f"{name} long" for name in keys + counts))
+
+
+def _count(
+    rows: DataFrame, records_of: Callable, order: int, width: int, buckets: int, id_bits: int, passes: int = 1
+) -> _Counts:
+    def finish(columns: frames.Columns) -> frames.Columns:
+        words = _unpacked(columns[:-width], order, id_bits)
+        bucket = int(bucket_of(arrays.hash_rows([ids[:1] for ids in words]), buckets)[0])
+        records = [arrays.narrowed(column) for column in (*words, *columns[-width:])]
         counts = records[order]
         of_counts = np.bincount(np.minimum(counts, 5).astype(np.uint8), minlength=5)[1:5]
         figures = [bucket, arrays.compress(records), int(counts.sum()), np.count_nonzero(counts), *of_counts]
-        yield [[figure] for figure in figures]
+        return [[figure] for figure in figures]
 
     def count_part(part: range) -> DataFrame:
-        summed = _sum_ngrams(rows, records_of, order, width, buckets, id_bits, part)
-        return frames.store(frames.map_partitions(summed, finish, _COUNT_FIELDS), f"{folder}/counts{part.start}")
+        counted = _sum_ngrams(rows, records_of, order, width, buckets, id_bits, part, finish, _COUNT_FIELDS)
+        return frames.store(counted, f"{folder}/counts{part.start}")
 
     folder = scratch_path(rows.sparkSession)
     release = Files(rows.sparkSession, folder).make_temporary_folder(folder)
-    step = max(_MIN_BUCKETS_PER_PASS, math.ceil(buckets / _MAX_PASSES))
+    step = max(_MIN_BUCKETS_PER_PASS, math.ceil(buckets / passes))
     parts = (range(start, min(start + step, buckets)) for start in range(0, buckets, step))
     blocks = reduce(DataFrame.union, map(count_part, parts))
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in blocks.drop("bucket", "block").columns)
@@ -242,7 +271,7 @@ def _count_shorter(longer: _Counts, buckets: int, id_bits: int) -> _Counts:
     def shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
         return (records for block in _stored_records(batches) for records in _shorter_ngrams(block, order))
 
-    return _count(longer.blocks, shorter, order - 1, 5, buckets, id_bits)
+    return _count(longer.blocks, shorter, order - 1, 5, buckets, id_bits, _MAX_PASSES)
 
 
 def _write_ngrams(counts: _Counts, folder: str, discounts: dict[int, tuple]) -> HashArrays:

@@ -128,3 +128,15 @@ def test_held_out_documents_are_not_learned(spark, small_dir):
     held_out, learned = scores[scores.held_out], scores[~scores.held_out]
     assert set(scores.train_tokens) == {learned.n_tokens.sum()} == {learned.n_known.sum()}
     assert held_out.perplexity.median() > 10 * learned.perplexity.median()
+
+
+def test_ngrams_are_shuffled_in_arrays_per_bucket(spark, capsys):
+    def records_of(batches):
+        for _ in batches:
+            yield [np.arange(500, dtype=np.uint64), np.ones(500, np.uint64)]
+
+    summed = kneser_ney._sum_ngrams(spark.range(3, numPartitions=3), records_of, 1, 1, 4, 16)
+    summed.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+    assert sorted(summed.collect()) == [(word, 3) for word in range(500)]
