@@ -10,8 +10,10 @@ from paysieve.models import calibration
 from paysieve.models.predictors import PREDICTORS
 from paysieve.models.registry import resolved_version
 from paysieve.models.trees import TreeSettings
+from paysieve.operators import features, revisions
 from paysieve.plans import retraining
-from paysieve.sources.inputs import SCORE_LOG
+from paysieve.runtime import materialize
+from paysieve.sources.inputs import DELIVERIES, SCORE_LOG, STAGED
 from tests import samples
 from tests.comparison import assert_same_rows, defined_rows
 
@@ -51,6 +53,17 @@ def test_predictor_drift(spark, awkward_dir, new_inputs, tiny_slices):
     assert_same_rows(retraining.predictor_drift(spark, awkward_dir).collect(), expected)
 
 
+def test_histories_are_picked_without_a_shuffle(spark, awkward_dir, new_inputs, configure, monkeypatch, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(revisions, "materialize", lambda rows: rows.explain() or materialize(rows))
+    staged, delivered = STAGED.read(spark, awkward_dir), DELIVERIES.read(spark, awkward_dir)
+    new = revisions.new_transaction_features(staged, delivered, features.category_fraud_rates(staged))
+    assert "hashpartitioning(coalesce(customer_id" not in capsys.readouterr().out
+    columns = ["transaction_id", "avg_amount_7d", "time_since_last_txn"]
+    expected = [(batch_id, *map(row.get, columns)) for batch_id, rows in new_inputs.items() for row in rows]
+    assert_same_rows(new.select("load_batch_id", *columns).collect(), expected)
+
+
 @pytest.mark.parametrize("block_rows", [3, calibration.BLOCK_ROWS])
 def test_recalibration_is_the_minimax_solution(spark, awkward_dir, tiny_slices, block_rows):
     scores = samples.awkward_tables()["score_log"]
