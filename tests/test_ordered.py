@@ -105,3 +105,18 @@ def test_velocity_over_more_rows_than_a_slice_has(spark, tiny_slices, level):
 def test_dense_keys_number_identical_rows_and_skip_empty_partitions(spark):
     rows = spark.range(0, 1000, numPartitions=10).where("id BETWEEN 150 AND 420 OR id > 900").selectExpr("1 AS same")
     assert sorted(values(ordered.dense_keys(rows, "key"), "key")) == list(range(1, rows.count() + 1))
+
+
+@pytest.mark.parametrize("first_of", [None, "device"])
+def test_a_long_table_is_sorted_in_more_tasks_by_one_shuffle(spark, events, tiny_slices, configure, capsys, first_of):
+    def looked_back():
+        rows = spark.createDataFrame(events, SCHEMA)
+        return ordered.look_back(rows, ["key"], ["at", "id"], 1, lambda over: {"lag": F.lag("id").over(over)}, first_of)
+
+    expected = looked_back().collect()
+    configure("spark.paysieve.sortRows", 50)
+    result = looked_back()
+    result.explain()
+    assert capsys.readouterr().out.count("hashpartitioning(_slot") == 1
+    assert result.rdd.getNumPartitions() == 14
+    assert_same_rows(result.collect(), expected)
