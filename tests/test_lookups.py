@@ -55,3 +55,17 @@ def test_lookups_by_row_id_equal_the_plain_joins(rows, table, tiny_slices, confi
     found = lookup_all(rows, {("key",): table, ("other",): second}, "id")
     plain = rows.join(table, "key", "left").join(second, "other", "left")
     assert_same_rows(found.select(*plain.columns).collect(), plain.collect())
+
+
+@pytest.mark.parametrize(("row_id", "shuffles"), [("id", 7), (None, 4)])
+def test_many_rows_are_looked_up_in_more_tasks(rows, table, tiny_slices, configure, capsys, row_id, shuffles):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.paysieve.sortRows", 500)
+    rows, second = rows.withColumn("other", F.expr("nullif(id % 4000, 5)")), table.toDF("other", "other_value")
+    rows = rows.withColumn("key", F.col("key").cast("bigint")).coalesce(4)
+    found = lookup_all(rows, {("key",): table, ("other",): second}, row_id)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == shuffles
+    assert found.rdd.getNumPartitions() == 12
+    plain = rows.join(table, "key", "left").join(second, "other", "left")
+    assert_same_rows(found.select(*plain.columns).collect(), plain.collect())
