@@ -94,3 +94,13 @@ def test_unknown_members_take_the_failed_lookups_and_nothing_else(spark, awkward
 
     dangling = star.Star(repaired.fact.withColumn("geo_key", F.lit(10**6)), repaired.dimensions)
     assert values(dangling.broken_keys(), "key_name") == ["geo_key"]
+
+
+def test_a_load_stores_no_copy_of_what_it_can_derive(spark, awkward_dir, warehouse, monkeypatch):
+    number, copies = star_loads.dense_keys, []
+    monkeypatch.setattr(star_loads, "dense_keys", lambda rows, name: copies.append(rows) or number(rows, name))
+    figures = star_loads.warehouse_validation(spark, awkward_dir, warehouse.root)
+    assert_matches_definition(figures, "warehouse_validation", awkward_dir)
+    assert ["record_hash" in rows.columns for rows in copies] == [False, False]
+    [raw] = [rows for rows in copies if "transaction_timestamp" in rows.columns]
+    assert set(values(raw.where("transaction_timestamp IS NOT NULL"), "transaction_datetime")) == {None}
