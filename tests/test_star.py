@@ -104,3 +104,16 @@ def test_a_load_stores_no_copy_of_what_it_can_derive(spark, awkward_dir, warehou
     assert ["record_hash" in rows.columns for rows in copies] == [False, False]
     [raw] = [rows for rows in copies if "transaction_timestamp" in rows.columns]
     assert set(values(raw.where("transaction_timestamp IS NOT NULL"), "transaction_datetime")) == {None}
+
+
+def test_calendar_parts_are_added_after_the_shuffle(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    instant = "TIMESTAMP_NTZ '2024-03-10 02:30:00' + id * INTERVAL 200 DAYS AS transaction_datetime"
+    times = star.dimension_table(spark.range(3).selectExpr(instant), star.TIME)
+    fact = spark.range(4).selectExpr("id AS transaction_key", "nullif(id, 0) AS time_key", "'AB' AS record_hash")
+    parts = ["transaction_date", "transaction_hour", "transaction_month", "transaction_year"]
+    selected = star.Star(fact, {star.TIME: times}).select(parts)
+    selected.explain("formatted")
+    shuffled = re.findall(r" Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and "transaction_year" not in "".join(shuffled)
+    assert set(map(tuple, selected.collect())) == {*map(tuple, times.select(*parts).collect()), (None,) * 4}
