@@ -167,3 +167,13 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, awkward_di
     merged = defined_rows("merge_load_batches", samples.write_tables(tmp_path / "with_deliveries", **tables))
     trend = marts.daily_trend(spark, awkward_dir, warehouse.root).select("transaction_date", "total_txns")
     assert dict(trend.collect()) == Counter(row["transaction_datetime"].date() for row in merged)
+
+
+def test_a_workbench_without_scores_trains_without_first_hashing_the_input(spark, awkward_dir, warehouse, monkeypatch):
+    def stop_at_training(*inputs):
+        raise InterruptedError
+
+    monkeypatch.setattr(operations, "fingerprint", lambda rows: pytest.fail("there is nothing to compare it with"))
+    monkeypatch.setattr(scoring, "train_and_score", stop_at_training)
+    with pytest.raises(InterruptedError):
+        operations.workbench_publish(spark, awkward_dir, warehouse.root)
