@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from paysieve.plans.catalog import JOBS
+from paysieve.runtime import materialize
+from paysieve.sources.reporting import publish_text_table
 
 LAZY_JOBS = [
     "velocity_last4",
@@ -65,3 +67,12 @@ def test_filters_and_column_choice_reach_the_scan(plan_of):
     assert "GreaterThan(fraud_probability,0.7)" in plan_of("investigation_queue")
     assert "ReadSchema: struct<fraud_probability:double>" in plan_of("band_distribution")
     assert "ip_address" not in plan_of("cleaner_disagreement")
+
+
+def test_a_text_export_that_lost_no_row_does_not_seek_long_values(spark, warehouse, capsys, monkeypatch):
+    publish = warehouse.publish
+    monkeypatch.setattr(warehouse, "publish", lambda name, rows: rows.explain() or publish(name, rows))
+    rows = materialize(spark.range(3).selectExpr("string(id) AS text"))
+    assert publish_text_table(warehouse, "short", rows).count() == 3
+    assert "FileScan" not in capsys.readouterr().out
+    assert warehouse.table("quarantine.short").read().collect() == []
