@@ -117,3 +117,20 @@ def test_calendar_parts_are_added_after_the_shuffle(spark, configure, capsys):
     shuffled = re.findall(r" Exchange\nInput .*", capsys.readouterr().out)
     assert shuffled and "transaction_year" not in "".join(shuffled)
     assert set(map(tuple, selected.collect())) == {*map(tuple, times.select(*parts).collect()), (None,) * 4}
+
+
+def test_only_keys_near_a_fault_are_counted_one_by_one(spark, monkeypatch):
+    keys = spark.range(-1, 1000, numPartitions=1)
+    fact = keys.selectExpr(*(f"id AS {key}" for key in star.FACT_KEYS)).replace(5, None, "geo_key")
+    dimensions = {dimension: keys.toDF(dimension.key) for dimension in star.DIMENSIONS}
+    dimensions[star.TIME] = dimensions[star.TIME].replace(127, 126)
+    dimensions[star.DEVICE] = dimensions[star.DEVICE].where("device_key >= 0")
+    lookup, counted = star.lookup, []
+    monkeypatch.setattr(star, "lookup", lambda *inputs, **how: counted.append(lookup(*inputs, **how)) or counted[-1])
+    assert sorted(map(tuple, star.Star(fact, dimensions).broken_keys().collect())) == [
+        ("device_key", -1, 1, 0),
+        ("geo_key", None, 1, 0),
+        ("time_key", 126, 1, 2),
+        ("time_key", 127, 1, 0),
+    ]
+    assert [rows.count() for rows in counted] == [130]
