@@ -17,7 +17,7 @@ from paysieve.models.trees import TreeSettings
 from paysieve.operators.evaluation import ranking_metrics
 from paysieve.plans import experiments
 from paysieve.runtime import materialize
-from tests.comparison import defined_rows, values
+from tests.comparison import assert_matches_definition, defined_rows, values
 
 TOY_PREDICTORS = ("x", "y", "z", "constant")
 
@@ -252,3 +252,11 @@ def test_forest_scores_equal_spark_mls_without_sorting_the_rows(toy_inputs, caps
     both = forest.pipeline.transform(with_vector(scored, TOY_PREDICTORS)).collect()
     assert [row.fraud_probability for row in both] == [row.probability[1] for row in both]
     assert forest.score(rows.where("x < 0")).collect() == []
+
+
+def test_predictors_of_a_long_table_are_derived_in_more_tasks(spark, awkward_dir, warehouse, tiny_slices, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    configure("spark.paysieve.sortRows", len(defined_rows("clean_export", awkward_dir)) // 3 + 1)
+    inputs = experiments.model_inputs(spark, awkward_dir, warehouse.root)
+    assert len(inputs.inputFiles()) == 3
+    assert_matches_definition(inputs, "model_inputs", awkward_dir)
