@@ -134,3 +134,12 @@ def test_only_keys_near_a_fault_are_counted_one_by_one(spark, monkeypatch):
         ("time_key", 127, 1, 0),
     ]
     assert [rows.count() for rows in counted] == [130]
+
+
+def test_rule_inputs_of_a_long_fact_are_joined_in_more_tasks(spark, awkward_dir, warehouse, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 2)
+    configure("spark.paysieve.sortRows", warehouse_rows(spark, awkward_dir).count() // 3 + 1)
+    summary = marts.investigation_summary(spark, awkward_dir, warehouse.root)
+    assert_matches_definition(summary, "investigation_summary", awkward_dir)
+    assert len(warehouse.table(marts.RULE_FLAGS_TABLE).read().inputFiles()) == 3
