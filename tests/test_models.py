@@ -14,6 +14,7 @@ from paysieve.models import logistic, predictors, shapley, splits, trees
 from paysieve.models.classifiers import with_vector
 from paysieve.models.predictors import CATEGORIES, PREDICTORS
 from paysieve.models.trees import TreeSettings
+from paysieve.operators import features
 from paysieve.operators.evaluation import ranking_metrics
 from paysieve.plans import experiments
 from paysieve.runtime import materialize
@@ -260,3 +261,21 @@ def test_predictors_of_a_long_table_are_derived_in_more_tasks(spark, awkward_dir
     inputs = experiments.model_inputs(spark, awkward_dir, warehouse.root)
     assert len(inputs.inputFiles()) == 3
     assert_matches_definition(inputs, "model_inputs", awkward_dir)
+
+
+@pytest.mark.parametrize(("exact", "tolerance"), [(False, 1e-5), (True, 1e-12)])
+def test_a_long_table_is_fitted_to_the_optimum_without_caching_it(toy_inputs, configure, monkeypatch, exact, tolerance):
+    configure("spark.paysieve.cachedTrainingRows", 200)
+    monkeypatch.setattr(logistic.LogisticRegression, "fit", lambda *_: pytest.fail("this solver caches all rows"))
+    split = splits.stratified_split(toy_inputs)
+    scored = logistic.fit_logistic(split, TOY_PREDICTORS, exact).score(split.rows).toPandas()
+    expected = optimal_probabilities(scored[list(TOY_PREDICTORS)], scored.fraud_label, scored.split == "train")
+    np.testing.assert_allclose(scored.fraud_probability, expected, rtol=0, atol=tolerance)
+
+
+def test_texts_that_no_feature_reads_are_not_sorted_with_the_histories(spark, awkward_dir, monkeypatch):
+    derive, given = features.feature_matrix, []
+    monkeypatch.setattr(features, "feature_matrix", lambda clean: given.extend(clean.dtypes) or derive(clean))
+    assert_matches_definition(experiments._inputs(spark, awkward_dir), "model_inputs", awkward_dir)
+    texts = {name for name, kind in given if kind == "string"}
+    assert texts == {"transaction_id", "customer_id", "device_id", "customer_region", "merchant_category"}
