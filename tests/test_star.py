@@ -10,6 +10,7 @@ from paysieve.operators import star
 from paysieve.plans import marts, star_loads
 from paysieve.plans.catalog import JOBS
 from paysieve.plans.shared import warehouse_rows
+from tests import samples
 from tests.comparison import assert_matches_definition, values
 
 
@@ -143,3 +144,25 @@ def test_rule_inputs_of_a_long_fact_are_joined_in_more_tasks(spark, awkward_dir,
     summary = marts.investigation_summary(spark, awkward_dir, warehouse.root)
     assert_matches_definition(summary, "investigation_summary", awkward_dir)
     assert len(warehouse.table(marts.RULE_FLAGS_TABLE).read().inputFiles()) == 3
+
+
+def test_a_large_load_ranks_only_each_members_latest_transactions(spark, warehouse, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    times = [f"2024-03-{day:02d} 12:00:00" for day in (*range(1, 21), 20)]
+    records = [
+        samples.record(transaction_id=f"t{place:02d}", transaction_timestamp=time, account_age_days=place)
+        for place, time in enumerate(times)
+    ]
+    untimed = {"customer_id": "c2", "transaction_timestamp": None}
+    records += [samples.record(transaction_id=f"u{days}", account_age_days=days, **untimed) for days in (1, 2)]
+    rank, ranked = star.greatest_per_key, {}
+
+    def count_and_rank(rows, keys, order):
+        ranked[keys] = rows.count()
+        return rank(rows, keys, order)
+
+    monkeypatch.setattr(star, "greatest_per_key", count_and_rank)
+    loaded = star_loads.load_raw_star(warehouse, samples.raw_frame(spark, records))
+    assert ranked == {("customer_id",): 4, ("merchant_id",): 2, ("device_id",): 2}
+    assert sorted(values(loaded.dimensions[star.CUSTOMER], "account_age_days")) == [2, 20]
+    assert loaded.fact.where("customer_key IS NOT NULL").count() == len(records)
